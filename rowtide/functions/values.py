@@ -1,0 +1,119 @@
+"""Decoding the stored form of every MySQL column type into a cell.
+
+The input is a *stored value* as ``operators.images`` cuts it out of a row event: the column's ``type_code``
+and metadata bytes ``x`` and ``y``, the flags ``present`` and ``is_null``, the value's bytes in ``raw``, and
+the first eight of them as one number, in the type's byte order, in ``word``.
+"""
+
+from rowtide.codes import ColumnType as Type
+from rowtide.functions import floats
+from rowtide.functions.binary import big_endian, bit_field, bytes_at, utf8
+from rowtide.functions.cells import has_type, is_blank, make_cell
+from rowtide.functions.sql import Sql, bind
+from rowtide.functions.times import DAY, HOUR, MINUTE, SECOND
+
+
+def decode_image(stored_values: Sql) -> Sql:
+    """An array of stored values as an image."""
+    return f"transform({stored_values}, stored -> {decode_value('stored')})"
+
+
+def decode_value(value: Sql) -> Sql:
+    """A stored value as a cell. Zero and impossible dates become NULL cells."""
+    code, word, raw = f"{value}.type_code", f"{value}.word", f"{value}.raw"
+    blank = make_cell(code, present=f"{value}.present", is_null=f"{value}.is_null")
+    instant = bind("micros", _instant(value), make_cell(code, is_null="micros IS NULL", i="micros"))
+    number = f"if({value}.x = 4, {floats.from_bits(word, 8, 23)}, {floats.from_bits(word, 11, 52)})"
+    return f"""CASE
+        WHEN {is_blank(value)} THEN {blank}
+        WHEN {has_type(value, *Type.INTEGERS)} THEN {make_cell(code, i=word)}
+        WHEN {has_type(value, *Type.STRINGS)} THEN {make_cell(code, s=utf8(raw))}
+        WHEN {has_type(value, Type.DECIMAL)} THEN {make_cell(code, s=_decimal(value))}
+        WHEN {has_type(value, *Type.INSTANTS)} THEN {instant}
+        WHEN {has_type(value, *Type.FLOATS)} THEN {make_cell(code, d=number)}
+        WHEN {has_type(value, *Type.TIMES)} THEN {make_cell(code, i=_time(value))}
+        WHEN {has_type(value, *Type.CHOICES)} THEN {make_cell(code, i=word, b=raw)}
+        WHEN {has_type(value, Type.YEAR)} THEN {make_cell(code, i=f"if({word} = 0, 0L, {word} + 1900)")}
+        ELSE {make_cell(code, b=raw)} END"""
+
+
+def _decimal(value: Sql) -> Sql:
+    """A packed decimal as text at its scale.
+
+    Digits are stored in groups of nine, counted outwards from the point, so only the first and the last
+    group can be shorter. The top bit is the sign, and a negative number has all its bits inverted.
+    """
+    raw, precision, scale = f"{value}.raw", f"{value}.x", f"{value}.y"
+    whole_digits = f"({precision} - {scale})"
+    is_negative = f"{raw} < X'80'"
+    full_groups = f"int({whole_digits} DIV 9 + {scale} DIV 9)"
+    group_digits = f"concat(array({whole_digits} % 9), array_repeat(9, {full_groups}), array({scale} % 9))"
+    size = "least(shiftright(digits + 1, 1), 4)"
+    offset = f"if(place = 0, 0, shiftright({whole_digits} % 9 + 1, 1) + 4 * (place - 1))"
+    bits = f"({big_endian(bytes_at(raw, offset, size))} ^ if({is_negative}, -1L, 0L))"
+    group = f"if(digits = 0, '', lpad({bits} & (shiftleft(1L, 8 * {size} - 1) - 1), digits, '0'))"
+    whole = f"trim(LEADING '0' FROM substring(figures, 1, {whole_digits} - 1))"
+    units = f"if({whole_digits} = 0, '0', substring(figures, {whole_digits}, 1))"
+    return bind(
+        "figures",
+        f"array_join(transform({group_digits}, (digits, place) -> {group}), '')",
+        f"""concat(if({is_negative}, '-', ''), {whole}, {units},
+            if({scale} = 0, '', '.'), substring(figures, {whole_digits} + 1))""",
+    )
+
+
+def _instant(value: Sql) -> Sql:
+    """Epoch microseconds of a date, datetime or timestamp; null if it is zero or impossible."""
+    word = f"{value}.word"
+    year_month = f"(shiftright(packed, 22) - {2**17})"
+    packed_date = _calendar("shiftright(packed, 9)", bit_field("packed", 5, 4), bit_field("packed", 0, 5), *["0L"] * 3)
+    packed_datetime = _calendar(
+        f"{year_month} DIV 13",
+        f"{year_month} % 13",
+        *(bit_field("packed", lowest, width) for lowest, width in [(17, 5), (12, 5), (6, 6), (0, 6)]),
+    )
+    digit_datetime = _calendar(f"packed DIV {10**10}", *(f"packed DIV {10**place} % 100" for place in (8, 6, 4, 2, 0)))
+    fields = f"""CASE {value}.type_code
+        WHEN {Type.DATETIME} THEN {packed_datetime}
+        WHEN {Type.OLD_DATETIME} THEN {digit_datetime}
+        ELSE {packed_date} END"""
+    from_fields = f"""CASE
+        WHEN t.y < 1 OR t.y > 9999 OR t.m < 1 OR t.m > 12 OR t.d < 1 OR t.h > 23 OR t.mi > 59 OR t.s > 59 THEN NULL
+        WHEN t.d <= 28 OR t.d <= day(last_day(make_date(t.y, t.m, 1)))
+        THEN unix_date(make_date(t.y, t.m, t.d)) * {DAY} + t.h * {HOUR} + t.mi * {MINUTE} + t.s * {SECOND} END"""
+    whole_seconds = f"""if({has_type(value, *Type.TIMESTAMPS)},
+        if({word} = 0, NULL, packed * {SECOND}), {bind("t", fields, from_fields)})"""
+    packed = f"shiftrightunsigned({word}, {_fraction_bits(value)})"
+    return f"({bind('packed', packed, whole_seconds)} + {_fraction(value, word)})"
+
+
+def _calendar(year: Sql, month: Sql, day: Sql, hour: Sql, minute: Sql, second: Sql) -> Sql:
+    return f"named_struct('y', {year}, 'm', {month}, 'd', {day}, 'h', {hour}, 'mi', {minute}, 's', {second})"
+
+
+def _time(value: Sql) -> Sql:
+    """Signed microseconds of a TIME, which is a duration and may exceed a day."""
+    is_packed = has_type(value, Type.TIME)
+    clock = f"shiftright(abs(signed), {_fraction_bits(value)})"
+    from_bits = f"""shiftright({clock}, 12) * {HOUR} + {bit_field(clock, 6, 6)} * {MINUTE}
+        + {bit_field(clock, 0, 6)} * {SECOND} + {_fraction(value, "abs(signed)")}"""
+    from_digits = f"abs(signed) DIV 10000 * {HOUR} + abs(signed) DIV 100 % 100 * {MINUTE} + abs(signed) % 100 * {SECOND}"
+    return bind(
+        "signed",
+        f"{value}.word - if({is_packed}, shiftleft(1L, 23 + {_fraction_bits(value)}), 0L)",
+        f"if(signed < 0, -1L, 1L) * if({is_packed}, {from_bits}, {from_digits})",
+    )
+
+
+def _fraction_bits(value: Sql) -> Sql:
+    """How many low bits hold the fraction of a second: one byte for every two declared digits."""
+    return f"(8 * shiftright({value}.x + 1, 1))"
+
+
+def _fraction(value: Sql, number: Sql) -> Sql:
+    """The fraction of a second at the low end of ``number``, in microseconds."""
+    return f"""CASE
+        WHEN {value}.x = 0 THEN 0L
+        WHEN {value}.x <= 2 THEN ({number} & 255) * 10000
+        WHEN {value}.x <= 4 THEN ({number} & 65535) * 100
+        ELSE {number} & 16777215 END"""
