@@ -35,10 +35,10 @@ def expand_to_cells(events: DataFrame) -> DataFrame:
     )
 
 
-def expand_current(events: DataFrame) -> DataFrame:
-    """One row per change of decoded ``events``, in the shape of ``with_current_image``."""
+def expand_current(events: DataFrame, *kept: str, keep_empty: bool = False) -> DataFrame:
+    """As ``expand``, with only the current ``image``."""
     image = decode_image(current("change.old", "change.new"))
-    return _stored_changes(events).selectExpr(*CHANGE, *TABLE, "op", f"{image} AS image")
+    return _stored_changes(events, *kept, keep_empty=keep_empty).selectExpr("* EXCEPT (change)", f"{image} AS image")
 
 
 def with_image_texts(changes: DataFrame) -> DataFrame:
@@ -94,4 +94,4 @@ def bundle_changes(changes: DataFrame, prefer_old: bool = False) -> DataFrame:
 
 def _stored_changes(events: DataFrame, *kept: str, keep_empty: bool = False) -> DataFrame:
     explode = "posexplode_outer" if keep_empty else "posexplode"
-    return events.selectExpr(*ADDRESS, *TABLE, "kind AS op", *kept, f"{explode}(changes) AS (row_idx, change)")
+    return events.selectExpr(*ADDRESS, f"{explode}(changes) AS (row_idx, change)", *TABLE, "kind AS op", *kept)

@@ -18,12 +18,15 @@ from rowtide.functions.sql import Sql, among, ordinals
 from rowtide.operators import images, payloads
 from rowtide.operators.ordered import OrderedGroups
 from rowtide.operators.payloads import IS_ROW_EVENT, KIND, ROW_VERSION
-from rowtide.schemas import ADDRESS, FILE
+from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, FILE
 
 # A hot file is split into stretches of this many bytes. The session setting overrides the default.
 STRETCH_SETTING = "spark.rowtide.fileStretchBytes"
 STRETCH_BYTES = 2**20
 
+QUARANTINE_SCHEMA = f"{ADDRESS_SCHEMA}, fault string, event_bytes binary"
+BYTES_OF_FAULT = "if(fault IS NULL, NULL, event_bytes)"
+
 _FAULT = f"""CASE
     WHEN event_type IS NULL THEN 'short_header'
     WHEN NOT is_whole THEN 'size_mismatch'
@@ -103,7 +106,7 @@ class EventLog:
         walked = {"changes": images.stored_changes(), "change_count": F.array_size("changes")}
         return self._with_faults((), where, walked).rows.select(
             *self.events.columns,
-            *("event_time", "event_type", "kind", "server_id", "table_id", "db_name", "table_name"),
+            *("event_time", "event_type", "kind", "is_whole", "server_id", "table_id", "db_name", "table_name"),
             *("declared_format", "statement", "table_map", "changes", "change_count", "fault"),
         )
 
@@ -147,12 +150,30 @@ class EventLog:
         return self.with_table_maps(*event_types).transform(check)
 
 
+def with_bytes_of_faults(decoded: DataFrame) -> DataFrame:
+    """Keep ``event_bytes`` only where a quarantine needs them."""
+    return decoded.withColumn("event_bytes", F.expr(BYTES_OF_FAULT))
+
+
+def summaries(decoded: DataFrame) -> DataFrame:
+    """One line per sound event: its kind, its server version, SQL text or table, and its number of changes."""
+    detail = "coalesce(declared_format.server_version, statement.sql_text, concat(db_name, '.', table_name))"
+    return decoded.selectExpr(*ADDRESS, "event_type", "kind", f"{detail} AS detail", "change_count")
+
+
 def headers(events: DataFrame) -> DataFrame:
     """The header fields of every distinct event that is long enough to have them."""
     fields = ("event_time", "event_type", "server_id", "event_size", "end_pos", "flags", "is_whole")
     return payloads.with_header(events).where("event_type IS NOT NULL").select(*ADDRESS, *fields).distinct()
 
 
+def digests(events: DataFrame) -> DataFrame:
+    """Each event's time, type, size and MD5, for comparing two captures of one log."""
+    return payloads.with_header(events).selectExpr(
+        *ADDRESS, "event_time", "event_type", "event_size", "md5(event_bytes) AS digest"
+    )
+
+
 def whole_events(events: DataFrame) -> DataFrame:
     """The events that have the size their header states, with its fields. Copies stay."""
     return payloads.with_header(events).where("is_whole")

@@ -132,7 +132,7 @@ def _shape(types: bytes, metadata: bytes, present: int, null_bitmap: bytes) -> _
     for ordinal, code in enumerate(types):
         x = next(unread, None) if code in Type.ONE_METADATA_BYTE or code in Type.TWO_METADATA_BYTES else 0
         y = next(unread, None) if code in Type.TWO_METADATA_BYTES else 0
-        if x is None or y is None or code not in Type.SUPPORTED:
+        if x is None or y is None:
             return None
         if code in (Type.CHAR, Type.ENUM, Type.SET):
             code = x if x in (Type.ENUM, Type.SET) else Type.CHAR

@@ -38,7 +38,7 @@ class Lookup:
         table, keys = self.table, self.keys
         if self.is_small:
             table = F.broadcast(table)
-        elif "start_pos" in rows.columns:
+        elif "start_pos" in rows.columns and "start_pos" not in keys:
             rows = rows.selectExpr("*", f"pmod(hash(start_pos), {SALTS}) AS {_SALT}")
             table = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS {_SALT}")
             keys = [*keys, _SALT]

@@ -143,7 +143,7 @@ def with_declared_map(events: DataFrame) -> DataFrame:
 
 
 def with_row_data(events: DataFrame) -> DataFrame:
-    """Add ``row_data`` to row events that have as many columns as their ``table_map``.
+    """Add ``row_data`` to row events that have the columns of their ``table_map``, all of supported types.
 
     Its ``images`` are the rest of the payload, from the bitmaps of present columns on.
     """
@@ -154,7 +154,8 @@ def with_row_data(events: DataFrame) -> DataFrame:
         body_=f"if({IS_ROW_EVENT}, {bytes_at('payload', 'format.id_bytes')}, NULL)",
         extra_size_=f"if({is_version_2}, {little_endian('body_', 2, 2)}, 0)",
         columns_=f"if({is_version_2} AND extra_size_ < 2, NULL, {bytes_at('body_', '2 + extra_size_')})",
-        result=f"""if({_count("columns_")} = length(table_map.types), named_struct(
+        fits_=f"{_count('columns_')} = length(table_map.types) AND NOT {has_unsupported_type('table_map.types')}",
+        result=f"""if(fits_, named_struct(
             'row_flags', {little_endian("body_", 0, 2)},
             'extra', if({is_version_2}, {bytes_at("body_", 4, "extra_size_ - 2")}, NULL),
             'images', {_after_count("columns_")}), NULL)""",

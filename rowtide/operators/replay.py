@@ -110,16 +110,20 @@ def live_rows(row_states: DataFrame) -> DataFrame:
     )
 
 
-def as_of(changes: DataFrame, moment: datetime) -> DataFrame:
-    """The rows that existed at ``moment`` (UTC), as in ``live_rows``.
+def split_at(changes: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """Each source's log before its first change at or after ``moment`` (UTC), and from that change on.
 
-    Times need not follow log order. Each source is replayed up to its first change at or after the moment, so
-    the result is a state that the source really passed through.
+    Times need not follow log order, so filtering by time would not give two consecutive stretches of the log.
     """
     late = changes.where(f"event_time >= {times.literal(moment)}")
-    cuts = late.groupBy("source_id").agg(F.expr(f"min({CHANGE_PLACE}) AS cut"))
-    applied = Lookup(cuts, ["source_id"]).join(changes, "left_anti", f"{CHANGE_PLACE} >= cut")
-    return live_rows(latest(states(applied)))
+    cuts = Lookup(late.groupBy("source_id").agg(F.expr(f"min({CHANGE_PLACE}) AS cut")), ["source_id"])
+    return cuts.join(changes, "left_anti", f"{CHANGE_PLACE} >= cut"), cuts.join(changes, "left_semi", f"{CHANGE_PLACE} >= cut")
+
+
+def as_of(changes: DataFrame, moment: datetime) -> DataFrame:
+    """The rows that existed at ``moment``, as in ``live_rows``: a state that each source really passed through."""
+    before, _ = split_at(changes, moment)
+    return live_rows(latest(states(before)))
 
 
 def net_changes(changes: DataFrame) -> DataFrame:

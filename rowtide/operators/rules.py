@@ -97,6 +97,7 @@ class FleetRules(RuleSet):
     lane = ("config_id",)
 
     def __init__(self, checked_configs: DataFrame):
+        self.checked = checked_configs
         self.configs = checked_configs.where("verdict = 'ok'")
         self._lookup = Lookup(self.configs.select("source_id", *self.receiver, "rules"), ["source_id"])
 
@@ -209,7 +210,7 @@ def transitions(changes: DataFrame, rules: RuleSet) -> DataFrame:
         .selectExpr("*", f"{change_ops.ROW_ID} AS row_id")
         .selectExpr(*rules.receiver, *CHANGE, *TABLE, "row_id", f"inline(transform({judged}, rule -> {answers}))")
         .where("holds[0] != holds[1]")
-        .selectExpr("* EXCEPT (holds)", "if(holds[1], 'enter', 'leave') AS direction")
+        .selectExpr(*rules.receiver, *CHANGE, "rule_idx", *TABLE, "row_id", "if(holds[1], 'enter', 'leave') AS direction")
     )
 
 

@@ -3,10 +3,11 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -33,6 +34,13 @@ def staged(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> Iterator[Data
         file_system.delete(path, True)
 
 
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], None]], at_once: int = 8) -> None:
+    """Run independent Spark actions side by side, so that small ones don't leave the cluster idle in turn."""
+    with ThreadPoolExecutor(at_once) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            running.result()
+
+
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system and path of ``location``, so that every scheme Spark can write to works."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
