@@ -40,11 +40,6 @@ def little_endian(data: Sql, offset: int, width: int) -> Sql:
     return big_endian(f"concat({swapped})", "INT" if width < 4 else "BIGINT")
 
 
-def bit_field(number: Sql, lowest: int, width: int) -> Sql:
-    """``width`` bits of ``number``, from bit ``lowest`` upwards."""
-    return f"(shiftright({number}, {lowest}) & {2**width - 1})"
-
-
 def bit_is_set(bitmap: Sql, index: Sql) -> Sql:
     """Whether a bitmap that runs low bit first has bit ``index`` set."""
     return f"(getbit({byte_at(bitmap, f'shiftright({index}, 3)')}, {index} & 7) = 1)"

@@ -1,6 +1,5 @@
-"""Exact conversions between doubles, their IEEE 754 bits and their decimal text."""
+"""The exact IEEE 754 bytes and decimal text of doubles."""
 
-from rowtide.functions.binary import bit_field
 from rowtide.functions.sql import Sql, bind
 
 INFINITY = "double('Infinity')"
@@ -10,17 +9,6 @@ _LIMB = 10**9
 _BITS_PER_PASS = 29
 
 
-def from_bits(bits: Sql, exponent_bits: int, fraction_bits: int) -> Sql:
-    """The double that the IEEE 754 ``bits`` stand for; a single-precision value is widened exactly."""
-    exponent = bit_field(bits, fraction_bits, exponent_bits)
-    fraction = bit_field(bits, 0, fraction_bits)
-    scale = 2 ** (exponent_bits - 1) - 1 + fraction_bits
-    return f"""(if(getbit({bits}, {exponent_bits + fraction_bits}) = 1, -1D, 1D) * CASE {exponent}
-        WHEN 0 THEN {fraction} * pow(2, {1 - scale})
-        WHEN {2**exponent_bits - 1} THEN if({fraction} = 0, {INFINITY}, double('NaN'))
-        ELSE ({fraction} + {2**fraction_bits}) * pow(2, {exponent} - {scale}) END)"""
-
-
 def to_bytes(value: Sql) -> Sql:
     """The eight IEEE 754 bytes of a double, little-endian."""
     size = f"abs({value})"

@@ -29,14 +29,16 @@ def json_array(members: Sql) -> Sql:
 
 def cell_json(cell: Sql) -> Sql:
     """A cell as JSON that keeps its state: a string for a value, ``null`` for NULL, ``false`` if absent."""
-    may_need_escapes = has_type(cell, *Type.STRINGS, *Type.BLOBS)
-    quoted = f"""if({may_need_escapes}, {json_string("unquoted")}, concat('"', unquoted, '"'))"""
-    return f"""CASE
-        WHEN NOT {cell}.present THEN {ABSENT_JSON}
-        WHEN {cell}.is_null THEN 'null'
-        ELSE {bind("unquoted", as_text(cell), quoted)} END"""
+    return _state_or_string(cell, as_text(cell))
 
 
 def image_text(image: Sql) -> Sql:
     """An image as the JSON array of its cells (see ``cell_json``); null if there is no image."""
-    return json_array(f"transform({image}, cell -> {cell_json('cell')})")
+    values = f"transform({image}, cell -> if(cell.is_null, NULL, {as_text('cell')}))"
+    # One to_json call does for a whole image, unless absent cells make the array one of mixed types.
+    cell_by_cell = json_array(f"zip_with({image}, strings, (cell, text) -> {_state_or_string('cell', 'text')})")
+    return bind("strings", values, f"if(array_contains({image}.present, false), {cell_by_cell}, to_json(strings))")
+
+
+def _state_or_string(cell: Sql, text: Sql) -> Sql:
+    return f"CASE WHEN NOT {cell}.present THEN {ABSENT_JSON} WHEN {cell}.is_null THEN 'null' ELSE {json_string(text)} END"

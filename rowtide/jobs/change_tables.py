@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.names import QUARANTINE_FOLDER, table_folder
 from rowtide.functions.sql import string_literal
 from rowtide.operators.changes import expand, with_image_texts
-from rowtide.operators.events import EventLog, with_bytes_of_faults
+from rowtide.operators.events import EventLog
 from rowtide.operators.lookups import Lookup
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, CHANGE, FILE, TABLE
 from rowtide.sinks.tables import StoredTable
@@ -62,7 +62,7 @@ class ChangeTable(_StoredChanges):
 
     def load(self, events: DataFrame) -> None:
         """Make the table the changes of these captured events. A second run leaves the same table."""
-        self._rows.replace(_table_rows(EventLog(events).decoded()))
+        self._rows.replace(_table_rows(EventLog.of(events)))
 
     def add_files(self, files: DataFrame, label: str) -> None:
         """Add the changes of whole log files, unless that was done under ``label`` before.
@@ -70,20 +70,19 @@ class ChangeTable(_StoredChanges):
         A change that several copies of a file hold comes from the lowest ``file_id``. Only the rows of such
         files are shuffled to find it.
         """
-        rows = _table_rows(log_files.event_log(files).decoded())
-        repeated = files.groupBy(*FILE).count().where("count > 1").select(*FILE)
-        if repeated.isEmpty():
+        rows = _table_rows(log_files.event_log(files))
+        repeats = Lookup(files.groupBy(*FILE).count().where("count > 1").select(*FILE), FILE)
+        if not repeats.size:
             self._add_new(rows, files, label)
         else:
             with staged(rows) as stored:
-                repeats = Lookup(repeated, FILE)
                 first = repeats.join(stored, "left_semi").groupBy(*CHANGE).agg(F.expr("min_by(struct(*), file_id) AS first"))
                 self._add_new(repeats.join(stored, "left_anti").unionByName(first.select("first.*")), files, label)
         self._record(files, label)
 
-    def add_decoded(self, events: DataFrame, label: str) -> None:
-        """Add the changes of newly captured, decoded events, except those that a loaded file has supplied."""
-        self._add_new(_table_rows(events), events, label)
+    def add_events(self, log: EventLog, label: str) -> None:
+        """Add the changes of newly captured events, except those that a loaded file has supplied."""
+        self._add_new(_table_rows(log), log.files, label)
 
     def summary(self) -> DataFrame:
         """Per source and table, how many changes came from files and from captured events, and their time span."""
@@ -124,7 +123,7 @@ class ArchiveMirror(_StoredChanges):
             # The range lets Parquet pass over the bytes of everything that landed earlier.
             files = Lookup(due, COPY).join(archive.where(F.col("file_id").between(first_id, last_id)), "left_semi")
             label = uuid.uuid4().hex
-            self._rows.append(_table_rows(log_files.event_log(files).decoded()), label)
+            self._rows.append(_table_rows(log_files.event_log(files)), label)
             self._record(files, label)
         return count
 
@@ -133,11 +132,11 @@ class ArchiveMirror(_StoredChanges):
         return Lookup(log_files.superseded_copies(loaded), COPY).join(self._rows.read(_labels(loaded)), "left_anti")
 
 
-def _table_rows(decoded: DataFrame) -> DataFrame:
-    events = with_bytes_of_faults(decoded.where("fault IS NOT NULL OR change_count > 0")).withColumns(
+def _table_rows(log: EventLog) -> DataFrame:
+    events = log.changes_and_faults().withColumns(
         {
             "part": F.expr(f"if(fault IS NULL, {table_folder()}, '{QUARANTINE_FOLDER}')"),
-            "file_id": F.expr("file_id" if "file_id" in decoded.columns else "bigint(NULL)"),
+            "file_id": F.expr("file_id" if "file_id" in log.file_key else "bigint(NULL)"),
         }
     )
     kept = ("event_time", "server_id", "table_map.map_pos", "file_id", "fault", "event_bytes", "part")

@@ -39,7 +39,7 @@ def isolate_faults(events: DataFrame, folder: str) -> SortedEvents:
     """Write sound and faulty events to separate folders under ``folder``, in one pass that no bytes can fail."""
     table = StoredTable(events.sparkSession, folder, partition_by=["part"])
     part = "if(fault IS NULL, 'sound', 'quarantine') AS part"
-    table.replace(EventLog(events).checked().rows.selectExpr(*events.columns, "event_type", "fault", part))
+    table.replace(EventLog.of(events).checked().rows.selectExpr(*events.columns, "event_type", "fault", part))
     stored = table.read()
     return SortedEvents(
         stored.where("part = 'sound'").drop("fault", "part"), stored.where("part = 'quarantine'").drop("part")

@@ -5,14 +5,13 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.functions.positions import EVENT_PLACE, file_number, log_place
 from rowtide.operators.changes import bundle_events
-from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog, with_bytes_of_faults
+from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog
 from rowtide.operators.lookups import Lookup
 from rowtide.operators.rules import CHECKED_CONFIGS_SCHEMA, FleetRules, RuleSet, check_configs, with_bodies
-from rowtide.schemas import ADDRESS, FILE, TABLE
+from rowtide.schemas import ADDRESS, TABLE
 from rowtide.sinks.delivery import Delivery
 from rowtide.sinks.posting import RetryPolicy
 from rowtide.sinks.tables import StoredTable
@@ -27,10 +26,10 @@ def load_fleet(configs: DataFrame, folder: str) -> FleetRules:
     """Check all configurations and return the valid ones' rules; ``<folder>/configs`` gets every verdict."""
     checked = StoredTable(configs.sparkSession, f"{folder}/configs", CHECKED_CONFIGS_SCHEMA)
     checked.replace(check_configs(configs))
-    stored = checked.read()
-    if rejected := stored.where("verdict != 'ok'").count():
-        _log.warning("%d configurations are invalid and forward nothing; the reasons are in %s", rejected, checked.folder)
-    return FleetRules(stored)
+    fleet = FleetRules(checked.read())
+    if fleet.rejected_count:
+        _log.warning("%d invalid configurations forward nothing; see %s", fleet.rejected_count, checked.folder)
+    return fleet
 
 
 class Forwarder:
@@ -70,13 +69,12 @@ class Forwarder:
 
     def forward_events(self, events: DataFrame, label: str = "") -> None:
         """Forward a table of captured events."""
-        log = EventLog(self.rules.followed(events), file_sizes=events.groupBy(*FILE).count())
-        self.forward_decoded(log.decoded(), label)
+        self.forward(EventLog.of(events), label)
 
     def forward_files(self, files: DataFrame, label: str = "") -> None:
         """Forward whole log files; a cut file gives the events before the cut."""
-        self.files.append(log_files.verdicts(files), label)
-        self.forward_decoded(log_files.event_log(self.rules.followed(files)).decoded(), label)
+        report = partial(self.files.append, log_files.verdicts(files), label)
+        run_together(self.spark, [report, partial(self.forward, log_files.event_log(files), label)])
 
     def forward_folder(self, log_folder: str, label: str = "") -> None:
         """Forward the latest copy of each raw log file in a folder."""
@@ -88,18 +86,16 @@ class Forwarder:
         A source without a row in ``tails`` sends nothing and is listed in the table ``unstarted``.
         """
         starts = Lookup(tails.selectExpr("source_id", f"{log_place(position='tail_pos')} AS first_place"), ["source_id"])
-        followed = self.rules.followed(events)
-        self.unstarted.replace(starts.join(followed.select("source_id").distinct(), "left_anti"), label)
-        recent = starts.join(followed, condition=f"{file_number()} >= first_place.file_no")
-        log = EventLog(recent, file_sizes=events.groupBy(*FILE).count())
-        self.forward_decoded(log.decoded(where=f"{EVENT_PLACE} >= first_place"), label)
-
-    def forward_decoded(self, events: DataFrame, label: str = "") -> None:
-        """Forward the result of ``EventLog.decoded``. One pass over it yields the requests and all reports."""
+        unstarted = starts.join(self.rules.followed(events.select("source_id").distinct()), "left_anti")
+        recent = starts.join(events, condition=f"{file_number()} >= first_place.file_no")
+        log = EventLog.of(events).with_events(recent, wanted=f"{EVENT_PLACE} >= first_place")
+        run_together(self.spark, [partial(self.unstarted.replace, unstarted, label), partial(self.forward, log, label)])
+
+    def forward(self, log: EventLog, label: str = "") -> None:
+        """Forward the wanted events of a log. One pass over it yields the requests and all reports."""
         receiver = self.rules.receiver
-        relevant = with_bytes_of_faults(events.where("fault IS NOT NULL OR change_count > 0"))
-        scoped = self.rules.attach(relevant.select(*ADDRESS, *TABLE, "changes", "fault", "event_bytes"), "fault IS NULL")
-        scoped = scoped.withColumn("changes", F.expr("if(array_size(rules) > 0, changes, NULL)"))
+        events = log.with_events(self.rules.followed(log.events)).changes_and_faults()
+        scoped = self.rules.attach(events.select(*ADDRESS, *TABLE, "changes", "fault", "event_bytes"), "fault IS NULL")
         with staged(with_bodies(bundle_events(scoped, self.prefer_old))) as outbox:
             requests = outbox.where("record_count > 0").select(*receiver, *ADDRESS, "record_count", "body")
             actions = [

@@ -9,7 +9,7 @@ from rowtide.functions.positions import PLACE_TYPE, log_place
 from rowtide.functions.sql import quoted
 from rowtide.operators import history, replay
 from rowtide.operators.changes import of_table
-from rowtide.operators.typed import TypedColumn
+from rowtide.operators.typed import TypedColumn, value_cells
 from rowtide.sinks.tables import MergedTable, StoredTable
 
 _ROW_KEY = ["source_id", "row_id"]
@@ -75,6 +75,7 @@ class TypedReplica:
             replay.latest(replay.states(of_table(changes, self.database, self.table)))
             .join(stored, _ROW_KEY, "left")
             .where("stored_place IS NULL OR place > stored_place")
+            .withColumn("image", F.expr(value_cells("image", dict(enumerate(self.columns)))))
         )
         content = f"if(image IS NULL, NULL, struct({', '.join(values)})) AS content"
         self._rows.merge(newer.selectExpr(*_ROW_KEY, "place", "'log' AS origin", content))

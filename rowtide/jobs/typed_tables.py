@@ -12,7 +12,7 @@ from rowtide.functions.binary import byte_at
 from rowtide.functions.names import QUARANTINE_FOLDER, table_folder
 from rowtide.functions.sql import among
 from rowtide.operators.changes import expand_current, of_table
-from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog, with_bytes_of_faults
+from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog
 from rowtide.operators.layouts import columns_of
 from rowtide.operators.typed import INTEGER_TYPES, MAX_DECIMAL_DIGITS, TypedColumn, fits, with_typed_columns
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, TABLE
@@ -46,11 +46,11 @@ def load_typed_table(
     events: DataFrame, database: str, table: str, columns: Sequence[TypedColumn], folder: str
 ) -> TypedChanges:
     """Store the current image of each change to one table as ``columns``, and set aside other layouts."""
-    row_events = EventLog(events).row_events(narrow=lambda mapped: of_table(mapped, database, table))
+    row_events = EventLog.of(events).row_events(narrow=lambda mapped: of_table(mapped, database, table))
     judged = row_events.withColumn("fault", F.expr(f"if({fits(columns)}, NULL, 'layout_mismatch')"))
-    judged = with_bytes_of_faults(judged).withColumn("changes", F.expr("if(fault IS NULL, changes, NULL)"))
+    judged = judged.withColumn("changes", F.expr("if(fault IS NULL, changes, NULL)"))
     part = f"if(fault IS NULL, 'changes', '{QUARANTINE_FOLDER}') AS part"
-    rows = expand_current(judged, "fault", "event_bytes", part, keep_empty=True)
+    rows = expand_current(judged, "fault", "if(fault IS NULL, NULL, event_bytes) AS event_bytes", part, keep_empty=True)
 
     target = StoredTable(events.sparkSession, folder, partition_by=["part"])
     target.replace(with_typed_columns(rows.where("row_idx IS NOT NULL OR fault IS NOT NULL"), dict(enumerate(columns))))
@@ -78,7 +78,7 @@ class TypedExport:
 
     def export(self, events: DataFrame) -> None:
         """Replace the tables by the changes of these events, which are decoded once for all of them."""
-        decoded = with_bytes_of_faults(EventLog(events).decoded().where("fault IS NOT NULL OR change_count > 0"))
+        decoded = EventLog.of(events).changes_and_faults()
         part = f"if(fault IS NULL, {table_folder()}, '{QUARANTINE_FOLDER}') AS folder"
         sorted_out = decoded.selectExpr(*ADDRESS, *TABLE, "kind", "table_map", "changes", "fault", "event_bytes", part)
         with staged(sorted_out.hint("rebalance", "folder"), partition_by=("folder",)) as stored:

@@ -32,7 +32,8 @@ def checksums(events: DataFrame) -> DataFrame:
         )
     )
     return (
-        EventLog(judged, file_sizes=events.groupBy(*FILE).count())
+        EventLog.of(events)
+        .with_events(judged)
         .with_formats()
         .rows.where("declared_format.checksum_kind = 1 OR format.has_checksum")
         .groupBy(*FILE)

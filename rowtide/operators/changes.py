@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.records import image_text
 from rowtide.functions.sql import Sql
-from rowtide.functions.values import decode_image, decode_value
 from rowtide.schemas import ADDRESS, CHANGE, TABLE
 
 # Column 0 is the primary key. The field is taken before the element so that Parquet reads only that field.
@@ -16,37 +15,30 @@ def expand(events: DataFrame, *kept: str, keep_empty: bool = False) -> DataFrame
     """One row per change of decoded ``events``, with its ``op``, ``old_image`` and ``new_image``.
 
     ``kept`` are further expressions over the events to carry along. With ``keep_empty``, an event without
-    changes stays as one row whose ``row_idx`` is null. An image that is not selected later is never decoded.
+    changes stays as one row whose ``row_idx`` is null.
     """
-    return _stored_changes(events, *kept, keep_empty=keep_empty).selectExpr(
-        "* EXCEPT (change)",
-        f"{decode_image('change.old')} AS old_image",
-        f"{decode_image('change.new')} AS new_image",
-    )
-
-
-def expand_to_cells(events: DataFrame) -> DataFrame:
-    """One row per ``cell`` of each image of decoded ``events``, with its ``side`` (old or new) and ``col_idx``."""
-    return (
-        _stored_changes(events)
-        .selectExpr(*CHANGE, "stack(2, 'old', change.old, 'new', change.new) AS (side, image)")
-        .selectExpr(*CHANGE, "side", "posexplode(image) AS (col_idx, stored)")
-        .selectExpr(*CHANGE, "side", "col_idx", f"{decode_value('stored')} AS cell")
-    )
+    explode = "posexplode_outer" if keep_empty else "posexplode"
+    changes = events.selectExpr(*ADDRESS, f"{explode}(changes) AS (row_idx, change)", *TABLE, "kind AS op", *kept)
+    return changes.selectExpr("* EXCEPT (change)", "change.*")
 
 
 def expand_current(events: DataFrame, *kept: str, keep_empty: bool = False) -> DataFrame:
     """As ``expand``, with only the current ``image``."""
-    image = decode_image(current("change.old", "change.new"))
-    return _stored_changes(events, *kept, keep_empty=keep_empty).selectExpr("* EXCEPT (change)", f"{image} AS image")
+    changes = expand(events, *kept, keep_empty=keep_empty)
+    return changes.selectExpr("* EXCEPT (old_image, new_image)", f"{current()} AS image")
+
+
+def all_cells(changes: DataFrame) -> DataFrame:
+    """One row per ``cell`` of each image, with its ``side`` (old or new) and ``col_idx``."""
+    images = changes.selectExpr(*CHANGE, "stack(2, 'old', old_image, 'new', new_image) AS (side, image)")
+    return images.selectExpr(*CHANGE, "side", "posexplode(image) AS (col_idx, cell)")
 
 
 def with_image_texts(changes: DataFrame) -> DataFrame:
     """Replace the two images by their JSON texts, ``old_cells`` and ``new_cells``."""
-    return changes.selectExpr(
-        "* EXCEPT (old_image, new_image)",
-        f"{image_text('old_image')} AS old_cells",
-        f"{image_text('new_image')} AS new_cells",
+    both = f"transform(array(old_image, new_image), image -> {image_text('image')}) AS both_texts"
+    return changes.selectExpr("* EXCEPT (old_image, new_image)", both).selectExpr(
+        "* EXCEPT (both_texts)", "both_texts[0] AS old_cells", "both_texts[1] AS new_cells"
     )
 
 
@@ -77,7 +69,7 @@ def current_cells(changes: DataFrame) -> DataFrame:
 
 def bundle_events(events: DataFrame, prefer_old: bool = False) -> DataFrame:
     """Give decoded events a ``bundle``: the ``row_idx`` and current ``image`` of their changes, in order."""
-    image = decode_image(current("change.old", "change.new", prefer_old))
+    image = current("change.old_image", "change.new_image", prefer_old)
     return events.selectExpr(
         "* EXCEPT (changes)", f"transform(changes, (change, row_idx) -> struct(row_idx, {image} AS image)) AS bundle"
     )
@@ -90,8 +82,3 @@ def bundle_changes(changes: DataFrame, prefer_old: bool = False) -> DataFrame:
         .groupBy(*ADDRESS, *TABLE)
         .agg(F.expr("sort_array(collect_list(struct(row_idx, image))) AS bundle"))
     )
-
-
-def _stored_changes(events: DataFrame, *kept: str, keep_empty: bool = False) -> DataFrame:
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    return events.selectExpr(*ADDRESS, f"{explode}(changes) AS (row_idx, change)", *TABLE, "kind AS op", *kept)

@@ -7,7 +7,8 @@ than once, and a file that is too large for one task is split.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from rowtide.codes import EventType
 from rowtide.functions.binary import byte_at
 from rowtide.functions.sql import Sql, among, ordinals
 from rowtide.operators import images, payloads
-from rowtide.operators.ordered import OrderedGroups
+from rowtide.operators.ordered import Census, OrderedGroups
 from rowtide.operators.payloads import IS_ROW_EVENT, KIND, ROW_VERSION
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, FILE
 
@@ -25,7 +26,6 @@ STRETCH_SETTING = "spark.rowtide.fileStretchBytes"
 STRETCH_BYTES = 2**20
 
 QUARANTINE_SCHEMA = f"{ADDRESS_SCHEMA}, fault string, event_bytes binary"
-BYTES_OF_FAULT = "if(fault IS NULL, NULL, event_bytes)"
 
 _FAULT = f"""CASE
     WHEN event_type IS NULL THEN 'short_header'
@@ -44,20 +44,36 @@ _FAULT = f"""CASE
 class EventLog:
     """Raw events, one per row, with an address and ``event_bytes``.
 
-    ``file_key`` names the columns that identify one log file, and each file is decoded by itself.
-    ``file_sizes`` (those columns and ``count``) may estimate the events per file where counting is costly.
+    ``files`` has the columns that identify one log file, and about how many events it has as ``count``; each
+    file is decoded by itself. Events that fail the condition ``wanted`` serve only as context for the others.
     """
 
     events: DataFrame
-    file_key: tuple[str, ...] = FILE
-    file_sizes: DataFrame | None = None
+    files: DataFrame
+    census: Census
+    wanted: Sql = "true"
+
+    @classmethod
+    def of(cls, events: DataFrame, files: DataFrame | None = None) -> Self:
+        """The log of ``events``. Unless ``files`` is given they are counted per file, which reads none of their bytes."""
+        files = events.groupBy(*FILE).count() if files is None else files
+        return cls(events, files, Census.of(files))
+
+    @property
+    def file_key(self) -> list[str]:
+        """The columns that identify one log file."""
+        return [name for name in self.files.columns if name != "count"]
+
+    def with_events(self, events: DataFrame, wanted: Sql = "true") -> Self:
+        """The same files with some events dropped or added, and with a further condition on the wanted ones."""
+        return replace(self, events=events, wanted=f"{self.wanted} AND ({wanted})")
 
     def in_order(self, *event_types: int) -> OrderedGroups:
         """Each file's distinct events, or only those of ``event_types``, with their headers."""
         stretch_bytes = int(self.events.sparkSession.conf.get(STRETCH_SETTING, str(STRETCH_BYTES)))
-        sizes = self.events.groupBy(*self.file_key).count() if self.file_sizes is None else self.file_sizes
-        wanted = payloads.of_types(self.events, *event_types) if event_types else self.events
-        files = OrderedGroups.split_if_hot(wanted, self.file_key, ["start_pos"], f"start_pos DIV {stretch_bytes}", sizes)
+        events = payloads.of_types(self.events, *event_types) if event_types else self.events
+        stretch = f"start_pos DIV {stretch_bytes}"
+        files = OrderedGroups.split_if_hot(events, self.file_key, ["start_pos"], stretch, self.census)
         return files.transform(payloads.with_header)
 
     def with_formats(self, *event_types: int) -> OrderedGroups:
@@ -92,24 +108,28 @@ class EventLog:
             )
         )
 
-    def checked(self, *event_types: int, where: Sql = "true") -> OrderedGroups:
+    def checked(self, *event_types: int) -> OrderedGroups:
         """As ``with_table_maps``; adds ``statement``, ``row_data``, ``change_count`` and ``fault``.
 
         The fault is the first that applies of ``short_header``, ``size_mismatch``, ``no_format``,
         ``no_table_map``, ``unsupported_type`` and ``bad_payload``. An event without one is *sound*.
-        Events that fail ``where`` are left out, but still serve as context for the others.
         """
-        return self._with_faults(event_types, where, {"change_count": images.change_count()})
+        return self._with_faults(event_types, {"change_count": images.change_count()})
 
-    def decoded(self, where: Sql = "true") -> DataFrame:
+    def decoded(self) -> DataFrame:
         """Every distinct event as in ``checked``, with the ``changes`` that ``operators.changes`` expands."""
-        walked = {"changes": images.stored_changes(), "change_count": F.array_size("changes")}
-        return self._with_faults((), where, walked).rows.select(
+        walked = {"changes": images.changes(), "change_count": F.array_size("changes")}
+        return self._with_faults((), walked).rows.select(
             *self.events.columns,
-            *("event_time", "event_type", "kind", "is_whole", "server_id", "table_id", "db_name", "table_name"),
+            *("event_time", "event_type", "kind", "server_id", "table_id", "db_name", "table_name"),
             *("declared_format", "statement", "table_map", "changes", "change_count", "fault"),
         )
 
+    def changes_and_faults(self) -> DataFrame:
+        """What a job must store or send: the ``decoded`` events with changes, and the faulty ones with their bytes."""
+        events = self.decoded().where("fault IS NOT NULL OR change_count > 0")
+        return events.withColumn("event_bytes", F.expr("if(fault IS NULL, NULL, event_bytes)"))
+
     def row_events(self, *event_types: int, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The sound row events, or only those of ``event_types``, with their ``changes``.
 
@@ -117,7 +137,7 @@ class EventLog:
         """
         events = self._mapped_row_events(event_types or EventType.ROWS)
         events = events if narrow is None else narrow(events)
-        return events.withColumn("changes", images.stored_changes()).where("changes IS NOT NULL")
+        return events.withColumn("changes", images.changes()).where("changes IS NOT NULL")
 
     def counted_row_events(self) -> DataFrame:
         """The sound row events with only their ``change_count``, which may be 0."""
@@ -138,11 +158,12 @@ class EventLog:
         )
 
     def _mapped_row_events(self, event_types: tuple[int, ...]) -> DataFrame:
-        return payloads.with_row_data(self.with_table_maps(*event_types).rows.where(IS_ROW_EVENT))
+        events = self.with_table_maps(*event_types).rows
+        return payloads.with_row_data(events.where(f"{IS_ROW_EVENT} AND {self.wanted}"))
 
-    def _with_faults(self, event_types: tuple[int, ...], where: Sql, walked: dict[str, Column]) -> OrderedGroups:
+    def _with_faults(self, event_types: tuple[int, ...], walked: dict[str, Column]) -> OrderedGroups:
         def check(events: DataFrame) -> DataFrame:
-            events = payloads.with_row_data(payloads.with_statement(events.where(where)))
+            events = payloads.with_row_data(payloads.with_statement(events.where(self.wanted)))
             for name, column in walked.items():
                 events = events.withColumn(name, column)
             return events.withColumn("fault", F.expr(_FAULT))
@@ -150,11 +171,6 @@ class EventLog:
         return self.with_table_maps(*event_types).transform(check)
 
 
-def with_bytes_of_faults(decoded: DataFrame) -> DataFrame:
-    """Keep ``event_bytes`` only where a quarantine needs them."""
-    return decoded.withColumn("event_bytes", F.expr(BYTES_OF_FAULT))
-
-
 def summaries(decoded: DataFrame) -> DataFrame:
     """One line per sound event: its kind, its server version, SQL text or table, and its number of changes."""
     detail = "coalesce(declared_format.server_version, statement.sql_text, concat(db_name, '.', table_name))"
@@ -213,14 +229,14 @@ def formats(events: DataFrame) -> DataFrame:
 def governing_formats(events: DataFrame) -> DataFrame:
     """Each whole table map and row event with the format it is read by; nulls where its file has none."""
     event_types = (EventType.TABLE_MAP, *EventType.ROWS)
-    log = EventLog(payloads.cut_after_table_id(events, *event_types))
+    log = EventLog.of(payloads.cut_after_table_id(events, *event_types))
     placed = log.with_formats(*event_types).rows.where(f"is_whole AND {among('event_type', event_types)}")
     return placed.select(*ADDRESS, "event_type", "format.*", "table_id")
 
 
 def governing_maps(events: DataFrame) -> DataFrame:
     """Each whole row event that has a format, with the table map in force; nulls where there is none."""
-    log = EventLog(payloads.cut_after_table_id(events, *EventType.ROWS))
+    log = EventLog.of(payloads.cut_after_table_id(events, *EventType.ROWS))
     placed = log.with_table_maps(*EventType.ROWS).rows.where(f"{IS_ROW_EVENT} AND is_whole AND format IS NOT NULL")
     width = F.length("table_map.types").alias("column_count")
     return placed.select(*ADDRESS, "table_id", "table_map.map_pos", "db_name", "table_name", width)

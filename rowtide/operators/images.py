@@ -1,11 +1,13 @@
 """Cutting the images of row events into their values.
 
-Where a value starts depends on the lengths of all values before it, so this one step is a loop, run on Arrow
-batches. It only finds boundaries; ``functions.values`` gives the bytes their meaning.
+Where a value starts depends on the lengths of all values before it, which no Spark expression can follow
+efficiently. So this one step runs on Arrow batches, after Spark has matched each event with its table map. The
+loop visits only the values of variable length; the rest is done on whole arrays.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -13,16 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowtide import codes
 from rowtide.codes import INTEGER_BYTES
 from rowtide.codes import ColumnType as Type
+from rowtide.operators.values import StoredValues, decimal_groups, to_cells
+from rowtide.schemas import IMAGE_TYPE
 from rowtide.workspace import ship_with_tasks
 
-ship_with_tasks(__name__, codes.__name__)
-
-_STORED_IMAGE = "array<struct<type_code:int, x:int, y:int, present:boolean, is_null:boolean, word:bigint, raw:binary>>"
-_SLOT = np.dtype([(name, "i4") for name in ("type_code", "x", "y", "present", "is_null", "prefix", "size")])
-_SIDES = {"insert": ("new",), "update": ("old", "new"), "delete": ("old",)}
+ship_with_tasks(__name__)
 
 # Stored size of the fixed-size types, without any fraction of a second.
 _FIXED_BYTES = INTEGER_BYTES | {
@@ -37,73 +36,95 @@ _FIXED_BYTES = INTEGER_BYTES | {
     Type.TIMESTAMP: 4,
     Type.DATETIME: 5,
 }
-_BIG_ENDIAN = (Type.TIME, Type.TIMESTAMP, Type.DATETIME, Type.BIT)
-_SIGNED = (*Type.INTEGERS, Type.OLD_TIME)
+# A slot describes one cell in a byte each: type code, two metadata bytes, present, NULL, prefix size, fixed size.
+_SLOT_BYTES = 7
 
 
 class _Shape(NamedTuple):
-    """What all images with one layout, set of present columns and set of NULLs have in common."""
+    """What all images with one layout, set of present columns and set of NULLs have in common.
+
+    ``hops`` has, for each value of variable length, the fixed bytes before it and the size of its length prefix.
+    """
 
     slots: bytes
-    hops: list[tuple[int, int]]  # Per value of variable length: the fixed bytes before it and its prefix's size.
+    hops: list[tuple[int, int]]
     tail: int
 
 
+class _Walk(NamedTuple):
+    """One event's images: the slots and the start of each, and the lengths of all their variable values."""
+
+    data: bytes
+    slots: list[bytes]
+    starts: list[int]
+    lengths: list[int]
+
+
 def change_count() -> Column:
     """How many changes a row event holds; null unless its images use up its payload exactly."""
     return _on_row_events(_count_changes, "int")
 
 
-def stored_changes() -> Column:
-    """A row event's changes as ``old`` and ``new`` arrays of stored values; null if it is damaged anywhere."""
-    return _on_row_events(_cut_changes, f"array<struct<old:{_STORED_IMAGE}, new:{_STORED_IMAGE}>>")
+def changes() -> Column:
+    """A row event's changes, each with its ``old_image`` and ``new_image``; null if it is damaged anywhere."""
+    return _on_row_events(_build_changes, f"array<struct<old_image:{IMAGE_TYPE}, new_image:{IMAGE_TYPE}>>")
 
 
-def _on_row_events(function, result_type: str) -> Column:
+def _on_row_events(finish: Callable[[list[_Walk], np.ndarray], pa.Array], result_type: str) -> Column:
+    def read_images(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        shape_of = lru_cache(maxsize=2**14)(_shape)
+        for batch in batches:
+            rows = np.flatnonzero(batch[0].is_valid())
+            events = [column.take(rows).to_numpy(zero_copy_only=False) for column in batch]
+            walks = [_walk(*event, shape_of) for event in zip(*events)]
+            is_sound = np.array([walk is not None for walk in walks], bool)
+            origins = np.full(len(batch[0]), -1)
+            origins[rows[is_sound]] = np.arange(is_sound.sum())
+            yield finish(list(filter(None, walks)), events[1][is_sound]).take(pa.array(origins, mask=origins < 0))
+
     # Marked nondeterministic so that a filter on the result does not run the function a second time.
-    call = F.arrow_udf(function, result_type).asNondeterministic()
+    call = F.arrow_udf(read_images, result_type).asNondeterministic()
     return call("row_data.images", "kind", "table_map.types", "table_map.metadata")
 
 
-def _count_changes(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    shape_of = lru_cache(maxsize=2**14)(_shape)
-    for batch in batches:
-        counts = []
-        for data, kind, types, metadata in zip(*(column.to_pylist() for column in batch)):
-            found = None if data is None else _walk(data, len(_SIDES[kind]), types, metadata, shape_of)
-            counts.append(None if found is None else len(found[0]) // len(_SIDES[kind]))
-        yield pa.array(counts, pa.int32())
-
-
-def _cut_changes(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    shape_of = lru_cache(maxsize=2**14)(_shape)
-    for batch in batches:
-        buffer, slots, starts, lengths, event_ends, damaged = bytearray(), [], [], [], [0], []
-        image_numbers = {"old": [], "new": []}
-        for data, kind, types, metadata in zip(*(column.to_pylist() for column in batch)):
-            sides = _SIDES.get(kind)
-            found = None if data is None else _walk(data, len(sides), types, metadata, shape_of)
-            damaged.append(found is None)
-            if found:
-                numbers = range(len(slots), len(slots) + len(found[0]))
-                for side, picked in image_numbers.items():
-                    picked += numbers[sides.index(side) :: len(sides)] if side in sides else [None] * len(numbers)
-                slots += found[0]
-                starts += [len(buffer) + start for start in found[1]]
-                lengths += found[2]
-                buffer += data
-            event_ends.append(len(image_numbers["old"]))
-        images = _gather(buffer, slots, starts, lengths)
-        by_side = [images.take(pa.array(picked, pa.int32())) for picked in image_numbers.values()]
-        changes = pa.StructArray.from_arrays(by_side, list(image_numbers))
-        yield pa.ListArray.from_arrays(event_ends, changes, mask=pa.array(damaged, pa.bool_()))
-
-
-def _walk(data: bytes, side_count: int, types: bytes, metadata: bytes, shape_of):
-    """Each image's slots and start, and the length of each variable value; None if the event is damaged."""
+def _count_changes(walks: list[_Walk], kinds: np.ndarray) -> pa.Array:
+    image_counts = np.array([len(walk.slots) for walk in walks], np.int32)
+    return pa.array(np.where(kinds == "update", image_counts // 2, image_counts))
+
+
+def _build_changes(walks: list[_Walk], kinds: np.ndarray) -> pa.Array:
+    images, counts = _build_images(walks), _count_changes(walks, kinds).to_numpy()
+    has_old, has_new = np.repeat(kinds != "insert", counts), np.repeat(kinds != "delete", counts)
+    bounds = _bounds(has_old.astype(int) + has_new)
+    old, new = images.take(pa.array(bounds[:-1], mask=~has_old)), images.take(pa.array(bounds[1:] - 1, mask=~has_new))
+    return pa.ListArray.from_arrays(_bounds(counts), pa.StructArray.from_arrays([old, new], ["old_image", "new_image"]))
+
+
+def _build_images(walks: list[_Walk]) -> pa.ListArray:
+    image_slots = list(chain.from_iterable(walk.slots for walk in walks))
+    slots = np.frombuffer(b"".join(image_slots), np.uint8).reshape(-1, _SLOT_BYTES)
+    type_codes, x, y, present, is_null, prefixes, sizes = np.ascontiguousarray(slots.T, np.int64)
+    sizes[prefixes > 0] = list(chain.from_iterable(walk.lengths for walk in walks))
+
+    event_starts = np.repeat(_bounds([len(walk.data) for walk in walks])[:-1], [len(walk.starts) for walk in walks])
+    image_starts = event_starts + np.fromiter(chain.from_iterable(walk.starts for walk in walks), np.int64)
+    first_cells, passed = _bounds(list(map(len, image_slots))) // _SLOT_BYTES, _bounds(prefixes + sizes)
+    starts = passed[1:] - sizes + np.repeat(image_starts - passed[first_cells[:-1]], np.diff(first_cells))
+
+    data = np.frombuffer(b"".join([*(walk.data for walk in walks), bytes(8)]), np.uint8)
+    cells = to_cells(StoredValues(data, starts, sizes, type_codes, x, y), present > 0, is_null > 0)
+    return pa.ListArray.from_arrays(first_cells, cells)
+
+
+def _bounds(sizes) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def _walk(data: bytes, kind: str, types: bytes, metadata: bytes, shape_of: Callable) -> _Walk | None:
+    """Step through one event's images; None unless they end exactly where the event does."""
     bitmap_size, all_columns = (len(types) + 7) // 8, (1 << len(types)) - 1
     at, sides = 0, []
-    for _ in range(side_count):
+    for _ in range(2 if kind == "update" else 1):
         present = int.from_bytes(data[at : at + bitmap_size], "little") & all_columns
         sides.append((present, (present.bit_count() + 7) // 8))
         at += bitmap_size
@@ -120,10 +141,10 @@ def _walk(data: bytes, side_count: int, types: bytes, metadata: bytes, shape_of)
             starts.append(at)
             for fixed, prefix in shape.hops:
                 at += fixed + prefix
-                lengths.append(int.from_bytes(data[at - prefix : at], "little"))
-                at += lengths[-1]
+                lengths.append(length := int.from_bytes(data[at - prefix : at], "little"))
+                at += length
             at += shape.tail
-    return (slots, starts, lengths) if at == len(data) else None
+    return _Walk(data, slots, starts, lengths) if at == len(data) else None
 
 
 def _shape(types: bytes, metadata: bytes, present: int, null_bitmap: bytes) -> _Shape | None:
@@ -142,12 +163,12 @@ def _shape(types: bytes, metadata: bytes, present: int, null_bitmap: bytes) -> _
         extent = _extent(code, x, y) if is_present and not is_null else (0, 0)
         if extent is None:
             return None
-        slots.append((code, x, y, is_present, is_null, *extent))
+        slots += (code, x, y, is_present, is_null, *extent)
         fixed += extent[1]
         if extent[0]:
             hops.append((fixed, extent[0]))
             fixed = 0
-    return _Shape(np.array(slots, _SLOT).tobytes(), hops, fixed)
+    return _Shape(bytes(slots), hops, fixed)
 
 
 def _extent(code: int, x: int, y: int) -> tuple[int, int] | None:
@@ -158,44 +179,10 @@ def _extent(code: int, x: int, y: int) -> tuple[int, int] | None:
         is_long = x != Type.CHAR if code == Type.CHAR else y > 0
         return (2 if is_long else 1), 0
     if code == Type.DECIMAL:
-        return (0, sum(digits // 9 * 4 + (digits % 9 + 1) // 2 for digits in (x - y, y))) if 0 < x >= y else None
+        return (0, sum(size for _, size in decimal_groups(x - y) + decimal_groups(y))) if x >= max(y, 1) else None
     if code in Type.FLOATS:
         return (0, x) if x in (4, 8) else None
     if code in Type.CHOICES:
         size = y + (x + 7) // 8 if code == Type.BIT else y
         return (0, size) if size <= 8 else None
     return x, 0
-
-
-def _gather(buffer: bytearray, image_slots: list[bytes], image_starts: list[int], lengths: list[int]) -> pa.ListArray:
-    """All images of a batch as arrays of stored values."""
-    slots = np.frombuffer(b"".join(image_slots), _SLOT)
-    widths = np.array([len(packed) // _SLOT.itemsize for packed in image_slots], np.int64)
-    bounds = np.concatenate([[0], widths.cumsum()])
-    sizes = slots["size"].astype(np.int64)
-    sizes[slots["prefix"] > 0] = lengths
-    passed = np.concatenate([[0], (slots["prefix"] + sizes).cumsum()])
-    ends = passed[1:] + np.repeat(np.array(image_starts, np.int64) - passed[bounds[:-1]], widths)
-    starts = ends - sizes
-
-    data = np.frombuffer(buffer + bytes(8), np.uint8)
-    octets = np.lib.stride_tricks.sliding_window_view(data, 8)[starts]
-    spare = (64 - 8 * sizes.clip(max=8)).astype(np.uint8)
-    left_aligned = octets.view("<u8").ravel() << spare
-    words = np.select(
-        [np.isin(slots["type_code"], _BIG_ENDIAN), np.isin(slots["type_code"], _SIGNED)],
-        [(octets.view(">u8").ravel() >> spare).astype(np.int64), left_aligned.astype(np.int64) >> spare],
-        (left_aligned >> spare).astype(np.int64),
-    )
-
-    # The buffer seen as gaps and values in turn, of which the values are kept.
-    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel()])
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
-    fields = {
-        **{name: slots[name] for name in ("type_code", "x", "y")},
-        **{name: slots[name] > 0 for name in ("present", "is_null")},
-        "word": words,
-        "raw": pieces.take(np.arange(1, len(pieces), 2)).cast(pa.binary()),
-    }
-    values = pa.StructArray.from_arrays([pa.array(column) for column in fields.values()], list(fields))
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

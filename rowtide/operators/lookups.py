@@ -1,7 +1,6 @@
 """Joining a large table to a lookup table on keys as coarse as a source or a table name."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +12,18 @@ BROADCAST_SETTING = "spark.rowtide.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 SALTS = 32
 
+TABLE_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 _SALT = "salt_"
 
 
 class Lookup:
-    """A table that is usually small. It is measured once, and broadcast only if it proves to be."""
+    """A table that is usually small. It is broadcast only if its size, measured here unless given, proves it."""
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], size: int | None = None):
         self.table = table
         self.keys = list(keys)
-
-    @cached_property
-    def is_small(self) -> bool:
-        """Whether the table fits the broadcast limit."""
-        limit = int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-        return self.table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit
+        self.size = table.selectExpr(TABLE_BYTES).first()[0] if size is None else size
+        self.is_small = self.size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
     def join(self, rows: DataFrame, how: str = "inner", condition: Sql = "true") -> DataFrame:
         """Join ``rows``, on the left, to the lookup by its keys and a further ``condition``.
@@ -36,6 +32,8 @@ class Lookup:
         then salted, so that those of a hot key are spread over many tasks by their position in the log.
         """
         table, keys = self.table, self.keys
+        if how == "left_anti" and not self.size:
+            return rows
         if self.is_small:
             table = F.broadcast(table)
         elif "start_pos" in rows.columns and "start_pos" not in keys:

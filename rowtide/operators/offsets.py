@@ -82,7 +82,7 @@ def replay(events: DataFrame, requests: DataFrame) -> DataFrame:
         paged = row_events.selectExpr("*", f"start_pos DIV {_PAGE_BYTES} AS page", f"{EVENT_PLACE} AS place")
         return paged.join(covered, [*FILE, "page"]).where("place >= first_place AND place < end_place")
 
-    log = EventLog(touched, file_sizes=events.groupBy(*FILE).count())
+    log = EventLog.of(events).with_events(touched)
     bodies = with_whole_bodies(bundle_events(log.row_events(narrow=requested)))
     return bodies.where("record_count > 0").select("request_id", *ADDRESS, "body")
 

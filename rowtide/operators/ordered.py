@@ -16,17 +16,54 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.sql import Sql
 
-# Groups up to this many rows are never split. The session setting overrides the default.
-SMALL_GROUP_SETTING = "spark.rowtide.smallGroupRows"
-SMALL_GROUP_ROWS = 20_000
-# Groups above this many rows are split even if they are no larger than one core's share.
-LARGE_GROUP_ROWS = 10_000_000
+# A group is hot if it has more rows than one core's share, taken within these bounds, or than the session setting.
+SMALL_GROUP_ROWS, LARGE_GROUP_ROWS = 20_000, 20_000_000
+HOT_GROUP_SETTING = "spark.rowtide.hotGroupRows"
 # With more hot groups than this, all groups are split instead of broadcasting a list of the hot ones.
 MAX_HOT_GROUPS = 10_000
 
+# Decoding and replay cost far more per byte than adaptive execution assumes, so it would merge a modest input
+# into too few tasks. Within this range of rows per core, the number of tasks is set here instead.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 4_000, 250_000
 _STRETCH = "stretch_"
 
 
+@dataclass(frozen=True)
+class Census:
+    """How many ``rows`` there are, and the ``hot`` groups among them, each of which would hold up its task.
+
+    ``hot`` has at most ``MAX_HOT_GROUPS`` rows. It is None if no group is hot, or too many are (``all_hot``).
+    """
+
+    rows: int
+    hot: DataFrame | None = None
+    all_hot: bool = False
+
+    @classmethod
+    def of(cls, sizes: DataFrame) -> Self:
+        """Take a census from the group columns and ``count`` of each group."""
+        spark = sizes.sparkSession
+        rows, largest = (value or 0 for value in sizes.selectExpr("sum(count)", "max(count)").first())
+        fair_share = min(rows // spark.sparkContext.defaultParallelism, LARGE_GROUP_ROWS)
+        limit = int(spark.conf.get(HOT_GROUP_SETTING, None) or max(SMALL_GROUP_ROWS, fair_share))
+        if largest <= limit:
+            return cls(rows)
+        hot = sizes.where(f"count > {limit}").limit(MAX_HOT_GROUPS + 1).toArrow()
+        return cls(rows, all_hot=True) if len(hot) > MAX_HOT_GROUPS else cls(rows, spark.createDataFrame(hot))
+
+    def separate(self, rows: DataFrame, group: list[str]) -> tuple[DataFrame | None, DataFrame | None]:
+        """The rows of ordinary groups, partitioned by group, and those of hot groups; None for no rows."""
+        if self.all_hot:
+            return None, rows
+        hot_rows = None
+        if self.hot is not None:
+            rows, hot_rows = (rows.join(F.broadcast(self.hot), group, how) for how in ("left_anti", "left_semi"))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if self.rows > cores * _MAX_TASK_ROWS:
+            return rows.repartition(*group), hot_rows
+        return rows.repartition(min(cores, self.rows // _MIN_TASK_ROWS + 1), *group), hot_rows
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups with a total order, held as the groups that fit one task and the ones that are split.
@@ -48,16 +85,15 @@ class OrderedGroups:
 
     @classmethod
     def split_if_hot(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], stretch: Sql, sizes: DataFrame | None = None
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], stretch: Sql, census: Census | None = None
     ) -> Self:
         """For many groups of which a few may be hot. Rows that agree in group and order count once.
 
-        The groups are counted first, unless ``sizes`` (the group columns and ``count``) is a cheaper
-        estimate. Ordinary groups then take a single shuffle, which serves the removal of copies and every
-        later scan. Hot groups lose their copies before they are shuffled.
+        The groups are counted first, unless a ``census`` is given. Ordinary groups then take a single shuffle,
+        which serves the removal of copies and every later scan. Hot groups lose their copies before they are
+        shuffled.
         """
-        sizes = rows.groupBy(*group).count() if sizes is None else sizes
-        cold, hot = _separate_hot_groups(rows, list(group), sizes)
+        cold, hot = (census or Census.of(rows.groupBy(*group).count())).separate(rows, list(group))
         identity = [*group, *order]
         return cls(
             group,
@@ -147,22 +183,3 @@ class _Scan:
             **{name: F.lead(name).over(window) for name in self.after},
             **{name: F.sum(name).over(so_far) for name in self.totals},
         }
-
-
-def _separate_hot_groups(
-    rows: DataFrame, group: list[str], sizes: DataFrame
-) -> tuple[DataFrame | None, DataFrame | None]:
-    """The rows of ordinary groups and those of groups that would hold up their task; None for no rows."""
-    spark = rows.sparkSession
-    small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-    largest = sizes.where(F.col("count") > small).orderBy(F.desc("count")).take(MAX_HOT_GROUPS + 1)
-    if not largest:
-        return rows, None
-    share = sizes.agg(F.sum("count")).first()[0] / spark.sparkContext.defaultParallelism
-    hot = [size for size in largest if size["count"] > min(share, LARGE_GROUP_ROWS)]
-    if not hot:
-        return rows, None
-    if len(hot) > MAX_HOT_GROUPS:
-        return None, rows
-    hot_groups = F.broadcast(spark.createDataFrame(hot, sizes.schema))
-    return rows.join(hot_groups, group, "left_anti"), rows.join(hot_groups, group, "left_semi")

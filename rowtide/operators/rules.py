@@ -22,7 +22,7 @@ from rowtide.functions.comparisons import OUTCOMES, compare
 from rowtide.functions.records import record, texts
 from rowtide.functions.sql import Sql, bind
 from rowtide.operators import changes as change_ops
-from rowtide.operators.lookups import Lookup
+from rowtide.operators.lookups import TABLE_BYTES, Lookup
 from rowtide.schemas import CELL_TYPE, CHANGE, TABLE
 from rowtide.workspace import ship_with_tasks
 
@@ -99,7 +99,8 @@ class FleetRules(RuleSet):
     def __init__(self, checked_configs: DataFrame):
         self.checked = checked_configs
         self.configs = checked_configs.where("verdict = 'ok'")
-        self._lookup = Lookup(self.configs.select("source_id", *self.receiver, "rules"), ["source_id"])
+        self.rejected_count, size = checked_configs.selectExpr("count_if(verdict != 'ok')", TABLE_BYTES).first()
+        self._lookup = Lookup(self.configs.select("source_id", *self.receiver, "rules"), ["source_id"], size)
 
     def followed(self, rows: DataFrame) -> DataFrame:
         return self._lookup.join(rows, "left_semi")

@@ -11,7 +11,7 @@ from rowtide.codes import INTEGER_BYTES
 from rowtide.codes import ColumnType as Type
 from rowtide.functions import times
 from rowtide.functions.binary import byte_at, bytes_at
-from rowtide.functions.cells import as_text, is_blank
+from rowtide.functions.cells import as_text, is_blank, make_cell
 from rowtide.functions.records import cell_json, json_string
 from rowtide.functions.sql import Sql, among, binary_literal, quoted, string_literal
 from rowtide.operators import changes as change_ops
@@ -53,17 +53,14 @@ class TypedColumn:
     set_labels: tuple[str, ...] = ()
 
     def value_of(self, cell: Sql) -> Sql:
-        """The cell as a value of this column; null if it is NULL, absent, missing or of no fitting type."""
-        return f"CASE WHEN NOT {is_blank(cell)} THEN {self._convert(cell)} END"
-
-    def _convert(self, cell: Sql) -> Sql:
+        """A cell from ``value_cells`` as a value of this column; null if there is none or it has no fitting type."""
         number = f"{cell}.i"
         if self.enum_labels:
             labels = ", ".join(map(string_literal, self.enum_labels))
-            return f"coalesce(get(array('', {labels}), try_cast({number} AS INT)), '')"
+            return f"if({cell} IS NULL, NULL, coalesce(get(array('', {labels}), try_cast({number} AS INT)), ''))"
         if self.set_labels:
             chosen = (f"if(getbit({number}, {bit}) = 1, {string_literal(label)}, NULL)" for bit, label in enumerate(self.set_labels))
-            return f"concat_ws(',', {', '.join(chosen)})"
+            return f"if({cell} IS NULL, NULL, concat_ws(',', {', '.join(chosen)}))"
         if self.unsigned:
             # The width is the logged one, which in older rows may be less than the declared one.
             spans = " ".join(f"WHEN {code} THEN {256**size}BD" for code, size in INTEGER_BYTES.items())
@@ -78,7 +75,7 @@ class TypedColumn:
             "timestamp_ntz": times.timestamp(number),
             "timestamp": f"timestamp_micros({number})",
             "interval day to second": times.duration(number),
-            "string": as_text(cell),
+            "string": f"{cell}.s",
             "binary": f"coalesce({cell}.b, binary({cell}.s))",
         }
         if self.spark_type not in conversions:
@@ -124,10 +121,28 @@ def fits(columns: Sequence[TypedColumn], layout: Sql = "table_map") -> Sql:
     return f"coalesce({' AND '.join(tests)}, false)"
 
 
+def value_cells(image: Sql, columns: dict[int, TypedColumn]) -> Sql:
+    """An image with null for each cell without a value, and with the text in ``s`` for each string column.
+
+    Doing this once per image keeps the expression for each column short, which matters for wide tables.
+    """
+    strings = [ordinal for ordinal, column in columns.items() if column.spark_type == "string"]
+    with_text = make_cell("cell.type_code", i="cell.i", s=as_text("cell"))
+    needs_text = f"cell.s IS NULL AND {among('ordinal', strings)}" if strings else "false"
+    return f"""transform({image}, (cell, ordinal) ->
+        CASE WHEN {is_blank("cell")} THEN NULL WHEN {needs_text} THEN {with_text} ELSE cell END)"""
+
+
 def with_typed_columns(changes: DataFrame, columns: dict[int, TypedColumn]) -> DataFrame:
-    """Replace each change's ``image`` by typed columns and ``absent_count``, the number of cells not logged."""
+    """Replace each change's ``image`` by typed columns and ``absent_count``, the number of cells not logged.
+
+    NULL and absent cells, and those beyond the end of the image, are all null.
+    """
+    absent_count = "size(array_remove(image.present, true)) AS absent_count"
     values = (f"{column.value_of(f'get(image, {ordinal})')} AS {quoted(column.name)}" for ordinal, column in columns.items())
-    return changes.selectExpr("* EXCEPT (image)", *values, "size(array_remove(image.present, true)) AS absent_count")
+    return changes.selectExpr("* EXCEPT (image)", f"{value_cells('image', columns)} AS image", absent_count).selectExpr(
+        "* EXCEPT (image, absent_count)", *values, "absent_count"
+    )
 
 
 def with_column_names(changes: DataFrame, catalog: DataFrame, name: Sql = "col_name") -> DataFrame:

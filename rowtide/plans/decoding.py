@@ -54,11 +54,8 @@ def row_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured update with both images, and how many columns each of them logs."""
     updates = changes.expand(_capture(spark, data_dir).row_events(*EventType.UPDATES))
-    return updates.selectExpr(
-        *(*CHANGE, *TABLE),
-        *(f"{image_text(f'{side}_image')} AS {side}_cells" for side in ("old", "new")),
-        *(f"size(array_remove({side}_image.present, false)) AS {side}_present" for side in ("old", "new")),
-    )
+    counts = {f"{side}_present": F.expr(f"size(array_remove({side}_image.present, false))") for side in ("old", "new")}
+    return changes.with_image_texts(updates.withColumns(counts)).select(*CHANGE, *TABLE, "old_cells", "new_cells", *counts)
 
 
 def row_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +79,7 @@ def row_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every captured image at full precision."""
-    cells = changes.expand_to_cells(_capture(spark, data_dir).row_events())
+    cells = changes.all_cells(changes.expand(_capture(spark, data_dir).row_events()))
     return cells.selectExpr("* EXCEPT (cell)", "cell.* EXCEPT (b)", "hex(cell.b) AS b_hex")
 
 
@@ -124,7 +121,7 @@ def typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _capture(spark: SparkSession, data_dir: str) -> EventLog:
-    return EventLog(read_table(spark, data_dir, "binlog_events"))
+    return EventLog.of(read_table(spark, data_dir, "binlog_events"))
 
 
 def _archive(spark: SparkSession, data_dir: str) -> EventLog:

@@ -30,22 +30,22 @@ def log_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """All logged SQL statements."""
-    return EventLog(_events(spark, data_dir)).statements()
+    return EventLog.of(_events(spark, data_dir)).statements()
 
 
 def ddl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements that change schemas, which receivers of rows never see."""
-    return audits.schema_statements(EventLog(_events(spark, data_dir)))
+    return audits.schema_statements(EventLog.of(_events(spark, data_dir)))
 
 
 def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table layout in the logs, column by column."""
-    return layouts.catalog(EventLog(_events(spark, data_dir)))
+    return layouts.catalog(EventLog.of(_events(spark, data_dir)))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a table's layout changes, which silently breaks rules that use ordinals."""
-    return layouts.drift(EventLog(_events(spark, data_dir)))
+    return layouts.drift(EventLog.of(_events(spark, data_dir)))
 
 
 def format_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,17 +103,17 @@ def capture_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its outcome, length and size."""
-    return transaction_ops.transactions(EventLog(_events(spark, data_dir))).drop("tables")
+    return transaction_ops.transactions(EventLog.of(_events(spark, data_dir))).drop("tables")
 
 
 def table_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that must be forwarded together to keep a receiver consistent."""
-    return transaction_ops.table_groups(EventLog(_events(spark, data_dir)))
+    return transaction_ops.table_groups(EventLog.of(_events(spark, data_dir)))
 
 
 def write_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tables fill the logs, day by day."""
-    return profiles.write_activity(EventLog(_events(spark, data_dir)))
+    return profiles.write_activity(EventLog.of(_events(spark, data_dir)))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Delivering JSON bodies to HTTP receivers, at least once, with a stored receipt for each."""
 
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -20,9 +19,8 @@ from rowtide.workspace import staged
 class Delivery:
     """Posts requests, rows with a ``dest`` and a ``body``, from the executors.
 
-    ``folder`` holds two tables. ``receipts`` has a row for every request, with its other columns and the
-    outcome. A request that fails all its tries holds up no other; it is copied, with its body, to
-    ``dead_letters``.
+    ``folder`` gets a receipt for every request, with its other columns and the outcome. A request that fails
+    all its tries holds up no other: its receipt keeps its body and goes to the partition of dead letters.
     """
 
     def __init__(
@@ -36,8 +34,7 @@ class Delivery:
         self.transport = transport
         self.retry = retry
         self.wave_size = wave_size
-        self.receipts = StoredTable(spark, f"{folder}/receipts")
-        self.dead_letters = StoredTable(spark, f"{folder}/dead_letters")
+        self.receipts = StoredTable(spark, folder, partition_by=["delivered"])
 
     def send(self, requests: DataFrame, key: Sequence[str] = ADDRESS, label: str = "") -> None:
         """Post all requests in parallel, in no particular order.
@@ -45,13 +42,11 @@ class Delivery:
         The ``key`` columns identify a request to its receiver. Nothing is sent if a delivery with this
         non-empty ``label`` has been completed before.
         """
-        label = label or uuid.uuid4().hex
         key_text = F.concat_ws("/", *(F.url_encode(F.col(quoted(name)).cast("string")) for name in key))
         receipts = post_partitions(requests.withColumn("request_key", key_text), self.transport, self.retry)
         delivered = F.col("last_status").eqNullSafe(200)
         outcome = {"delivered": delivered, "body": F.when(~delivered, F.col("body"))}
         self.receipts.append(receipts.withColumns(outcome).drop("request_key", "context"), label)
-        self.dead_letters.append(self.receipts.read([label]).where("NOT delivered"), label)
 
     def send_in_log_order(self, requests: DataFrame, lane: Sequence[str], label: str = "") -> None:
         """Post the requests of each ``lane`` one after another, in log order; lanes run side by side.
@@ -72,6 +67,10 @@ class Delivery:
         body = F.to_json(members, {"ignoreNullFields": "false", "timeZone": "UTC"})
         self.send(rows.select(*map(quoted, key), F.lit(dest).alias("dest"), body.alias("body")), key, label)
 
+    def dead_letters(self) -> DataFrame:
+        """The requests that were never delivered, with their ``body``, ``last_status`` and ``error``."""
+        return self.receipts.read().where("NOT delivered")
+
     def recorded(self) -> DataFrame:
         """The receipts with the ``dest``, ``headers`` and ``body`` that a stand-in transport recorded."""
         names = {"recorded_url": "dest", "recorded_headers": "headers", "recorded_body": "body"}

@@ -6,7 +6,7 @@ or deleted, so readers never see half a write. A table takes one writer at a tim
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,9 +25,9 @@ class StoredTable:
         self.schema = None if schema is None else StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
 
-    def read(self, labels: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows as of now, or only those that were written under one of ``labels``."""
-        commits = [commit for commit in self._current() if labels is None or commit["label"] in labels]
+    def read(self, labels: Collection[str] | None = None, without: str | None = None) -> DataFrame:
+        """The table's rows: all, only those written under one of ``labels``, or as if write ``without`` weren't."""
+        commits = [commit for commit in self._current(without) if labels is None or commit["label"] in labels]
         if not commits:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.folder}")
@@ -75,13 +75,14 @@ class StoredTable:
         names = sorted((status.getPath().getName() for status in listing), reverse=True)
         return [commit for commit in map(_COMMIT.fullmatch, names) if commit]
 
-    def _current(self) -> list[re.Match]:
+    def _current(self, without: str | None = None) -> list[re.Match]:
         """The completed writes back to the latest snapshot, newest first."""
         current = []
-        for commit in filter(self._is_complete, self._commits()):
-            current.append(commit)
-            if commit["kind"] == "snapshot":
-                break
+        for commit in self._commits():
+            if commit["label"] != without and self._is_complete(commit):
+                current.append(commit)
+                if commit["kind"] == "snapshot":
+                    break
         return current
 
     def _is_complete(self, commit: re.Match) -> bool:

@@ -69,7 +69,7 @@ def split_into_events(files: DataFrame) -> DataFrame:
 def event_log(files: DataFrame) -> EventLog:
     """The events of ``files``, ready to be decoded, each copy by itself."""
     sizes = files.selectExpr(*COPY, f"{_size(files)} DIV {_TYPICAL_EVENT_BYTES} AS count")
-    return EventLog(split_into_events(files), COPY, sizes)
+    return EventLog.of(split_into_events(files), sizes)
 
 
 def verdicts(files: DataFrame) -> DataFrame:

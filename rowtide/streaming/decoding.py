@@ -5,71 +5,75 @@ for each table id. These events are put in front of every batch that continues t
 does the rest. So streams and batches cannot disagree, and a hot file is split in both.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.codes import EventType
 from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog
 from rowtide.operators.lookups import Lookup
+from rowtide.operators.payloads import with_declared_map
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, FILE
 from rowtide.sinks.tables import MergedTable, StoredTable
 from rowtide.streaming.batches import BatchHandler, start_batches
-from rowtide.workspace import staged
+from rowtide.workspace import run_together, staged
 
 _CONTEXT_SCHEMA = f"{ADDRESS_SCHEMA}, role string, slot bigint, event_bytes binary"
-# What an event leaves for later batches. Formats are all kept, since each map is read by the one it followed.
-_LEGACY = """CASE
-    WHEN declared_format IS NOT NULL THEN struct(kind AS role, start_pos AS slot, event_bytes)
-    WHEN kind = 'table_map' AND table_map IS NOT NULL THEN struct(kind AS role, table_id AS slot, event_bytes) END"""
-_READ_MARK = "struct('read_to' AS role, 0L AS slot, binary(NULL) AS event_bytes)"
 
 
-def decode_stream(
-    events: DataFrame, handle: BatchHandler, folder: str, columns: Sequence[str] = ("*",), **trigger
-) -> StreamingQuery:
-    """Hand each batch of new events to ``handle``, with these ``columns`` of ``EventLog.decoded``.
+def decode_stream(events: DataFrame, handle: Callable[[EventLog, str], None], folder: str, **trigger) -> StreamingQuery:
+    """Hand ``handle`` each batch, as a log in which only the new events are wanted, and the batch's label.
 
     Each file's events must arrive in log order; files may interleave. A copy of an event may come in any later
-    batch and is dropped. The context is saved after ``handle`` returns, so a failed batch is handed over again
-    unchanged.
+    batch and is dropped. A batch that failed is handed over again unchanged.
     """
     context = MergedTable(events.sparkSession, f"{folder}/context", _CONTEXT_SCHEMA, _latest_per_slot)
 
     def process(batch: DataFrame, label: str) -> None:
-        if context.holds(label):
-            return
-        decoded = _continued(batch, context.read()) if context.exists() else EventLog(batch).decoded()
-        with staged(decoded.selectExpr(*columns, f"{_LEGACY} AS legacy")) as stored:
-            handle(stored.drop("legacy"), label)
-            context.merge(stored.selectExpr(*ADDRESS, f"inline(array_compact(array({_READ_MARK}, legacy)))"), label)
+        log = _continued(batch, context.read(without=label)) if context.exists() else EventLog.of(batch)
+        run_together(batch.sparkSession, [partial(context.merge, _context_of(log), label), partial(handle, log, label)])
 
     return start_batches(events, process, folder, "events", **trigger)
 
 
 def on_events(events: DataFrame, hook: BatchHandler, folder: str, **trigger) -> StreamingQuery:
-    """Call ``hook`` with each batch's sound events, of all types; faulty ones go to ``<folder>/quarantine``.
+    """Call ``hook`` with each batch's sound events, as in ``EventLog.decoded``, and the batch's label.
 
-    If the hook raises, the query stops and ``awaitTermination`` raises with the hook's message. The next start
-    hands over the same events under the same label.
+    Faulty events go to ``<folder>/quarantine``. If the hook raises, the query stops and ``awaitTermination``
+    raises with the hook's message. The next start hands over the same events under the same label.
     """
     quarantine = StoredTable(events.sparkSession, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
-    def hand_over(decoded: DataFrame, label: str) -> None:
-        quarantine.append(decoded.where("fault IS NOT NULL"), label)
-        hook(decoded.where("fault IS NULL").drop("fault"), label)
+    def hand_over(log: EventLog, label: str) -> None:
+        with staged(log.decoded().drop("role")) as decoded:
+            quarantine.append(decoded.where("fault IS NOT NULL"), label)
+            hook(decoded.where("fault IS NULL").drop("fault"), label)
 
     return decode_stream(events, hand_over, folder, **trigger)
 
 
-def _continued(batch: DataFrame, context: DataFrame) -> DataFrame:
-    marks = context.where("role = 'read_to'").groupBy(*FILE).agg(F.max("start_pos").alias("read_to"))
+def _continued(batch: DataFrame, context: DataFrame) -> EventLog:
+    """A batch without the events read before, and with the context of its files."""
+    marks = context.where("role = 'read_to'").selectExpr(*FILE, "start_pos AS read_to")
     fresh = Lookup(marks, FILE).join(batch, "left_anti", "start_pos <= read_to")
-    files = batch.groupBy(*FILE).count()
-    carried = context.where("role != 'read_to'").join(files, list(FILE), "left_semi")
+    log = EventLog.of(batch)
+    carried = context.where("role != 'read_to'").join(log.files, list(FILE), "left_semi")
     events = fresh.unionByName(carried.select(*ADDRESS, "event_bytes", "role"), allowMissingColumns=True)
-    return EventLog(events, file_sizes=files).decoded(where="role IS NULL").drop("role")
+    return log.with_events(events, wanted="role IS NULL")
+
+
+def _context_of(log: EventLog) -> DataFrame:
+    """What a batch leaves for later ones. Every format is kept, since each map is read by the one it followed."""
+    declarations = (
+        with_declared_map(log.with_formats(EventType.TABLE_MAP).rows.where(log.wanted))
+        .where("declared_format IS NOT NULL OR declared_map IS NOT NULL")
+        .selectExpr(*ADDRESS, "if(table_id IS NULL, 'format', 'table_map') AS role", "coalesce(table_id, start_pos) AS slot", "event_bytes")
+    )
+    marks = log.events.groupBy(*FILE).agg(F.max("start_pos").alias("start_pos"))
+    return declarations.unionByName(marks.selectExpr("*", "'read_to' AS role", "0L AS slot"), allowMissingColumns=True)
 
 
 def _latest_per_slot(context: DataFrame) -> DataFrame:

@@ -6,24 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.jobs.change_tables import ChangeTable
 from rowtide.jobs.forwarder import Forwarder
 from rowtide.jobs.replicas import Replica
-from rowtide.operators.events import BYTES_OF_FAULT
-from rowtide.schemas import ADDRESS, TABLE
 from rowtide.streaming.batches import start_batches
 from rowtide.streaming.decoding import decode_stream
 from rowtide.workspace import staged
 
-_CHANGE_COLUMNS = (*ADDRESS, *TABLE, "kind", "changes", "change_count", "fault", f"{BYTES_OF_FAULT} AS event_bytes")
-
 
 def forward_stream(events: DataFrame, forwarder: Forwarder, **trigger) -> StreamingQuery:
     """Forward events as they arrive. An unfinished batch may be sent again after a restart; a finished one is not."""
-    return decode_stream(events, forwarder.forward_decoded, forwarder.folder, _CHANGE_COLUMNS, **trigger)
+    return decode_stream(events, forwarder.forward, forwarder.folder, **trigger)
 
 
 def follow_events(events: DataFrame, table: ChangeTable, **trigger) -> StreamingQuery:
     """Add the changes of arriving events to a change table, each exactly once."""
-    columns = (*_CHANGE_COLUMNS, "event_time", "server_id", "table_map")
-    return decode_stream(events, table.add_decoded, table.folder, columns, **trigger)
+    return decode_stream(events, table.add_events, table.folder, **trigger)
 
 
 def follow_log_files(files: DataFrame, table: ChangeTable, **trigger) -> StreamingQuery:

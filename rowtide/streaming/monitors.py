@@ -6,9 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions import times
 from rowtide.functions.positions import file_number
+from rowtide.operators.events import EventLog
+from rowtide.operators.payloads import with_statement
 from rowtide.operators.profiles import hourly_rates
 from rowtide.operators.transactions import OUTCOME
-from rowtide.schemas import ADDRESS, CHANGE, TABLE
+from rowtide.schemas import CHANGE, TABLE
 from rowtide.sinks.tables import MergedTable
 from rowtide.streaming.batches import start_batches
 from rowtide.streaming.decoding import decode_stream
@@ -62,8 +64,7 @@ class ReadPositions:
 
     def follow(self, events: DataFrame, **trigger) -> StreamingQuery:
         """Track a stream of events. Positions only ever move forward, in whatever order the files arrive."""
-        columns = (*ADDRESS, "is_whole", "start_pos + length(event_bytes) AS end_pos", f"{OUTCOME} AS outcome")
-        return decode_stream(events, self._advance, self.folder, columns, **trigger)
+        return decode_stream(events, self._advance, self.folder, **trigger)
 
     def positions(self) -> DataFrame:
         """Per source, the end of its last whole event and of its last commit or rollback, if it has one."""
@@ -73,10 +74,10 @@ class ReadPositions:
             *("safe.log_file AS safe_file", "safe.end_pos AS safe_pos"),
         )
 
-    def _advance(self, events: DataFrame, label: str) -> None:
-        position = f"struct({file_number()} AS file_no, start_pos, log_file, end_pos)"
-        reached = events.where("is_whole").selectExpr(
-            "source_id", f"{position} AS last", f"if(outcome IS NULL, NULL, {position}) AS safe"
+    def _advance(self, log: EventLog, label: str) -> None:
+        position = f"struct({file_number()} AS file_no, start_pos, log_file, start_pos + event_size AS end_pos)"
+        reached = with_statement(log.with_formats().rows).where("is_whole").selectExpr(
+            "source_id", f"{position} AS last", f"if({OUTCOME} IS NULL, NULL, {position}) AS safe"
         )
         self._positions.merge(reached, label)
 
