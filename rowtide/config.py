@@ -1,14 +1,7 @@
 """A forwarder's JSON configuration: where it reads, where it posts, and which rows and columns it sends.
 
-::
-
-    {"mysql": {"user": "root", "pass": "", "host": "127.0.0.1", "port": 3306},
-     "dest": "http://localhost:8888/feed.data",
-     "filter": {"filters": [{"database": "shop", "table": "orders", "columns": [0, 3],
-                             "where": {"left": "$$2", "op": "=", "right": "F"}}]}}
-
-Every key is optional. A configuration is checked as a whole before any row is read, and one that cannot be
-read is refused: it never falls back to "no rules", which would forward everything.
+``SAMPLE`` shows the keys, all of which are optional. A configuration is checked as a whole before any row is
+read, and one that cannot be read is refused: it never falls back to "no rules", which would forward everything.
 """
 
 import json
@@ -22,6 +15,15 @@ from rowtide.workspace import ship_with_tasks
 ship_with_tasks(__name__)
 
 DEFAULT_DEST = "http://localhost:8888/feed.data"
+SAMPLE = {
+    "mysql": {"user": "root", "pass": "", "host": "127.0.0.1", "port": 3306},
+    "dest": DEFAULT_DEST,
+    "filter": {
+        "filters": [
+            {"database": "shop", "table": "orders", "columns": [0, 3], "where": {"left": "$$2", "op": "=", "right": "F"}}
+        ]
+    },
+}
 CONNECTIVES = ("and", "or")
 # Where a condition's last comparison leads. Other comparisons lead to a later one, by its number.
 MATCH, NO_MATCH = -1, -2

@@ -4,6 +4,8 @@ They are lenient on purpose. A log mixes tables and carries no schema that a rul
 so every cell has a value under every reading and no cell can fail a job.
 """
 
+from collections.abc import Mapping
+
 from rowtide.codes import ColumnType as Type
 from rowtide.functions import floats, times
 from rowtide.functions.binary import little_endian, utf8
@@ -47,18 +49,26 @@ def differ(left: Sql, right: Sql) -> Sql:
     return f"({left}.is_null != {right}.is_null OR NOT ({left}.is_null OR {same_value}))"
 
 
-def as_text(cell: Sql) -> Sql:
+def by_type(cell: Sql, results: Mapping[tuple[int, ...], Sql], known_type: int | None = None) -> Sql:
+    """The result listed for the cell's type, or null. With a ``known_type`` the others are left out of the plan."""
+    if known_type is not None:
+        return next((result for codes, result in results.items() if known_type in codes), "NULL")
+    return f"CASE {' '.join(f'WHEN {has_type(cell, *codes)} THEN {result}' for codes, result in results.items())} END"
+
+
+def as_text(cell: Sql, known_type: int | None = None) -> Sql:
     """The canonical text of a cell, which is what gets forwarded. NULL and absent cells are empty."""
-    return f"""coalesce(CASE
-        WHEN {is_blank(cell)} THEN ''
-        WHEN {has_type(cell, *Type.STRINGS, Type.DECIMAL)} THEN {cell}.s
-        WHEN {has_type(cell, *Type.WHOLE_NUMBERS)} THEN string({cell}.i)
-        WHEN {has_type(cell, *Type.DATETIMES, *Type.TIMESTAMPS)} THEN {times.timestamp_text(f"{cell}.i")}
-        WHEN {has_type(cell, *Type.FLOATS)} THEN {floats.six_decimals(f"{cell}.d")}
-        WHEN {has_type(cell, *Type.BLOBS)} THEN {utf8(f"{cell}.b")}
-        WHEN {has_type(cell, *Type.DATES)} THEN string({times.date(f"{cell}.i")})
-        WHEN {has_type(cell, *Type.TIMES)} THEN {times.duration_text(f"{cell}.i")}
-        WHEN {has_type(cell, *Type.OPAQUE)} THEN hex({cell}.b) END, '')"""
+    texts = {
+        (*Type.STRINGS, Type.DECIMAL): f"{cell}.s",
+        Type.WHOLE_NUMBERS: f"string({cell}.i)",
+        Type.DATETIMES + Type.TIMESTAMPS: times.timestamp_text(f"{cell}.i"),
+        Type.FLOATS: floats.six_decimals(f"{cell}.d"),
+        Type.BLOBS: utf8(f"{cell}.b"),
+        Type.DATES: f"string({times.date(f'{cell}.i')})",
+        Type.TIMES: times.duration_text(f"{cell}.i"),
+        Type.OPAQUE: f"hex({cell}.b)",
+    }
+    return f"coalesce(if({is_blank(cell)}, NULL, {by_type(cell, texts, known_type)}), '')"
 
 
 def as_long(cell: Sql) -> Sql:

@@ -6,7 +6,7 @@ so they hold for operands that have no order, such as a NULL or NaN.
 """
 
 from rowtide.codes import ColumnType as Type
-from rowtide.functions.cells import as_binary, as_double, as_long, as_text, has_type, is_blank
+from rowtide.functions.cells import as_binary, as_double, as_long, as_text, by_type, has_type, is_blank
 from rowtide.functions.sql import Sql, bind
 from rowtide.functions.times import SECOND
 
@@ -23,12 +23,12 @@ ACCEPTED = {
 }
 
 
-def compare(left: Sql, right: Sql, *, left_is_constant: Sql, for_equality: Sql) -> Sql:
+def compare(left: Sql, right: Sql, *, left_is_constant: Sql, for_equality: Sql, left_type: int | None = None) -> Sql:
     """The outcome of comparing two cells, both read in the type of the left one.
 
     A constant is passed as the left cell; against it, a NULL or absent cell is empty text or zero. Between
     two columns, such a cell equals only another one and has no order. Instants are ordered by whole
-    seconds, but are equal only if their microseconds are.
+    seconds, but are equal only if their microseconds are. A ``left_type`` that is known shortens the expression.
     """
 
     def read_as(reading, outcome: Sql = _order("sides[0]", "sides[1]")) -> Sql:
@@ -40,16 +40,19 @@ def compare(left: Sql, right: Sql, *, left_is_constant: Sql, for_equality: Sql)
     exact_order = f"""if(sides[0].sign < 0 AND sides[1].sign < 0,
         {_order("sides[1]", "sides[0]")}, {_order("sides[0]", "sides[1]")})"""
     float_order = f"if(isnan(sides[0]) OR isnan(sides[1]), {UNORDERED}, {_order('sides[0]', 'sides[1]')})"
-    return f"""CASE
-        WHEN NOT ({left_is_constant}) AND ({is_blank(left)} OR {is_blank(right)})
-        THEN if({for_equality} AND {is_blank(left)} AND {is_blank(right)}, {EQUAL}, {UNORDERED})
-        WHEN {has_type(left, *Type.STRINGS)} THEN {read_as(as_text)}
-        WHEN {for_equality} AND {fractions_differ} THEN {UNORDERED}
-        WHEN {has_type(left, *Type.WHOLE_NUMBERS, *Type.TIMES, *Type.INSTANTS)} THEN {read_as(as_long)}
-        WHEN {both_exact} THEN {read_as(_sign_and_digits, exact_order)}
-        WHEN {has_type(left, *Type.FLOATS, Type.DECIMAL)} THEN {read_as(as_double, float_order)}
-        WHEN {has_type(left, *Type.BLOBS)} THEN {read_as(as_binary)}
-        ELSE {UNORDERED} END"""
+    outcomes = {
+        Type.STRINGS: read_as(as_text),
+        Type.WHOLE_NUMBERS + Type.TIMES + Type.INSTANTS: (
+            f"if({for_equality} AND {fractions_differ}, {UNORDERED}, {read_as(as_long)})"
+        ),
+        (Type.DECIMAL, *Type.FLOATS): (
+            f"if({both_exact}, {read_as(_sign_and_digits, exact_order)}, {read_as(as_double, float_order)})"
+        ),
+        Type.BLOBS: read_as(as_binary),
+    }
+    return f"""if(NOT ({left_is_constant}) AND ({is_blank(left)} OR {is_blank(right)}),
+        if({for_equality} AND {is_blank(left)} AND {is_blank(right)}, {EQUAL}, {UNORDERED}),
+        coalesce({by_type(left, outcomes, left_type)}, {UNORDERED}))"""
 
 
 def _order(left: Sql, right: Sql) -> Sql:

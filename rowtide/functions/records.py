@@ -12,9 +12,10 @@ def texts(image: Sql) -> Sql:
     return f"transform({image}, cell -> {as_text('cell')})"
 
 
-def record(columns: Sql, database: Sql = "db_name", table: Sql = "table_name") -> Sql:
-    """What a receiver gets for one row, as a struct for ``to_json``: its names and its columns as text."""
-    return f"named_struct('database', {database}, 'table', {table}, 'columns', {columns})"
+def record(columns: Sql, database: Sql = "db_name", table: Sql = "table_name", op: Sql | None = None) -> Sql:
+    """What a receiver gets for one row, as a struct for ``to_json``: its names, its columns and optionally its op."""
+    fields = f"'database', {database}, 'table', {table}, 'columns', {columns}"
+    return f"named_struct({fields})" if op is None else f"named_struct({fields}, 'op', {op})"
 
 
 def json_string(text: Sql) -> Sql:

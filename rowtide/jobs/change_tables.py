@@ -50,6 +50,11 @@ class _StoredChanges:
         """The events that could not be decoded, with their fault and bytes."""
         return self._read().where(F.col("part") == QUARANTINE_FOLDER).select(*ADDRESS, "file_id", "fault", "event_bytes")
 
+    def compact(self) -> list[str]:
+        """Rewrite the table in one piece with full-sized files, and return the folders that it no longer needs."""
+        self._rows.replace(self._read().hint("rebalance", "part"))
+        return self._rows.superseded()
+
     def _read(self) -> DataFrame:
         return self._rows.read()
 
@@ -58,10 +63,10 @@ class _StoredChanges:
 
 
 class ChangeTable(_StoredChanges):
-    """A change table that only grows: each change is stored once, from the first input that holds it."""
+    """A change table in which each change is stored once, from the first input that holds it."""
 
     def load(self, events: DataFrame) -> None:
-        """Make the table the changes of these captured events. A second run leaves the same table."""
+        """Replace the table by the changes of these captured events, so a second run leaves the same table."""
         self._rows.replace(_table_rows(EventLog.of(events)))
 
     def add_files(self, files: DataFrame, label: str) -> None:

@@ -39,8 +39,10 @@ class Forwarder:
     ``folder`` instead: ``quarantine`` has the faulty events, ``skipped`` the changes that were too short for a
     rule, ``files`` the state of each log file read, and ``delivery`` the receipts and dead letters.
 
-    Rules see the new image of an update, or its old one with ``prefer_old``. A run with a non-empty ``label``
-    can be repeated after a failure; it then sends only the part that wasn't finished.
+    A receiver that can put requests in order itself is served far faster with ``in_order=False``, by all
+    executors at once. Rules see the new image of an update, or its old one with ``prefer_old``, and ``with_op``
+    names the operation in each record. A run with a non-empty ``label`` can be repeated after a failure; it
+    then sends only the part that wasn't finished.
     """
 
     def __init__(
@@ -49,13 +51,18 @@ class Forwarder:
         rules: RuleSet,
         transport: Transport,
         folder: str,
+        *,
         retry: RetryPolicy = RetryPolicy(),
+        in_order: bool = True,
         prefer_old: bool = False,
+        with_op: bool = False,
     ):
         self.spark = spark
         self.rules = rules
         self.folder = folder
+        self.in_order = in_order
         self.prefer_old = prefer_old
+        self.with_op = with_op
         self.delivery = Delivery(spark, f"{folder}/delivery", transport, retry)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self.skipped = StoredTable(spark, f"{folder}/skipped")
@@ -95,11 +102,13 @@ class Forwarder:
         """Forward the wanted events of a log. One pass over it yields the requests and all reports."""
         receiver = self.rules.receiver
         events = log.with_events(self.rules.followed(log.events)).changes_and_faults()
-        scoped = self.rules.attach(events.select(*ADDRESS, *TABLE, "changes", "fault", "event_bytes"), "fault IS NULL")
-        with staged(with_bodies(bundle_events(scoped, self.prefer_old))) as outbox:
+        bundles = bundle_events(self.rules.attach(events, when="fault IS NULL"), self.prefer_old)
+        needed = bundles.select(*receiver, *ADDRESS, *TABLE, "op", "rules", "bundle", "fault", "event_bytes")
+        send = partial(self.delivery.send_in_log_order, lane=self.rules.lane) if self.in_order else self.delivery.send
+        with staged(with_bodies(needed, self.with_op)) as outbox:
             requests = outbox.where("record_count > 0").select(*receiver, *ADDRESS, "record_count", "body")
             actions = [
-                partial(self.delivery.send_in_log_order, requests, self.rules.lane, label),
+                partial(send, requests, label=label),
                 partial(self.quarantine.append, outbox.where("fault IS NOT NULL"), label),
                 partial(self.skipped.append, outbox.selectExpr(*receiver, *ADDRESS, *TABLE, "inline(skips)"), label),
             ]

@@ -41,6 +41,21 @@ def reconcile(changes: DataFrame, attempts: DataFrame) -> DataFrame:
     return events.selectExpr(*ADDRESS, *counts, f"{outcome} AS outcome", "delivered_at")
 
 
+def resume_points(changes: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per source, its events, how many of them are still owed, and the address of the first owed one, if any.
+
+    A forwarder that restarts there loses nothing, and the log before it is no longer needed.
+    """
+    first_owed = f"min_by(struct(log_file, start_pos), if(successes = 0, {EVENT_PLACE}, NULL)) AS first"
+    return (
+        reconcile(changes, attempts)
+        .where("change_count > 0")
+        .groupBy("source_id")
+        .agg(F.count("*").alias("event_count"), F.expr("count_if(successes = 0) AS owed_count"), F.expr(first_owed))
+        .selectExpr("* EXCEPT (first)", "first.log_file AS resume_file", "first.start_pos AS resume_pos")
+    )
+
+
 def owed_requests(changes: DataFrame, attempts: DataFrame) -> DataFrame:
     """A request for every logged event without a success, with its ``send_no`` in its source's log order.
 

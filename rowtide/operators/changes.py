@@ -68,17 +68,13 @@ def current_cells(changes: DataFrame) -> DataFrame:
 
 
 def bundle_events(events: DataFrame, prefer_old: bool = False) -> DataFrame:
-    """Give decoded events a ``bundle``: the ``row_idx`` and current ``image`` of their changes, in order."""
+    """Give decoded events an ``op`` and a ``bundle``: each change's ``row_idx`` and current ``image``, in order."""
     image = current("change.old_image", "change.new_image", prefer_old)
-    return events.selectExpr(
-        "* EXCEPT (changes)", f"transform(changes, (change, row_idx) -> struct(row_idx, {image} AS image)) AS bundle"
-    )
+    bundle = f"transform(changes, (change, row_idx) -> struct(row_idx, {image} AS image)) AS bundle"
+    return events.selectExpr("* EXCEPT (kind, changes)", "kind AS op", bundle)
 
 
 def bundle_changes(changes: DataFrame, prefer_old: bool = False) -> DataFrame:
     """Parsed changes in the shape of ``bundle_events``. A group is one log event, so its size is bounded."""
-    return (
-        with_current_image(changes, prefer_old)
-        .groupBy(*ADDRESS, *TABLE)
-        .agg(F.expr("sort_array(collect_list(struct(row_idx, image))) AS bundle"))
-    )
+    bundle = f"sort_array(collect_set(struct(row_idx, {current(prefer_old=prefer_old)} AS image))) AS bundle"
+    return changes.groupBy(*ADDRESS).agg(*(F.first(name).alias(name) for name in (*TABLE, "op")), F.expr(bundle))

@@ -154,7 +154,7 @@ class EventLog:
         return self.with_formats(EventType.TABLE_MAP).transform(
             lambda events: payloads.with_declared_map(events)
             .where("declared_map IS NOT NULL")
-            .select(*self.file_key, "start_pos", "table_id", "declared_map.*")
+            .selectExpr("*", "declared_map.*")
         )
 
     def _mapped_row_events(self, event_types: tuple[int, ...]) -> DataFrame:

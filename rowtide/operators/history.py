@@ -35,16 +35,13 @@ def versions(changes: DataFrame) -> DataFrame:
     cells = rows.transform(
         lambda part: part.where("image IS NOT NULL")
         .selectExpr("*", f"{pieces} AS pieces", f"{INHERITS} OR closer.inherits AS by_cell")
-        .selectExpr("*", "posexplode(if(by_cell, pieces, array(array_join(pieces, ',')))) AS (col_idx, own)")
-        .selectExpr(
-            *(*ROW, "place", "version_no", "col_idx"),
-            *("event_time AS valid_from", "closer.event_time AS valid_to", "closer.action AS closed_by"),
-            f"if(col_idx < earlier_width, own, coalesce(own, {ABSENT_JSON})) AS own",
-        )
+        .selectExpr("*", "posexplode(if(by_cell, pieces, array(array_join(pieces, ',')))) AS (col_idx, piece)")
+        .selectExpr("*", f"if(col_idx < earlier_width, piece, coalesce(piece, {ABSENT_JSON})) AS own")
     ).scan(before={"inherited": "own"}, within=["col_idx"])
     in_order = "sort_array(collect_list(struct(col_idx, coalesce(own, inherited) AS piece))).piece"
     return (
-        cells.rows.groupBy(*ROW, "version_no", "valid_from", "valid_to", "closed_by")
+        cells.rows.selectExpr("*", "event_time AS valid_from", "closer.event_time AS valid_to", "closer.action AS closed_by")
+        .groupBy(*ROW, "version_no", "valid_from", "valid_to", "closed_by")
         .agg(F.expr(f"{json_array(in_order)} AS cells"))
         .select(*ROW, "version_no", "cells", "valid_from", "valid_to", "closed_by")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.codes import ColumnType
-from rowtide.functions.binary import bit_is_set, byte_at, bytes_at
+from rowtide.functions.binary import bit_is_set, byte_at, bytes_at, first_bits
 from rowtide.functions.positions import EVENT_PLACE, file_number, log_stretch
 from rowtide.functions.sql import Sql, among, bind, ordinals
 from rowtide.operators.events import EventLog
@@ -12,7 +12,7 @@ from rowtide.operators.ordered import OrderedGroups
 from rowtide.schemas import ADDRESS, TABLE
 from rowtide.workspace import materialize
 
-_LAYOUT = "struct(types, metadata, nullable)"
+_LAYOUT = f"struct(types, metadata, {first_bits('nullable', 'length(types)')} AS nullable)"
 
 
 def metadata_size(type_code: Sql) -> Sql:

@@ -17,8 +17,8 @@ from rowtide.schemas import ADDRESS, FILE
 from rowtide.workspace import materialize
 
 # Replay requests meet their events on pages of this many log bytes, and are spread in runs of this many pages.
-_PAGE_BYTES = 2**14
-_PAGES_PER_RUN = 2**12
+PAGE_BYTES = 2**14
+PAGES_PER_RUN = 2**12
 _END_OF_FILE = 2**63 - 1
 
 
@@ -79,7 +79,7 @@ def replay(events: DataFrame, requests: DataFrame) -> DataFrame:
     touched = Lookup(covered.select(*FILE).distinct(), FILE).join(events, "left_semi")
 
     def requested(row_events: DataFrame) -> DataFrame:
-        paged = row_events.selectExpr("*", f"start_pos DIV {_PAGE_BYTES} AS page", f"{EVENT_PLACE} AS place")
+        paged = row_events.selectExpr("*", f"start_pos DIV {PAGE_BYTES} AS page", f"{EVENT_PLACE} AS place")
         return paged.join(covered, [*FILE, "page"]).where("place >= first_place AND place < end_place")
 
     log = EventLog.of(events).with_events(touched)
@@ -103,11 +103,11 @@ def _covered_pages(events: DataFrame, requests: DataFrame) -> DataFrame:
 
     # Within a page, row_idx puts the requests' starts (-1) before the page itself (0) and their ends (1) after it.
     def on_page(place: str, turn: int) -> str:
-        return f"struct({place}.file_no, {place}.start_pos DIV {_PAGE_BYTES} * {_PAGE_BYTES} AS start_pos, {turn} AS row_idx)"
+        return f"struct({place}.file_no, {place}.start_pos DIV {PAGE_BYTES} * {PAGE_BYTES} AS start_pos, {turn} AS row_idx)"
 
     ends = spans.selectExpr("*", f"explode(array({on_page('first_place', -1)}, {on_page('end_place', 1)})) AS place")
-    pages = events.selectExpr(*FILE, f"start_pos DIV {_PAGE_BYTES} AS page").distinct()
-    pages = pages.selectExpr("*", f"{log_place(position=f'page * {_PAGE_BYTES}')} AS place")
+    pages = events.selectExpr(*FILE, f"start_pos DIV {PAGE_BYTES} AS page").distinct()
+    pages = pages.selectExpr("*", f"{log_place(position=f'page * {PAGE_BYTES}')} AS place")
     marks = pages.unionByName(ends, allowMissingColumns=True)
     log = OrderedGroups.all_split(marks, ["source_id"], ["place"], log_stretch("place"))
     numbered = materialize(log.scan(totals={"page_no": "int(request_id IS NULL)"}).rows)
@@ -117,9 +117,9 @@ def _covered_pages(events: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy(*spans.columns)
         .agg(F.expr("min(page_no) + 1 AS first_no"), F.max("page_no").alias("last_no"))
         .where("first_no <= last_no")
-        .selectExpr("*", f"explode(sequence(first_no, last_no, {_PAGES_PER_RUN})) AS run")
+        .selectExpr("*", f"explode(sequence(first_no, last_no, {PAGES_PER_RUN})) AS run")
         .repartition("request_id", "run")
-        .selectExpr(*spans.columns, f"explode(sequence(run, least(run + {_PAGES_PER_RUN - 1}, last_no))) AS page_no")
+        .selectExpr(*spans.columns, f"explode(sequence(run, least(run + {PAGES_PER_RUN - 1}, last_no))) AS page_no")
     )
     captured = numbered.where("request_id IS NULL").select(*FILE, "page", "page_no")
     return wanted.join(captured, ["source_id", "page_no"]).drop("page_no")

@@ -8,13 +8,13 @@ then run inside each stretch, and only one summary row per stretch is passed alo
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import Sql
+from rowtide.workspace import materialize
 
 # A group is hot if it has more rows than one core's share, taken within these bounds, or than the session setting.
 SMALL_GROUP_ROWS, LARGE_GROUP_ROWS = 20_000, 20_000_000
@@ -24,7 +24,7 @@ MAX_HOT_GROUPS = 10_000
 
 # Decoding and replay cost far more per byte than adaptive execution assumes, so it would merge a modest input
 # into too few tasks. Within this range of rows per core, the number of tasks is set here instead.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 4_000, 250_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 2_000, 250_000
 _STRETCH = "stretch_"
 
 
@@ -52,36 +52,38 @@ class Census:
         return cls(rows, all_hot=True) if len(hot) > MAX_HOT_GROUPS else cls(rows, spark.createDataFrame(hot))
 
     def separate(self, rows: DataFrame, group: list[str]) -> tuple[DataFrame | None, DataFrame | None]:
-        """The rows of ordinary groups, partitioned by group, and those of hot groups; None for no rows."""
-        if self.all_hot:
-            return None, rows
-        hot_rows = None
-        if self.hot is not None:
-            rows, hot_rows = (rows.join(F.broadcast(self.hot), group, how) for how in ("left_anti", "left_semi"))
+        """The rows of ordinary groups and those of hot groups; None for no rows."""
+        if self.hot is None:
+            return (None, rows) if self.all_hot else (rows, None)
+        hot = F.broadcast(self.hot)
+        return rows.join(hot, group, "left_anti"), rows.join(hot, group, "left_semi")
+
+    def partition(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Shuffle some of the counted rows by ``keys``."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
         if self.rows > cores * _MAX_TASK_ROWS:
-            return rows.repartition(*group), hot_rows
-        return rows.repartition(min(cores, self.rows // _MIN_TASK_ROWS + 1), *group), hot_rows
+            return rows.repartition(*keys)
+        return rows.repartition(min(cores, self.rows // _MIN_TASK_ROWS + 1), *keys)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups with a total order, held as the groups that fit one task and the ones that are split.
 
-    ``stretch`` is an expression over the ``order`` columns that never falls as they rise and that has a
-    bounded number of rows per value. Columns that rows are grouped by must not be null.
+    A ``stretch`` is given as an expression over the ``order`` columns that never falls as they rise and that
+    has a bounded number of rows per value. Columns that rows are grouped by must not be null.
     """
 
     group: Sequence[str]
     order: Sequence[str]
-    stretch: Sql
     whole: DataFrame | None
     split: DataFrame | None
+    stores_summaries: bool = False
 
     @classmethod
     def all_split(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], stretch: Sql) -> Self:
-        """For groups that are few and large by nature, such as sources. ``rows`` must hold no copies."""
-        return cls(group, order, stretch, whole=None, split=rows)
+        """For one scan of groups that are few and large by nature, such as sources. Copies are not removed."""
+        return cls(group, order, whole=None, split=rows.selectExpr("*", f"{stretch} AS {_STRETCH}"))
 
     @classmethod
     def split_if_hot(
@@ -91,25 +93,28 @@ class OrderedGroups:
 
         The groups are counted first, unless a ``census`` is given. Ordinary groups then take a single shuffle,
         which serves the removal of copies and every later scan. Hot groups lose their copies before they are
-        shuffled.
+        shuffled, and are stored, as are their summaries; otherwise each scan would double the plan below it.
         """
-        cold, hot = (census or Census.of(rows.groupBy(*group).count())).separate(rows, list(group))
+        census = census or Census.of(rows.groupBy(*group).count())
+        whole, split = census.separate(rows, list(group))
         identity = [*group, *order]
-        return cls(
-            group,
-            order,
-            stretch,
-            whole=None if cold is None else cold.repartition(*group).dropDuplicates(identity),
-            split=None if hot is None else hot.dropDuplicates(identity),
-        )
+        if whole is not None:
+            whole = census.partition(whole, *group).dropDuplicates(identity)
+        if split is not None:
+            stretched = materialize(split.dropDuplicates(identity)).selectExpr("*", f"{stretch} AS {_STRETCH}")
+            split = census.partition(stretched, *group, _STRETCH)
+        return cls(group, order, whole, split, stores_summaries=True)
 
     @property
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
-        return reduce(DataFrame.unionByName, [part for part in (self.whole, self.split) if part is not None])
+        if self.split is None:
+            return self.whole
+        split = self.split.drop(_STRETCH)
+        return split if self.whole is None else self.whole.unionByName(split)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        """Apply a row-wise step that keeps the group and order columns."""
+        """Apply a row-wise step that adds columns or drops rows."""
         return self._apply(step, step)
 
     def scan(
@@ -123,11 +128,11 @@ class OrderedGroups:
         """Add columns that look along each group, or along its subgroups by the ``within`` columns.
 
         Each mapping goes from a new column's name to an expression. ``before`` gives its latest non-null
-        value in an earlier row; ``after`` gives its value, which must not be null, in the next row;
-        ``totals`` gives its sum up to and including this row.
+        value in an earlier row; ``after`` gives its value in the next row; ``totals`` gives its sum, over
+        values that are never null, up to and including this row.
         """
         scan = _Scan([*self.group, *within], list(self.order), before or {}, after or {}, totals or {})
-        return self._apply(scan.over_groups, lambda rows: scan.over_stretches(rows, self.stretch))
+        return self._apply(scan.over_groups, lambda rows: scan.over_stretches(rows, self.stores_summaries))
 
     def _apply(self, on_whole: Callable[[DataFrame], DataFrame], on_split: Callable[[DataFrame], DataFrame]) -> Self:
         return replace(
@@ -148,17 +153,16 @@ class _Scan:
     def over_groups(self, rows: DataFrame) -> DataFrame:
         return self._with_inputs(rows).withColumns(self._along(Window.partitionBy(self.keys).orderBy(self.order)))
 
-    def over_stretches(self, rows: DataFrame, stretch: Sql) -> DataFrame:
-        rows = self._with_inputs(rows).withColumn(_STRETCH, F.expr(stretch))
-        stretch_keys = [*self.keys, _STRETCH]
+    def over_stretches(self, rows: DataFrame, store_summaries: bool) -> DataFrame:
+        rows, stretch_keys = self._with_inputs(rows), [*self.keys, _STRETCH]
         outside = self._outside_each_stretch(rows)
-        outside = outside.toDF(*(f"outside_{name}" for name in outside.columns))
-        same_stretch = " AND ".join(f"{name} = outside_{name}" for name in stretch_keys)
-
         inside = self._along(Window.partitionBy(stretch_keys).orderBy(self.order))
-        combined = {name: F.coalesce(inside[name], f"outside_{name}") for name in [*self.before, *self.after]}
+        combined = {name: F.coalesce(inside[name], f"outside_{name}") for name in self.before}
         combined |= {name: inside[name] + F.col(f"outside_{name}") for name in self.totals}
-        return rows.join(outside, F.expr(same_stretch)).withColumns(combined).drop(_STRETCH, *outside.columns)
+        is_last = F.isnull(F.lead(_STRETCH).over(Window.partitionBy(stretch_keys).orderBy(self.order)))
+        combined |= {name: F.when(is_last, F.col(f"outside_{name}")).otherwise(inside[name]) for name in self.after}
+        joined = rows.join(materialize(outside) if store_summaries else outside, stretch_keys, "left")
+        return joined.withColumns(combined).drop(*(f"outside_{name}" for name in combined))
 
     def _outside_each_stretch(self, rows: DataFrame) -> DataFrame:
         """What the other stretches of its group contribute to each stretch."""
@@ -169,7 +173,8 @@ class _Scan:
             *(F.sum(name).alias(name) for name in self.totals),
         )
         outside = self._along(Window.partitionBy(self.keys).orderBy(_STRETCH))
-        return summaries.withColumns(outside | {name: outside[name] - F.col(name) for name in self.totals})
+        outside |= {name: outside[name] - F.col(name) for name in self.totals}
+        return summaries.select(*self.keys, _STRETCH, *(value.alias(f"outside_{name}") for name, value in outside.items()))
 
     def _with_inputs(self, rows: DataFrame) -> DataFrame:
         inputs = {**self.before, **self.after, **self.totals}

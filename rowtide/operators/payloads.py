@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.codes import CHECKSUM_BYTES, HEADER_BYTES, ColumnType, EventType
 from rowtide.functions import times
-from rowtide.functions.binary import byte_at, bytes_at, first_bits, little_endian, utf8
+from rowtide.functions.binary import big_endian, byte_at, bytes_at, little_endian, utf8
 from rowtide.functions.sql import Sql, among, binary_literal
 
 KIND = f"""CASE
@@ -63,7 +63,7 @@ def with_header(events: DataFrame) -> DataFrame:
 
 def with_declared_format(events: DataFrame) -> DataFrame:
     """Add ``declared_format`` to format events: the server's versions and how it writes later events."""
-    version_numbers = "transform(regexp_extract_all(server_, '[0-9]+', 0), number -> double(number))"
+    version_numbers = "CAST(regexp_extract_all(server_, '[0-9]+', 0) AS ARRAY<DOUBLE>)"
     return _with_parsed(
         events,
         "declared_format",
@@ -128,17 +128,16 @@ def with_declared_map(events: DataFrame) -> DataFrame:
         columns_=bytes_at("body_", "db_size_ + table_size_ + 4"),
         width_=_count("columns_"),
         types_on_=_after_count("columns_"),
-        after_types_=f"if(width_ <= length(types_on_), {bytes_at('types_on_', 'width_')}, NULL)",
+        after_types_=bytes_at("types_on_", "width_"),
         metadata_size_=_count("after_types_"),
         metadata_on_=_after_count("after_types_"),
-        bitmap_=f"if(metadata_size_ <= length(metadata_on_), {bytes_at('metadata_on_', 'metadata_size_')}, NULL)",
-        result=f"""if(length(bitmap_) * 8L >= width_, named_struct(
+        result=f"""if(length(metadata_on_) >= metadata_size_ + shiftright(width_ + 7, 3), named_struct(
             'map_pos', start_pos,
             'db_name', {utf8("db_")},
             'table_name', {utf8("table_")},
             'types', {bytes_at("types_on_", 0, "width_")},
             'metadata', {bytes_at("metadata_on_", 0, "metadata_size_")},
-            'nullable', {first_bits("bitmap_", "width_")}), NULL)""",
+            'nullable', {bytes_at("metadata_on_", "metadata_size_", "shiftright(width_ + 7, 3)")}), NULL)""",
     )
 
 
@@ -172,13 +171,19 @@ def _has_type(event_types: tuple[int, ...]) -> Sql:
 
 
 def _count(data: Sql) -> Sql:
-    """The variable-length count that ``data`` starts with; null if it is malformed or cannot be an INT."""
-    long_form = f"try_cast({little_endian(data, 1, 4)} AS INT)"
-    return f"""CASE
-        WHEN {data} IS NULL OR {data} < X'FB' THEN {byte_at(data, 0)}
-        WHEN {data} < X'FD' AND length({data}) >= 3 THEN {little_endian(data, 1, 2)}
-        WHEN {data} < X'FE' AND length({data}) >= 4 THEN {little_endian(data, 1, 3)}
-        WHEN {data} < X'FF' AND {bytes_at(data, 5, 4)} = X'00000000' THEN {long_form} END"""
+    """The count that ``data`` starts with: one byte, or a marker and 2, 3 or 8 bytes.
+
+    It is null if it is malformed or needs over three bytes, which is far beyond the columns a table can have.
+    """
+    first, low, middle, high = (bytes_at(data, place, 1) for place in range(4))
+    fits_three = f"{first} = X'FD' AND length({data}) >= 4 OR {first} = X'FE' AND {bytes_at(data, 4, 5)} = X'0000000000'"
+    return big_endian(
+        f"""CASE
+            WHEN {data} IS NULL OR {data} < X'FB' THEN {first}
+            WHEN {first} = X'FC' AND length({data}) >= 3 THEN concat({middle}, {low})
+            WHEN {fits_three} THEN concat({high}, {middle}, {low}) END""",
+        "INT",
+    )
 
 
 def _after_count(data: Sql) -> Sql:

@@ -135,15 +135,17 @@ def route(changes: DataFrame, rules: RuleSet, prefer_old: bool = False) -> DataF
     )
 
 
-def with_bodies(events: DataFrame) -> DataFrame:
+def with_bodies(events: DataFrame, with_op: bool = False) -> DataFrame:
     """Turn each event's ``bundle`` and ``rules`` into the JSON ``body`` that is posted for it.
 
     The body holds ``record_count`` records, ordered by rule and then by row, and is null if there are none.
-    ``skips`` lists the ``rule_idx`` and ``row_idx`` of the changes that a rule had to skip.
+    ``skips`` lists the ``rule_idx`` and ``row_idx`` of the changes that a rule had to skip. Inserts, updates
+    and deletes look alike in a record, unless ``with_op`` adds the key ``op``.
     """
     matches = f"filter(bundle, change -> {_matches('change.image')})"
-    records = f"transform({matches}, change -> {record(_projection('change.image'))})"
-    skips = f"transform(filter(bundle, change -> {_skips('change.image')}), change -> struct(rule.rule_idx, change.row_idx))"
+    records = f"transform({matches}, change -> {record(_projection('change.image'), op='op' if with_op else None)})"
+    too_short = f"filter(bundle, change -> {_skips('change.image')})"
+    skips = f"transform({too_short}, change -> struct(rule.rule_idx, change.row_idx))"
     return _with_json_body(
         events.selectExpr(
             "* EXCEPT (rules, bundle)",
@@ -159,10 +161,10 @@ def with_whole_bodies(events: DataFrame) -> DataFrame:
     return _with_json_body(events.selectExpr("* EXCEPT (bundle)", f"{records} AS records"))
 
 
-def event_bodies(changes: DataFrame, rules: RuleSet) -> DataFrame:
+def event_bodies(changes: DataFrame, rules: RuleSet, prefer_old: bool = False, with_op: bool = False) -> DataFrame:
     """One row per receiver and event of parsed changes with at least one record, as in ``with_bodies``."""
-    events = with_bodies(rules.attach(change_ops.bundle_changes(rules.in_scope(changes))))
-    return events.where("record_count > 0")
+    events = rules.attach(change_ops.bundle_changes(rules.in_scope(changes), prefer_old))
+    return with_bodies(events, with_op).where("record_count > 0")
 
 
 def dry_run(changes: DataFrame, rules: FleetRules) -> DataFrame:
@@ -215,6 +217,20 @@ def transitions(changes: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
+def hit_by_drift(drifts: DataFrame, rules: RuleSet) -> DataFrame:
+    """Each row of ``layouts.drift`` once per rule whose condition (``is_tested``) or output (``is_sent``) it affects."""
+    return (
+        rules.attach(drifts)
+        .selectExpr("* EXCEPT (rules)", "explode(rules) AS rule")
+        .selectExpr(
+            *(*rules.receiver, "rule.rule_idx", *drifts.columns),
+            "array_contains(rule.tested, col_idx) AS is_tested",
+            "size(rule.columns) = 0 OR array_contains(rule.columns, col_idx) AS is_sent",
+        )
+        .where("is_tested OR is_sent")
+    )
+
+
 def _with_scoped_rules(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rules", F.expr(f"filter(rules, {_IN_SCOPE})"))
 

@@ -5,6 +5,7 @@ simplify and hand to the data source.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -28,6 +29,13 @@ _OPERATORS = {
 }
 
 
+class _Cell(NamedTuple):
+    """A cell expression whose type is known."""
+
+    code: int
+    sql: Sql
+
+
 def route_table(rows: DataFrame, database: str, table: str, rules: Sequence[Rule]) -> DataFrame:
     """Each row once per matching rule, with its ``rule_idx`` and JSON ``record``; ``$$N`` is the Nth column.
 
@@ -42,7 +50,8 @@ def route_table(rows: DataFrame, database: str, table: str, rules: Sequence[Rule
         if rule.last_ordinal >= len(fields):
             reason = f"rule {rule_idx}: {database}.{table} has no column {rule.last_ordinal}"
             raise ConfigError("bad_rule", reason)
-        columns = ", ".join(as_text(_cell(fields[ordinal])) for ordinal in rule.columns or range(len(fields)))
+        cells = (_cell(fields[ordinal]) for ordinal in rule.columns or range(len(fields)))
+        columns = ", ".join(as_text(cell.sql, cell.code) for cell in cells)
         conditions[rule_idx] = _condition(rule.where, fields) if rule.where else "true"
         records[rule_idx] = record(f"array({columns})", *names)
     if not conditions:
@@ -67,11 +76,10 @@ def _condition(expression: dict, fields: list[T.StructField]) -> Sql:
     field = fields[comparison.right]
     if isinstance(field.dataType, {str: T.StringType, int: T.IntegralType}.get(type(comparison.constant), ())):
         return _pushable(comparison, quoted(field.name))
-    left = _constant_cell(comparison.constant) if comparison.left is None else _cell(fields[comparison.left])
-    outcome = compare(
-        left, _cell(field), left_is_constant=str(comparison.left is None), for_equality=str(comparison.for_equality)
-    )
-    return f"({among(outcome, sorted(comparison.outcomes))})"
+    is_constant = comparison.left is None
+    left = _constant_cell(comparison.constant) if is_constant else _cell(fields[comparison.left])
+    flags = {"left_is_constant": str(is_constant), "for_equality": str(comparison.for_equality)}
+    return f"({among(compare(left.sql, _cell(field).sql, **flags, left_type=left.code), sorted(comparison.outcomes))})"
 
 
 def _pushable(comparison: Comparison, column: Sql) -> Sql:
@@ -87,23 +95,22 @@ def _pushable(comparison: Comparison, column: Sql) -> Sql:
     return f"({column} IS NULL OR {test})" if null_passes else f"({column} IS NOT NULL AND {test})"
 
 
-def _constant_cell(constant: str | int | float) -> Sql:
+def _constant_cell(constant: str | int | float) -> _Cell:
     if isinstance(constant, str):
-        return make_cell(Type.VARCHAR, s=string_literal(constant))
+        return _Cell(Type.VARCHAR, make_cell(Type.VARCHAR, s=string_literal(constant)))
     if isinstance(constant, int):
-        return make_cell(Type.BIGINT, i=f"{constant}L")
-    return make_cell(Type.DOUBLE, d=f"double('{constant!r}')")
+        return _Cell(Type.BIGINT, make_cell(Type.BIGINT, i=f"{constant}L"))
+    return _Cell(Type.DOUBLE, make_cell(Type.DOUBLE, d=f"double('{constant!r}')"))
 
 
-def _cell(field: T.StructField) -> Sql:
+def _cell(field: T.StructField) -> _Cell:
     """A column as the cell that MySQL would log for it. Nested types become their JSON text."""
     column = quoted(field.name)
     match field.dataType:
         case T.IntegralType() | T.BooleanType():
             code, content = Type.BIGINT, {"i": f"bigint({column})"}
-        case T.DecimalType(precision=precision, scale=scale):
-            digits = "9" * (precision - scale - 1) + "0" + ("." + "0" * scale if scale else "")
-            code, content = Type.DECIMAL, {"s": f"concat(if({column} < 0, '-', ''), trim(to_char({column}, '{digits}')))"}
+        case T.DecimalType(scale=scale):
+            code, content = Type.DECIMAL, {"s": f"replace(format_number({column}, {scale}), ',')"}
         case T.FractionalType():
             code, content = Type.DOUBLE, {"d": f"double({column})"}
         case T.DateType():
@@ -121,4 +128,4 @@ def _cell(field: T.StructField) -> Sql:
             code, content = Type.VARCHAR, {"s": f"to_json({column})"}
         case _:
             code, content = Type.VARCHAR, {"s": f"string({column})"}
-    return make_cell(code, is_null=f"{column} IS NULL", **content)
+    return _Cell(code, make_cell(code, is_null=f"{column} IS NULL", **content))

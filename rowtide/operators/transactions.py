@@ -26,9 +26,7 @@ def transactions(log: EventLog) -> DataFrame:
         log.checked(EventType.STATEMENT, EventType.COMMIT, *EventType.ROWS)
         .transform(
             lambda part: part.where("fault IS NULL AND kind NOT IN ('format', 'table_map')").selectExpr(
-                *(*log.file_key, "start_pos", "event_second", "change_count", *TABLE),
-                f"{OUTCOME} AS outcome",
-                f"{boundary} AS boundary",
+                "*", f"{OUTCOME} AS outcome", f"{boundary} AS boundary"
             )
         )
         .scan(before={"previous": "boundary"})

@@ -88,6 +88,12 @@ def delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.reconcile(read_table(spark, data_dir, "row_changes"), read_table(spark, data_dir, "post_attempts"))
 
 
+def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each source's forwarder must restart to lose nothing, which is also how much log to keep."""
+    changes, posts = (read_table(spark, data_dir, name) for name in ("row_changes", "post_attempts"))
+    return attempts.resume_points(changes, posts)
+
+
 def endpoint_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a receiver refused or missed every post."""
     return attempts.outages(read_table(spark, data_dir, "post_attempts"))

@@ -6,7 +6,8 @@ from rowtide.config import parse_config, parse_rules
 from rowtide.functions.cells import as_text
 from rowtide.jobs.forwarder import load_fleet
 from rowtide.jobs.routing import route_changes
-from rowtide.operators import rules
+from rowtide.operators import layouts, rules
+from rowtide.operators.events import EventLog
 from rowtide.operators.rules import FixedRules, FleetRules
 from rowtide.operators.table_rules import route_table
 from rowtide.schemas import ADDRESS, CHANGE, TABLE
@@ -119,6 +120,12 @@ def event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return bodies.select("config_id", *ADDRESS, "record_count", "body")
 
 
+def event_batches_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``event_batches`` for receivers that evict stale copies: updates count by their old image, and ops are named."""
+    bodies = rules.event_bodies(_changes(spark, data_dir), _fleet(spark, data_dir), prefer_old=True, with_op=True)
+    return bodies.select("config_id", *ADDRESS, "record_count", "body")
+
+
 def rule_filter_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that a rule makes of the plain table orders, as it would of that table's log."""
     config = parse_config(FINISHED_ORDERS_CONFIG)
@@ -130,6 +137,13 @@ def rule_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.dry_run(_changes(spark, data_dir), _fleet(spark, data_dir))
 
 
+def rules_hit_by_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules that test or send a column at the place where the log adds, drops or alters it."""
+    fleet = _fleet(spark, data_dir)
+    log = EventLog.of(fleet.followed(read_table(spark, data_dir, "binlog_events")))
+    return rules.hit_by_drift(layouts.drift(log), fleet).drop("dest")
+
+
 def unrouted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each table's changes no forwarder would send."""
     return rules.coverage(_changes(spark, data_dir), _fleet(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,12 +79,12 @@ class Delivery:
 
     @contextmanager
     def _waves(self, requests: DataFrame, lane: Sequence[str]) -> Iterator[Iterator[DataFrame]]:
-        if requests.count() <= self.wave_size:
+        longest = requests.groupBy(*lane).count().agg(F.max("count")).first()[0] or 0
+        if longest <= self.wave_size:
             yield iter([requests])
             return
         placed = requests.selectExpr("*", f"{EVENT_PLACE} AS place")
         numbered = OrderedGroups.all_split(placed, lane, ["place"], log_stretch("place")).scan(totals={"turn": "1"})
         waves = numbered.rows.selectExpr("* EXCEPT (place, turn)", f"(turn - 1) DIV {self.wave_size} AS wave")
         with staged(waves.hint("rebalance", "wave"), partition_by=("wave",)) as stored:
-            last = stored.agg(F.max("wave")).first()[0]
-            yield (stored.where(F.col("wave") == number).drop("wave") for number in range(last + 1))
+            yield (stored.where(f"wave = {number}").drop("wave") for number in range(ceil(longest / self.wave_size)))

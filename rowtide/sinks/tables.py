@@ -5,35 +5,49 @@ marked it with ``_SUCCESS``. A table is its latest snapshot plus the later incre
 or deleted, so readers never see half a write. A table takes one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Callable, Collection, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowtide.workspace import hadoop_path
 
+_SCHEMA_FILE = "schema.json"
 _COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<kind>snapshot|increment)-(?P<label>.*)")
 
 
 class StoredTable:
-    """A table in ``folder``. Without a ``schema`` it takes that of its rows, and can't be read until it has some."""
+    """A table in ``folder``. Without a ``schema`` it takes that of its first write and can't be read before."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str | None = None, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.schema = None if schema is None else StructType.fromDDL(schema)
+        self._schema = None if schema is None else StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
 
     def read(self, labels: Collection[str] | None = None, without: str | None = None) -> DataFrame:
-        """The table's rows: all, only those written under one of ``labels``, or as if write ``without`` weren't."""
-        commits = [commit for commit in self._current(without) if labels is None or commit["label"] in labels]
+        """The table's rows as of now, or as they would be ``without`` the write of that label.
+
+        ``labels`` leaves out all increments but those named.
+        """
+        commits = self._current(without)
+        if labels is not None:
+            commits = [commit for commit in commits if commit["kind"] == "snapshot" or commit["label"] in labels]
         if not commits:
-            if self.schema is None:
-                raise FileNotFoundError(f"nothing has been written to {self.folder}")
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.option("basePath", self.folder).parquet(*map(self._path, commits)).drop("commit")
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*map(self._path, commits)).drop("commit")
+
+    @property
+    def schema(self) -> StructType:
+        """The declared schema, or else that of the first write."""
+        if self._schema is None:
+            stored = self.spark.read.text(f"{self.folder}/{_SCHEMA_FILE}").first().value
+            self._schema = StructType.fromJson(json.loads(stored))
+        return self._schema
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, unless a write with this non-empty ``label`` has been completed before."""
@@ -61,13 +75,21 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ValueError(f"label {label!r} cannot be part of a folder name")
-        self.schema = self.schema or rows.schema.toNullable()
         if self.holds(label):
             return
+        if self._schema is None and not self.exists():
+            self._adopt_schema(rows.schema.toNullable())
         number = max((int(commit["number"]) for commit in self._commits()), default=0) + 1
         writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/commit={number:010d}-{kind}-{label}", partitionBy=self.partition_by)
 
+    def _adopt_schema(self, schema: StructType) -> None:
+        """Record the schema, which a partitioned write without rows would leave no trace of."""
+        file_system, path = hadoop_path(self.spark, f"{self.folder}/{_SCHEMA_FILE}")
+        with closing(file_system.create(path)) as target:
+            target.write(schema.json().encode())
+        self._schema = schema
+
     def _commits(self) -> list[re.Match]:
         """All writes, completed or not, newest first."""
         file_system, path = hadoop_path(self.spark, self.folder)

@@ -9,15 +9,13 @@ import random
 import struct
 from datetime import datetime, timedelta
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from rowtide.sources.tables import SCHEMAS
 from tests import writer
 from tests.model import binlog
 from tests.model.cells import moment
+from tests.samples import arrow_table
 from tests.writer import ABSENT, LogFile, Table
 
 ORDERS_SCHEMA = (
@@ -82,9 +80,8 @@ def write_capture(folder, seed=1):
         "orders": [_order(rng, key) for key in range(200)],
     }
     for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(name, ORDERS_SCHEMA)))
         rng.shuffle(rows)
-        pq.write_table(pa.table(list(map(list, zip(*rows))), schema=schema), f"{folder}/{name}.parquet")
+        pq.write_table(arrow_table(rows, SCHEMAS.get(name, ORDERS_SCHEMA)), f"{folder}/{name}.parquet")
 
 
 def stored_value(rng, code, x=0, y=0):

@@ -1 +1,18 @@
 """A brute-force model of every job: plain loops over one event at a time, sharing no code with the library."""
+
+from tests.model import capture, conversions, decoding, forwarding, logs, replicas, rules
+
+_QUERIES = {
+    name: function
+    for module in (conversions, decoding, forwarding, logs, replicas, rules)
+    for name, function in vars(module).items()
+    if not name.startswith("_")
+}
+
+
+def covers(name):
+    return name in _QUERIES
+
+
+def expected_rows(name, data_dir):
+    return list(_QUERIES[name](capture.load(data_dir)))

@@ -55,6 +55,13 @@ def delivery_reconcile(data):
         yield *address, len(changes[address]), len(attempts[address]), len(successes), outcome, min(successes, default=None)
 
 
+def resume_points(data):
+    delivered = {attempt.address for attempt in data.attempts if not attempt.failed}
+    for source, addresses in grouped(_by_address(data.changes), lambda address: address[0]).items():
+        owed = [address[1:] for address in addresses if address not in delivered]
+        yield source, len(addresses), len(owed), *(owed[0] if owed else (None, None))
+
+
 def endpoint_outages(data):
     for dest, attempts in grouped(data.attempts, lambda attempt: attempt.dest).items():
         run = []

@@ -2,10 +2,13 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
+from types import SimpleNamespace
 
 from tests.model import cells
 from tests.model.capture import DEFAULT_DEST, grouped
 from tests.model.cells import Cell, dumps, holds, in_scope, matches, record, skips, tested
+from tests.model.logs import schema_drift
 
 
 def condition(text):
@@ -93,6 +96,23 @@ def event_batches(data):
             yield config.config_id, *address, count, body
 
 
+def event_batches_before(data):
+    earlier = [replace(change, new_image=None) if change.op == "update" else change for change in data.changes]
+    for address, changes in grouped(earlier, lambda change: change.address).items():
+        for config_id, found in grouped(routed(data, changes), lambda row: row[0].config_id).items():
+            yield config_id, *address, len(found), dumps([sent | {"op": change.op} for _, _, change, sent in found])
+
+
+def rules_hit_by_drift(data):
+    for drift in schema_drift(data):
+        source, _, _, ordinal, database, table, *_ = drift
+        for config in data.forwarders[source]:
+            for number, rule in enumerate(config.rules or [{}]):
+                uses = ordinal in tested(rule.get("where")), ordinal in (rule.get("columns") or [ordinal])
+                if any(uses) and in_scope(rule, SimpleNamespace(db_name=database, table_name=table)):
+                    yield config.config_id, number, *drift, *uses
+
+
 def rule_filter_table(data):
     for order in data.table("orders"):
         if order.o_orderstatus == "F" and (order.o_custkey or 0) < 100:
