@@ -33,6 +33,9 @@ def make_cell(
     )
 
 
+ABSENT_CELL = make_cell("int(NULL)", present="false")
+
+
 def has_type(cell: Sql, *codes: int) -> Sql:
     """Whether the cell's type is one of ``codes``."""
     return among(f"{cell}.type_code", codes)

@@ -11,7 +11,7 @@ from rowtide.operators.changes import bundle_events
 from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog
 from rowtide.operators.lookups import Lookup
 from rowtide.operators.rules import CHECKED_CONFIGS_SCHEMA, FleetRules, RuleSet, check_configs, with_bodies
-from rowtide.schemas import ADDRESS, TABLE
+from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, TABLE
 from rowtide.sinks.delivery import Delivery
 from rowtide.sinks.posting import RetryPolicy
 from rowtide.sinks.tables import StoredTable
@@ -63,9 +63,12 @@ class Forwarder:
         self.in_order = in_order
         self.prefer_old = prefer_old
         self.with_op = with_op
-        self.delivery = Delivery(spark, f"{folder}/delivery", transport, retry)
+        routed = ", ".join([*map(" ".join, rules.receiver.items()), ADDRESS_SCHEMA])
+        requests = f"{routed}, record_count int, body string"
+        skips = f"{routed}, db_name string, table_name string, rule_idx int, row_idx int"
+        self.delivery = Delivery(spark, f"{folder}/delivery", transport, retry, request_schema=requests)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
-        self.skipped = StoredTable(spark, f"{folder}/skipped")
+        self.skipped = StoredTable(spark, f"{folder}/skipped", skips)
         self.files = StoredTable(spark, f"{folder}/files", log_files.VERDICTS_SCHEMA)
         self.unstarted = StoredTable(spark, f"{folder}/unstarted", "source_id bigint")
 

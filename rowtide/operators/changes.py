@@ -8,7 +8,7 @@ from rowtide.functions.sql import Sql
 from rowtide.schemas import ADDRESS, CHANGE, TABLE
 
 # Column 0 is the primary key. The field is taken before the element so that Parquet reads only that field.
-ROW_ID = "if(op = 'insert', get(new_image.i, 0), get(old_image.i, 0))"
+ROW_ID = "coalesce(get(old_image.i, 0), get(new_image.i, 0))"
 
 
 def expand(events: DataFrame, *kept: str, keep_empty: bool = False) -> DataFrame:
@@ -42,9 +42,13 @@ def with_image_texts(changes: DataFrame) -> DataFrame:
     )
 
 
-def current(old: Sql = "old_image", new: Sql = "new_image", prefer_old: bool = False) -> Sql:
-    """The image that rules and receivers see: the only one, or an update's new one unless ``prefer_old``."""
-    return f"coalesce({old}, {new})" if prefer_old else f"coalesce({new}, {old})"
+def current(old: Sql = "old_image", new: Sql = "new_image", op: Sql = "op", prefer_old: bool = False) -> Sql:
+    """The image that rules and receivers see: the new one, but the old one of a delete.
+
+    ``prefer_old`` takes the old one of an update too. A parsed change that has lost the image has no cells.
+    """
+    takes_old = f"{op} != 'insert'" if prefer_old else f"{op} = 'delete'"
+    return f"coalesce(if({takes_old}, {old}, {new}), array())"
 
 
 def of_table(rows: DataFrame, database: str, table: str) -> DataFrame:
@@ -69,7 +73,7 @@ def current_cells(changes: DataFrame) -> DataFrame:
 
 def bundle_events(events: DataFrame, prefer_old: bool = False) -> DataFrame:
     """Give decoded events an ``op`` and a ``bundle``: each change's ``row_idx`` and current ``image``, in order."""
-    image = current("change.old_image", "change.new_image", prefer_old)
+    image = current("change.old_image", "change.new_image", "kind", prefer_old)
     bundle = f"transform(changes, (change, row_idx) -> struct(row_idx, {image} AS image)) AS bundle"
     return events.selectExpr("* EXCEPT (kind, changes)", "kind AS op", bundle)
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.cells import as_text, differ, is_blank, make_cell
+from rowtide.functions.cells import ABSENT_CELL, as_text, differ, is_blank
 from rowtide.functions.positions import CHANGE_PLACE, file_number, log_stretch
 from rowtide.functions.records import ABSENT_JSON, cell_json, image_text, json_array
 from rowtide.operators import changes as change_ops
@@ -79,9 +79,8 @@ def inserts_with_parent(
     null for a cell that holds no value.
     """
     names = [f"parent_{number}" for number in range(len(ordinals))]
-    absent = make_cell("int(NULL)", present="false")
     decided = (
-        f"if(action = 'update' AND NOT get(image, {ordinal}).present, NULL, coalesce(get(image, {ordinal}), {absent})) AS {name}"
+        f"if(action = 'update' AND NOT get(image, {ordinal}).present, NULL, coalesce(get(image, {ordinal}), {ABSENT_CELL})) AS {name}"
         for name, ordinal in zip(names, ordinals)
     )
     parents = (
@@ -97,8 +96,8 @@ def inserts_with_parent(
         "false AS is_parent",
         f"{ROW_ID} AS row_id",
         f"if({is_blank(key_cell)}, NULL, {key_cell}.i) AS parent_id",
-        # Children without a parent id are spread by their own id; what they find there is ignored.
-        "coalesce(parent_id, row_id) AS key",
+        # Children without a parent id are spread by their position; what they find there is ignored.
+        "coalesce(parent_id, start_pos) AS key",
     )
     rows = children.unionByName(parents, allowMissingColumns=True)
     families = OrderedGroups.split_if_hot(rows, ["source_id", "key"], ["place", "is_parent"], log_stretch("place"))
@@ -153,7 +152,8 @@ def lineage(changes: DataFrame) -> DataFrame:
 def changed_columns(changes: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per update and column that it assigned a different value, or a value whose old one wasn't logged."""
     updates = changes.where("op = 'update'").select(*CHANGE, *TABLE, "op", "old_image", "new_image")
-    pairs = "transform(new_image, (new, col_idx) -> struct(col_idx, get(old_image, col_idx) AS old, new))"
+    old = f"coalesce(get(old_image, col_idx), {ABSENT_CELL})"
+    pairs = f"transform(new_image, (new, col_idx) -> struct(col_idx, {old} AS old, new))"
     is_changed = f"pair -> pair.new.present AND (NOT pair.old.present OR {differ('pair.old', 'pair.new')})"
     changed = (
         change_ops.distinct(updates)

@@ -47,6 +47,7 @@ def hot_rows(changes: DataFrame, top: int = 10) -> DataFrame:
     ranking = Window.partitionBy(*TABLE).orderBy(F.desc("change_count"), "source_id", "row_id")
     return (
         changes.selectExpr(*CHANGE, *TABLE, "event_time", f"{ROW_ID} AS row_id")
+        .where("row_id IS NOT NULL")
         .distinct()
         .groupBy(*ROW)
         .agg(F.count("*").alias("change_count"), F.max("event_time").alias("last_time"))
@@ -83,7 +84,8 @@ def distinct_rows(changes: DataFrame) -> DataFrame:
     The days' theta sketches are merged for the total, so the changes are read once and never shuffled. A
     sketch depends only on the set of rows it has seen, not on their order or their copies.
     """
-    daily = changes.groupBy(*TABLE, F.expr("date(event_time) AS day")).agg(
+    identified = changes.where(f"{ROW_ID} IS NOT NULL")
+    daily = identified.groupBy(*TABLE, F.expr("date(event_time) AS day")).agg(
         F.expr(f"theta_sketch_agg(xxhash64(source_id, {ROW_ID}), {_SKETCH_BITS}) AS sketch")
     )
     return (

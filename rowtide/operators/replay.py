@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import times
-from rowtide.functions.cells import make_cell
+from rowtide.functions.cells import ABSENT_CELL
 from rowtide.functions.positions import CHANGE_PLACE, PLACE_TYPE
 from rowtide.functions.records import image_text
 from rowtide.functions.sql import ordinals
@@ -35,6 +35,7 @@ IS_REMOVAL = "action IN ('delete', 'move_out')"
 # What a touch says about the row after it; null for a removal.
 WRITTEN_IMAGE = f"""CASE
     WHEN {IS_REMOVAL} THEN NULL
+    WHEN new_image IS NULL THEN old_image
     WHEN old_image IS NULL OR NOT array_contains(new_image.present, false) THEN new_image
     ELSE transform(new_image, (cell, ordinal) -> if(cell.present, cell, coalesce(get(old_image, ordinal), cell))) END"""
 # Whether a touch with this written image keeps some cells of the row as it stood.
@@ -46,14 +47,15 @@ _WHOLE_ROW = -1
 def touches(changes: DataFrame) -> DataFrame:
     """Each change with the ``row_id`` it touches, its ``place`` in the log and its ``action``.
 
-    The action is the change's op, except that a move gives two rows: ``move_out`` and ``move_in``.
+    The action is the change's op, except that a move gives two rows: ``move_out`` and ``move_in``. A change
+    that has lost its images touches no row.
     """
     new_id = "if(get(new_image.present, 0) AND NOT get(new_image.is_null, 0), get(new_image.i, 0), NULL)"
     touched = """if(op = 'update' AND new_id != old_id,
         array(struct(old_id AS row_id, 'move_out' AS action), struct(new_id AS row_id, 'move_in' AS action)),
         array(struct(old_id AS row_id, op AS action)))"""
     identified = changes.selectExpr("*", f"{CHANGE_PLACE} AS place", f"{ROW_ID} AS old_id", f"{new_id} AS new_id")
-    return identified.selectExpr("* EXCEPT (old_id, new_id)", f"inline({touched})")
+    return identified.where("old_id IS NOT NULL").selectExpr("* EXCEPT (old_id, new_id)", f"inline({touched})")
 
 
 def states(changes: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def latest(row_states: DataFrame, key: Sequence[str] = ROW) -> DataFrame:
     own_write = "get(writes, int(array_position(slots, ordinal)) - 1)"
     row_write = f"get(filter(row_writes, w -> w.slot = {_WHOLE_ROW} OR {_length('w')} <= ordinal), 0)"
     deciders = f"transform({ordinals(_length('writes[0]'))}, ordinal -> greatest({own_write}, {row_write}))"
-    cell = f"coalesce(get(w.cells, if(w.slot < 0, ordinal, 0)), {make_cell('int(NULL)', present='false')})"
+    cell = f"coalesce(get(w.cells, if(w.slot < 0, ordinal, 0)), {ABSENT_CELL})"
     return (
         survivors.selectExpr("*", "inline(array(struct(writes.slot AS slots, filter(writes, w -> w.slot < 0) AS row_writes)))")
         .selectExpr(*key, "writes[0] AS last", f"if(writes[0].slot = {_WHOLE_ROW}, NULL, {deciders}) AS deciders")

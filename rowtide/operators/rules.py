@@ -48,8 +48,8 @@ _IN_SCOPE = "rule -> (rule.database = '' OR rule.database = db_name) AND (rule.t
 class RuleSet(ABC):
     """Says which rules apply to a row, and for which receiver."""
 
-    # The columns that ``attach`` adds besides ``rules``, and those whose requests must stay in log order.
-    receiver: tuple[str, ...]
+    # The columns and types that ``attach`` adds besides ``rules``, and the columns within which order is kept.
+    receiver: dict[str, str]
     lane: tuple[str, ...]
 
     @abstractmethod
@@ -68,7 +68,7 @@ class RuleSet(ABC):
 class FixedRules(RuleSet):
     """One list of rules and one destination for all sources. Without rules, everything passes whole."""
 
-    receiver = ("dest",)
+    receiver = {"dest": "string"}
     lane = ("source_id",)
 
     def __init__(self, rules: Sequence[Rule] = (), dest: str = DEFAULT_DEST):
@@ -93,7 +93,7 @@ class FixedRules(RuleSet):
 class FleetRules(RuleSet):
     """The valid ones among checked configurations, each following one source with its own rules."""
 
-    receiver = ("config_id", "dest")
+    receiver = {"config_id": "bigint", "dest": "string"}
     lane = ("config_id",)
 
     def __init__(self, checked_configs: DataFrame):
@@ -204,7 +204,7 @@ def transitions(changes: DataFrame, rules: RuleSet) -> DataFrame:
 
     An update is judged only if both its images hold every cell that the condition names.
     """
-    updates = changes.where("op = 'update'").select(*CHANGE, *TABLE, "op", "old_image", "new_image")
+    updates = changes.select(*CHANGE, *TABLE, "old_image", "new_image").where("array_size(old_image) = array_size(new_image)")
     is_known = "forall(rule.tested, ordinal -> old_image[ordinal].present AND new_image[ordinal].present)"
     judged = f"filter(rules, rule -> if({_skips('new_image')}, false, size(rule.steps) > 0 AND {is_known}))"
     answers = f"struct(rule.rule_idx, transform(array(old_image, new_image), image -> {_holds('image')}) AS holds)"

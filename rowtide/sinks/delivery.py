@@ -11,7 +11,7 @@ from rowtide.functions.positions import EVENT_PLACE, file_number, log_stretch
 from rowtide.functions.sql import quoted
 from rowtide.operators.ordered import OrderedGroups
 from rowtide.schemas import ADDRESS
-from rowtide.sinks.posting import RetryPolicy, post_partitions
+from rowtide.sinks.posting import OUTCOME_SCHEMA, RetryPolicy, post_partitions
 from rowtide.sinks.tables import StoredTable
 from rowtide.sinks.transports import Transport
 from rowtide.workspace import staged
@@ -22,6 +22,7 @@ class Delivery:
 
     ``folder`` gets a receipt for every request, with its other columns and the outcome. A request that fails
     all its tries holds up no other: its receipt keeps its body and goes to the partition of dead letters.
+    With a ``request_schema``, the receipts can be read before anything has been sent.
     """
 
     def __init__(
@@ -31,11 +32,13 @@ class Delivery:
         transport: Transport,
         retry: RetryPolicy = RetryPolicy(),
         wave_size: int = 100_000,
+        request_schema: str | None = None,
     ):
         self.transport = transport
         self.retry = retry
         self.wave_size = wave_size
-        self.receipts = StoredTable(spark, folder, partition_by=["delivered"])
+        schema = request_schema and f"{request_schema}, {OUTCOME_SCHEMA}, delivered boolean"
+        self.receipts = StoredTable(spark, folder, schema, partition_by=["delivered"])
 
     def send(self, requests: DataFrame, key: Sequence[str] = ADDRESS, label: str = "") -> None:
         """Post all requests in parallel, in no particular order.

@@ -1,7 +1,7 @@
 """Builds a small capture in which everything that can be odd is. All of it is made up for the tests.
 
-It has every column type, every fault, reused table ids, formats that change within a file, partial images,
-rows that grow and shrink, chains of key changes, copies, and text that was corrupted on purpose.
+It has every column type, every fault, reused table ids, formats that change within a file, partial and lost
+images, rows that grow and shrink, chains of key changes, copies, and text that was corrupted on purpose.
 """
 
 import json
@@ -197,7 +197,8 @@ def _archived(rng, logs):
 def _parsed(rng, events):
     for event in binlog.decode(binlog.Event(*row[:3], row[4], row[3]) for row in events):
         for c in event.changes if rng.random() < 0.95 else []:
-            images = [image and [cell._asdict() for cell in image] for image in (c.old_image, c.new_image)]
+            kept = [image if rng.random() < 0.97 else None for image in (c.old_image, c.new_image)]
+            images = [image and [cell._asdict() for cell in image] for image in kept]
             yield *c.key, c.event_time, event.received_at, *c.names, c.op, *images
 
 

@@ -56,9 +56,9 @@ class Change(Located):
     def __post_init__(self):
         self.key = (*self.address, self.row_idx)
         self.names = self.db_name, self.table_name
-        self.image = self.old_image if self.new_image is None else self.new_image
-        self.row_id = (self.old_image or self.new_image)[0].i
-        self.new_id = self.row_id if self.image[0].blank else self.image[0].i
+        self.image = (self.old_image if self.op == "delete" else self.new_image) or []
+        ids = [image[0].i for image in (self.old_image, self.new_image) if image and not image[0].blank] or [None]
+        self.row_id, self.new_id = ids[0], ids[-1]
 
 
 @dataclass

@@ -3,17 +3,21 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from itertools import takewhile
+from itertools import repeat, takewhile
 
 from tests.model.binlog import file_no
 from tests.model.capture import grouped
-from tests.model.cells import differ, image_text, moment, text
+from tests.model.cells import Cell, differ, image_text, moment, text
 from tests.model.decoding import as_decimal, as_int, as_moment, typed
 
 
+def identified(changes):
+    return [change for change in changes if change.row_id is not None]
+
+
 def touches(changes):
     """(row, action, change) in log order; a move is a removal and a write."""
-    for change in changes:
+    for change in identified(changes):
         row = (change.source_id, *change.names, change.row_id)
         if change.new_id == change.row_id:
             yield row, change.op, change
@@ -26,10 +30,10 @@ def after(stored, action, change):
     """The row that a touch leaves, or None."""
     if action in ("delete", "move_out"):
         return None
-    places = [change.new_image, change.old_image or [], (action == "update" and stored) or []]
+    places = [change.new_image or [], change.old_image or [], (action == "update" and stored) or []]
     return [
         next((image[n] for image in places if n < len(image) and image[n].present), cell)
-        for n, cell in enumerate(change.new_image)
+        for n, cell in enumerate(change.new_image or change.old_image)
     ]
 
 
@@ -90,8 +94,8 @@ def net_changes(data):
 
 
 def changed_columns(data):
-    for c in data.changes:
-        for ordinal, (old, new) in enumerate(zip(c.old_image or [], c.new_image or [])):
+    for c in (change for change in data.changes if change.op == "update"):
+        for ordinal, (old, new) in enumerate(zip(c.old_image or repeat(Cell(0, present=False)), c.new_image or [])):
             if new.present and (not old.present or differ(old, new)):
                 listed = data.catalog.get((*c.names, ordinal))
                 texts = (None if cell.blank else text(cell) for cell in (old, new))
@@ -125,9 +129,10 @@ def image_continuity(data):
 
 def purchases_with_account(data):
     rows = {}
-    for row, action, change in touches(data.changes):
-        rows[row] = after(rows.get(row), action, change)
-        if action == "insert" and change.names == ("shop", "purchases"):
+    for change in data.changes:
+        for row, action, _ in touches([change]):
+            rows[row] = after(rows.get(row), action, change)
+        if change.op == "insert" and change.names == ("shop", "purchases"):
             account_id = typed(change.image, [as_int, as_int])[1]
             account = rows.get((change.source_id, "shop", "accounts", account_id))
             _, email, _, tier = typed(account or [], [as_int, text, text, as_int])
@@ -150,7 +155,7 @@ def row_lineage(data):
 
 
 def hot_rows(data):
-    for names, changes in grouped(data.changes, lambda change: change.names).items():
+    for names, changes in grouped(identified(data.changes), lambda change: change.names).items():
         rows = grouped(changes, lambda change: (change.source_id, change.row_id))
         for place, row in enumerate(sorted(rows, key=lambda row: (-len(rows[row]), row))[:10], start=1):
             yield *names, place, *row, len(rows[row]), max(change.event_time for change in rows[row])

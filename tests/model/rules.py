@@ -97,7 +97,7 @@ def event_batches(data):
 
 
 def event_batches_before(data):
-    earlier = [replace(change, new_image=None) if change.op == "update" else change for change in data.changes]
+    earlier = [replace(change, new_image=change.old_image) if change.op == "update" else change for change in data.changes]
     for address, changes in grouped(earlier, lambda change: change.address).items():
         for config_id, found in grouped(routed(data, changes), lambda row: row[0].config_id).items():
             yield config_id, *address, len(found), dumps([sent | {"op": change.op} for _, _, change, sent in found])
@@ -140,7 +140,7 @@ def unrouted_changes(data):
 
 def filter_transitions(data):
     for c in data.changes:
-        for config in data.forwarders[c.source_id] if c.op == "update" else []:
+        for config in data.forwarders[c.source_id] if c.old_image and c.new_image else []:
             for number, rule in enumerate(config.rules):
                 where = rule.get("where")
                 if in_scope(rule, c) and not skips(rule, c):

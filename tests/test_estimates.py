@@ -15,6 +15,7 @@ from rowtide.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 from tests.model import capture
 from tests.model.capture import grouped
+from tests.model.replicas import identified
 
 
 def squared_error(pairs):
@@ -22,7 +23,7 @@ def squared_error(pairs):
 
 
 def test_few_distinct_rows_are_counted_exactly(spark, awkward_dir):
-    changes = capture.load(awkward_dir).changes
+    changes = identified(capture.load(awkward_dir).changes)
     touched = {(*c.names, period, c.source_id, c.row_id) for c in changes for period in (str(c.event_time.date()), "all")}
     expected = [(*key, count) for key, count in Counter(row[:3] for row in touched).items()]
     assert_same_rows(replicas.distinct_rows_approx(spark, awkward_dir), expected)
