@@ -20,7 +20,12 @@ SAMPLE = {
     "dest": DEFAULT_DEST,
     "filter": {
         "filters": [
-            {"database": "shop", "table": "orders", "columns": [0, 3], "where": {"left": "$$2", "op": "=", "right": "F"}}
+            {
+                "database": "shop",
+                "table": "orders",
+                "columns": [0, 3],
+                "where": {"left": "$$2", "op": "=", "right": "F"},
+            }
         ]
     },
 }

@@ -15,6 +15,7 @@ _WELL_FORMED = "|".join(
         r"\xF4[\x80-\x8F][\x80-\xBF]{2}",
     ]
 )
+_UP_TO_INVALID_BYTE = rf"\G((?:{_WELL_FORMED})*+)[\x80-\xFF]"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode().decode("latin-1")
 
 
@@ -57,5 +58,5 @@ def utf8(data: Sql) -> Sql:
 
     ``make_valid_utf8`` will not do: it gives a single U+FFFD for all the bytes of a cut character.
     """
-    repaired = rf"regexp_replace(decode({data}, 'ISO-8859-1'), r'\G((?:{_WELL_FORMED})*+)[\x80-\xFF]', '$1{_REPLACEMENT}')"
+    repaired = f"regexp_replace(decode({data}, 'ISO-8859-1'), r'{_UP_TO_INVALID_BYTE}', '$1{_REPLACEMENT}')"
     return f"CAST(if(is_valid_utf8(CAST({data} AS STRING)), {data}, encode({repaired}, 'ISO-8859-1')) AS STRING)"

@@ -1,7 +1,6 @@
 """The JSON forms in which changes leave the library."""
 
-from rowtide.codes import ColumnType as Type
-from rowtide.functions.cells import as_text, has_type
+from rowtide.functions.cells import as_text
 from rowtide.functions.sql import Sql, bind
 
 ABSENT_JSON = "'false'"
@@ -42,4 +41,7 @@ def image_text(image: Sql) -> Sql:
 
 
 def _state_or_string(cell: Sql, text: Sql) -> Sql:
-    return f"CASE WHEN NOT {cell}.present THEN {ABSENT_JSON} WHEN {cell}.is_null THEN 'null' ELSE {json_string(text)} END"
+    return f"""CASE
+        WHEN NOT {cell}.present THEN {ABSENT_JSON}
+        WHEN {cell}.is_null THEN 'null'
+        ELSE {json_string(text)} END"""

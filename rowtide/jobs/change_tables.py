@@ -14,7 +14,7 @@ from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, CHANGE, FILE, TABLE
 from rowtide.sinks.tables import StoredTable
 from rowtide.sources import log_files
 from rowtide.sources.log_files import COPY
-from rowtide.workspace import staged
+from rowtide.workspace import materialize, scratch_scope
 
 _ROWS_SCHEMA = (
     f"{ADDRESS_SCHEMA}, row_idx int, event_time timestamp_ntz, server_id bigint, db_name string, table_name string, "
@@ -48,7 +48,8 @@ class _StoredChanges:
 
     def quarantine(self) -> DataFrame:
         """The events that could not be decoded, with their fault and bytes."""
-        return self._read().where(F.col("part") == QUARANTINE_FOLDER).select(*ADDRESS, "file_id", "fault", "event_bytes")
+        faulty = self._read().where(F.col("part") == QUARANTINE_FOLDER)
+        return faulty.select(*ADDRESS, "file_id", "fault", "event_bytes")
 
     def compact(self) -> list[str]:
         """Rewrite the table in one piece with full-sized files, and return the folders that it no longer needs."""
@@ -65,10 +66,12 @@ class _StoredChanges:
 class ChangeTable(_StoredChanges):
     """A change table in which each change is stored once, from the first input that holds it."""
 
+    @scratch_scope()
     def load(self, events: DataFrame) -> None:
         """Replace the table by the changes of these captured events, so a second run leaves the same table."""
         self._rows.replace(_table_rows(EventLog.of(events)))
 
+    @scratch_scope()
     def add_files(self, files: DataFrame, label: str) -> None:
         """Add the changes of whole log files, unless that was done under ``label`` before.
 
@@ -77,14 +80,14 @@ class ChangeTable(_StoredChanges):
         """
         rows = _table_rows(log_files.event_log(files))
         repeats = Lookup(files.groupBy(*FILE).count().where("count > 1").select(*FILE), FILE)
-        if not repeats.size:
-            self._add_new(rows, files, label)
-        else:
-            with staged(rows) as stored:
-                first = repeats.join(stored, "left_semi").groupBy(*CHANGE).agg(F.expr("min_by(struct(*), file_id) AS first"))
-                self._add_new(repeats.join(stored, "left_anti").unionByName(first.select("first.*")), files, label)
+        if repeats.size:
+            stored = materialize(rows)
+            first = repeats.join(stored, "left_semi").groupBy(*CHANGE).agg(F.expr("min_by(struct(*), file_id) AS row"))
+            rows = repeats.join(stored, "left_anti").unionByName(first.select("row.*"))
+        self._add_new(rows, files, label)
         self._record(files, label)
 
+    @scratch_scope()
     def add_events(self, log: EventLog, label: str) -> None:
         """Add the changes of newly captured events, except those that a loaded file has supplied."""
         self._add_new(_table_rows(log), log.files, label)
@@ -118,6 +121,7 @@ class ArchiveMirror(_StoredChanges):
     nothing visible and can simply be repeated. The rows of replaced copies vanish with the same record.
     """
 
+    @scratch_scope()
     def update(self, archive: DataFrame) -> int:
         """Load the copies in ``archive`` that are later than any loaded so far, and return how many there were."""
         offered = archive.groupBy(*FILE).agg(F.max("file_id").alias("file_id"))

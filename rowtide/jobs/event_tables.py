@@ -1,5 +1,6 @@
 """Storing log events: from raw files into a table, and from a table into its sound and its faulty part."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.operators.events import EventLog
 from rowtide.sinks.tables import StoredTable
 from rowtide.sources import log_files
-from rowtide.workspace import run_together
+from rowtide.workspace import run_together, scratch_scope
 
 
 class ScannedLogs(NamedTuple):
@@ -28,13 +29,12 @@ def scan_log_folder(spark: SparkSession, log_folder: str, folder: str) -> Scanne
     """Split the latest copy of each file in ``log_folder`` into the tables ``events`` and ``files`` in ``folder``."""
     latest = log_files.latest_copies(log_files.read_log_files(spark, log_folder))
     events, files = StoredTable(spark, f"{folder}/events"), StoredTable(spark, f"{folder}/files")
-    run_together(
-        spark,
-        [lambda: events.replace(log_files.split_into_events(latest)), lambda: files.replace(log_files.verdicts(latest))],
-    )
+    writes = {events: log_files.split_into_events(latest), files: log_files.verdicts(latest)}
+    run_together(spark, [partial(table.replace, rows) for table, rows in writes.items()])
     return ScannedLogs(events.read(), files.read())
 
 
+@scratch_scope()
 def isolate_faults(events: DataFrame, folder: str) -> SortedEvents:
     """Write sound and faulty events to separate folders under ``folder``, in one pass that no bytes can fail."""
     table = StoredTable(events.sparkSession, folder, partition_by=["part"])

@@ -17,7 +17,7 @@ from rowtide.sinks.posting import RetryPolicy
 from rowtide.sinks.tables import StoredTable
 from rowtide.sinks.transports import Transport
 from rowtide.sources import log_files
-from rowtide.workspace import run_together, staged
+from rowtide.workspace import materialize, run_together, scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -95,24 +95,26 @@ class Forwarder:
 
         A source without a row in ``tails`` sends nothing and is listed in the table ``unstarted``.
         """
-        starts = Lookup(tails.selectExpr("source_id", f"{log_place(position='tail_pos')} AS first_place"), ["source_id"])
+        places = tails.selectExpr("source_id", f"{log_place(position='tail_pos')} AS first_place")
+        starts = Lookup(places, ["source_id"])
         unstarted = starts.join(self.rules.followed(events.select("source_id").distinct()), "left_anti")
         recent = starts.join(events, condition=f"{file_number()} >= first_place.file_no")
         log = EventLog.of(events).with_events(recent, wanted=f"{EVENT_PLACE} >= first_place")
         run_together(self.spark, [partial(self.unstarted.replace, unstarted, label), partial(self.forward, log, label)])
 
+    @scratch_scope()
     def forward(self, log: EventLog, label: str = "") -> None:
         """Forward the wanted events of a log. One pass over it yields the requests and all reports."""
         receiver = self.rules.receiver
         events = log.with_events(self.rules.followed(log.events)).changes_and_faults()
         bundles = bundle_events(self.rules.attach(events, when="fault IS NULL"), self.prefer_old)
         needed = bundles.select(*receiver, *ADDRESS, *TABLE, "op", "rules", "bundle", "fault", "event_bytes")
+        outbox = materialize(with_bodies(needed, self.with_op))
+        requests = outbox.where("record_count > 0").select(*receiver, *ADDRESS, "record_count", "body")
         send = partial(self.delivery.send_in_log_order, lane=self.rules.lane) if self.in_order else self.delivery.send
-        with staged(with_bodies(needed, self.with_op)) as outbox:
-            requests = outbox.where("record_count > 0").select(*receiver, *ADDRESS, "record_count", "body")
-            actions = [
-                partial(send, requests, label=label),
-                partial(self.quarantine.append, outbox.where("fault IS NOT NULL"), label),
-                partial(self.skipped.append, outbox.selectExpr(*receiver, *ADDRESS, *TABLE, "inline(skips)"), label),
-            ]
-            run_together(self.spark, actions)
+        actions = [
+            partial(send, requests, label=label),
+            partial(self.quarantine.append, outbox.where("fault IS NOT NULL"), label),
+            partial(self.skipped.append, outbox.selectExpr(*receiver, *ADDRESS, *TABLE, "inline(skips)"), label),
+        ]
+        run_together(self.spark, actions)

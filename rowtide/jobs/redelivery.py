@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from rowtide.operators.attempts import owed_requests
 from rowtide.schemas import ADDRESS
 from rowtide.sinks.delivery import Delivery
-from rowtide.workspace import staged
+from rowtide.workspace import materialize, scratch_scope
 
 
+@scratch_scope()
 def redeliver(changes: DataFrame, attempts: DataFrame, delivery: Delivery) -> None:
     """Post every event of ``changes`` that never got status 200, in log order per source.
 
@@ -17,5 +18,4 @@ def redeliver(changes: DataFrame, attempts: DataFrame, delivery: Delivery) -> No
         own = delivery.receipts.read().selectExpr("*", "explode(sequence(1, tries)) AS try_no")
         own = own.selectExpr(*ADDRESS, "dest", "posted_at", "if(try_no = tries, last_status, NULL) AS http_status")
         attempts = attempts.unionByName(own, allowMissingColumns=True)
-    with staged(owed_requests(changes, attempts)) as requests:
-        delivery.send_in_log_order(requests, lane=["source_id"])
+    delivery.send_in_log_order(materialize(owed_requests(changes, attempts)), lane=["source_id"])

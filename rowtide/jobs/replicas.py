@@ -11,6 +11,7 @@ from rowtide.operators import history, replay
 from rowtide.operators.changes import of_table
 from rowtide.operators.typed import TypedColumn, value_cells
 from rowtide.sinks.tables import MergedTable, StoredTable
+from rowtide.workspace import scratch_scope
 
 _ROW_KEY = ["source_id", "row_id"]
 
@@ -25,7 +26,7 @@ class Replica:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         schema = f"{replay.STATE_SCHEMA}, is_live boolean"
-        self._states = MergedTable(spark, f"{folder}/rows", schema, lambda rows: _marked(replay.latest(rows)), ["is_live"])
+        self._states = MergedTable(spark, f"{folder}/rows", schema, _latest_states, partition_by=["is_live"])
 
     def merge(self, changes: DataFrame, label: str = "") -> None:
         """Merge parsed changes. A non-empty ``label`` only saves the work of a repeat, which changes nothing."""
@@ -48,7 +49,7 @@ class TypedReplica:
         self._rows = MergedTable(spark, folder, schema, _newest_per_row)
 
     def start_from(self, dump: DataFrame) -> None:
-        """Make the copy the rows of a text dump, each of which reflects the log before its ``log_file`` and ``log_pos``.
+        """Start over from a text dump. Each row of it reflects the log before its ``log_file`` and ``log_pos``.
 
         Text that is no value of its column's type, such as a zero date, becomes null.
         """
@@ -68,7 +69,8 @@ class TypedReplica:
         values = []
         for ordinal, column in enumerate(self.columns):
             name = quoted(column.name)
-            is_kept = f"{ordinal} < array_size(cell_places) AND (get(cell_places, {ordinal}) > stored_place) IS NOT TRUE"
+            is_newer = f"get(cell_places, {ordinal}) > stored_place"
+            is_kept = f"{ordinal} < array_size(cell_places) AND ({is_newer}) IS NOT TRUE"
             logged = column.value_of(f"get(image, {ordinal})")
             values.append(f"if(stored_place IS NOT NULL AND {is_kept}, stored.{name}, {logged}) AS {name}")
         newer = (
@@ -85,6 +87,7 @@ class TypedReplica:
         return self._rows.merged().where("content IS NOT NULL").select("source_id", "content.*", "origin")
 
 
+@scratch_scope()
 def write_history(changes: DataFrame, folder: str) -> DataFrame:
     """Store every version of every logged row in ``folder``, and return the stored table."""
     table = StoredTable(changes.sparkSession, folder)
@@ -96,6 +99,10 @@ def _marked(states: DataFrame) -> DataFrame:
     return states.selectExpr("*", "image IS NOT NULL AS is_live")
 
 
+def _latest_states(states: DataFrame) -> DataFrame:
+    return _marked(replay.latest(states))
+
+
 def _newest_per_row(rows: DataFrame) -> DataFrame:
     newest = rows.groupBy(*_ROW_KEY).agg(F.expr("max_by(struct(place, origin, content), place) AS newest"))
     return newest.select(*_ROW_KEY, "newest.*")

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from rowtide.codes import ColumnType as Type
 from rowtide.functions.binary import byte_at
 from rowtide.functions.names import QUARANTINE_FOLDER, table_folder
-from rowtide.functions.sql import among
+from rowtide.functions.sql import Sql, among, bind
 from rowtide.operators.changes import expand_current, of_table
 from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog
 from rowtide.operators.layouts import columns_of
 from rowtide.operators.typed import INTEGER_TYPES, MAX_DECIMAL_DIGITS, TypedColumn, fits, with_typed_columns
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, TABLE
 from rowtide.sinks.tables import StoredTable
-from rowtide.workspace import run_together, staged
+from rowtide.workspace import materialize, run_together, scratch_scope
 
 # Spark's type for each logged type other than DECIMAL; the rest are binary.
 _LOGGED_AS = {
@@ -42,6 +42,7 @@ class TypedChanges(NamedTuple):
     quarantine: DataFrame
 
 
+@scratch_scope()
 def load_typed_table(
     events: DataFrame, database: str, table: str, columns: Sequence[TypedColumn], folder: str
 ) -> TypedChanges:
@@ -76,17 +77,18 @@ class TypedExport:
             spark, f"{folder}/catalog", "db_name string, table_name string, folder string, col_types array<string>"
         )
 
+    @scratch_scope()
     def export(self, events: DataFrame) -> None:
         """Replace the tables by the changes of these events, which are decoded once for all of them."""
         decoded = EventLog.of(events).changes_and_faults()
         part = f"if(fault IS NULL, {table_folder()}, '{QUARANTINE_FOLDER}') AS folder"
         sorted_out = decoded.selectExpr(*ADDRESS, *TABLE, "kind", "table_map", "changes", "fault", "event_bytes", part)
-        with staged(sorted_out.hint("rebalance", "folder"), partition_by=("folder",)) as stored:
-            is_quarantined = F.col("folder") == QUARANTINE_FOLDER
-            with staged(_schemas(stored.where(~is_quarantined))) as schemas:
-                actions = [partial(self._write, stored, entry) for entry in schemas.toLocalIterator()]
-                run_together(self.spark, [*actions, partial(self.quarantine.replace, stored.where(is_quarantined))])
-                self.catalog.replace(schemas)
+        stored = materialize(sorted_out.hint("rebalance", "folder"), partition_by=["folder"])
+        is_quarantined = F.col("folder") == QUARANTINE_FOLDER
+        schemas = materialize(_schemas(stored.where(~is_quarantined)))
+        actions = [partial(self._write, stored, entry) for entry in schemas.toLocalIterator()]
+        run_together(self.spark, [*actions, partial(self.quarantine.replace, stored.where(is_quarantined))])
+        self.catalog.replace(schemas)
 
     def tables(self) -> dict[tuple[str, str], DataFrame]:
         """The exported tables by database and name."""
@@ -122,27 +124,36 @@ class TypedExport:
 
 def _schemas(row_events: DataFrame) -> DataFrame:
     """One row per logged table, with the Spark type of each ordinal over all the layouts it has had."""
-    x, y = (byte_at("column.metadata", offset) for offset in (0, 1))
-    code = f"if(column.type_code = {Type.CHAR} AND {among(x, (Type.ENUM, Type.SET))}, {x}, column.type_code)"
-    by_code = " ".join(f"WHEN {among('code', codes)} THEN '{kind}'" for kind, codes in _LOGGED_AS.items())
-    decimal = f"if({x} > {MAX_DECIMAL_DIGITS} OR {x} < greatest({y}, 1), 'string', concat('decimal(', {x}, ',', {y}, ')'))"
+    layout = "struct(table_map.types, table_map.metadata, table_map.nullable) AS layout"
     integers = f"array({', '.join(map(repr, INTEGER_TYPES))})"
     agreed = f"""CASE
         WHEN size(kinds) = 1 THEN kinds[0]
         WHEN size(array_except(kinds, {integers})) = 0 THEN element_at(array_intersect({integers}, kinds), -1)
         ELSE 'string' END"""
     return (
-        row_events.selectExpr(*TABLE, "folder", "struct(table_map.types, table_map.metadata, table_map.nullable) AS layout")
+        row_events.selectExpr(*TABLE, "folder", layout)
         .distinct()
         .selectExpr("*", f"posexplode({columns_of('layout')}) AS (col_idx, column)")
-        .selectExpr("*", f"{code} AS code")
         .groupBy(*TABLE, "folder", "col_idx")
-        .agg(F.expr(f"collect_set(CASE {by_code} WHEN code = {Type.DECIMAL} THEN {decimal} ELSE 'binary' END) AS kinds"))
+        .agg(F.expr(f"collect_set({_spark_type('column')}) AS kinds"))
         .groupBy(*TABLE, "folder")
         .agg(F.expr(f"sort_array(collect_list(struct(col_idx, {agreed} AS kind))).kind AS col_types"))
     )
 
 
+def _spark_type(column: Sql) -> Sql:
+    """The name of Spark's type for a column of ``layouts.columns_of``."""
+    first, second = (byte_at(f"{column}.metadata", offset) for offset in (0, 1))
+    is_choice = f"{column}.type_code = {Type.CHAR} AND {among(first, (Type.ENUM, Type.SET))}"
+    code = f"if({is_choice}, {first}, {column}.type_code)"
+    listed = " ".join(f"WHEN {among('code', codes)} THEN '{kind}'" for kind, codes in _LOGGED_AS.items())
+    by_code = f"""CASE {listed}
+        WHEN code != {Type.DECIMAL} THEN 'binary'
+        WHEN {first} > {MAX_DECIMAL_DIGITS} OR {first} < greatest({second}, 1) THEN 'string'
+        ELSE concat('decimal(', {first}, ',', {second}, ')') END"""
+    return bind("code", code, by_code)
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     """A union by halves, which keeps the plan shallow for any number of tables."""
     middle = len(frames) // 2

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from rowtide.config import DEFAULT_DEST
 from rowtide.functions import times
-from rowtide.functions.positions import EVENT_PLACE, log_stretch
+from rowtide.functions.positions import EVENT_PLACE
 from rowtide.operators.changes import bundle_changes
 from rowtide.operators.lookups import Lookup
-from rowtide.operators.ordered import OrderedGroups
+from rowtide.operators.ordered import OrderedGroups, by_source
 from rowtide.operators.rules import with_whole_bodies
 from rowtide.schemas import ADDRESS, CHANGE
+from rowtide.workspace import materialize
 
 # Only status 200 is a success; 202, 204 and no reply are not.
 SUCCEEDED = "(http_status <=> 200)"
@@ -61,17 +62,16 @@ def owed_requests(changes: DataFrame, attempts: DataFrame) -> DataFrame:
 
     It goes to the destination of the source's latest attempt, or to the default one.
     """
-    tallies = tally(attempts)
-    owed = changes.join(tallies.where("successes > 0"), list(ADDRESS), "left_anti")
-    events = bundle_changes(owed).join(tallies.where("successes = 0"), list(ADDRESS), "left")
-    placed = events.selectExpr("*", f"{EVENT_PLACE} AS place")
-    numbered = OrderedGroups.all_split(placed, ["source_id"], ["place"], log_stretch("place")).scan(totals={"send_no": "1"})
+    owed = reconcile(changes, attempts).where("change_count > 0 AND successes = 0")
+    owed = materialize(owed.selectExpr(*ADDRESS, "attempts AS earlier_attempts", f"{EVENT_PLACE} AS place"))
+    numbered = by_source(owed).scan(totals={"send_no": "1"}).rows
+    events = bundle_changes(Lookup(owed.select(*ADDRESS), ADDRESS).prefilter(changes)).join(numbered, list(ADDRESS))
     latest = attempts.groupBy("source_id").agg(F.expr("max_by(dest, struct(posted_at, attempt_id)) AS dest"))
     return (
         Lookup(latest, ["source_id"])
-        .join(with_whole_bodies(numbered.rows), "left")
-        .fillna({"dest": DEFAULT_DEST, "attempts": 0})
-        .selectExpr(*ADDRESS, "send_no", "dest", "body", "attempts AS earlier_attempts")
+        .join(with_whole_bodies(events), "left")
+        .fillna({"dest": DEFAULT_DEST})
+        .select(*ADDRESS, "send_no", "dest", "body", "earlier_attempts")
     )
 
 

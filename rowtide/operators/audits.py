@@ -55,6 +55,7 @@ def schema_statements(log: EventLog) -> DataFrame:
 def capture_lags(events: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """Per source, estimated ``quantiles`` (by column name) and the maximum of the capture's delay in microseconds."""
     lag = f"{times.epoch_micros('received_at')} - event_second * {times.SECOND}"
+    estimates = [F.col("estimates")[number].alias(name) for number, name in enumerate(quantiles)]
     return (
         whole_events(events)
         .groupBy(*ADDRESS)
@@ -65,5 +66,5 @@ def capture_lags(events: DataFrame, quantiles: Mapping[str, float]) -> DataFrame
             F.percentile_approx("lag", list(quantiles.values()), _QUANTILE_ACCURACY).alias("estimates"),
             F.max("lag").alias("max_us"),
         )
-        .select("source_id", "event_count", *(F.col("estimates")[n].alias(name) for n, name in enumerate(quantiles)), "max_us")
+        .select("source_id", "event_count", *estimates, "max_us")
     )

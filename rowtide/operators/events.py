@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.codes import EventType
@@ -27,17 +27,17 @@ STRETCH_BYTES = 2**20
 
 QUARANTINE_SCHEMA = f"{ADDRESS_SCHEMA}, fault string, event_bytes binary"
 
-_FAULT = f"""CASE
+# All faults but those that show only in the images of a row event.
+_OUTER_FAULT = f"""CASE
     WHEN event_type IS NULL THEN 'short_header'
     WHEN NOT is_whole THEN 'size_mismatch'
     WHEN kind = 'other' THEN NULL
     WHEN kind = 'format' THEN if(declared_format IS NULL, 'bad_payload', NULL)
     WHEN format IS NULL THEN 'no_format'
-    WHEN kind = 'statement' THEN if(statement IS NULL, 'bad_payload', NULL)
+    WHEN kind = 'statement' THEN if({payloads.HOLDS_STATEMENT}, NULL, 'bad_payload')
     WHEN kind = 'table_map' THEN if(table_map IS NULL, 'bad_payload', NULL)
     WHEN table_map IS NULL THEN 'no_table_map'
-    WHEN {payloads.has_unsupported_type("table_map.types")} THEN 'unsupported_type'
-    WHEN change_count IS NULL THEN 'bad_payload' END"""
+    WHEN {payloads.has_unsupported_type("table_map.types")} THEN 'unsupported_type' END"""
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class EventLog:
 
     @classmethod
     def of(cls, events: DataFrame, files: DataFrame | None = None) -> Self:
-        """The log of ``events``. Unless ``files`` is given they are counted per file, which reads none of their bytes."""
+        """The log of ``events``. Without ``files`` they are counted per file, which reads none of their bytes."""
         files = events.groupBy(*FILE).count() if files is None else files
         return cls(events, files, Census.of(files))
 
@@ -109,26 +109,36 @@ class EventLog:
         )
 
     def checked(self, *event_types: int) -> OrderedGroups:
-        """As ``with_table_maps``; adds ``statement``, ``row_data``, ``change_count`` and ``fault``.
+        """As ``with_table_maps``; adds ``row_data``, ``change_count`` and ``fault``.
 
         The fault is the first that applies of ``short_header``, ``size_mismatch``, ``no_format``,
         ``no_table_map``, ``unsupported_type`` and ``bad_payload``. An event without one is *sound*.
         """
-        return self._with_faults(event_types, {"change_count": images.change_count()})
+        return self.with_table_maps(*event_types).transform(
+            lambda events: _with_fault(_with_change_count(events.where(self.wanted)))
+        )
 
     def decoded(self) -> DataFrame:
-        """Every distinct event as in ``checked``, with the ``changes`` that ``operators.changes`` expands."""
-        walked = {"changes": images.changes(), "change_count": F.array_size("changes")}
-        return self._with_faults((), walked).rows.select(
+        """Every distinct event with its decoded parts, such as its ``statement`` or ``changes``, or its ``fault``."""
+        events = payloads.with_statement(self.with_table_maps().rows.where(self.wanted))
+        return _with_fault(_with_changes(events)).select(
             *self.events.columns,
             *("event_time", "event_type", "kind", "server_id", "table_id", "db_name", "table_name"),
             *("declared_format", "statement", "table_map", "changes", "change_count", "fault"),
         )
 
     def changes_and_faults(self) -> DataFrame:
-        """What a job must store or send: the ``decoded`` events with changes, and the faulty ones with their bytes."""
-        events = self.decoded().where("fault IS NOT NULL OR change_count > 0")
-        return events.withColumn("event_bytes", F.expr("if(fault IS NULL, NULL, event_bytes)"))
+        """What a job must store or send: the events with ``changes``, and those with a ``fault`` and their bytes.
+
+        Most events are neither, and are dropped as soon as that is certain.
+        """
+        log = self.with_events(payloads.without_opaque(self.events))
+        events = log.with_table_maps().rows.where(f"{self.wanted} AND ({IS_ROW_EVENT} OR {_OUTER_FAULT} IS NOT NULL)")
+        return (
+            _with_fault(_with_changes(events))
+            .where("change_count IS NULL OR change_count > 0")
+            .selectExpr("* EXCEPT (event_bytes)", "if(fault IS NULL, NULL, event_bytes) AS event_bytes")
+        )
 
     def row_events(self, *event_types: int, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The sound row events, or only those of ``event_types``, with their ``changes``.
@@ -136,13 +146,11 @@ class EventLog:
         ``narrow`` may drop events by address or table before their images are read, which is most of the work.
         """
         events = self._mapped_row_events(event_types or EventType.ROWS)
-        events = events if narrow is None else narrow(events)
-        return events.withColumn("changes", images.changes()).where("changes IS NOT NULL")
+        return _with_changes(events if narrow is None else narrow(events)).where("changes IS NOT NULL")
 
     def counted_row_events(self) -> DataFrame:
         """The sound row events with only their ``change_count``, which may be 0."""
-        events = self._mapped_row_events(EventType.ROWS)
-        return events.withColumn("change_count", images.change_count()).where("change_count IS NOT NULL")
+        return _with_change_count(self._mapped_row_events(EventType.ROWS)).where("change_count IS NOT NULL")
 
     def statements(self) -> DataFrame:
         """The sound statement events with their thread, run time, error code, status, database and text."""
@@ -158,17 +166,7 @@ class EventLog:
         )
 
     def _mapped_row_events(self, event_types: tuple[int, ...]) -> DataFrame:
-        events = self.with_table_maps(*event_types).rows
-        return payloads.with_row_data(events.where(f"{IS_ROW_EVENT} AND {self.wanted}"))
-
-    def _with_faults(self, event_types: tuple[int, ...], walked: dict[str, Column]) -> OrderedGroups:
-        def check(events: DataFrame) -> DataFrame:
-            events = payloads.with_row_data(payloads.with_statement(events.where(self.wanted)))
-            for name, column in walked.items():
-                events = events.withColumn(name, column)
-            return events.withColumn("fault", F.expr(_FAULT))
-
-        return self.with_table_maps(*event_types).transform(check)
+        return self.with_table_maps(*event_types).rows.where(f"{IS_ROW_EVENT} AND {self.wanted}")
 
 
 def summaries(decoded: DataFrame) -> DataFrame:
@@ -245,3 +243,17 @@ def governing_maps(events: DataFrame) -> DataFrame:
 def _including(event_types: tuple[int, ...], needed: int) -> tuple[int, ...]:
     """A selection of event types with one more. An empty selection means all types, and stays empty."""
     return (*event_types, needed) if event_types else ()
+
+
+def _with_change_count(events: DataFrame) -> DataFrame:
+    return payloads.with_row_data(events).select("*", images.change_count().alias("change_count"))
+
+
+def _with_changes(events: DataFrame) -> DataFrame:
+    decoded = payloads.with_row_data(events).select("*", images.changes().alias("changes"))
+    return decoded.selectExpr("*", "array_size(changes) AS change_count")
+
+
+def _with_fault(events: DataFrame) -> DataFrame:
+    in_images = f"if({IS_ROW_EVENT} AND change_count IS NULL, 'bad_payload', NULL)"
+    return events.selectExpr("*", f"coalesce({_OUTER_FAULT}, {in_images}) AS fault")

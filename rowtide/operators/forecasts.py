@@ -1,11 +1,12 @@
-"""Small models for planning deliveries. Both are fitted by aggregation alone, in one pass over their input."""
+"""Small models for planning deliveries. Both are fitted by aggregation alone, without iterating."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions import times
+from rowtide.functions.sql import Sql
 from rowtide.operators.attempts import MINUTE_OF_POST, SUCCEEDED
 from rowtide.operators.lookups import Lookup
 from rowtide.operators.ordered import OrderedGroups
@@ -14,6 +15,10 @@ from rowtide.workspace import materialize
 
 # How many observations a broader estimate counts for when it steadies a narrower one.
 _PRIOR_WEIGHT = 10
+_IS_WEEKEND = "weekday(hour_start) >= 5"
+# From broad to narrow. A run's age is the logarithm of its seconds, or a value of its own if nothing came before it.
+_SITUATION = ("dest", "is_failing", "run_age")
+_UNBROKEN_RUN = 99
 
 
 def volume_forecast(changes: DataFrame, start: datetime, training_hours: int, horizon_hours: int) -> DataFrame:
@@ -22,38 +27,20 @@ def volume_forecast(changes: DataFrame, start: datetime, training_hours: int, ho
     The forecast is the training mean times a factor for the hour of the day and one for weekend or working
     day. The factors are drawn toward 1, so a quiet database gets little more than its mean.
     """
-    first_hour = times.epoch_hour(times.literal(start))
-    hours = training_hours + horizon_hours
     series = (
-        changes.selectExpr("db_name", *ADDRESS, f"int({times.epoch_hour('event_time')} - {first_hour}) AS hour_no")
-        .where(f"hour_no >= 0 AND hour_no < {hours}")
-        .distinct()
-        .groupBy("db_name", "hour_no")
-        .count()
-        .groupBy("db_name")
-        .agg(F.expr("map_from_entries(collect_list(struct(hour_no, count))) AS counts"), F.min("hour_no").alias("since"))
-        .where(f"since < {training_hours}")
-        .selectExpr("db_name", f"posexplode(transform(sequence(0, {hours - 1}), n -> coalesce(counts[n], 0L))) AS (hour_no, actual)")
-        .selectExpr(
-            "*",
-            f"{times.timestamp(f'({first_hour} + hour_no) * {times.HOUR}')} AS hour_start",
-            f"if(hour_no < {training_hours}, actual, NULL) AS seen",
-        )
+        _hourly_events(changes, start, training_hours + horizon_hours)
+        .where(f"first_hour_no < {training_hours}")
+        .selectExpr("*", f"if(hour_no < {training_hours}, actual, NULL) AS seen")
     )
     database = Window.partitionBy("db_name")
     before, after = (F.coalesce(shift("seen").over(database.orderBy("hour_no")), "seen") for shift in (F.lag, F.lead))
-    series = series.withColumns({"mean": F.avg("seen").over(database), "smoothed": (before + 2 * F.col("seen") + after) / 4})
-
-    def factor(observed: str, season: str):
-        alike = Window.partitionBy("db_name", F.expr(season))
-        expected = F.count(observed).over(alike) * F.col("mean")
-        return (F.coalesce(F.sum(observed).over(alike), F.lit(0)) + _PRIOR_WEIGHT) / (expected + _PRIOR_WEIGHT)
-
-    predicted = F.col("mean") * factor("smoothed", "hour(hour_start)") * factor("seen", "weekday(hour_start) >= 5")
+    smoothed = (before + 2 * F.col("seen") + after) / 4
+    daily, weekly = _seasonal_factor("smoothed", "hour(hour_start)"), _seasonal_factor("seen", _IS_WEEKEND)
     return (
-        series.select("db_name", "hour_start", "actual", predicted.alias("predicted"), "seen")
+        series.withColumns({"mean": F.avg("seen").over(database), "smoothed": smoothed})
+        .withColumn("predicted", F.col("mean") * daily * weekly)
         .where("seen IS NULL")
-        .drop("seen")
+        .select("db_name", "hour_start", "actual", "predicted")
     )
 
 
@@ -64,31 +51,59 @@ def failure_risks(attempts: DataFrame, train_until: datetime) -> DataFrame:
     and for how long posts have gone that way. Its risk is the training failure rate in that situation,
     steadied by the rates of ever broader ones. Only strictly earlier posts decide the situation.
     """
-    moments = attempts.groupBy("dest", "posted_at").agg(
-        F.count("*").alias("posts"), F.expr(f"count_if(NOT {SUCCEEDED}) AS failures")
-    )
-    history = OrderedGroups.all_split(moments, ["dest"], ["posted_at"], MINUTE_OF_POST).scan(
-        before={"failed_at": "if(failures > 0, posted_at, NULL)", "passed_at": "if(failures = 0, posted_at, NULL)"}
-    )
-    levels = ["dest", "is_failing", "run_age"]
-    situations = materialize(
-        history.rows.selectExpr(
-            *moments.columns,
-            "coalesce(failed_at > passed_at, failed_at IS NOT NULL) AS is_failing",
-            "coalesce(floor(ln(CAST(posted_at - if(is_failing, passed_at, failed_at) AS DECIMAL(19, 6)))), 99) AS run_age",
-        )
-    )
+    situations = materialize(_situations(attempts))
     is_training = f"posted_at < {times.literal(train_until)}"
-    counts = situations.groupBy(*levels).agg(
+    counts = situations.groupBy(*_SITUATION).agg(
         *(F.expr(f"sum(if({is_training}, {name}, 0)) AS {name}") for name in ("posts", "failures"))
     )
     risk = F.lit(0.5)
-    for depth in range(1, len(levels) + 1):
-        alike, weight = Window.partitionBy(*levels[:depth]), 1 if depth == 1 else _PRIOR_WEIGHT
+    for depth in range(1, len(_SITUATION) + 1):
+        alike, weight = Window.partitionBy(*_SITUATION[:depth]), 1 if depth == 1 else _PRIOR_WEIGHT
         risk = (F.sum("failures").over(alike) + weight * risk) / (F.sum("posts").over(alike) + weight)
-    model = Lookup(counts.select(*levels, risk.alias("risk")), levels)
+    model = Lookup(counts.select(*_SITUATION, risk.alias("risk")), _SITUATION)
     return (
         attempts.where(f"NOT {is_training}")
         .join(model.join(situations), ["dest", "posted_at"])
         .selectExpr("attempt_id", f"NOT {SUCCEEDED} AS failed", "risk")
     )
+
+
+def _hourly_events(changes: DataFrame, start: datetime, hours: int) -> DataFrame:
+    """The ``actual`` number of events in each of the hours, for each database that has any in them."""
+    first_hour = times.epoch_hour(times.literal(start))
+    every_hour = f"transform(sequence(0, {hours - 1}), hour_no -> coalesce(counts[hour_no], 0L))"
+    return (
+        changes.selectExpr("db_name", *ADDRESS, f"int({times.epoch_hour('event_time')} - {first_hour}) AS hour_no")
+        .where(f"hour_no >= 0 AND hour_no < {hours}")
+        .distinct()
+        .groupBy("db_name", "hour_no")
+        .count()
+        .groupBy("db_name")
+        .agg(F.expr("map_from_entries(collect_list(struct(hour_no, count))) AS counts"))
+        .selectExpr("db_name", "array_min(map_keys(counts)) AS first_hour_no", "counts")
+        .selectExpr("* EXCEPT (counts)", f"posexplode({every_hour}) AS (hour_no, actual)")
+        .selectExpr("*", f"{times.timestamp(f'({first_hour} + hour_no) * {times.HOUR}')} AS hour_start")
+    )
+
+
+def _seasonal_factor(observed: str, season: Sql) -> Column:
+    """How far the training hours of the same ``season`` lie above or below the database's ``mean``."""
+    alike = Window.partitionBy("db_name", F.expr(season))
+    expected = F.count(observed).over(alike) * F.col("mean")
+    return (F.coalesce(F.sum(observed).over(alike), F.lit(0)) + _PRIOR_WEIGHT) / (expected + _PRIOR_WEIGHT)
+
+
+def _situations(attempts: DataFrame) -> DataFrame:
+    """The ``posts`` and ``failures`` at each destination and instant, and the situation that earlier ones left."""
+    instants = attempts.groupBy("dest", "posted_at").agg(
+        F.count("*").alias("posts"), F.expr(f"count_if(NOT {SUCCEEDED}) AS failures")
+    )
+    history = OrderedGroups.all_split(instants, ["dest"], ["posted_at"], MINUTE_OF_POST).scan(
+        before={"failed_at": "if(failures > 0, posted_at, NULL)", "passed_at": "if(failures = 0, posted_at, NULL)"}
+    )
+    run_seconds = "CAST(posted_at - if(is_failing, passed_at, failed_at) AS DECIMAL(19, 6))"
+    return history.rows.selectExpr(
+        *instants.columns,
+        "coalesce(failed_at > passed_at, failed_at IS NOT NULL) AS is_failing",
+        f"coalesce(floor(ln({run_seconds})), {_UNBROKEN_RUN}) AS run_age",
+    )

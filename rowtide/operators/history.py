@@ -6,16 +6,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.codes import EventType
 from rowtide.functions.cells import ABSENT_CELL, as_text, differ, is_blank
 from rowtide.functions.positions import CHANGE_PLACE, file_number, log_stretch
 from rowtide.functions.records import ABSENT_JSON, cell_json, image_text, json_array
+from rowtide.functions.sql import Sql
 from rowtide.operators import changes as change_ops
 from rowtide.operators.changes import ROW_ID
+from rowtide.operators.events import EventLog
 from rowtide.operators.graphs import follow_paths
 from rowtide.operators.lookups import Lookup
-from rowtide.operators.ordered import OrderedGroups
+from rowtide.operators.ordered import OrderedGroups, by_source
 from rowtide.operators.replay import INHERITS, IS_REMOVAL, WRITTEN_IMAGE, touches
-from rowtide.schemas import CHANGE, ROW, TABLE
+from rowtide.schemas import ADDRESS, CHANGE, ROW, TABLE
+
+_IS_MOVE = "action IN ('move_out', 'move_in')"
 
 
 def versions(changes: DataFrame) -> DataFrame:
@@ -24,26 +29,18 @@ def versions(changes: DataFrame) -> DataFrame:
     A partial update inherits cells from earlier versions, which is a look back per column. Only those
     updates and the versions just before them are taken apart into cells; all others pass as one piece.
     """
-    pieces = f"transform(image, cell -> if(cell.present OR action != 'update', {cell_json('cell')}, NULL))"
     written = touches(changes).selectExpr(*ROW, "place", "event_time", "action", f"{WRITTEN_IMAGE} AS image")
-    closer = f"struct(event_time, if(action LIKE 'move%', 'move', action) AS action, {INHERITS} AS inherits)"
     rows = _by_row(written).scan(
         before={"earlier_width": "coalesce(array_size(image), 0)"},
-        after={"closer": closer},
+        after={"valid_to": "event_time", "closed_by": f"if({_IS_MOVE}, 'move', action)", "bequeaths": INHERITS},
         totals={"version_no": f"int(NOT {IS_REMOVAL})"},
     )
-    cells = rows.transform(
-        lambda part: part.where("image IS NOT NULL")
-        .selectExpr("*", f"{pieces} AS pieces", f"{INHERITS} OR closer.inherits AS by_cell")
-        .selectExpr("*", "posexplode(if(by_cell, pieces, array(array_join(pieces, ',')))) AS (col_idx, piece)")
-        .selectExpr("*", f"if(col_idx < earlier_width, piece, coalesce(piece, {ABSENT_JSON})) AS own")
-    ).scan(before={"inherited": "own"}, within=["col_idx"])
+    pieces = rows.transform(_into_pieces).scan(before={"inherited": "own"}, within=["col_idx"])
     in_order = "sort_array(collect_list(struct(col_idx, coalesce(own, inherited) AS piece))).piece"
     return (
-        cells.rows.selectExpr("*", "event_time AS valid_from", "closer.event_time AS valid_to", "closer.action AS closed_by")
-        .groupBy(*ROW, "version_no", "valid_from", "valid_to", "closed_by")
+        pieces.rows.groupBy(*ROW, "version_no", "event_time", "valid_to", "closed_by")
         .agg(F.expr(f"{json_array(in_order)} AS cells"))
-        .select(*ROW, "version_no", "cells", "valid_from", "valid_to", "closed_by")
+        .selectExpr(*ROW, "version_no", "cells", "event_time AS valid_from", "valid_to", "closed_by")
     )
 
 
@@ -56,9 +53,10 @@ def discontinuities(changes: DataFrame) -> DataFrame:
         WHEN action = 'insert' THEN if(previous.removed, NULL, 'insert_on_live')
         WHEN previous.removed THEN 'change_on_gone'
         WHEN {is_stale} THEN 'stale_image' END"""
+    outcome = f"struct(log_file, place.start_pos, {IS_REMOVAL} AS removed, new_image AS image)"
     rows = _by_row(touches(changes).select(*ROW, "place", "log_file", "action", "old_image", "new_image"))
     return (
-        rows.scan(before={"previous": f"struct(log_file, place.start_pos, {IS_REMOVAL} AS removed, new_image AS image)"})
+        rows.scan(before={"previous": outcome})
         .rows.selectExpr(
             *("source_id", "log_file", "place.start_pos", "place.row_idx", *TABLE, "row_id"),
             f"{problem} AS problem",
@@ -79,10 +77,7 @@ def inserts_with_parent(
     null for a cell that holds no value.
     """
     names = [f"parent_{number}" for number in range(len(ordinals))]
-    decided = (
-        f"if(action = 'update' AND NOT get(image, {ordinal}).present, NULL, coalesce(get(image, {ordinal}), {ABSENT_CELL})) AS {name}"
-        for name, ordinal in zip(names, ordinals)
-    )
+    decided = [f"{_decided_cell(ordinal)} AS {name}" for name, ordinal in zip(names, ordinals)]
     parents = (
         touches(change_ops.of_table(changes, *parent))
         .selectExpr("*", f"{WRITTEN_IMAGE} AS image")
@@ -127,7 +122,7 @@ def lineage(changes: DataFrame) -> DataFrame:
     links = (
         _by_row(marks)
         .scan(before={"previous": mark}, after={"following": mark})
-        .rows.where("action LIKE 'move%'")
+        .rows.where(_IS_MOVE)
         .selectExpr("*", f"{neighbour} AS neighbour")
         .selectExpr(
             *(*TABLE, "log_file", "row_id AS value"),
@@ -135,17 +130,16 @@ def lineage(changes: DataFrame) -> DataFrame:
             "if(neighbour IS NULL, NULL, struct(source_id, action, neighbour AS place)) AS next",
         )
     )
-    columns = {
-        "old_id": ("move_out", "value"),
-        "new_id": ("move_in", "value"),
-        "origin_id": ("move_out", "end_value"),
-        "final_id": ("move_in", "end_value"),
-        "hop": ("move_out", "distance + 1"),
-    }
     return (
         follow_paths(links)
         .groupBy("node.source_id", "log_file", "node.place.start_pos", "node.place.row_idx", *TABLE)
-        .agg(*(F.expr(f"max(if(node.action = '{side}', {value}, NULL)) AS {name}") for name, (side, value) in columns.items()))
+        .agg(
+            F.expr("max(value) FILTER (WHERE node.action = 'move_out') AS old_id"),
+            F.expr("max(value) FILTER (WHERE node.action = 'move_in') AS new_id"),
+            F.expr("max(end_value) FILTER (WHERE node.action = 'move_out') AS origin_id"),
+            F.expr("max(end_value) FILTER (WHERE node.action = 'move_in') AS final_id"),
+            F.expr("max(distance + 1) FILTER (WHERE node.action = 'move_out') AS hop"),
+        )
     )
 
 
@@ -167,6 +161,24 @@ def changed_columns(changes: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def deleted_rows(archive: EventLog, capture: EventLog) -> DataFrame:
+    """The last logged content of every deleted row, and its ``origin``: the archive if it has the delete."""
+
+    def deletes(log: EventLog, origin: str) -> DataFrame:
+        columns = (*ADDRESS, *TABLE, "event_time", "kind", "changes")
+        return log.row_events(*EventType.DELETES).select(*columns, F.lit(origin).alias("origin"))
+
+    is_complete = "NOT array_contains(old_image.present, false) AS is_complete"
+    found = f"struct(origin, event_time, db_name, table_name, {image_text('old_image')} AS old_cells, {is_complete})"
+    return (
+        change_ops.expand(deletes(archive, "archive").union(deletes(capture, "capture")), "origin", "event_time")
+        .selectExpr(*CHANGE, f"{found} AS found")
+        .groupBy(*CHANGE)
+        .agg(F.expr("max_by(found, found.origin = 'archive') AS found"))
+        .select(*CHANGE, "found.*")
+    )
+
+
 def undo_steps(changes: DataFrame, database: str, day: date) -> DataFrame:
     """The inverse of each change to ``database`` on one UTC day, numbered per source in reverse log order.
 
@@ -175,7 +187,7 @@ def undo_steps(changes: DataFrame, database: str, day: date) -> DataFrame:
     written = changes.where((F.col("db_name") == database) & (F.col("event_time").cast("date") == day))
     steps = change_ops.distinct(written.select(*CHANGE, "table_name", "op", "old_image", "new_image"))
     backwards = f"struct(-{file_number()} AS file_no, -start_pos AS start_pos, -row_idx AS row_idx)"
-    log = OrderedGroups.all_split(steps.selectExpr("*", f"{backwards} AS place"), ["source_id"], ["place"], log_stretch("place"))
+    log = by_source(steps.selectExpr("*", f"{backwards} AS place"))
     return log.scan(totals={"step_no": "1"}).rows.selectExpr(
         *("source_id", "step_no", "log_file", "start_pos", "row_idx", "table_name"),
         "CASE op WHEN 'insert' THEN 'delete' WHEN 'delete' THEN 'insert' ELSE op END AS undo_op",
@@ -185,5 +197,23 @@ def undo_steps(changes: DataFrame, database: str, day: date) -> DataFrame:
     )
 
 
+def _into_pieces(writes: DataFrame) -> DataFrame:
+    """Each version as pieces of JSON by ``col_idx``. A piece's ``own`` text is null if it has to be inherited."""
+    by_cell = f"transform(image, cell -> if(cell.present OR action != 'update', {cell_json('cell')}, NULL))"
+    pieces = f"if({INHERITS} OR bequeaths, by_cell, array(array_join(by_cell, ',')))"
+    return (
+        writes.where("image IS NOT NULL")
+        .selectExpr("*", f"{by_cell} AS by_cell")
+        .selectExpr("*", f"posexplode({pieces}) AS (col_idx, piece)")
+        .selectExpr("*", f"if(col_idx < earlier_width, piece, coalesce(piece, {ABSENT_JSON})) AS own")
+    )
+
+
+def _decided_cell(ordinal: int) -> Sql:
+    """The cell that a touch leaves at ``ordinal``, or null if it leaves the one that was there."""
+    cell = f"get(image, {ordinal})"
+    return f"if(action = 'update' AND NOT {cell}.present, NULL, coalesce({cell}, {ABSENT_CELL}))"
+
+
 def _by_row(row_touches: DataFrame) -> OrderedGroups:
     return OrderedGroups.split_if_hot(row_touches, ROW, ["place"], log_stretch("place"))

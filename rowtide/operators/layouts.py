@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from rowtide.codes import ColumnType
 from rowtide.functions.binary import bit_is_set, byte_at, bytes_at, first_bits
-from rowtide.functions.positions import EVENT_PLACE, file_number, log_stretch
+from rowtide.functions.positions import EVENT_PLACE, file_number
 from rowtide.functions.sql import Sql, among, bind, ordinals
 from rowtide.operators.events import EventLog
-from rowtide.operators.ordered import OrderedGroups
+from rowtide.operators.ordered import by_source
 from rowtide.schemas import ADDRESS, TABLE
 from rowtide.workspace import materialize
 
@@ -67,7 +67,7 @@ def drift(log: EventLog) -> DataFrame:
         .rows.where(is_new)
         .selectExpr(*ADDRESS, *TABLE, "layout", f"{EVENT_PLACE} AS place")
     )
-    tables = OrderedGroups.all_split(materialize(turns), ["source_id", *TABLE], ["place"], log_stretch("place"))
+    tables = by_source(materialize(turns), *TABLE)
     pairs = f"zip_with({columns_of('previous')}, {columns_of('layout')}, (old, new) -> struct(old, new))"
     return (
         tables.scan(before={"previous": "layout"})

@@ -25,6 +25,10 @@ class Lookup:
         self.size = table.selectExpr(TABLE_BYTES).first()[0] if size is None else size
         self.is_small = self.size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
+    def prefilter(self, rows: DataFrame, condition: Sql = "true") -> DataFrame:
+        """Drop the rows without a match if that takes no shuffle. Only for saving work that would be in vain."""
+        return self.join(rows, "left_semi", condition) if self.is_small else rows
+
     def join(self, rows: DataFrame, how: str = "inner", condition: Sql = "true") -> DataFrame:
         """Join ``rows``, on the left, to the lookup by its keys and a further ``condition``.
 

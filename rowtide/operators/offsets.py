@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from rowtide.codes import MAGIC
 from rowtide.functions import times
-from rowtide.functions.positions import EVENT_PLACE, file_number, log_place, log_stretch
+from rowtide.functions.positions import EVENT_PLACE, file_number, log_place
 from rowtide.operators.changes import bundle_events
 from rowtide.operators.events import EventLog, whole_events
 from rowtide.operators.lookups import Lookup
-from rowtide.operators.ordered import OrderedGroups
+from rowtide.operators.ordered import by_source
 from rowtide.operators.rules import with_whole_bodies
 from rowtide.schemas import ADDRESS, FILE
 from rowtide.workspace import materialize
@@ -19,6 +19,9 @@ from rowtide.workspace import materialize
 # Replay requests meet their events on pages of this many log bytes, and are spread in runs of this many pages.
 PAGE_BYTES = 2**14
 PAGES_PER_RUN = 2**12
+REQUESTS_PER_SALT = 2**10
+
+_PAGE = [*FILE, "page"]
 _END_OF_FILE = 2**63 - 1
 
 
@@ -54,10 +57,9 @@ def backlog(listings: DataFrame, events: DataFrame) -> DataFrame:
 def gaps(events: DataFrame) -> DataFrame:
     """The whole events that don't adjoin the one before them, with the bytes and files missing in between."""
     spans = whole_events(events).selectExpr(*ADDRESS, "length(event_bytes) AS size").distinct()
-    placed = spans.selectExpr("*", f"{EVENT_PLACE} AS place")
-    log = OrderedGroups.all_split(placed, ["source_id"], ["place"], log_stretch("place"))
     return (
-        log.scan(before={"previous": "struct(place.file_no, start_pos + size AS end_pos)"})
+        by_source(spans.selectExpr("*", f"{EVENT_PLACE} AS place"))
+        .scan(before={"previous": "struct(place.file_no, start_pos + size AS end_pos)"})
         .rows.selectExpr(
             *ADDRESS,
             f"start_pos - if(previous.file_no = place.file_no, previous.end_pos, {len(MAGIC)}) AS missing_bytes",
@@ -73,18 +75,29 @@ def replay(events: DataFrame, requests: DataFrame) -> DataFrame:
     A request runs from ``from_pos`` in ``from_file`` to just before ``to_pos`` in ``to_file``; without a
     ``to_file`` it stays in its first file, and without a ``to_pos`` it runs to that file's end. Files that no
     request touches are dropped before the shuffle. The others are put into context from their start, so it
-    doesn't matter where a replay begins, but only covered events have their rows decoded.
+    doesn't matter where a replay begins, but only wanted events have their rows decoded, each once. A page
+    that many requests ask for is copied to as many tasks as it takes to answer them.
     """
     covered = materialize(_covered_pages(events, requests))
-    touched = Lookup(covered.select(*FILE).distinct(), FILE).join(events, "left_semi")
+    demand = covered.groupBy(*_PAGE).agg(
+        F.min("first_place").alias("wanted_from"),
+        F.max("end_place").alias("wanted_to"),
+        F.expr(f"count(*) DIV {REQUESTS_PER_SALT} + 1 AS salts"),
+    )
 
-    def requested(row_events: DataFrame) -> DataFrame:
+    def wanted(row_events: DataFrame) -> DataFrame:
         paged = row_events.selectExpr("*", f"start_pos DIV {PAGE_BYTES} AS page", f"{EVENT_PLACE} AS place")
-        return paged.join(covered, [*FILE, "page"]).where("place >= first_place AND place < end_place")
+        return paged.join(demand, _PAGE).where("place >= wanted_from AND place < wanted_to")
 
-    log = EventLog.of(events).with_events(touched)
-    bodies = with_whole_bodies(bundle_events(log.row_events(narrow=requested)))
-    return bodies.where("record_count > 0").select("request_id", *ADDRESS, "body")
+    log = EventLog.of(events).with_events(Lookup(covered.select(*FILE).distinct(), FILE).prefilter(events))
+    bodies = with_whole_bodies(bundle_events(log.row_events(narrow=wanted))).where("record_count > 0")
+    askers = covered.join(demand, _PAGE).selectExpr(*covered.columns, "pmod(hash(request_id), salts) AS salt")
+    return (
+        bodies.selectExpr(*ADDRESS, "page", "place", "body", "explode(sequence(0, salts - 1)) AS salt")
+        .join(askers.hint("merge"), [*_PAGE, "salt"])
+        .where("place >= first_place AND place < end_place")
+        .select("request_id", *ADDRESS, "body")
+    )
 
 
 def _covered_pages(events: DataFrame, requests: DataFrame) -> DataFrame:
@@ -103,14 +116,14 @@ def _covered_pages(events: DataFrame, requests: DataFrame) -> DataFrame:
 
     # Within a page, row_idx puts the requests' starts (-1) before the page itself (0) and their ends (1) after it.
     def on_page(place: str, turn: int) -> str:
-        return f"struct({place}.file_no, {place}.start_pos DIV {PAGE_BYTES} * {PAGE_BYTES} AS start_pos, {turn} AS row_idx)"
+        page_start = f"{place}.start_pos DIV {PAGE_BYTES} * {PAGE_BYTES}"
+        return f"struct({place}.file_no, {page_start} AS start_pos, {turn} AS row_idx)"
 
     ends = spans.selectExpr("*", f"explode(array({on_page('first_place', -1)}, {on_page('end_place', 1)})) AS place")
     pages = events.selectExpr(*FILE, f"start_pos DIV {PAGE_BYTES} AS page").distinct()
     pages = pages.selectExpr("*", f"{log_place(position=f'page * {PAGE_BYTES}')} AS place")
     marks = pages.unionByName(ends, allowMissingColumns=True)
-    log = OrderedGroups.all_split(marks, ["source_id"], ["place"], log_stretch("place"))
-    numbered = materialize(log.scan(totals={"page_no": "int(request_id IS NULL)"}).rows)
+    numbered = materialize(by_source(marks).scan(totals={"page_no": "int(request_id IS NULL)"}).rows)
 
     wanted = (
         numbered.where("request_id IS NOT NULL")

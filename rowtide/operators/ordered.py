@@ -13,6 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rowtide.functions.positions import log_stretch
 from rowtide.functions.sql import Sql
 from rowtide.workspace import materialize
 
@@ -142,6 +143,11 @@ class OrderedGroups:
         )
 
 
+def by_source(rows: DataFrame, *further_keys: str) -> OrderedGroups:
+    """Each source's rows, or those of its ``further_keys``, in the order of their ``place`` in the log."""
+    return OrderedGroups.all_split(rows, ["source_id", *further_keys], ["place"], log_stretch("place"))
+
+
 @dataclass(frozen=True)
 class _Scan:
     keys: list[str]
@@ -161,7 +167,7 @@ class _Scan:
         combined |= {name: inside[name] + F.col(f"outside_{name}") for name in self.totals}
         is_last = F.isnull(F.lead(_STRETCH).over(Window.partitionBy(stretch_keys).orderBy(self.order)))
         combined |= {name: F.when(is_last, F.col(f"outside_{name}")).otherwise(inside[name]) for name in self.after}
-        joined = rows.join(materialize(outside) if store_summaries else outside, stretch_keys, "left")
+        joined = rows.join(materialize(outside) if store_summaries else outside, stretch_keys)
         return joined.withColumns(combined).drop(*(f"outside_{name}" for name in combined))
 
     def _outside_each_stretch(self, rows: DataFrame) -> DataFrame:
@@ -174,7 +180,8 @@ class _Scan:
         )
         outside = self._along(Window.partitionBy(self.keys).orderBy(_STRETCH))
         outside |= {name: outside[name] - F.col(name) for name in self.totals}
-        return summaries.select(*self.keys, _STRETCH, *(value.alias(f"outside_{name}") for name, value in outside.items()))
+        contributions = [value.alias(f"outside_{name}") for name, value in outside.items()]
+        return summaries.select(*self.keys, _STRETCH, *contributions)
 
     def _with_inputs(self, rows: DataFrame) -> DataFrame:
         inputs = {**self.before, **self.after, **self.totals}

@@ -25,6 +25,9 @@ ROW_VERSION = f"""CASE
     WHEN {among("event_type", EventType.ROWS_V1)} THEN 1
     WHEN {among("event_type", EventType.ROWS_V2)} THEN 2 END"""
 IS_ROW_EVENT = among("event_type", EventType.ROWS)
+HOLDS_STATEMENT = f"length(payload) >= 14 + {byte_at('payload', 8)} + {little_endian('payload', 11, 2)}"
+
+_HAS_STATED_SIZE = f"length(event_bytes) = {little_endian('event_bytes', 9, 4)}"
 
 
 def of_types(events: DataFrame, *event_types: int) -> DataFrame:
@@ -32,14 +35,19 @@ def of_types(events: DataFrame, *event_types: int) -> DataFrame:
     return events.where(_has_type(event_types))
 
 
+def without_opaque(events: DataFrame) -> DataFrame:
+    """Drop the whole events whose payload is never read. They are sound whatever their context."""
+    decodable = _has_type((EventType.STATEMENT, EventType.FORMAT, EventType.TABLE_MAP, *EventType.ROWS))
+    return events.where(f"{decodable} OR ({_HAS_STATED_SIZE} AND length(event_bytes) >= {HEADER_BYTES}) IS NOT TRUE")
+
+
 def cut_after_table_id(events: DataFrame, *event_types: int) -> DataFrame:
     """Shorten whole events of ``event_types`` before a shuffle, for jobs that need only their table id.
 
     The size in the header is rewritten, so the events stay whole.
     """
     size = HEADER_BYTES + 6 + CHECKSUM_BYTES
-    can_be_cut = f"""length(event_bytes) > {size} AND {_has_type(event_types)}
-        AND length(event_bytes) = {little_endian("event_bytes", 9, 4)}"""
+    can_be_cut = f"length(event_bytes) > {size} AND {_has_type(event_types)} AND {_HAS_STATED_SIZE}"
     size_field = binary_literal(size.to_bytes(4, "little"))
     cut = f"concat({bytes_at('event_bytes', 0, 9)}, {size_field}, {bytes_at('event_bytes', 13, size - 13)})"
     return events.withColumn("event_bytes", F.expr(f"if({can_be_cut}, {cut}, event_bytes)"))
@@ -90,8 +98,8 @@ def with_payload(events: DataFrame) -> DataFrame:
     return _with_steps(
         events,
         payload=f"if(is_whole AND format IS NOT NULL, {bytes_at('event_bytes', HEADER_BYTES, size)}, NULL)",
-        id_=f"if({has_table_id} AND length(payload) >= format.id_bytes, {bytes_at('payload', 0, 'format.id_bytes')}, NULL)",
-        table_id=little_endian("id_", 0, 6),
+        id_=f"if({has_table_id}, {bytes_at('payload', 0, 'format.id_bytes')}, NULL)",
+        table_id=f"if(length(id_) = format.id_bytes, {little_endian('id_', 0, 6)}, NULL)",
     )
 
 
@@ -176,7 +184,8 @@ def _count(data: Sql) -> Sql:
     It is null if it is malformed or needs over three bytes, which is far beyond the columns a table can have.
     """
     first, low, middle, high = (bytes_at(data, place, 1) for place in range(4))
-    fits_three = f"{first} = X'FD' AND length({data}) >= 4 OR {first} = X'FE' AND {bytes_at(data, 4, 5)} = X'0000000000'"
+    fits_three = f"""{first} = X'FD' AND length({data}) >= 4
+        OR {first} = X'FE' AND {bytes_at(data, 4, 5)} = X'0000000000'"""
     return big_endian(
         f"""CASE
             WHEN {data} IS NULL OR {data} < X'FB' THEN {first}
@@ -187,7 +196,8 @@ def _count(data: Sql) -> Sql:
 
 
 def _after_count(data: Sql) -> Sql:
-    return bytes_at(data, f"CASE {bytes_at(data, 0, 1)} WHEN X'FC' THEN 3 WHEN X'FD' THEN 4 WHEN X'FE' THEN 9 ELSE 1 END")
+    size = f"CASE {bytes_at(data, 0, 1)} WHEN X'FC' THEN 3 WHEN X'FD' THEN 4 WHEN X'FE' THEN 9 ELSE 1 END"
+    return bytes_at(data, size)
 
 
 def _with_steps(events: DataFrame, **steps: Sql) -> DataFrame:

@@ -19,7 +19,7 @@ from rowtide.functions import times
 from rowtide.functions.cells import ABSENT_CELL
 from rowtide.functions.positions import CHANGE_PLACE, PLACE_TYPE
 from rowtide.functions.records import image_text
-from rowtide.functions.sql import ordinals
+from rowtide.functions.sql import Sql, bind, ordinals
 from rowtide.operators.changes import ROW_ID
 from rowtide.operators.lookups import Lookup
 from rowtide.schemas import IMAGE_TYPE, ROW
@@ -41,6 +41,7 @@ WRITTEN_IMAGE = f"""CASE
 # Whether a touch with this written image keeps some cells of the row as it stood.
 INHERITS = "(action = 'update' AND array_contains(image.present, false))"
 
+# The slots of cells are their ordinals, and those of row lengths count down from below this one.
 _WHOLE_ROW = -1
 
 
@@ -77,31 +78,19 @@ def latest(row_states: DataFrame, key: Sequence[str] = ROW) -> DataFrame:
     are the whole row, each single cell, and each length that a partial update gave the row, since it drops the
     cells beyond. So a row has at most twice as many writes left as it has columns.
     """
-    whole = _write(_WHOLE_ROW, "place", "image")
-    length = _write(f"{_WHOLE_ROW} - 1 - size(image)", "place", "slice(image, 1, 0)")
-    cells = f"transform(cell_places, (at, ordinal) -> {_write('ordinal', 'at', 'array(image[ordinal])')})"
-    writes = f"if(cell_places IS NULL, array({whole}), concat(array({length}), filter({cells}, w -> w.place IS NOT NULL)))"
     survivors = (
-        row_states.selectExpr(*key, f"explode({writes}) AS write")
+        row_states.selectExpr(*key, f"explode({_writes_of_state()}) AS write")
         .groupBy(*key, "write.slot")
         .agg(F.max_by("write", "write.place").alias("write"))
         .groupBy(*key)
         .agg(F.expr("sort_array(collect_list(write), false) AS writes"))
     )
-
-    own_write = "get(writes, int(array_position(slots, ordinal)) - 1)"
-    row_write = f"get(filter(row_writes, w -> w.slot = {_WHOLE_ROW} OR {_length('w')} <= ordinal), 0)"
-    deciders = f"transform({ordinals(_length('writes[0]'))}, ordinal -> greatest({own_write}, {row_write}))"
-    cell = f"coalesce(get(w.cells, if(w.slot < 0, ordinal, 0)), {ABSENT_CELL})"
-    return (
-        survivors.selectExpr("*", "inline(array(struct(writes.slot AS slots, filter(writes, w -> w.slot < 0) AS row_writes)))")
-        .selectExpr(*key, "writes[0] AS last", f"if(writes[0].slot = {_WHOLE_ROW}, NULL, {deciders}) AS deciders")
-        .selectExpr(
-            *key,
-            *("last.place", "last.log_file", "last.changed_at"),
-            f"coalesce(transform(deciders, (w, ordinal) -> {cell}), last.cells) AS image",
-            "deciders.place AS cell_places",
-        )
+    cell = f"coalesce(get(decider.cells, if(decider.is_for_row, ordinal, 0)), {ABSENT_CELL})"
+    return survivors.selectExpr(*key, "writes[0] AS last", f"{_deciders()} AS deciders").selectExpr(
+        *key,
+        *("last.place", "last.log_file", "last.changed_at"),
+        f"coalesce(transform(deciders, (decider, ordinal) -> {cell}), last.cells) AS image",
+        "deciders.place AS cell_places",
     )
 
 
@@ -119,7 +108,8 @@ def split_at(changes: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame
     """
     late = changes.where(f"event_time >= {times.literal(moment)}")
     cuts = Lookup(late.groupBy("source_id").agg(F.expr(f"min({CHANGE_PLACE}) AS cut")), ["source_id"])
-    return cuts.join(changes, "left_anti", f"{CHANGE_PLACE} >= cut"), cuts.join(changes, "left_semi", f"{CHANGE_PLACE} >= cut")
+    is_later = f"{CHANGE_PLACE} >= cut"
+    return cuts.join(changes, "left_anti", is_later), cuts.join(changes, "left_semi", is_later)
 
 
 def as_of(changes: DataFrame, moment: datetime) -> DataFrame:
@@ -147,12 +137,25 @@ def net_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def _write(slot: str | int, place: str, cells: str) -> str:
+def _writes_of_state() -> Sql:
+    """A state as one write of the whole row, or as one of its length and one for each decided cell."""
+    whole = _write(_WHOLE_ROW, "place", "image")
+    length = _write(f"{_WHOLE_ROW} - 1 - size(image)", "place", "slice(image, 1, 0)")
+    cells = f"transform(cell_places, (at, ordinal) -> {_write('ordinal', 'at', 'array(image[ordinal])')})"
+    partial = f"concat(array({length}), filter({cells}, write -> write.place IS NOT NULL))"
+    return f"if(cell_places IS NULL, array({whole}), {partial})"
+
+
+def _write(slot: Sql | int, place: Sql, cells: Sql) -> Sql:
     """A write, as a struct that sorts by place and puts a change's row slot above its cell slots."""
-    return f"""named_struct('place', {place}, 'is_for_row', {slot} < 0, 'slot', {slot},
+    return f"""named_struct('place', {place}, 'is_for_row', {slot} < 0, 'slot', {slot}, 'length', array_size(image),
         'log_file', log_file, 'changed_at', changed_at, 'cells', {cells})"""
 
 
-def _length(write: str) -> str:
-    """The row length that a length slot stands for."""
-    return f"({_WHOLE_ROW} - 1 - {write}.slot)"
+def _deciders() -> Sql:
+    """For each cell, the one of ``writes`` (latest first) that decided it; null if the latest decided them all."""
+    own_write = "get(writes, int(array_position(slots, ordinal)) - 1)"
+    row_write = f"get(filter(row_writes, write -> write.slot = {_WHOLE_ROW} OR write.length <= ordinal), 0)"
+    by_cell = f"transform({ordinals('writes[0].length')}, ordinal -> greatest({own_write}, {row_write}))"
+    bound = bind("slots", "writes.slot", bind("row_writes", "filter(writes, write -> write.is_for_row)", by_cell))
+    return f"if(writes[0].slot = {_WHOLE_ROW}, NULL, {bound})"

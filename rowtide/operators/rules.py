@@ -58,7 +58,7 @@ class RuleSet(ABC):
 
     @abstractmethod
     def in_scope(self, rows: DataFrame) -> DataFrame:
-        """The rows that some rule's scope holds, each once. Cheap, so it comes before shuffles and decoding."""
+        """Drop rows that no rule's scope holds, as far as that is cheap enough to do before a shuffle."""
 
     @abstractmethod
     def attach(self, rows: DataFrame, when: Sql = "true") -> DataFrame:
@@ -106,7 +106,7 @@ class FleetRules(RuleSet):
         return self._lookup.join(rows, "left_semi")
 
     def in_scope(self, rows: DataFrame) -> DataFrame:
-        return self._lookup.join(rows, "left_semi", f"exists(rules, {_IN_SCOPE})")
+        return self._lookup.prefilter(rows, f"exists(rules, {_IN_SCOPE})")
 
     def attach(self, rows: DataFrame, when: Sql = "true") -> DataFrame:
         return _with_scoped_rules(self._lookup.join(rows, "left", f"({when}) AND exists(rules, {_IN_SCOPE})"))
@@ -204,7 +204,7 @@ def transitions(changes: DataFrame, rules: RuleSet) -> DataFrame:
 
     An update is judged only if both its images hold every cell that the condition names.
     """
-    updates = changes.select(*CHANGE, *TABLE, "old_image", "new_image").where("array_size(old_image) = array_size(new_image)")
+    updates = changes.where("op = 'update' AND array_size(old_image) = array_size(new_image)")
     is_known = "forall(rule.tested, ordinal -> old_image[ordinal].present AND new_image[ordinal].present)"
     judged = f"filter(rules, rule -> if({_skips('new_image')}, false, size(rule.steps) > 0 AND {is_known}))"
     answers = f"struct(rule.rule_idx, transform(array(old_image, new_image), image -> {_holds('image')}) AS holds)"
@@ -213,12 +213,13 @@ def transitions(changes: DataFrame, rules: RuleSet) -> DataFrame:
         .selectExpr("*", f"{change_ops.ROW_ID} AS row_id")
         .selectExpr(*rules.receiver, *CHANGE, *TABLE, "row_id", f"inline(transform({judged}, rule -> {answers}))")
         .where("holds[0] != holds[1]")
-        .selectExpr(*rules.receiver, *CHANGE, "rule_idx", *TABLE, "row_id", "if(holds[1], 'enter', 'leave') AS direction")
+        .withColumn("direction", F.expr("if(holds[1], 'enter', 'leave')"))
+        .select(*rules.receiver, *CHANGE, "rule_idx", *TABLE, "row_id", "direction")
     )
 
 
 def hit_by_drift(drifts: DataFrame, rules: RuleSet) -> DataFrame:
-    """Each row of ``layouts.drift`` once per rule whose condition (``is_tested``) or output (``is_sent``) it affects."""
+    """Each row of ``layouts.drift`` once per rule by which the column ``is_tested`` or ``is_sent``."""
     return (
         rules.attach(drifts)
         .selectExpr("* EXCEPT (rules)", "explode(rules) AS rule")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rowtide.codes import EventType
 from rowtide.operators.events import EventLog
 from rowtide.operators.graphs import with_components
+from rowtide.operators.payloads import with_statement
 from rowtide.schemas import TABLE
 from rowtide.workspace import materialize
 
@@ -21,14 +22,16 @@ def transactions(log: EventLog) -> DataFrame:
     A transaction that meets another BEGIN or the end of its file is ``unfinished``.
     """
     begins = "statement.sql_text <=> 'BEGIN'"
-    boundary = f"if({begins} OR outcome IS NOT NULL, struct(start_pos, event_time, event_second, {begins} AS opens), NULL)"
+    mark = f"struct(start_pos, event_time, event_second, {begins} AS opens)"
+
+    def with_boundaries(events: DataFrame) -> DataFrame:
+        sound = with_statement(events.where("fault IS NULL AND kind NOT IN ('format', 'table_map')"))
+        boundary = f"if({begins} OR outcome IS NOT NULL, {mark}, NULL)"
+        return sound.selectExpr("*", f"{OUTCOME} AS outcome", f"{boundary} AS boundary")
+
     events = (
         log.checked(EventType.STATEMENT, EventType.COMMIT, *EventType.ROWS)
-        .transform(
-            lambda part: part.where("fault IS NULL AND kind NOT IN ('format', 'table_map')").selectExpr(
-                "*", f"{OUTCOME} AS outcome", f"{boundary} AS boundary"
-            )
-        )
+        .transform(with_boundaries)
         .scan(before={"previous": "boundary"})
         .rows.selectExpr("*", "if(boundary.opens, boundary, previous) AS opening")
         .where("opening.opens")
@@ -68,7 +71,7 @@ def table_groups(log: EventLog) -> DataFrame:
         .count()
     )
     tables = links.groupBy(F.col("a").alias("node")).agg(F.sum("count").alias("transaction_count"))
-    tables = materialize(with_components(tables, links.select("a", "b")).select("node.*", "component", "transaction_count"))
+    tables = materialize(with_components(tables, links.select("a", "b"))).select("node.*", "*")
     groups = tables.groupBy("component").agg(
         F.min(F.concat_ws(".", *TABLE)).alias("group_name"), F.count("*").cast("int").alias("group_size")
     )

@@ -25,14 +25,14 @@ MAX_DECIMAL_DIGITS = 38
 # Spark's type for each MySQL type name; any other name is a kind of text.
 _SPARK_TYPES = {
     **{name: name for name in (*INTEGER_TYPES, "float", "double", "date")},
-    **{"mediumint": "int", "integer": "int", "year": "smallint", "bit": "bigint"},
+    **{"mediumint": "int", "year": "smallint", "bit": "bigint"},
     **{"datetime": "timestamp_ntz", "timestamp": "timestamp_ntz", "time": "interval day to second"},
     **dict.fromkeys(["binary", "varbinary", "tinyblob", "blob", "mediumblob", "longblob", "json"], "binary"),
     **dict.fromkeys(["geometry", "point", "linestring", "polygon", "geometrycollection"], "binary"),
     **dict.fromkeys(["multipoint", "multilinestring", "multipolygon"], "binary"),
 }
 # Unsigned integers that need a wider Spark type than their signed form.
-_UNSIGNED_TYPES = {"tinyint": "smallint", "smallint": "int", "int": "bigint", "integer": "bigint", "bigint": "decimal(20,0)"}
+_UNSIGNED_TYPES = {"tinyint": "smallint", "smallint": "int", "int": "bigint", "bigint": "decimal(20,0)"}
 _DECLARATION = re.compile(r"\s*(?P<name>\w*)\s*(?:\((?P<arguments>.*)\))?(?P<options>.*)", re.DOTALL)
 _DECIMAL = re.compile(r"decimal\((\d+), *(\d+)\)")
 
@@ -59,7 +59,8 @@ class TypedColumn:
             labels = ", ".join(map(string_literal, self.enum_labels))
             return f"if({cell} IS NULL, NULL, coalesce(get(array('', {labels}), try_cast({number} AS INT)), ''))"
         if self.set_labels:
-            chosen = (f"if(getbit({number}, {bit}) = 1, {string_literal(label)}, NULL)" for bit, label in enumerate(self.set_labels))
+            labels = map(string_literal, self.set_labels)
+            chosen = (f"if(getbit({number}, {bit}) = 1, {label}, NULL)" for bit, label in enumerate(labels))
             return f"if({cell} IS NULL, NULL, concat_ws(',', {', '.join(chosen)}))"
         if self.unsigned:
             # The width is the logged one, which in older rows may be less than the declared one.
@@ -116,7 +117,8 @@ def fits(columns: Sequence[TypedColumn], layout: Sql = "table_map") -> Sql:
         if column.logged_as:
             tests.append(among(code, column.logged_as))
         if column.logged_as == (Type.DECIMAL,) and (size := _DECIMAL.fullmatch(column.spark_type)):
-            tests.append(f"{bytes_at(f'{layout}.metadata', metadata_offset, 2)} = {binary_literal(map(int, size.groups()))}")
+            metadata = bytes_at(f"{layout}.metadata", metadata_offset, 2)
+            tests.append(f"{metadata} = {binary_literal(map(int, size.groups()))}")
         metadata_offset += f" + {metadata_size(str(column.logged_as[0]) if len(column.logged_as) == 1 else code)}"
     return f"coalesce({' AND '.join(tests)}, false)"
 
@@ -139,7 +141,7 @@ def with_typed_columns(changes: DataFrame, columns: dict[int, TypedColumn]) -> D
     NULL and absent cells, and those beyond the end of the image, are all null.
     """
     absent_count = "size(array_remove(image.present, true)) AS absent_count"
-    values = (f"{column.value_of(f'get(image, {ordinal})')} AS {quoted(column.name)}" for ordinal, column in columns.items())
+    values = [f"{column.value_of(f'get(image, {n})')} AS {quoted(column.name)}" for n, column in columns.items()]
     return changes.selectExpr("* EXCEPT (image)", f"{value_cells('image', columns)} AS image", absent_count).selectExpr(
         "* EXCEPT (image, absent_count)", *values, "absent_count"
     )

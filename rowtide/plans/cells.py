@@ -42,7 +42,8 @@ def json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change as a JSON object keyed by column name."""
-    return typed.named_records(read_table(spark, data_dir, "row_changes"), read_table(spark, data_dir, "column_catalog"))
+    catalog = read_table(spark, data_dir, "column_catalog")
+    return typed.named_records(read_table(spark, data_dir, "row_changes"), catalog)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

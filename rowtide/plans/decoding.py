@@ -11,7 +11,7 @@ from rowtide.functions import times
 from rowtide.functions.records import image_text
 from rowtide.jobs.change_tables import ArchiveMirror, ChangeTable
 from rowtide.jobs.typed_tables import TypedExport, load_typed_table
-from rowtide.operators import changes, typed
+from rowtide.operators import changes, history, typed
 from rowtide.operators.events import EventLog
 from rowtide.operators.payloads import ROW_VERSION
 from rowtide.operators.typed import TypedColumn
@@ -55,26 +55,13 @@ def row_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured update with both images, and how many columns each of them logs."""
     updates = changes.expand(_capture(spark, data_dir).row_events(*EventType.UPDATES))
     counts = {f"{side}_present": F.expr(f"size(array_remove({side}_image.present, false))") for side in ("old", "new")}
-    return changes.with_image_texts(updates.withColumns(counts)).select(*CHANGE, *TABLE, "old_cells", "new_cells", *counts)
+    texts = changes.with_image_texts(updates.withColumns(counts))
+    return texts.select(*CHANGE, *TABLE, "old_cells", "new_cells", *counts)
 
 
 def row_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last content of every deleted row, from the archive where it has the delete, else from the capture."""
-
-    def deletes(log: EventLog, origin: str) -> DataFrame:
-        columns = (*ADDRESS, *TABLE, "event_time", "kind", "changes")
-        return log.row_events(*EventType.DELETES).select(*columns, F.lit(origin).alias("origin"))
-
-    events = deletes(_archive(spark, data_dir), "archive").unionByName(deletes(_capture(spark, data_dir), "capture"))
-    is_complete = "NOT array_contains(old_image.present, false) AS is_complete"
-    found = f"struct(origin, event_time, db_name, table_name, {image_text('old_image')} AS old_cells, {is_complete})"
-    return (
-        changes.expand(events, "origin", "event_time")
-        .selectExpr(*CHANGE, f"{found} AS found")
-        .groupBy(*CHANGE)
-        .agg(F.expr("max_by(found, found.origin = 'archive') AS found"))
-        .select(*CHANGE, "found.*")
-    )
+    return history.deleted_rows(_archive(spark, data_dir), _capture(spark, data_dir))
 
 
 def typed_cells(spark: SparkSession, data_dir: str) -> DataFrame:

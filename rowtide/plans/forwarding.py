@@ -58,13 +58,12 @@ def forward_unfiltered(spark: SparkSession, data_dir: str, dest: str = DEFAULT_D
 
 def http_batches(spark: SparkSession, data_dir: str, dest: str = DEFAULT_DEST) -> DataFrame:
     """How three tries per event fare against a receiver that answers as the recorded posts were answered."""
-    answers = attempts.first_statuses(read_table(spark, data_dir, "post_attempts"), count=3)
-    requests = (
-        with_whole_bodies(bundle_changes(read_table(spark, data_dir, "row_changes")).join(answers, list(ADDRESS), "left"))
-        .select(*ADDRESS, F.lit(dest).alias("dest"), "body", F.col("statuses").alias("context"))
-    )
-    delivery = Delivery(spark, new_folder(spark, "delivery"), ScriptedTransport(), RetryPolicy(tries=3, pause_seconds=0))
-    delivery.send(requests)
+    retry = RetryPolicy(tries=3, pause_seconds=0)
+    answers = attempts.first_statuses(read_table(spark, data_dir, "post_attempts"), retry.tries)
+    events = bundle_changes(read_table(spark, data_dir, "row_changes")).join(answers, list(ADDRESS), "left")
+    requests = with_whole_bodies(events).selectExpr(*ADDRESS, "body", "statuses AS context")
+    delivery = Delivery(spark, new_folder(spark, "delivery"), ScriptedTransport(), retry)
+    delivery.send(requests.withColumn("dest", F.lit(dest)))
     return delivery.recorded().select(*ADDRESS, "body", "tries", "last_status", "delivered")
 
 

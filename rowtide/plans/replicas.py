@@ -73,9 +73,8 @@ def image_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchases_with_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new purchase with the email and tier that its account had at that moment."""
-    purchases = history.inserts_with_parent(
-        _changes(spark, data_dir), child=("shop", "purchases"), key_ordinal=1, parent=("shop", "accounts"), ordinals=[1, 3]
-    )
+    tables = {"child": ("shop", "purchases"), "parent": ("shop", "accounts")}
+    purchases = history.inserts_with_parent(_changes(spark, data_dir), **tables, key_ordinal=1, ordinals=[1, 3])
     return purchases.selectExpr(
         *(*CHANGE, "row_id AS purchase_id", "parent_id AS account_id", "parent_found AS account_found"),
         *("parent_cells[0].s AS email", "parent_cells[1].i AS tier"),

@@ -104,7 +104,8 @@ def project_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
         {"database": "shop", "table": "accounts", "columns": [7, 0]},
         {"database": "billing", "table": "ledger", "columns": []},
     ]
-    routing = route_changes(_changes(spark, data_dir), FixedRules(parse_rules(projections)), new_folder(spark, "routed"))
+    rule_set = FixedRules(parse_rules(projections))
+    routing = route_changes(_changes(spark, data_dir), rule_set, new_folder(spark, "routed"))
     return routing.matches.select(*CHANGE, "rule_idx", "cells")
 
 
@@ -121,7 +122,7 @@ def event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_batches_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``event_batches`` for receivers that evict stale copies: updates count by their old image, and ops are named."""
+    """As ``event_batches`` by the old image of updates and with ops named, for receivers that evict stale copies."""
     bodies = rules.event_bodies(_changes(spark, data_dir), _fleet(spark, data_dir), prefer_old=True, with_op=True)
     return bodies.select("config_id", *ADDRESS, "record_count", "body")
 
@@ -129,7 +130,8 @@ def event_batches_before(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_filter_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that a rule makes of the plain table orders, as it would of that table's log."""
     config = parse_config(FINISHED_ORDERS_CONFIG)
-    return route_table(read_table(spark, data_dir, "orders"), "shop", "orders", config.rules).select("o_orderkey", "record")
+    records = route_table(read_table(spark, data_dir, "orders"), "shop", "orders", config.rules)
+    return records.select("o_orderkey", "record")
 
 
 def rule_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +174,8 @@ def _on_purchases(*conditions: tuple) -> list[dict]:
 
 def _expression(condition: tuple) -> dict:
     """A nested (left, op, right) in the JSON form of a configuration."""
-    return dict(zip(("left", "op", "right"), (_expression(part) if isinstance(part, tuple) else part for part in condition)))
+    left, op, right = (_expression(part) if isinstance(part, tuple) else part for part in condition)
+    return {"left": left, "op": op, "right": right}
 
 
 def _operand(side: str) -> str:

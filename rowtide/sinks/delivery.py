@@ -1,7 +1,6 @@
 """Delivering JSON bodies to HTTP receivers, at least once, with a stored receipt for each."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from rowtide.schemas import ADDRESS
 from rowtide.sinks.posting import OUTCOME_SCHEMA, RetryPolicy, post_partitions
 from rowtide.sinks.tables import StoredTable
 from rowtide.sinks.transports import Transport
-from rowtide.workspace import staged
+from rowtide.workspace import materialize, scratch_scope
 
 
 class Delivery:
@@ -52,6 +51,7 @@ class Delivery:
         outcome = {"delivered": delivered, "body": F.when(~delivered, F.col("body"))}
         self.receipts.append(receipts.withColumns(outcome).drop("request_key", "context"), label)
 
+    @scratch_scope()
     def send_in_log_order(self, requests: DataFrame, lane: Sequence[str], label: str = "") -> None:
         """Post the requests of each ``lane`` one after another, in log order; lanes run side by side.
 
@@ -60,10 +60,9 @@ class Delivery:
         what is sent again when an executor or the whole job is lost.
         """
         tasks = requests.sparkSession.sparkContext.defaultParallelism
-        with self._waves(requests, lane) as waves:
-            for number, wave in enumerate(waves):
-                in_order = wave.repartition(tasks, *lane).sortWithinPartitions(*lane, F.expr(file_number()), "start_pos")
-                self.send(in_order, label=label and f"{label}.{number}")
+        for number, wave in enumerate(self._waves(requests, lane)):
+            in_order = wave.repartition(tasks, *lane).sortWithinPartitions(*lane, F.expr(file_number()), "start_pos")
+            self.send(in_order, label=label and f"{label}.{number}")
 
     def send_rows(self, rows: DataFrame, dest: str, key: Sequence[str], label: str = "") -> None:
         """Post every row of a plain table as one JSON object, with its keys sorted and its nulls kept."""
@@ -80,14 +79,14 @@ class Delivery:
         names = {"recorded_url": "dest", "recorded_headers": "headers", "recorded_body": "body"}
         return self.receipts.read().drop("dest", "body").withColumnsRenamed(names)
 
-    @contextmanager
-    def _waves(self, requests: DataFrame, lane: Sequence[str]) -> Iterator[Iterator[DataFrame]]:
+    def _waves(self, requests: DataFrame, lane: Sequence[str]) -> Iterator[DataFrame]:
         longest = requests.groupBy(*lane).count().agg(F.max("count")).first()[0] or 0
         if longest <= self.wave_size:
-            yield iter([requests])
+            yield requests
             return
         placed = requests.selectExpr("*", f"{EVENT_PLACE} AS place")
         numbered = OrderedGroups.all_split(placed, lane, ["place"], log_stretch("place")).scan(totals={"turn": "1"})
         waves = numbered.rows.selectExpr("* EXCEPT (place, turn)", f"(turn - 1) DIV {self.wave_size} AS wave")
-        with staged(waves.hint("rebalance", "wave"), partition_by=("wave",)) as stored:
-            yield (stored.where(f"wave = {number}").drop("wave") for number in range(ceil(longest / self.wave_size)))
+        stored = materialize(waves.hint("rebalance", "wave"), partition_by=["wave"])
+        for number in range(ceil(longest / self.wave_size)):
+            yield stored.where(f"wave = {number}").drop("wave")

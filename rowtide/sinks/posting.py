@@ -49,7 +49,8 @@ def post_partitions(requests: DataFrame, transport: Transport, retry: RetryPolic
 def _post_batch(batch: pa.RecordBatch, transport: Transport, retry: RetryPolicy) -> pa.RecordBatch:
     contexts = batch["context"].to_pylist() if "context" in batch.schema.names else [None] * len(batch)
     tries, replies, times = [], [], []
-    for url, key, body, context in zip(*(batch[name].to_pylist() for name in ("dest", "request_key", "body")), contexts):
+    columns = [batch[name].to_numpy(zero_copy_only=False) for name in ("dest", "request_key", "body")]
+    for url, key, body, context in zip(*columns, contexts):
         request = Request(url, {"Content-Type": "application/json", KEY_HEADER: key}, body, 1, context)
         try_count, reply = _post_with_retries(request, transport, retry)
         tries.append(try_count)

@@ -77,14 +77,14 @@ class StoredTable:
             raise ValueError(f"label {label!r} cannot be part of a folder name")
         if self.holds(label):
             return
-        if self._schema is None and not self.exists():
-            self._adopt_schema(rows.schema.toNullable())
+        if not self.exists():
+            self._record_schema(self._schema or rows.schema.toNullable())
         number = max((int(commit["number"]) for commit in self._commits()), default=0) + 1
         writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/commit={number:010d}-{kind}-{label}", partitionBy=self.partition_by)
 
-    def _adopt_schema(self, schema: StructType) -> None:
-        """Record the schema, which a partitioned write without rows would leave no trace of."""
+    def _record_schema(self, schema: StructType) -> None:
+        """Keep the schema for later readers; a partitioned write without rows would leave no trace of it."""
         file_system, path = hadoop_path(self.spark, f"{self.folder}/{_SCHEMA_FILE}")
         with closing(file_system.create(path)) as target:
             target.write(schema.json().encode())

@@ -129,7 +129,8 @@ def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             bounds = _event_bounds(content)
             for first in range(0, len(bounds) - 1, _EVENTS_PER_BATCH):
                 edges = bounds[first : first + _EVENTS_PER_BATCH + 1]
-                buffers = [None, pa.py_buffer((edges - edges[0]).astype(np.int32)), content.as_buffer()[edges[0] : edges[-1]]]
-                events = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+                offsets = pa.py_buffer((edges - edges[0]).astype(np.int32))
+                data = content.as_buffer()[edges[0] : edges[-1]]
+                events = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, offsets, data])
                 addresses = copies.take(np.full(len(events), row)).append_column("start_pos", pa.array(edges[:-1]))
                 yield addresses.append_column("event_bytes", events)

@@ -5,12 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.workspace import scratch_scope
+
 # Takes a batch and its label, which is the same when the batch is run again after a failure.
 BatchHandler = Callable[[DataFrame, str], None]
 
 
 def start_batches(stream: DataFrame, handle: BatchHandler, folder: str, name: str, **trigger) -> StreamingQuery:
     """Start handing ``stream`` to ``handle``. ``name`` keeps apart the streams that share a ``folder``."""
-    writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
+
+    def run(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, f"{name}-{number}")
+
+    writer = stream.writeStream.foreachBatch(run)
     writer = writer.trigger(**trigger) if trigger else writer
     return writer.start(checkpointLocation=f"{folder}/progress/{name}")

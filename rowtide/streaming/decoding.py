@@ -19,7 +19,7 @@ from rowtide.operators.payloads import with_declared_map
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, FILE
 from rowtide.sinks.tables import MergedTable, StoredTable
 from rowtide.streaming.batches import BatchHandler, start_batches
-from rowtide.workspace import run_together, staged
+from rowtide.workspace import materialize, run_together
 
 _CONTEXT_SCHEMA = f"{ADDRESS_SCHEMA}, role string, slot bigint, event_bytes binary"
 
@@ -48,9 +48,9 @@ def on_events(events: DataFrame, hook: BatchHandler, folder: str, **trigger) ->
     quarantine = StoredTable(events.sparkSession, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def hand_over(log: EventLog, label: str) -> None:
-        with staged(log.decoded().drop("role")) as decoded:
-            quarantine.append(decoded.where("fault IS NOT NULL"), label)
-            hook(decoded.where("fault IS NULL").drop("fault"), label)
+        decoded = materialize(log.decoded().drop("role"))
+        quarantine.append(decoded.where("fault IS NOT NULL"), label)
+        hook(decoded.where("fault IS NULL").drop("fault"), label)
 
     return decode_stream(events, hand_over, folder, **trigger)
 
@@ -70,7 +70,12 @@ def _context_of(log: EventLog) -> DataFrame:
     declarations = (
         with_declared_map(log.with_formats(EventType.TABLE_MAP).rows.where(log.wanted))
         .where("declared_format IS NOT NULL OR declared_map IS NOT NULL")
-        .selectExpr(*ADDRESS, "if(table_id IS NULL, 'format', 'table_map') AS role", "coalesce(table_id, start_pos) AS slot", "event_bytes")
+        .selectExpr(
+            *ADDRESS,
+            "if(table_id IS NULL, 'format', 'table_map') AS role",
+            "coalesce(table_id, start_pos) AS slot",
+            "event_bytes",
+        )
     )
     marks = log.events.groupBy(*FILE).agg(F.max("start_pos").alias("start_pos"))
     return declarations.unionByName(marks.selectExpr("*", "'read_to' AS role", "0L AS slot"), allowMissingColumns=True)

@@ -8,7 +8,7 @@ from rowtide.jobs.forwarder import Forwarder
 from rowtide.jobs.replicas import Replica
 from rowtide.streaming.batches import start_batches
 from rowtide.streaming.decoding import decode_stream
-from rowtide.workspace import staged
+from rowtide.workspace import materialize
 
 
 def forward_stream(events: DataFrame, forwarder: Forwarder, **trigger) -> StreamingQuery:
@@ -26,8 +26,7 @@ def follow_log_files(files: DataFrame, table: ChangeTable, **trigger) -> Streami
 
     def add(batch: DataFrame, label: str) -> None:
         # A micro-batch is read with all its columns every time; from Parquet, names can be read without the bytes.
-        with staged(batch) as landed:
-            table.add_files(landed, label)
+        table.add_files(materialize(batch), label)
 
     return start_batches(files, add, table.folder, "files", **trigger)
 

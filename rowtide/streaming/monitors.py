@@ -24,7 +24,8 @@ class ChangeRates:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        schema = "db_name string, table_name string, hour_start timestamp_ntz, " + ", ".join(f"{n} bigint" for n in _COUNTS)
+        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+        schema = f"db_name string, table_name string, hour_start timestamp_ntz, {counts}"
         self._counts = MergedTable(spark, f"{folder}/counts", schema, _sum_per_hour)
 
     def follow(self, changes: DataFrame, receipt_slack: str | None = None, **trigger) -> StreamingQuery:

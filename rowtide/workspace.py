@@ -1,16 +1,18 @@
-"""Scratch space on the cluster's shared storage, for intermediate tables that must outlive an executor."""
+"""Scratch space on the cluster's shared storage, and other things that jobs need from the cluster."""
 
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_clean_ups: ContextVar[ExitStack | None] = ContextVar("clean_ups", default=None)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -18,26 +20,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/rowtide-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read them from there, which cuts their lineage."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "scratch"))
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which cuts their lineage and outlives any executor."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    if (clean_ups := _clean_ups.get()) is not None:
+        file_system, path = hadoop_path(spark, folder)
+        clean_ups.callback(file_system.delete, path, True)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def staged(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> Iterator[DataFrame]:
-    """Like ``materialize``, for rows that are needed only inside the block; their table is then removed."""
-    folder = new_folder(rows.sparkSession, "stage")
-    try:
-        yield _write_and_read(rows, folder, partition_by)
-    finally:
-        file_system, path = hadoop_path(rows.sparkSession, folder)
-        file_system.delete(path, True)
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that ``materialize`` makes within a block or a decorated function when it ends."""
+    with ExitStack() as clean_ups:
+        clean_ups.callback(_clean_ups.reset, _clean_ups.set(clean_ups))
+        yield
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], None]], at_once: int = 8) -> None:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle in turn."""
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+        for running in [pool.submit(copy_context().run, inherit(action)) for action in actions]:
             running.result()
 
 
@@ -53,11 +59,6 @@ def ship_with_tasks(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
-def _write_and_read(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    rows.write.parquet(folder, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -25,19 +25,25 @@ ORDERS_SCHEMA = (
 SOURCES = range(1, 7)
 FILE_NUMBERS = (999_998, 999_999, 1_000_002)
 TEXTS = [
-    *("", "paid", "Paid", "new", "sent", "NULL", "10", "010", "+10", "-0", " 10", "10\n", "10.0", "1e1", ".5", "5.", "1d"),
-    *("0x1A", "1e999", "nan", "-INF", "+nan", "１０", "9223372036854775808", "-9223372036854775808", "é", "é"),
-    *('"\\/<&>', "\b\t\n\f\r\x00\x1f\x7f", "\\u001f", "[]", "\U0001f600", "￿", " "),
+    *("", "paid", "Paid", "new", "sent", "NULL", "é", "é", "\U0001f600", "￿", " "),
+    *("10", "010", "+10", "-0", " 10", "10\n", "10.0", "1e1", ".5", "5.", "1d", "0x1A", "１０"),
+    *("1e999", "nan", "-INF", "+nan", "9223372036854775808", "-9223372036854775808"),
+    *('"\\/<&>', "\b\t\n\f\r\x00\x1f\x7f", "\\u001f", "[]"),
 ]
 BROKEN_TEXTS = [b"\xe2\x82", b"a\xf0\x9f\x98z", b"\xed\xa0\x80", b"\xc0\xaf", b"\xff" * 9, b"\xf4\x90\x80\x80\xc3\xa9"]
-DOUBLES = [0.0, -0.0, 1.5, -1e-9, 5e-7, 0.0078125, 0.9999995, 123456789012.34, 2.0**63, -(2.0**63), 1e22, -1.7e308, 5e-324]
+DOUBLES = [
+    *(0.0, -0.0, 1.5, -1e-9, 5e-7, 0.0078125, 0.9999995, 123456789012.34),
+    *(2.0**63, -(2.0**63), 1e22, -1.7e308, 5e-324),
+]
 STATEMENTS = [
     *("begin", "CREATE TABLE t (a int)", " \n/* DROP */\t/**/alter table t", "/* open DROP", "/*/ */Truncate t"),
-    *("DROPPED", "SELECT 'DROP'", " DROP t", "rename_x", "", b"DROP TABLE \xe2\x82"),
+    *("DROPPED", "SELECT 'DROP'", "\u00a0DROP t", "rename_x", "", b"DROP TABLE \xe2\x82"),
 ]
 
 VARCHAR, LONG_VARCHAR, MONEY = (15, 48, 0), (15, 0, 4), (246, 10, 2)
 PURCHASE = [(8,), (8,), VARCHAR, (3,), MONEY, MONEY, (5, 8), VARCHAR, (18, 3), (17, 6), (252, 2)]
+NARROW_PURCHASE = [*PURCHASE[:3], (2,), *PURCHASE[4:]]
+MISFIT_PURCHASE = [*PURCHASE[:5], (246, 12, 2), *PURCHASE[6:]]
 ACCOUNT = [(8,), LONG_VARCHAR, VARCHAR, (1,), (246, 12, 2), (10,), (18, 2), (254, 254, 40)]
 LEDGER = [(8,), (8,), (254, 247, 1), (246, 24, 10), (246, 9, 0), (246, 65, 30), (3,), (254, 248, 2), (17, 3)]
 ODD_TYPES = [
@@ -47,7 +53,7 @@ ODD_TYPES = [
 ]
 # The layouts that each table goes back and forth between.
 LAYOUTS = {
-    ("shop", "purchases"): [PURCHASE, PURCHASE, [*PURCHASE[:3], (2,), *PURCHASE[4:]], [*PURCHASE[:5], (246, 12, 2), *PURCHASE[6:]], PURCHASE[:9]],
+    ("shop", "purchases"): [PURCHASE, PURCHASE, NARROW_PURCHASE, MISFIT_PURCHASE, PURCHASE[:9]],
     ("shop", "accounts"): [ACCOUNT, ACCOUNT, ACCOUNT[:7], ACCOUNT[:3]],
     ("billing", "ledger"): [LEDGER, [*LEDGER[:6], (2,), LEDGER[7]]],
     ("Shop", "purchases"): [PURCHASE],
@@ -59,198 +65,237 @@ LEDGER_DECLARED = {
     **{"amount": "decimal(24,10)", "units": "decimal(9,0)", "rate": "decimal(65,30)", "fee_cents": "int unsigned"},
     **{"marks": "set('a','b c','d','e','f','g','h','i','j')", "booked_at": "timestamp(3)"},
 }
+SERVERS = [("5.7.14-log", 0), ("5.10.0", 1), ("5.6.1", 1), ("5.6.0-m4", None), ("5.1.3", None)]
+
+
+class Dice(random.Random):
+    def pick(self, *options):
+        return self.choice(options)
+
+    def chance(self, probability):
+        return self.random() < probability
 
 
 def write_capture(folder, seed=1):
     """Write all capture tables to ``folder``."""
-    rng = random.Random(seed)
-    logs = [_log_file(rng, source, number) for source in SOURCES for number in FILE_NUMBERS]
-    events = [row for log in logs for row in _captured(rng, log)]
-    changes = list(_parsed(rng, events))
+    dice = Dice(seed)
+    logs = [_log_file(dice, source, number) for source in SOURCES for number in FILE_NUMBERS]
+    events = [row for log in logs for row in _captured(dice, log)]
+    changes = list(_parsed(dice, events))
+    accounts = [_dumped(dice, source, account) for source in SOURCES[:4] for account in range(1, 12)]
     tables = {
-        "binlog_events": _with_copies(rng, events),
-        "binlog_files": list(_archived(rng, logs)),
-        "row_changes": _with_copies(rng, changes),
-        "forward_configs": [(number, rng.choice([1, 2, 3, 4, 5, 9]), text) for number, text in enumerate(_configs(rng))],
+        "binlog_events": _with_copies(dice, events),
+        "binlog_files": list(_archived(dice, logs)),
+        "row_changes": _with_copies(dice, changes),
+        "forward_configs": [(number, dice.pick(1, 2, 3, 4, 5, 9), text) for number, text in enumerate(_configs(dice))],
         "column_catalog": _catalog(),
-        "log_listings": _with_copies(rng, list(_listings(rng, logs))),
-        "replay_requests": [_replay_request(rng, number) for number in range(40)],
-        "post_attempts": list(_attempts(rng, sorted({change[:3] for change in changes}))),
-        "account_dump": _with_copies(rng, [_dumped(rng, source, row) for source in SOURCES[:4] for row in range(1, 12)]),
-        "orders": [_order(rng, key) for key in range(200)],
+        "log_listings": _with_copies(dice, list(_listings(dice, logs))),
+        "replay_requests": [_replay_request(dice, number) for number in range(40)],
+        "post_attempts": list(_attempts(dice, sorted({change[:3] for change in changes}))),
+        "account_dump": _with_copies(dice, accounts),
+        "orders": [_order(dice, key) for key in range(200)],
     }
     for name, rows in tables.items():
-        rng.shuffle(rows)
+        dice.shuffle(rows)
         pq.write_table(arrow_table(rows, SCHEMAS.get(name, ORDERS_SCHEMA)), f"{folder}/{name}.parquet")
 
 
-def stored_value(rng, code, x=0, y=0):
+def stored_value(dice, code, x=0, y=0):
     """A random value of a column type, in its stored form."""
-    calendar = rng.choice([0, 1, 1500, 1969, 2024, 2025, 2025, 9999]), rng.choice([0, 2, 3, 3, 12]), rng.choice([0, 9, 9, 29, 31])
-    clock, micros = (rng.choice([2, 23]), rng.randrange(60), rng.randrange(60)), rng.choice([0, 1, 999_999, 120_000])
-    text = rng.choice(BROKEN_TEXTS if rng.random() < 0.15 else TEXTS)
-    if code in binlog.INTEGER_BYTES or code == 13:
-        size = binlog.INTEGER_BYTES.get(code, 1)
-        return writer.integer(rng.choice([*range(-1, 11), 256**size // 2, 256**size // 2 - 1]), size)
-    if code == 246:
-        figures = str(rng.choice([0, 5, 1000, 10**x - 1, rng.randrange(10**x), rng.randrange(10**4)]) % 10**x).zfill(x)
-        return writer.decimal(f"{rng.choice(['', '-']) if int(figures) else ''}{figures[: x - y]}.{figures[x - y :]}", x, y)
-    if code == 254 and x in (247, 248):
-        return rng.choice([writer.integer(rng.randrange(4), y), rng.randbytes(y)])
-    makers = {
-        (4,): lambda: struct.pack("<f", rng.choice([0.1, -2921.9482, 3e38, 1e-45, 10.0])),
-        (5,): lambda: struct.pack("<d", rng.choice([*DOUBLES, 10.0, rng.uniform(-9, 9)])),
-        (6,): lambda: b"",
-        (7,): lambda: writer.integer(rng.choice([0, 10, 2**32 - 1])),
-        (10, 14): lambda: writer.date(*calendar),
-        (11,): lambda: writer.integer(rng.choice([-8385959, -1, 0, 10, 123456]), 3),
-        (12,): lambda: writer.integer(int("".join(f"{part:02}" for part in calendar + clock)), 8),
-        (16,): lambda: rng.getrandbits(8 * y + x).to_bytes(y + (x > 0), "big"),
-        (17,): lambda: rng.choice([writer.timestamp(0, 0, x), writer.timestamp(rng.choice([10, 1_741_487_400]), micros, x)]),
-        (18,): lambda: writer.datetime(*calendar, *clock, micros, x),
-        (19,): lambda: writer.time(rng.choice([1, -1]), *rng.choice([(0, 0, 0), clock, (838, 59, 59)]), micros, x),
-        (15, 253, 254): lambda: writer.prefixed(text, 1 + (x != 254 if code == 254 else y > 0)),
-    }
-    return next((make for codes, make in makers.items() if code in codes), lambda: writer.prefixed(text, x))()
-
-
-def expression(rng, width, depth):
+    calendar = dice.pick(0, 1, 1500, 1969, 2024, 2025, 9999), dice.pick(0, 2, 3, 3, 12), dice.pick(0, 9, 9, 29, 31)
+    clock, micros = (dice.pick(2, 23), dice.randrange(60), dice.randrange(60)), dice.pick(0, 1, 999_999, 120_000)
+    text = dice.choice(BROKEN_TEXTS if dice.chance(0.15) else TEXTS)
+    match code:
+        case 1 | 2 | 3 | 8 | 9 | 13:
+            size = binlog.INTEGER_BYTES.get(code, 1)
+            return writer.integer(dice.pick(*range(-1, 11), 256**size // 2, 256**size // 2 - 1), size)
+        case 246:
+            number = dice.pick(0, 5, 1000, 10**x - 1, dice.randrange(10**x), dice.randrange(10**4))
+            figures, sign = str(number).zfill(x), dice.pick("", "-") if number else ""
+            return writer.decimal(f"{sign}{figures[: x - y]}.{figures[x - y :]}", x, y)
+        case 4:
+            return struct.pack("<f", dice.pick(0.1, -2921.9482, 3e38, 1e-45, 10.0))
+        case 5:
+            return struct.pack("<d", dice.pick(*DOUBLES, 10.0, dice.uniform(-9, 9)))
+        case 7:
+            return writer.integer(dice.pick(0, 10, 2**32 - 1))
+        case 10 | 14:
+            return writer.date(*calendar)
+        case 11:
+            return writer.integer(dice.pick(-8385959, -1, 0, 10, 123456), 3)
+        case 12:
+            return writer.integer(int("".join(f"{part:02}" for part in calendar + clock)), 8)
+        case 16:
+            return dice.getrandbits(8 * y + x).to_bytes(y + (x > 0), "big")
+        case 17:
+            return writer.timestamp(*dice.pick((0, 0), (10, micros), (1_741_487_400, micros)), x)
+        case 18:
+            return writer.datetime(*calendar, *clock, micros, x)
+        case 19:
+            return writer.time(dice.pick(1, -1), *dice.pick((0, 0, 0), clock, (838, 59, 59)), micros, x)
+        case 254 if x in (247, 248):
+            return dice.pick(writer.integer(dice.randrange(4), y), dice.randbytes(y))
+        case 15 | 253 | 254:
+            return writer.prefixed(text, 1 + (x != 254 if code == 254 else y > 0))
+        case 245 | 249 | 250 | 251 | 252 | 255:
+            return writer.prefixed(text, x)
+    return b""
+
+
+def expression(dice, width, depth):
     """A random valid condition on the first ``width`` ordinals."""
-    if depth and rng.random() < 0.6:
-        sides = [expression(rng, width, depth - 1) for _ in range(2)]
-        return {"left": sides[0], "op": rng.choice(["and", "or"]), "right": sides[1]}
-    other = rng.choice([f"$${rng.randrange(width)}", rng.choice(TEXTS), rng.choice([0, 10, -1, 2**70]), rng.choice([0.5, 1e1])])
-    sides = rng.sample([f"$${rng.randrange(width)}", other], 2) if rng.random() < 0.9 else rng.sample([7, "07", "8", 70], 2)
-    return {"left": sides[0], "op": rng.choice(["=", "!=", ">", ">=", "<", "<="]), "right": sides[1]}
+    if depth and dice.chance(0.6):
+        left, right = (expression(dice, width, depth - 1) for _ in range(2))
+        return {"left": left, "op": dice.pick("and", "or"), "right": right}
+    column, other_column = (f"$${dice.randrange(width)}" for _ in range(2))
+    other = dice.pick(other_column, dice.choice(TEXTS), dice.pick(0, 10, -1, 2**70), dice.pick(0.5, 1e1))
+    left, right = dice.sample([column, other] if dice.chance(0.9) else [7, "07", "8", 70], 2)
+    return {"left": left, "op": dice.pick("=", "!=", ">", ">=", "<", "<="), "right": right}
 
 
 def _file_name(number):
     return f"db.main-bin.{number:06}"
 
 
-def _log_file(rng, source, number):
+def _log_file(dice, source, number):
     log = LogFile(source, _file_name(number), writer.MARCH_THIRD + FILE_NUMBERS.index(number) * 4 * 86400)
     for turn in range(20):
-        if turn == (2 if source == 6 else 0) or rng.random() < 0.05:
-            server, kind = rng.choice([("5.7.14-log", 0), ("5.10.0", 1), ("5.6.1", 1), ("5.6.0-m4", None), ("5.1.3", None)])
-            log.format(server, kind, rng.choice([4, 6]), rng.choice([0, log.second]))
-        if rng.random() < 0.3:
-            log.statement(rng.choice(STATEMENTS), rng.choice(["", "shöp"]), rng.randbytes(rng.choice([0, 300])), rng.choice([0, 1050]))
-        if rng.random() < 0.2:
-            log.event(rng.choice([2, 15, 19, 30, 34, 255]), bytes(rng.choice([0, 3, 9, 12])))
-        _transaction(rng, log)
+        if turn == (2 if source == 6 else 0) or dice.chance(0.05):
+            log.format(*dice.choice(SERVERS), id_bytes=dice.pick(4, 6), created=dice.pick(0, log.second))
+        if dice.chance(0.3):
+            status = dice.randbytes(dice.pick(0, 300))
+            log.statement(dice.choice(STATEMENTS), dice.pick("", "shöp"), status, error=dice.pick(0, 1050))
+        if dice.chance(0.2):
+            log.event(dice.pick(2, 15, 19, 30, 34, 255), bytes(dice.pick(0, 3, 9, 12)))
+        _transaction(dice, log)
     return log
 
 
-def _transaction(rng, log):
-    if rng.random() < 0.9:
+def _transaction(dice, log):
+    if dice.chance(0.9):
         log.statement("BEGIN")
-    tables = list(LAYOUTS)
-    for names in rng.choices(tables[:2], k=rng.randrange(5)) if rng.random() < 0.6 else rng.choices(tables, k=rng.choice([1, 1, 2])):
-        log.second += rng.randrange(-3600, 6 * 3600)
-        table = Table(*names, rng.choice(LAYOUTS[names]), rng.choice([7, 8, 9, 2**32 - 1]))
-        if rng.random() < 0.03:
-            table = table._replace(columns=[(3,), rng.choice([(0, 7, 2), (99,)])])
-        if rng.random() < 0.03:
+    tables, count = (list(LAYOUTS)[:2], dice.randrange(5)) if dice.chance(0.6) else (list(LAYOUTS), dice.pick(1, 1, 2))
+    for names in dice.choices(tables, k=count):
+        log.second += dice.randrange(-3600, 6 * 3600)
+        table = Table(*names, dice.choice(LAYOUTS[names]), dice.pick(7, 8, 9, 2**32 - 1))
+        if dice.chance(0.03):
+            table = table._replace(columns=[(3,), dice.pick((0, 7, 2), (99,))])
+        if dice.chance(0.03):
             table = table._replace(table_id=12345)
         else:
-            log.table_map(table, padding=rng.random() < 0.5)
-        for _ in range(rng.choice([1, 1, 2])):
-            _row_event(rng, log, table)
-    rng.choice([log.commit] * 4 + [lambda: log.statement("COMMIT"), lambda: log.statement("ROLLBACK"), lambda: None])()
-
-
-def _row_event(rng, log, table):
-    op, share = rng.choice(["insert", "insert", "update", "update", "update", "update", "delete"]), rng.choice([1, 1, 0.7, 0.2])
-    masks = [[rng.random() < share for _ in table.columns] for _ in range(2 if op == "update" else 1)]
-    masks[0][0], images = True, []
-    for _ in range(rng.choice([0, 1, 1, 1, 1, 2, 3, 12 if len(table.columns) < 12 else 1])):
-        row_id = rng.randrange(9)
-        for side, mask in enumerate(masks):
-            key = writer.integer(rng.randrange(9) if side and rng.random() < 0.4 else row_id, binlog.INTEGER_BYTES[table.columns[0][0]])
-            values = [None if rng.random() < 0.1 or column[0] in (0, 99) else stored_value(rng, *column) for column in table.columns]
-            images.append([value if present else ABSENT for value, present in zip([key, *values[1:]], mask)])
-    damage = rng.choice([lambda payload: payload[:-1], lambda payload: payload + b"\0"]) if rng.random() < 0.05 else bytes
-    log.rows(table, op, images, rng.choice([1, 2]), rng.choice([b"", b"\1\xfe"]), damage)
-
-
-def _captured(rng, log):
+            log.table_map(table, padding=dice.chance(0.5))
+        for _ in range(dice.pick(1, 1, 2)):
+            _row_event(dice, log, table)
+    if dice.chance(0.6):
+        log.commit()
+    elif dice.chance(0.7):
+        log.statement(dice.pick("COMMIT", "ROLLBACK"))
+
+
+def _row_event(dice, log, table):
+    op, share = dice.pick(*["insert"] * 2, *["update"] * 4, "delete"), dice.pick(1, 1, 0.7, 0.2)
+    masks = [[dice.chance(share) for _ in table.columns] for _ in range(2 if op == "update" else 1)]
+    masks[0][0] = True
+    images, key_size = [], binlog.INTEGER_BYTES[table.columns[0][0]]
+    for _ in range(dice.pick(0, 1, 1, 1, 1, 2, 3, 12 if len(table.columns) < 12 else 1)):
+        row_id = dice.randrange(9)
+        for is_new_side, mask in enumerate(masks):
+            key = writer.integer(dice.randrange(9) if is_new_side and dice.chance(0.4) else row_id, key_size)
+            values = [None if dice.chance(0.1) else stored_value(dice, *column) for column in table.columns[1:]]
+            images.append([value if present else ABSENT for value, present in zip([key, *values], mask)])
+    damage = dice.pick(lambda payload: payload[:-1], lambda payload: payload + b"\0") if dice.chance(0.05) else bytes
+    log.rows(table, op, images, dice.pick(1, 2), dice.pick(b"", b"\1\xfe"), damage)
+
+
+def _captured(dice, log):
     for position, data in log.events.items():
-        received = moment((struct.unpack_from("<I", data)[0] + rng.choice([-2, 1, 600, 90_000])) * 10**6 + rng.randrange(2))
+        second = struct.unpack_from("<I", data)[0] + dice.pick(-2, 1, 600, 90_000)
+        received = moment(second * 10**6 + dice.randrange(2))
         damaged = [None, b"", data[:18], data[:-1], data + b"\0", data[:17] + b"\xff\xff" + data[19:]]
-        if data[4] in (15, 19) or rng.random() < 0.93:
+        if data[4] in (15, 19) or dice.chance(0.93):
             yield log.source_id, log.name, position, received, data
-        elif rng.random() < 0.8:
-            yield log.source_id, log.name, position - rng.choice([0, 0, 3]), received, rng.choice(damaged)
+        elif dice.chance(0.8):
+            yield log.source_id, log.name, position - dice.pick(0, 0, 3), received, dice.choice(damaged)
 
 
-def _archived(rng, logs):
-    ids = iter(rng.sample(range(1000), 200))
-    for log in [*logs[::2], *(_log_file(rng, source, FILE_NUMBERS[1]) for source in (1, 3))]:
+def _archived(dice, logs):
+    ids = iter(dice.sample(range(1000), 200))
+    for log in [*logs[::2], *(_log_file(dice, source, FILE_NUMBERS[1]) for source in (1, 3))]:
         content = log.content()
         half = content[: len(content) // 2]
         odd = [None, b"", b"\xfebin", b"not a log", half, half, content + bytes(40), content[:-1]]
-        for copy in [content, *rng.sample(odd, rng.randrange(3))]:
-            yield next(ids), log.source_id, log.name, datetime(2025, 2, rng.randrange(20, 28)), copy
+        for copy in [content, *dice.sample(odd, dice.randrange(3))]:
+            yield next(ids), log.source_id, log.name, datetime(2025, 2, dice.randrange(20, 28)), copy
 
 
-def _parsed(rng, events):
+def _parsed(dice, events):
     for event in binlog.decode(binlog.Event(*row[:3], row[4], row[3]) for row in events):
-        for c in event.changes if rng.random() < 0.95 else []:
-            kept = [image if rng.random() < 0.97 else None for image in (c.old_image, c.new_image)]
+        for change in event.changes if dice.chance(0.95) else []:
+            kept = [image if dice.chance(0.97) else None for image in (change.old_image, change.new_image)]
             images = [image and [cell._asdict() for cell in image] for image in kept]
-            yield *c.key, c.event_time, event.received_at, *c.names, c.op, *images
+            yield *change.key, change.event_time, event.received_at, *change.names, change.op, *images
 
 
-def _configs(rng):
+def _configs(dice):
     yield from [None, "", "[]", '{"dest": 5}', '{"filter": {"filters": [{"columns": [-1]}]}}', '{"filter": {"fil']
     yield from ["{}", '{"mysql": {"user": "", "port": 1, "host": null}, "dest": null, "filter": {"filters": null}}']
     for number in range(12):
-        rules = []
-        for database, table in rng.choices([*LAYOUTS, ("shop", ""), (None, "purchases"), ("SHOP", None)], k=rng.choice([1, 3, 12])):
-            width = len(ODD_TYPES) if database == "odd/db" else 10
-            where = expression(rng, width, rng.randrange(4)) if rng.random() < 0.8 else rng.choice([None, {"left": "$$99", "op": ""}])
-            rules.append({"database": database, "table": table, "columns": rng.choices(range(width), k=rng.randrange(3)), "where": where})
+        rules = [_rule(dice) for _ in range(dice.pick(1, 3, 12))]
         yield json.dumps({"dest": f"http://receiver{number % 3}.example/in", "filter": {"filters": rules}})
 
 
+def _rule(dice):
+    database, table = dice.pick(*LAYOUTS, ("shop", ""), (None, "purchases"), ("SHOP", None))
+    width = len(ODD_TYPES) if database == "odd/db" else 10
+    no_condition = dice.pick(None, {"left": "$$99", "op": ""})
+    return {
+        "database": database,
+        "table": table,
+        "columns": dice.choices(range(width), k=dice.randrange(3)),
+        "where": expression(dice, width, dice.randrange(4)) if dice.chance(0.8) else no_condition,
+    }
+
+
 def _catalog():
-    ledger = [("billing", "ledger", ordinal, *declared, True) for ordinal, declared in enumerate(LEDGER_DECLARED.items())]
+    ledger = [("billing", "ledger", ordinal, *column, True) for ordinal, column in enumerate(LEDGER_DECLARED.items())]
     return ledger + [("shop", "accounts", ordinal, f'[n"{ordinal}\t]', "text", False) for ordinal in (0, 1, 3, 7, 20)]
 
 
-def _listings(rng, logs):
+def _listings(dice, logs):
     for log in logs[3:]:
         for day in (8, 10, 12) if log.source_id != 3 else (12,):
             if day == 12 or binlog.file_no(log.name) < 10**6 or log.source_id == 4:
-                yield log.source_id, datetime(2025, 3, day), log.name, str(rng.randrange(log.end * (2 if day == 12 else 1)))
+                size = dice.randrange(log.end * (2 if day == 12 else 1))
+                yield log.source_id, datetime(2025, 3, day), log.name, str(size)
 
 
-def _replay_request(rng, number):
-    first, last = (_file_name(rng.randrange(999_997, 1_000_004)) for _ in range(2))
-    ends = rng.choice([None, first, last, last]), rng.choice([None, rng.randrange(20_000)])
-    return number, rng.choice([1, 2, 6, 9]), first, rng.randrange(10_000), *ends
+def _replay_request(dice, number):
+    first, last = (_file_name(dice.randrange(999_997, 1_000_004)) for _ in range(2))
+    end = dice.pick(None, first, last, last), dice.pick(None, dice.randrange(20_000))
+    return number, dice.pick(1, 2, 6, 9), first, dice.randrange(10_000), *end
 
 
-def _attempts(rng, addresses):
-    ids = iter(rng.sample(range(10**5), 10**4))
+def _attempts(dice, addresses):
+    ids = iter(dice.sample(range(10**5), 10**4))
     for address in [*addresses, (7, _file_name(1), 4)]:
-        for _ in range(0 if address[0] == 2 else rng.choice([0, 1, 1, 2, 5])):
-            posted = datetime(2025, 3, 12, 23, 50) + timedelta(seconds=20 * rng.randrange(60))
-            yield next(ids), *address, f"http://{rng.choice('aA')}.example", posted, rng.choice([200, 200, 202, 204, 503, None]), None
+        for _ in range(0 if address[0] == 2 else dice.pick(0, 1, 1, 2, 5)):
+            dest = f"http://{dice.pick('a', 'A')}.example"
+            posted = datetime(2025, 3, 12, 23, 50) + timedelta(seconds=20 * dice.randrange(60))
+            yield next(ids), *address, dest, posted, dice.pick(200, 200, 202, 204, 503, None), None
 
 
-def _dumped(rng, source, account):
-    place = _file_name(rng.choice([*FILE_NUMBERS, 1_000_002])), rng.randrange(20_000)
-    days = rng.choice([None, "0000-00-00", "1500-02-28"]), rng.choice(["0000-00-00 00:00:00", "2025-03-09 02:30:00"])
-    return source, *place, str(account), rng.choice(TEXTS), rng.choice([None, "", "NULL"]), "-3", "-0.50", *days, rng.choice([None, " ja"])
+def _dumped(dice, source, account):
+    place = _file_name(dice.pick(*FILE_NUMBERS, 1_000_002)), dice.randrange(20_000)
+    names = dice.choice(TEXTS), dice.pick(None, "", "NULL")
+    days = dice.pick(None, "0000-00-00", "1500-02-28"), dice.pick("0000-00-00 00:00:00", "2025-03-09 02:30:00")
+    return source, *place, str(account), *names, "-3", "-0.50", *days, dice.pick(None, " ja")
 
 
-def _order(rng, key):
-    price = rng.choice([*DOUBLES, None, float("nan"), float("inf"), float("-inf")])
-    day = rng.choice([None, datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 500_000)])
-    return key, rng.choice([None, -1, 99, 100]), rng.choice(["F", "F", "F", "f", None]), price, day, None
+def _order(dice, key):
+    price = dice.pick(*DOUBLES, None, float("nan"), float("inf"), float("-inf"))
+    day = dice.pick(None, datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 500_000))
+    return key, dice.pick(None, -1, 99, 100), dice.pick("F", "F", "F", "f", None), price, day, None
 
 
-def _with_copies(rng, rows):
-    return rows + rng.choices(rows, k=len(rows) // 10) + [rows[len(rows) // 2]] * 30
+def _with_copies(dice, rows):
+    return rows + dice.choices(rows, k=len(rows) // 10) + [rows[len(rows) // 2]] * 30

@@ -12,8 +12,7 @@ def assert_same_rows(frame, expected):
     """The same rows the same number of times, in any order. Doubles must match bit for bit."""
     found, wanted = (Counter(tuple(map(_comparable, row)) for row in rows) for rows in (rows_of(frame), expected))
     surplus, missing = (sorted(rows, key=repr) for rows in (found - wanted, wanted - found))
-    summary = f"{len(surplus)} surplus rows such as {surplus[:2]}; {len(missing)} of {len(wanted)} missing such as {missing[:2]}"
-    assert not (surplus or missing), summary
+    assert not (surplus or missing), f"{len(surplus)} surplus: {surplus[:2]}; {len(missing)} missing: {missing[:2]}"
 
 
 def _comparable(value):

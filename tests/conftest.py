@@ -1,5 +1,6 @@
 """The Spark session and the data that tests share."""
 
+import contextlib
 import os
 
 import pytest
@@ -10,17 +11,20 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that tries failed tasks again, in a time zone with daylight saving so that UTC slips show."""
-    session = (
+    """A session that tries failed tasks again, in a time zone with daylight saving so that UTC slips show.
+
+    It starts outside the repository, so its Python workers cannot import the library, as on a cluster.
+    """
+    builder = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

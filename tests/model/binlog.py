@@ -8,8 +8,22 @@ from datetime import datetime
 from itertools import groupby
 from types import SimpleNamespace
 
-from tests.model.cells import BLOBS, DECIMAL, FLOATS, INSTANTS, OPAQUE, STRINGS, TIMES, WHOLE, Cell, micros, moment, utf8
-
+from tests.model.cells import (
+    BLOBS,
+    DECIMAL,
+    FLOATS,
+    INSTANTS,
+    OPAQUE,
+    STRINGS,
+    TIMES,
+    WHOLE,
+    Cell,
+    micros,
+    moment,
+    utf8,
+)
+
+HEADER = struct.Struct("<IBIIIH")
 KINDS = {2: "statement", 15: "format", 19: "table_map"}
 OPS = {23: "insert", 24: "update", 25: "delete", 30: "insert", 31: "update", 32: "delete"}
 SUPPORTED = WHOLE | FLOATS | INSTANTS | TIMES | STRINGS | BLOBS | OPAQUE | {DECIMAL, 6}
@@ -122,7 +136,7 @@ def _decode_event(event, context):
     data = event.event_bytes
     if data is None or len(data) < 19:
         return "short_header"
-    second, event.event_type, event.server_id, event.size, event.end_pos, event.flags = struct.unpack("<IBIIIH", data[:19])
+    second, event.event_type, event.server_id, event.size, event.end_pos, event.flags = HEADER.unpack_from(data)
     event.time, event.kind = moment(second * 10**6), (KINDS | OPS).get(event.event_type, "other")
     if event.size != len(data):
         return "size_mismatch"
@@ -157,8 +171,10 @@ def _format(payload, position):
     closed = [int(number) for number in re.findall("[0-9]+", server)[:3]] >= [5, 6, 1]
     lengths = payload.take(max(len(payload.getvalue()) - 57 - 5 * closed, 0))
     kind = payload.take(5)[0] if closed else 0
-    fields = log_version, server, moment(created * 10**6) if created else None, header_length, ",".join(map(str, lengths))
-    return SimpleNamespace(pos=position, fields=fields, checksum_kind=kind, id_bytes=4 if lengths[18:19] == b"\6" else 6)
+    created_at = moment(created * 10**6) if created else None
+    fields = log_version, server, created_at, header_length, ",".join(map(str, lengths))
+    id_bytes = 4 if lengths[18:19] == b"\6" else 6
+    return SimpleNamespace(pos=position, fields=fields, checksum_kind=kind, id_bytes=id_bytes)
 
 
 def _statement(payload):
@@ -172,7 +188,7 @@ def _table_map(payload, position):
     names = payload.name(), payload.name()
     codes = payload.take(payload.count())
     metadata = Reader(payload.take(payload.count()))
-    columns = [(code, metadata.read(METADATA_BYTES.get(code, 0)), bit) for code, bit in zip(codes, payload.bits(len(codes)))]
+    columns = zip(codes, [metadata.read(METADATA_BYTES.get(code, 0)) for code in codes], payload.bits(len(codes)))
     return SimpleNamespace(pos=position, names=names, columns=tuple(columns))
 
 
@@ -229,7 +245,8 @@ def _value(payload, code, x=0, y=0):
     if code == 18:
         packed = payload.number(5, "big") - 2**39
         fraction = payload.number(fraction_bytes, "big") * 100 ** (3 - fraction_bytes)
-        return _calendar(*divmod(packed >> 22, 13), packed >> 17 & 31, packed >> 12 & 31, packed >> 6 & 63, packed & 63, fraction)
+        clock = packed >> 12 & 31, packed >> 6 & 63, packed & 63
+        return _calendar(*divmod(packed >> 22, 13), packed >> 17 & 31, *clock, fraction)
     if code in (7, 17):
         total = payload.number(4, "big" if code == 17 else "little") * 10**6
         total += payload.number(fraction_bytes, "big") * 100 ** (3 - fraction_bytes)

@@ -75,7 +75,8 @@ class Capture:
         for row in self.table("forward_configs"):
             verdict, config = cells.config_verdict(row.config_text)
             if verdict == "ok":
-                row.rules, row.dest = cells.rules_of(config), DEFAULT_DEST if config.get("dest") is None else config["dest"]
+                row.rules = cells.rules_of(config)
+                row.dest = DEFAULT_DEST if config.get("dest") is None else config["dest"]
                 valid.append(row)
         return grouped(valid, lambda row: row.source_id)
 

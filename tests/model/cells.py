@@ -203,7 +203,8 @@ def rules_of(config):
 
 def _has_shape(value, shape):
     if isinstance(shape, dict):
-        return type(value) is dict and all(value.get(key) is None or _has_shape(value[key], shape[key]) for key in shape)
+        given = [key for key in shape if type(value) is dict and value.get(key) is not None]
+        return type(value) is dict and all(_has_shape(value[key], shape[key]) for key in given)
     if isinstance(shape, list):
         return type(value) is list and all(_has_shape(member, shape[0]) for member in value)
     return type(value) is shape

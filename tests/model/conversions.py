@@ -49,4 +49,6 @@ def column_profile(data):
 
 
 def _converted(data, convert):
-    return [(*c.key, ordinal, cell.type_code, convert(cell)) for c in data.changes for ordinal, cell in enumerate(c.image)]
+    for change in data.changes:
+        for ordinal, cell in enumerate(change.image):
+            yield *change.key, ordinal, cell.type_code, convert(cell)

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from tests.model.binlog import INTEGER_BYTES
 from tests.model.capture import grouped
-from tests.model.cells import image_text, moment, text
+from tests.model.cells import double, image_text, moment, text
 
 INTEGER_TYPES = ["tinyint", "smallint", "int", "bigint"]
 EXPORTED_AS = {
@@ -35,7 +35,8 @@ def typed(image, readers):
 def row_events_only(data):
     for e in data.events:
         if e.changes:
-            yield *e.address, e.kind, 1 + (e.event_type >= 30), *e.table_map.names, e.row_flags, e.extra_hex, len(e.changes)
+            version = 1 + (e.event_type >= 30)
+            yield *e.address, e.kind, version, *e.table_map.names, e.row_flags, e.extra_hex, len(e.changes)
 
 
 def row_inserts(data):
@@ -92,7 +93,7 @@ def backfill_then_follow(data):
 
 
 def typed_table(data):
-    readers = [as_int, as_int, text, as_int, as_decimal, as_decimal, lambda cell: cell.d, text, as_moment, as_moment, text]
+    readers = [as_int, as_int, text, as_int, as_decimal, as_decimal, double, text, as_moment, as_moment, text]
     for event, c in _changes(data.events):
         codes, metadata, _ = zip(*event.table_map.columns)
         fits = codes in [(8, 8, 15, quantity, 246, 246, 5, 15, 18, 17, 252) for quantity in (2, 3)]
@@ -113,7 +114,8 @@ def typed_table_declared(data):
         return ",".join(label for bit, label in enumerate(marks) if cell.i >> bit & 1)
 
     readers = [as_int, unsigned, kind, as_decimal, as_decimal, text, unsigned, chosen, as_moment]
-    return [(*c.key, c.op, *typed(c.image, readers)) for _, c in _changes(data.events) if c.names == ("billing", "ledger")]
+    ledger = [c for _, c in _changes(data.events) if c.names == ("billing", "ledger")]
+    return [(*c.key, c.op, *typed(c.image, readers)) for c in ledger]
 
 
 def typed_export(data):

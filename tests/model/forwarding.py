@@ -35,7 +35,8 @@ def http_batches(data):
 
 
 def http_records(data):
-    return {(row.source_id, row.account_id, dumps(dict(sorted(vars(row).items())))) for row in data.table("account_dump")}
+    rows = data.table("account_dump")
+    return {(row.source_id, row.account_id, dumps(dict(sorted(vars(row).items())))) for row in rows}
 
 
 def redeliver_missing(data):
@@ -52,7 +53,8 @@ def delivery_reconcile(data):
         successes = [attempt.posted_at for attempt in attempts[address] if not attempt.failed]
         outcome = ["failed", "delivered", "repeated"][min(len(successes), 2)]
         outcome = "unknown_event" if not changes[address] else outcome if attempts[address] else "never_sent"
-        yield *address, len(changes[address]), len(attempts[address]), len(successes), outcome, min(successes, default=None)
+        counts = len(changes[address]), len(attempts[address]), len(successes)
+        yield *address, *counts, outcome, min(successes, default=None)
 
 
 def resume_points(data):
@@ -76,7 +78,9 @@ def endpoint_outages(data):
 
 
 def _forwarded(data, events):
-    return [(config.config_id, *e.address, config.dest, body) for e in events for config, _, body in bodies(data, e.changes)]
+    for event in events:
+        for config, _, body in bodies(data, event.changes):
+            yield config.config_id, *event.address, config.dest, body
 
 
 def _body(changes):

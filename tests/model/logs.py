@@ -20,7 +20,8 @@ def event_headers(data):
 def event_kinds(data):
     for (source, code, kind), events in grouped(data.events, lambda e: (e.source_id, e.event_type, e.kind)).items():
         version = 1 + (code >= 30) if code in OPS else None
-        yield source, -1 if code is None else code, kind, version, len(events), sum(len(e.event_bytes or b"") for e in events)
+        size = sum(len(e.event_bytes or b"") for e in events)
+        yield source, -1 if code is None else code, kind, version, len(events), size
 
 
 def log_formats(data):
@@ -83,12 +84,13 @@ def checksum_audit(data):
         return any(format and format.checksum_kind == 1 for format in formats)
 
     for file, events in grouped(filter(is_checked, data.events), lambda e: e.address[:2]).items():
-        bad = [e.start_pos for e in events if zlib.crc32(e.event_bytes[:-4]).to_bytes(4, "little") != e.event_bytes[-4:]]
+        bad = [e.start_pos for e in events if _checksum(e.event_bytes[:-4]) != e.event_bytes[-4:]]
         yield *file, len(events), len(bad), min(bad, default=None)
 
 
 def log_scan(data):
-    return [(*e.address, e.time, e.event_type, e.size, hashlib.md5(e.event_bytes).hexdigest()) for e in data.archived_events]
+    for e in data.archived_events:
+        yield *e.address, e.time, e.event_type, e.size, hashlib.md5(e.event_bytes).hexdigest()
 
 
 def log_file_check(data):
@@ -132,14 +134,17 @@ def log_gaps(data):
 def capture_backlog(data):
     captured = grouped((e for e in data.events if e.whole), lambda e: e.address[:2])
     for file, rows in grouped(data.table("log_listings"), lambda row: (row.source_id, row.log_file)).items():
-        listed, reached = max(int(row.file_size) for row in rows), max((e.start_pos + e.size for e in captured[file]), default=4)
+        listed = max(int(row.file_size) for row in rows)
+        reached = max((e.start_pos + e.size for e in captured[file]), default=4)
         yield *file, listed, reached, max(listed - reached, 0)
 
 
 def transactions(data):
     for found in _transactions(data):
         begin, end = found.begin, found.end
-        closing = (_outcome(end), end.start_pos, int((end.time - begin.time).total_seconds())) if end else ("unfinished", None, None)
+        closing = "unfinished", None, None
+        if end:
+            closing = _outcome(end), end.start_pos, int((end.time - begin.time).total_seconds())
         yield *begin.address, begin.time, *closing, len(found.tables), len(set(found.tables))
 
 
@@ -151,7 +156,8 @@ def table_groups(data):
             counts.update(tables)
             merged = tables.union(*(groups.get(table, ()) for table in tables))
             groups |= dict.fromkeys(merged, merged)
-    return [(*table, min(f"{db}.{name}" for _, db, name in group), len(group), counts[table]) for table, group in groups.items()]
+    for table, group in groups.items():
+        yield *table, min(f"{database}.{name}" for _, database, name in group), len(group), counts[table]
 
 
 def write_activity(data):
@@ -164,7 +170,8 @@ def write_activity(data):
 def event_hook(data):
     for e in data.events:
         if not e.fault:
-            detail = e.content.fields[1] if e.kind == "format" else _sql(e) if e.content else e.table_map and ".".join(e.table_map.names)
+            detail = ".".join(e.table_map.names) if e.table_map else _sql(e)
+            detail = e.content.fields[1] if e.kind == "format" else detail
             yield *e.address, e.event_type, e.kind, detail, len(e.changes) if e.event_type in OPS else None
 
 
@@ -174,12 +181,17 @@ def stream_offsets(data):
         yield source, events[-1].log_file, events[-1].start_pos + events[-1].size, *ends[-1]
 
 
+def _checksum(data):
+    return zlib.crc32(data).to_bytes(4, "little")
+
+
 def _sql(event):
     return event.content[-1] if event.kind == "statement" and not event.fault else None
 
 
 def _outcome(event):
-    return "committed" if event.event_type == 16 else {"COMMIT": "committed", "ROLLBACK": "rolled_back"}.get(_sql(event))
+    word = "COMMIT" if event.event_type == 16 else _sql(event)
+    return {"COMMIT": "committed", "ROLLBACK": "rolled_back"}.get(word)
 
 
 def _transactions(data):

@@ -41,7 +41,9 @@ def replica_of(changes):
     rows, last = {}, {}
     for row, action, change in touches(changes):
         rows[row], last[row] = after(rows.get(row), action, change), change
-    return [(*row, image_text(image), *last[row].address[1:], last[row].event_time) for row, image in rows.items() if image]
+    for row, image in rows.items():
+        if image:
+            yield *row, image_text(image), last[row].log_file, last[row].start_pos, last[row].event_time
 
 
 def replica_upsert(data):
@@ -70,7 +72,8 @@ def snapshot_merge(data):
             stored, image = rows.pop(key, None), after(None, action, change)
             if image:
                 kept = [n for n, cell in enumerate(image) if not cell.present] if stored and action == "update" else []
-                rows[key] = [*(stored[n] if n in kept else value for n, value in enumerate(typed(image, readers))), "log"]
+                values = [stored[n] if n in kept else value for n, value in enumerate(typed(image, readers))]
+                rows[key] = [*values, "log"]
     return [(source, *values) for (source, _), values in rows.items()]
 
 
@@ -108,7 +111,8 @@ def undo_changes(data):
         for number, c in enumerate(changes, start=1):
             undo_op = {"insert": "delete", "delete": "insert", "update": "update"}[c.op]
             is_complete = all(cell.present for cell in c.old_image or [])
-            yield source, number, *c.key[1:], c.table_name, undo_op, image_text(c.new_image), image_text(c.old_image), is_complete
+            images = image_text(c.new_image), image_text(c.old_image)
+            yield source, number, *c.key[1:], c.table_name, undo_op, *images, is_complete
 
 
 def image_continuity(data):
@@ -164,5 +168,6 @@ def hot_rows(data):
 def stream_change_rates(data):
     hours = grouped(data.changes, lambda c: (*c.names, c.event_time.replace(minute=0, second=0, microsecond=0)))
     for hour, changes in hours.items():
-        ops, late = Counter(c.op for c in changes), sum(c.received_at - c.event_time > timedelta(seconds=600) for c in changes)
+        ops = Counter(c.op for c in changes)
+        late = sum(c.received_at - c.event_time > timedelta(seconds=600) for c in changes)
         yield *hour, ops["insert"], ops["update"], ops["delete"], late

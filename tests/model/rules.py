@@ -36,7 +36,8 @@ def config_check(data):
 
 
 def rule_scope(data):
-    rules = [{"database": "shop"}, {"table": "accounts"}, {"database": "Shop", "table": "purchases"}, {}, {"database": "SHOP"}]
+    scopes = [("shop", ""), ("", "accounts"), ("Shop", "purchases"), ("", ""), ("SHOP", "")]
+    rules = [{"database": database, "table": table} for database, table in scopes]
     return [(*c.key, number, *c.names, c.op) for c, number, _ in _matched(data.changes, rules)]
 
 
@@ -69,7 +70,8 @@ def where_nested(data):
 def project_ordinals(data):
     picks = [("shop", "purchases", [4, 0, 4, 10]), ("shop", "accounts", [7, 0]), ("billing", "ledger", [])]
     rules = [dict(zip(("database", "table", "columns"), pick)) for pick in picks]
-    return [(*c.key, number, dumps(record(c, rule["columns"])["columns"])) for c, number, rule in _matched(data.changes, rules)]
+    for change, number, rule in _matched(data.changes, rules):
+        yield *change.key, number, dumps(record(change, rule["columns"])["columns"])
 
 
 def routed(data, changes):
@@ -97,7 +99,7 @@ def event_batches(data):
 
 
 def event_batches_before(data):
-    earlier = [replace(change, new_image=change.old_image) if change.op == "update" else change for change in data.changes]
+    earlier = [replace(c, new_image=c.old_image) if c.op == "update" else c for c in data.changes]
     for address, changes in grouped(earlier, lambda change: change.address).items():
         for config_id, found in grouped(routed(data, changes), lambda row: row[0].config_id).items():
             yield config_id, *address, len(found), dumps([sent | {"op": change.op} for _, _, change, sent in found])
@@ -117,7 +119,8 @@ def rule_filter_table(data):
     for order in data.table("orders"):
         if order.o_orderstatus == "F" and (order.o_custkey or 0) < 100:
             price = cells.text(Cell(5, is_null=order.o_totalprice is None, d=order.o_totalprice))
-            columns = [str(order.o_orderkey), price, order.o_orderdate.isoformat(" ", "seconds") if order.o_orderdate else ""]
+            day = order.o_orderdate.isoformat(" ", "seconds") if order.o_orderdate else ""
+            columns = [str(order.o_orderkey), price, day]
             yield order.o_orderkey, dumps({"database": "shop", "table": "orders", "columns": columns})
 
 

@@ -24,7 +24,7 @@ def squared_error(pairs):
 
 def test_few_distinct_rows_are_counted_exactly(spark, awkward_dir):
     changes = identified(capture.load(awkward_dir).changes)
-    touched = {(*c.names, period, c.source_id, c.row_id) for c in changes for period in (str(c.event_time.date()), "all")}
+    touched = {(*c.names, day, c.source_id, c.row_id) for c in changes for day in (str(c.event_time.date()), "all")}
     expected = [(*key, count) for key, count in Counter(row[:3] for row in touched).items()]
     assert_same_rows(replicas.distinct_rows_approx(spark, awkward_dir), expected)
 
@@ -61,7 +61,8 @@ def test_the_volume_forecast_beats_the_mean_and_never_looks_ahead(spark, data_ro
 
     rows = rows_of(forwarding.volume_forecast(spark, f"{data_root}/sf0.1"))
     hours = [TRAINING_END + timedelta(hours=number) for number in range(96)]
-    assert sorted(row[:3] for row in rows) == [(name, hour, hourly[name, hour]) for name in sorted(training) for hour in hours]
+    actual = [(name, hour, hourly[name, hour]) for name in sorted(training) for hour in hours]
+    assert sorted(row[:3] for row in rows) == actual
     for database, forecast in grouped(rows, lambda row: row[0]).items():
         assert min(row[3] for row in forecast) >= 0
         if training[database] >= 1000:
@@ -76,7 +77,8 @@ def test_failure_risks_beat_the_training_rate(spark, data_root):
     attempts = capture.load(f"{data_root}/sf0.1").attempts
     rate = fmean(attempt.failed for attempt in attempts if attempt.posted_at < TRAINING_END)
     rows = rows_of(forwarding.post_failure_model(spark, f"{data_root}/sf0.1"))
-    assert sorted(row[:2] for row in rows) == sorted((a.attempt_id, a.failed) for a in attempts if a.posted_at >= TRAINING_END)
+    scored = [(attempt.attempt_id, attempt.failed) for attempt in attempts if attempt.posted_at >= TRAINING_END]
+    assert sorted(row[:2] for row in rows) == sorted(scored)
     assert all(0 <= risk <= 1 for _, _, risk in rows)
     assert squared_error(row[1:] for row in rows) < 0.8 * squared_error((row[1], rate) for row in rows)
 

@@ -18,7 +18,7 @@ from tests.model import cells
 from tests.model.cells import Cell
 from tests.samples import frame
 
-DECIMALS = ["0.00", "-0.50", "10", "10.000", "-10.01", "9.99", "9007199254740993", "9" * 35 + "." + "0" * 29 + "1", "9" * 35]
+DECIMALS = ["0.00", "-0.50", "10", "10.000", "-10.01", "9.99", "9007199254740993", "9" * 35, f"{'9' * 35}.{1:030}"]
 CELLS = [
     *(Cell(8, i=value) for value in (0, -1, 10, 2**53, 2**63 - 1, -(2**63), 253_402_300_799, 253_402_300_800)),
     *(Cell(5, d=value) for value in (*DOUBLES, 10.0, -0.5, math.nan, -math.inf)),
@@ -80,6 +80,7 @@ def test_every_pair_of_cells_under_every_operator(spark, any_mode):
 
 def test_table_folders_are_plain_and_distinct(spark):
     names = [("shop", "a"), ("Shop", "a"), ("a.b", "c"), ("a", "b.c"), ("", ""), ("_x", "../ü=%"), ("_x", "../ö=%")]
-    folders = [name for (name,) in rows_of(frame(spark, names, "db_name string, table_name string").selectExpr(table_folder()))]
+    tables = frame(spark, names, "db_name string, table_name string")
+    folders = [name for (name,) in rows_of(tables.selectExpr(table_folder()))]
     assert len(set(folders)) == len(names)
     assert all(set(name) <= set("abcdefghijklmnopqrstuvwxyz0123456789.-") and name[0] != "." for name in folders)

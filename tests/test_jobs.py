@@ -1,5 +1,6 @@
 """The jobs that store events, changes and replicas: their side tables, and what a second run does."""
 
+import struct
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from unittest import mock
@@ -32,11 +33,13 @@ def test_a_folder_of_raw_files_is_scanned_into_events_and_verdicts(spark, awkwar
     scanned = scan_log_folder(spark, str(tmp_path / "logs"), folder)
     assert_same_rows(digests(scanned.events), model.expected_rows("log_scan", awkward_dir))
     landed = {file.file_id for file in latest}
-    assert_same_rows(scanned.files, [row[:-1] for row in model.expected_rows("log_file_check", awkward_dir) if row[0] in landed])
+    verdicts = model.expected_rows("log_file_check", awkward_dir)
+    assert_same_rows(scanned.files, [row[:-1] for row in verdicts if row[0] in landed])
 
 
 def test_every_event_is_either_sound_or_in_quarantine_with_its_bytes(spark, awkward_dir, folder):
-    parts, events = isolate_faults(read_table(spark, awkward_dir, "binlog_events"), folder), capture.load(awkward_dir).events
+    parts = isolate_faults(read_table(spark, awkward_dir, "binlog_events"), folder)
+    events = capture.load(awkward_dir).events
     for part, is_faulty in [(parts.sound, False), (parts.quarantine, True)]:
         expected = [(*event.address, event.event_bytes) for event in events if bool(event.fault) == is_faulty]
         assert_same_rows(part.select("source_id", "log_file", "start_pos", "event_bytes"), expected)
@@ -99,21 +102,24 @@ def test_declared_types(declaration, spark_type):
 def test_an_export_stores_typed_values_and_can_be_repeated(spark, folder):
     old = Table("app", "mixed", [(1,), (3,), (246, 4, 1), (10,), (17, 3), (19, 0), (4, 4), (16, 3, 0)])
     new = old._replace(columns=[(8,), (15, 9, 0), *old.columns[2:], (18, 0)])
-    rest = [writer.decimal("-1.5", 4, 1), writer.date(1500, 1, 2), writer.timestamp(1, 5000, 3), writer.time(-1, 30, 0, 0)]
-    rest += [b"\0\0\xc0\x3f", b"\5"]
+    rest = [writer.decimal("-1.5", 4, 1), writer.date(1500, 1, 2), writer.timestamp(1, 5000, 3)]
+    rest += [writer.time(-1, 30, 0, 0), struct.pack("<f", 1.5), b"\5"]
     log = people_log()
-    for table, image in [(old, [b"\1", writer.integer(7), *rest]), (new, [bytes(8), None, *rest, writer.datetime(2025, 3, 9, 2)])]:
-        log.table_map(table)
-        log.rows(table, "insert", [image])
+    log.table_map(old)
+    log.rows(old, "insert", [[b"\1", writer.integer(7), *rest]])
+    log.table_map(new)
+    log.rows(new, "insert", [[bytes(8), None, *rest, writer.datetime(2025, 3, 9, 2)]])
     log.event(30, b"")
     for _ in range(2):
         TypedExport(spark, folder).export(events_of(spark, log))
 
     export = TypedExport(spark, folder)
     [(names, stored)] = export.tables().items()
-    values = Decimal("-1.5"), date(1500, 1, 2), datetime(1970, 1, 1, 0, 0, 1, 5000, UTC), timedelta(hours=-30), 1.5, b"\5"
+    instant = datetime(1970, 1, 1, 0, 0, 1, 5000, UTC)
+    values = Decimal("-1.5"), date(1500, 1, 2), instant, timedelta(hours=-30), 1.5, b"\5"
     assert names == ("app", "mixed") and export.quarantine.read().count() == 1
-    assert_same_rows(stored.select(stored.columns[5:]), [(1, "7", *values, None), (0, None, *values, datetime(2025, 3, 9, 2))])
+    expected = [(1, "7", *values, None), (0, None, *values, datetime(2025, 3, 9, 2))]
+    assert_same_rows(stored.select(stored.columns[5:]), expected)
 
 
 def test_a_replica_is_the_same_for_any_order_and_repetition_of_merges(spark, awkward_dir, folder, monkeypatch):
@@ -135,7 +141,8 @@ def test_a_typed_replica_ignores_what_its_rows_already_reflect(spark, folder):
         change(30, [3, ABSENT, ABSENT], [4, "moved", ABSENT]),
     )
     replica = TypedReplica(spark, folder, "app", "people", columns)
-    replica.start_from(frame(spark, dump, "source_id long, log_file string, log_pos long, id string, name string, age string"))
+    schema = "source_id bigint, log_file string, log_pos bigint, id string, name string, age string"
+    replica.start_from(frame(spark, dump, schema))
     for _ in range(2):
         replica.merge(changes)
         rows = sorted(rows_of(replica.rows().drop("source_id")))

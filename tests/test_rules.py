@@ -1,7 +1,6 @@
 """Rules on changes and on plain tables."""
 
 import json
-import random
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
@@ -89,16 +88,16 @@ def test_a_plain_table_is_judged_and_printed_like_its_log(spark):
         "n boolean": [(True, Cell(8, i=1))],
         "o array<int>": [([1, 2], Cell(15, s="[1,2]"))],
     }
-    rng = random.Random(3)
-    rows = [[rng.choice([*values, (None, Cell(8, is_null=True))]) for values in columns.values()] for _ in range(60)]
-    entries = [{}, *({"columns": [0], "where": awkward.expression(rng, len(columns), 1)} for _ in range(14))]
+    dice = awkward.Dice(3)
+    rows = [[dice.pick(*values, (None, Cell(8, is_null=True))) for values in columns.values()] for _ in range(60)]
+    entries = [{}, *({"columns": [0], "where": awkward.expression(dice, len(columns), 1)} for _ in range(14))]
     table = frame(spark, [[value for value, _ in row] for row in rows], ", ".join(columns))
-    expected = [
-        (number, cells.dumps({"database": "d'b", "table": "t", "columns": list(map(cells.text, image[: 1 if entry else None]))}))
-        for image in ([cell for _, cell in row] for row in rows)
-        for number, entry in enumerate(entries)
-        if cells.holds(entry.get("where"), image)
-    ]
+    expected = []
+    for image in ([cell for _, cell in row] for row in rows):
+        for number, entry in enumerate(entries):
+            if cells.holds(entry.get("where"), image):
+                texts = [cells.text(cell) for cell in (image[:1] if entry else image)]
+                expected.append((number, cells.dumps({"database": "d'b", "table": "t", "columns": texts})))
     assert_same_rows(route_table(table, "d'b", "t", parse_rules(entries)).select("rule_idx", "record"), expected)
 
 

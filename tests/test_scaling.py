@@ -23,7 +23,7 @@ def plan_of(result):
 @pytest.mark.parametrize("splitting", ["none", "hot", "too many hot", "all"])
 def test_scans_give_the_same_answers_however_groups_are_split(spark, configure, monkeypatch, splitting):
     rng = random.Random(4)
-    rows = [(rng.choice("aaaabbc"), turn, rng.choice([None] * 9 + [turn]), rng.randrange(3)) for turn in range(-200, 200)]
+    rows = [(rng.choice("aaaabbc"), n, rng.choice([None] * 9 + [n]), rng.randrange(3)) for n in range(-200, 200)]
     expected = []
     for key, members in grouped(rows, lambda row: row[0]).items():
         _, turns, values, steps = zip(*members)
@@ -73,12 +73,14 @@ def test_components_of_a_chain_a_star_and_a_single_node(spark):
     edges = [(node, node + 1) for node in range(39)] + [(40, node) for node in range(40, 60)]
     labelled = graphs.with_components(spark.range(61).toDF("node"), frame(spark, edges, "a bigint, b bigint"))
     components = grouped(rows_of(labelled.select("node", "component")), lambda row: row[1]).values()
-    assert sorted(sorted(node for node, _ in members) for members in components) == [[*range(40)], [*range(40, 60)], [60]]
+    found = sorted(sorted(node for node, _ in members) for members in components)
+    assert found == [[*range(40)], [*range(40, 60)], [60]]
 
 
-def test_replay_requests_that_span_many_pages(spark, awkward_dir, monkeypatch):
+def test_replay_requests_that_span_and_share_many_pages(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(offsets, "PAGE_BYTES", 200)
     monkeypatch.setattr(offsets, "PAGES_PER_RUN", 7)
+    monkeypatch.setattr(offsets, "REQUESTS_PER_SALT", 1)
     assert_same_rows(logs.log_seek(spark, awkward_dir), model.expected_rows("log_seek", awkward_dir))
 
 

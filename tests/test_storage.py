@@ -47,7 +47,7 @@ def test_an_empty_partitioned_table_keeps_its_schema_for_later_runs(spark, folde
 
 
 def test_a_large_merged_table_is_rewritten_only_now_and_then(spark, folder):
-    table = MergedTable(spark, folder, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    table = MergedTable(spark, folder, "id long, n long", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     table.ALWAYS_REWRITE_BYTES, table.MAX_INCREMENTS = 0, 2
     table.merge(spark.range(5000).selectExpr("id", "0L AS n"))
     for merges, superseded in enumerate([0, 0, 3], start=1):
@@ -56,12 +56,17 @@ def test_a_large_merged_table_is_rewritten_only_now_and_then(spark, folder):
         assert_same_rows(table.merged().where("id < 2"), [(0, merges), (1, 0)])
 
 
-def test_a_staged_table_lies_in_the_shared_folder_until_its_block_ends(spark):
-    shared = Path(urlsplit(workspace.new_folder(spark, "probe")).path).parent
-    with workspace.staged(spark.range(3)) as rows:
-        file = Path(urlsplit(rows.inputFiles()[0]).path)
-        assert rows.count() == 3 and file.is_relative_to(shared)
-    assert shared.exists() and not file.parent.exists()
+def test_a_scope_removes_only_the_scratch_tables_made_within_it(spark):
+    def make_table():
+        tables.append(Path(urlsplit(workspace.materialize(spark.range(3)).inputFiles()[0]).path).parent)
+
+    tables, shared = [], Path(urlsplit(workspace.new_folder(spark, "probe")).path).parent
+    make_table()
+    with workspace.scratch_scope():
+        workspace.run_together(spark, [make_table, make_table])
+        assert all(table.exists() and table.parent == shared for table in tables)
+    make_table()
+    assert [table.exists() for table in tables] == [True, False, False, True]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

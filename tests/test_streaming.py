@@ -50,7 +50,8 @@ def test_batch_boundaries_copies_and_restarts_do_not_change_the_changes(spark, a
         batch = [row for row in rows if first <= row[2] < last or (row[2] < first and row[2] % 3 == 0)]
         run(followers.follow_events, land(batch), ChangeTable(spark, folder))
     table = ChangeTable(spark, folder)
-    assert_same_rows(table.changes().drop("server_id", "file_id"), model.expected_rows("stream_schema_state", awkward_dir))
+    changes = model.expected_rows("stream_schema_state", awkward_dir)
+    assert_same_rows(table.changes().drop("server_id", "file_id"), changes)
     faults = [row[:4] for row in model.expected_rows("error_isolation", awkward_dir)]
     assert_same_rows(table.quarantine().drop("file_id", "event_bytes"), faults)
 
@@ -96,7 +97,8 @@ def test_each_change_comes_from_the_first_landed_copy_that_holds_it(spark, tmp_p
             (source / f"{file_id}@bin.000001").write_bytes(people_log(*names).content())
         run(followers.follow_log_files, stream_log_files(spark, str(source.parent)), ChangeTable(spark, folder))
     table = ChangeTable(spark, folder)
-    assert_same_rows(table.changes().select("file_id", "new_cells"), [(1, '["1","a"]'), (2, '["2","b"]'), (3, '["3","c"]')])
+    expected = [(1, '["1","a"]'), (2, '["2","b"]'), (3, '["3","c"]')]
+    assert_same_rows(table.changes().select("file_id", "new_cells"), expected)
     assert_same_rows(table.files.read().select("file_id", "label"), [(1, "files-0"), (2, "files-0"), (3, "files-1")])
 
 
@@ -132,7 +134,8 @@ def test_rates_survive_a_failure_after_the_counts_were_stored(spark, land, folde
 
 
 def test_positions_never_move_backwards(spark, land, folder):
-    newer, older, unfinished = people_log(name="bin.1000000"), people_log("ann", name="bin.999999"), people_log(source_id=2)
+    newer, older = people_log(name="bin.1000000"), people_log("ann", name="bin.999999")
+    unfinished = people_log(source_id=2)
     newer.statement("ROLLBACK")
     begin = newer.statement("BEGIN")
     older.commit()

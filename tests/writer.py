@@ -103,7 +103,8 @@ class LogFile:
 
     def table_map(self, table, padding=False):
         names = b"".join(prefixed(name) + b"\0" for name in (table.database, table.name))
-        codes, metadata = bytes(column[0] for column in table.columns), b"".join(bytes(column[1:]) for column in table.columns)
+        codes = bytes(column[0] for column in table.columns)
+        metadata = b"".join(bytes(column[1:]) for column in table.columns)
         nullable = bitmap([ordinal % 3 > 0 for ordinal in range(len(codes))], padding)
         layout = count(len(codes)) + codes + count(len(metadata)) + metadata + nullable
         return self.event(19, integer(table.table_id, self.id_bytes) + b"\1\0" + names + layout)
