@@ -15,10 +15,7 @@ def log_place(log_file: Sql = "log_file", position: Sql = "start_pos", row_idx:
     return f"named_struct('file_no', {file_number(log_file)}, 'start_pos', {position}, 'row_idx', {row_idx})"
 
 
-def log_stretch(place: Sql, stretch_bytes: int = 16 * 2**20) -> Sql:
-    """The stretch of log that holds a place. Stretches sort in log order, and their size bounds their rows."""
-    return f"named_struct('file_no', {place}.file_no, 'block', {place}.start_pos DIV {stretch_bytes})"
-
-
 EVENT_PLACE = log_place()
 CHANGE_PLACE = log_place(row_idx="row_idx")
+# The stretches of log that hold a ``place``, from coarse to fine: its run of 64 files, and its 4 MiB within a file.
+LOG_STRETCHES = ("coalesce(place.file_no DIV 64, -1)", f"struct(place.file_no, place.start_pos DIV {4 * 2**20})")

@@ -1,6 +1,7 @@
 """Stored tables of inserts, updates and deletes, loaded from captured events or from log files."""
 
 import uuid
+from collections.abc import Set
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ _ROWS_SCHEMA = (
     "op string, old_cells string, new_cells string, map_pos bigint, file_id bigint, "
     "fault string, event_bytes binary, part string"
 )
+# The row_idx of a quarantined event, so that it has a key like any change.
 _WHOLE_EVENT = -1
 
 
@@ -84,7 +86,7 @@ class ChangeTable(_StoredChanges):
             stored = materialize(rows)
             first = repeats.join(stored, "left_semi").groupBy(*CHANGE).agg(F.expr("min_by(struct(*), file_id) AS row"))
             rows = repeats.join(stored, "left_anti").unionByName(first.select("row.*"))
-        self._add_new(rows, files, label)
+        self._add_new(rows, files, label, captured=self._rows.labels() - self.files.labels())
         self._record(files, label)
 
     @scratch_scope()
@@ -105,11 +107,14 @@ class ChangeTable(_StoredChanges):
             )
         )
 
-    def _add_new(self, rows: DataFrame, origins: DataFrame, label: str) -> None:
-        """Append the rows that aren't stored yet. Only loads that held one of the same files are searched."""
-        names = origins.select(*FILE).distinct()
-        if self.files.exists() and (loads := _labels(self.files.read().join(names, list(FILE), "left_semi"))):
-            stored = self._rows.read(loads).join(names, list(FILE), "left_semi")
+    def _add_new(self, rows: DataFrame, origins: DataFrame, label: str, captured: Set[str] = frozenset()) -> None:
+        """Append the rows that neither the ``captured`` writes nor earlier loads of the same files have stored."""
+        names, searched = origins.select(*FILE).distinct(), set(captured)
+        if self.files.exists():
+            loads = self.files.read().join(names, list(FILE), "left_semi").select("label").distinct()
+            searched.update(load.label for load in loads.collect())
+        if searched:
+            stored = self._rows.read(searched).join(names, list(FILE), "left_semi")
             rows = Lookup(stored.select(*CHANGE), CHANGE).join(rows, "left_anti")
         self._rows.append(rows, label)
 
@@ -137,8 +142,8 @@ class ArchiveMirror(_StoredChanges):
         return count
 
     def _read(self) -> DataFrame:
-        loaded = self.files.read()
-        return Lookup(log_files.superseded_copies(loaded), COPY).join(self._rows.read(_labels(loaded)), "left_anti")
+        rows = self._rows.read(self.files.labels())
+        return Lookup(log_files.superseded_copies(self.files.read()), COPY).join(rows, "left_anti")
 
 
 def _table_rows(log: EventLog) -> DataFrame:
@@ -150,8 +155,3 @@ def _table_rows(log: EventLog) -> DataFrame:
     )
     kept = ("event_time", "server_id", "table_map.map_pos", "file_id", "fault", "event_bytes", "part")
     return with_image_texts(expand(events, *kept, keep_empty=True).fillna(_WHOLE_EVENT, ["row_idx"]))
-
-
-def _labels(loaded_files: DataFrame) -> list[str]:
-    """The loads that some files came in; there is one per run or batch, however many files it had."""
-    return [label for (label,) in loaded_files.select("label").distinct().collect()]

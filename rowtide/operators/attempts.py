@@ -15,8 +15,8 @@ from rowtide.workspace import materialize
 
 # Only status 200 is a success; 202, 204 and no reply are not.
 SUCCEEDED = "(http_status <=> 200)"
-# A receiver's posts are split by the minute, since it can only be sent so many in one.
-MINUTE_OF_POST = f"{times.epoch_hour('posted_at')} * 60 + minute(posted_at)"
+# A receiver's posts are split by the day and then by the minute, since it can only be sent so many in one.
+POST_STRETCHES = ("date(posted_at)", f"{times.epoch_hour('posted_at')} * 60 + minute(posted_at)")
 
 
 def tally(attempts: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def first_statuses(attempts: DataFrame, count: int) -> DataFrame:
 
 def outages(attempts: DataFrame, min_failures: int = 5) -> DataFrame:
     """Each run of at least ``min_failures`` consecutive failures at one destination, and when it recovered."""
-    posts = OrderedGroups.all_split(attempts, ["dest"], ["posted_at", "attempt_id"], MINUTE_OF_POST)
+    posts = OrderedGroups.all_split(attempts, ["dest"], ["posted_at", "attempt_id"], POST_STRETCHES)
     # A run is named by the number of successes before it, and the success that ends it is counted into it.
     runs = (
         posts.scan(before={"follows_success": SUCCEEDED}, totals={"successes": f"int({SUCCEEDED})"})

@@ -72,8 +72,8 @@ class EventLog:
         """Each file's distinct events, or only those of ``event_types``, with their headers."""
         stretch_bytes = int(self.events.sparkSession.conf.get(STRETCH_SETTING, str(STRETCH_BYTES)))
         events = payloads.of_types(self.events, *event_types) if event_types else self.events
-        stretch = f"start_pos DIV {stretch_bytes}"
-        files = OrderedGroups.split_if_hot(events, self.file_key, ["start_pos"], stretch, self.census)
+        stretches = [f"start_pos DIV {stretch_bytes}"]
+        files = OrderedGroups.split_if_hot(events, self.file_key, ["start_pos"], stretches, self.census)
         return files.transform(payloads.with_header)
 
     def with_formats(self, *event_types: int) -> OrderedGroups:

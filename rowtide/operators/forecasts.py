@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions import times
 from rowtide.functions.sql import Sql
-from rowtide.operators.attempts import MINUTE_OF_POST, SUCCEEDED
+from rowtide.operators.attempts import POST_STRETCHES, SUCCEEDED
 from rowtide.operators.lookups import Lookup
 from rowtide.operators.ordered import OrderedGroups
 from rowtide.schemas import ADDRESS
@@ -98,7 +98,7 @@ def _situations(attempts: DataFrame) -> DataFrame:
     instants = attempts.groupBy("dest", "posted_at").agg(
         F.count("*").alias("posts"), F.expr(f"count_if(NOT {SUCCEEDED}) AS failures")
     )
-    history = OrderedGroups.all_split(instants, ["dest"], ["posted_at"], MINUTE_OF_POST).scan(
+    history = OrderedGroups.all_split(instants, ["dest"], ["posted_at"], POST_STRETCHES).scan(
         before={"failed_at": "if(failures > 0, posted_at, NULL)", "passed_at": "if(failures = 0, posted_at, NULL)"}
     )
     run_seconds = "CAST(posted_at - if(is_failing, passed_at, failed_at) AS DECIMAL(19, 6))"

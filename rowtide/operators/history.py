@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowtide.codes import EventType
 from rowtide.functions.cells import ABSENT_CELL, as_text, differ, is_blank
-from rowtide.functions.positions import CHANGE_PLACE, file_number, log_stretch
+from rowtide.functions.positions import CHANGE_PLACE, LOG_STRETCHES, file_number
 from rowtide.functions.records import ABSENT_JSON, cell_json, image_text, json_array
 from rowtide.functions.sql import Sql
 from rowtide.operators import changes as change_ops
@@ -95,7 +95,7 @@ def inserts_with_parent(
         "coalesce(parent_id, start_pos) AS key",
     )
     rows = children.unionByName(parents, allowMissingColumns=True)
-    families = OrderedGroups.split_if_hot(rows, ["source_id", "key"], ["place", "is_parent"], log_stretch("place"))
+    families = OrderedGroups.split_if_hot(rows, ["source_id", "key"], ["place", "is_parent"], LOG_STRETCHES)
     values = ", ".join(f"if(parent_found AND NOT {is_blank(name)}, {name}, NULL)" for name in names)
     return (
         families.scan(before={name: name for name in ["alive", *names]})
@@ -216,4 +216,4 @@ def _decided_cell(ordinal: int) -> Sql:
 
 
 def _by_row(row_touches: DataFrame) -> OrderedGroups:
-    return OrderedGroups.split_if_hot(row_touches, ROW, ["place"], log_stretch("place"))
+    return OrderedGroups.split_if_hot(row_touches, ROW, ["place"], LOG_STRETCHES)

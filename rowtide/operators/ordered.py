@@ -3,7 +3,8 @@
 Reading a log is full of questions such as "which table map came last?" or "what was this row's previous
 change?". A window answers them, but it puts each group into one task, and one source, file or row may hold a
 large part of all the data. Such a group is cut into *stretches*, consecutive ranges of its order. Windows
-then run inside each stretch, and only one summary row per stretch is passed along the whole group.
+then run inside each stretch, and only one summary row per stretch is passed along the group. Where those
+are still many, they are cut into longer stretches in turn.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowtide.functions.positions import log_stretch
+from rowtide.functions.positions import LOG_STRETCHES
 from rowtide.functions.sql import Sql
 from rowtide.workspace import materialize
 
@@ -26,7 +27,6 @@ MAX_HOT_GROUPS = 10_000
 # Decoding and replay cost far more per byte than adaptive execution assumes, so it would merge a modest input
 # into too few tasks. Within this range of rows per core, the number of tasks is set here instead.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 2_000, 250_000
-_STRETCH = "stretch_"
 
 
 @dataclass(frozen=True)
@@ -71,24 +71,32 @@ class Census:
 class OrderedGroups:
     """Rows in groups with a total order, held as the groups that fit one task and the ones that are split.
 
-    A ``stretch`` is given as an expression over the ``order`` columns that never falls as they rise and that
-    has a bounded number of rows per value. Columns that rows are grouped by must not be null.
+    ``stretches`` are expressions over the ``order`` columns, from coarse to fine, that never fall as those rise.
+    Each value of one must cover a bounded number of values of the next, or of rows. Columns that rows are
+    grouped by must not be null.
     """
 
     group: Sequence[str]
     order: Sequence[str]
     whole: DataFrame | None
     split: DataFrame | None
-    stores_summaries: bool = False
+    levels: Sequence[str]
+    stores_summaries: bool
 
     @classmethod
-    def all_split(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], stretch: Sql) -> Self:
+    def all_split(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], stretches: Sequence[Sql]) -> Self:
         """For one scan of groups that are few and large by nature, such as sources. Copies are not removed."""
-        return cls(group, order, whole=None, split=rows.selectExpr("*", f"{stretch} AS {_STRETCH}"))
+        levels = _levels(stretches)
+        return cls(group, order, None, rows.withColumns(levels), list(levels), stores_summaries=False)
 
     @classmethod
     def split_if_hot(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], stretch: Sql, census: Census | None = None
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        stretches: Sequence[Sql],
+        census: Census | None = None,
     ) -> Self:
         """For many groups of which a few may be hot. Rows that agree in group and order count once.
 
@@ -98,24 +106,23 @@ class OrderedGroups:
         """
         census = census or Census.of(rows.groupBy(*group).count())
         whole, split = census.separate(rows, list(group))
-        identity = [*group, *order]
+        identity, levels = [*group, *order], _levels(stretches)
         if whole is not None:
             whole = census.partition(whole, *group).dropDuplicates(identity)
         if split is not None:
-            stretched = materialize(split.dropDuplicates(identity)).selectExpr("*", f"{stretch} AS {_STRETCH}")
-            split = census.partition(stretched, *group, _STRETCH)
-        return cls(group, order, whole, split, stores_summaries=True)
+            split = census.partition(materialize(split.dropDuplicates(identity)).withColumns(levels), *group, *levels)
+        return cls(group, order, whole, split, list(levels), stores_summaries=True)
 
     @property
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
         if self.split is None:
             return self.whole
-        split = self.split.drop(_STRETCH)
+        split = self.split.drop(*self.levels)
         return split if self.whole is None else self.whole.unionByName(split)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        """Apply a row-wise step that adds columns or drops rows."""
+        """Apply a row-wise step, which must keep the columns that it is given."""
         return self._apply(step, step)
 
     def scan(
@@ -132,8 +139,8 @@ class OrderedGroups:
         value in an earlier row; ``after`` gives its value in the next row; ``totals`` gives its sum, over
         values that are never null, up to and including this row.
         """
-        scan = _Scan([*self.group, *within], list(self.order), before or {}, after or {}, totals or {})
-        return self._apply(scan.over_groups, lambda rows: scan.over_stretches(rows, self.stores_summaries))
+        scan = _Scan([*self.group, *within], self.order, before or {}, after or {}, totals or {})
+        return self._apply(scan.over, lambda rows: scan.over(rows, self.levels, self.stores_summaries))
 
     def _apply(self, on_whole: Callable[[DataFrame], DataFrame], on_split: Callable[[DataFrame], DataFrame]) -> Self:
         return replace(
@@ -145,47 +152,48 @@ class OrderedGroups:
 
 def by_source(rows: DataFrame, *further_keys: str) -> OrderedGroups:
     """Each source's rows, or those of its ``further_keys``, in the order of their ``place`` in the log."""
-    return OrderedGroups.all_split(rows, ["source_id", *further_keys], ["place"], log_stretch("place"))
+    return OrderedGroups.all_split(rows, ["source_id", *further_keys], ["place"], LOG_STRETCHES)
 
 
 @dataclass(frozen=True)
 class _Scan:
-    keys: list[str]
-    order: list[str]
+    keys: Sequence[str]
+    order: Sequence[str]
     before: Mapping[str, Sql]
     after: Mapping[str, Sql]
     totals: Mapping[str, Sql]
 
-    def over_groups(self, rows: DataFrame) -> DataFrame:
-        return self._with_inputs(rows).withColumns(self._along(Window.partitionBy(self.keys).orderBy(self.order)))
-
-    def over_stretches(self, rows: DataFrame, store_summaries: bool) -> DataFrame:
-        rows, stretch_keys = self._with_inputs(rows), [*self.keys, _STRETCH]
-        outside = self._outside_each_stretch(rows)
-        inside = self._along(Window.partitionBy(stretch_keys).orderBy(self.order))
-        combined = {name: F.coalesce(inside[name], f"outside_{name}") for name in self.before}
-        combined |= {name: inside[name] + F.col(f"outside_{name}") for name in self.totals}
-        is_last = F.isnull(F.lead(_STRETCH).over(Window.partitionBy(stretch_keys).orderBy(self.order)))
-        combined |= {name: F.when(is_last, F.col(f"outside_{name}")).otherwise(inside[name]) for name in self.after}
-        joined = rows.join(materialize(outside) if store_summaries else outside, stretch_keys)
-        return joined.withColumns(combined).drop(*(f"outside_{name}" for name in combined))
-
-    def _outside_each_stretch(self, rows: DataFrame) -> DataFrame:
-        """What the other stretches of its group contribute to each stretch."""
+    def over(self, rows: DataFrame, levels: Sequence[str] = (), store_summaries: bool = False) -> DataFrame:
+        """Scan whole groups, or else each stretch by itself and add what lies outside it."""
+        inputs = {**self.before, **self.after, **self.totals}
+        rows = rows.withColumns({name: F.expr(value) for name, value in inputs.items()})
+        window = Window.partitionBy(*self.keys, *levels).orderBy(*self.order)
+        inside = self._along(window)
+        if not levels:
+            return rows.withColumns(inside)
+
+        outside = self._outside_each_stretch(rows, levels)
+        joined = rows.join(materialize(outside) if store_summaries else outside, [*self.keys, *levels])
+        is_last = F.isnull(F.lead(levels[0]).over(window))
+        combined = {
+            **{name: F.coalesce(inside[name], _outside(name)) for name in self.before},
+            **{name: F.when(is_last, F.col(_outside(name))).otherwise(inside[name]) for name in self.after},
+            **{name: inside[name] + F.col(_outside(name)) for name in self.totals},
+        }
+        return joined.withColumns(combined).drop(*map(_outside, combined))
+
+    def _outside_each_stretch(self, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+        """What the rest of its group contributes to each stretch: the same scan, over one summary per stretch."""
         place = F.struct(*self.order)
-        summaries = rows.groupBy(*self.keys, _STRETCH).agg(
+        summaries = rows.groupBy(*self.keys, *levels).agg(
             *(F.max_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in self.before),
             *(F.min_by(name, place).alias(name) for name in self.after),
             *(F.sum(name).alias(name) for name in self.totals),
         )
-        outside = self._along(Window.partitionBy(self.keys).orderBy(_STRETCH))
-        outside |= {name: outside[name] - F.col(name) for name in self.totals}
-        contributions = [value.alias(f"outside_{name}") for name, value in outside.items()]
-        return summaries.select(*self.keys, _STRETCH, *contributions)
-
-    def _with_inputs(self, rows: DataFrame) -> DataFrame:
-        inputs = {**self.before, **self.after, **self.totals}
-        return rows.withColumns({name: F.expr(value) for name, value in inputs.items()})
+        wanted = [{_outside(name): name for name in names} for names in (self.before, self.after, self.totals)]
+        scanned = _Scan(self.keys, levels, *wanted).over(summaries, levels[:-1])
+        earlier_totals = {_outside(name): F.col(_outside(name)) - F.col(name) for name in self.totals}
+        return scanned.withColumns(earlier_totals).drop(*self.before, *self.after, *self.totals)
 
     def _along(self, window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -195,3 +203,11 @@ class _Scan:
             **{name: F.lead(name).over(window) for name in self.after},
             **{name: F.sum(name).over(so_far) for name in self.totals},
         }
+
+
+def _levels(stretches: Sequence[Sql]) -> dict[str, Column]:
+    return {f"stretch_{level}": F.expr(stretch) for level, stretch in enumerate(stretches)}
+
+
+def _outside(name: str) -> str:
+    return f"outside_{name}"

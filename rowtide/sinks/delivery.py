@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.positions import EVENT_PLACE, file_number, log_stretch
+from rowtide.functions.positions import EVENT_PLACE, LOG_STRETCHES, file_number
 from rowtide.functions.sql import quoted
 from rowtide.operators.ordered import OrderedGroups
 from rowtide.schemas import ADDRESS
@@ -85,7 +85,7 @@ class Delivery:
             yield requests
             return
         placed = requests.selectExpr("*", f"{EVENT_PLACE} AS place")
-        numbered = OrderedGroups.all_split(placed, lane, ["place"], log_stretch("place")).scan(totals={"turn": "1"})
+        numbered = OrderedGroups.all_split(placed, lane, ["place"], LOG_STRETCHES).scan(totals={"turn": "1"})
         waves = numbered.rows.selectExpr("* EXCEPT (place, turn)", f"(turn - 1) DIV {self.wave_size} AS wave")
         stored = materialize(waves.hint("rebalance", "wave"), partition_by=["wave"])
         for number in range(ceil(longest / self.wave_size)):

@@ -1,5 +1,6 @@
 """The task-side half of delivery: post each request of a partition in turn, with retries."""
 
+import logging
 import time
 from collections.abc import Iterator
 from contextlib import closing
@@ -22,6 +23,8 @@ OUTCOME_SCHEMA = (
     "recorded_url string, recorded_headers map<string,string>, recorded_body string"
 )
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -70,7 +73,11 @@ def _post_batch(batch: pa.RecordBatch, transport: Transport, retry: RetryPolicy)
 
 
 def _post_with_retries(request: Request, transport: Transport, retry: RetryPolicy) -> tuple[int, Reply]:
-    while (reply := transport.post(request)).status != 200 and request.try_no < retry.tries:
+    while (reply := transport.post(request)).status != 200:
+        answer = reply.error or f"status {reply.status}"
+        _log.info("try %d of request %s failed: %s", request.try_no, request.headers[KEY_HEADER], answer)
+        if request.try_no == retry.tries:
+            break
         time.sleep(retry.pause_seconds * 2 ** (request.try_no - 1))
         request = request._replace(try_no=request.try_no + 1)
     return request.try_no, reply

@@ -65,6 +65,10 @@ class StoredTable:
         """Whether a write with this non-empty ``label`` has been completed."""
         return bool(label) and any(self._is_complete(commit) for commit in self._commits() if commit["label"] == label)
 
+    def labels(self) -> set[str]:
+        """The labels of the writes that make up the table."""
+        return {commit["label"] for commit in self._current()}
+
     def superseded(self) -> list[str]:
         """The folders before the latest snapshot, which may be expired once running queries are done with them."""
         current = self._current()

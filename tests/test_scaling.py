@@ -30,7 +30,8 @@ def test_scans_give_the_same_answers_however_groups_are_split(spark, configure,
         earlier = accumulate([None, *values], lambda latest, value: latest if value is None else value)
         expected += zip([key] * len(turns), turns, earlier, [*values[1:], None], accumulate(steps))
 
-    schema, arguments = "key string, turn int, value int, step int", (["key"], ["turn"], "turn DIV 7")
+    schema = "key string, turn int, value int, step int"
+    arguments = ["key"], ["turn"], ["turn DIV 50", "turn DIV 7"]
     if splitting == "all":
         groups = OrderedGroups.all_split(frame(spark, rows, schema), *arguments)
     else:
@@ -47,7 +48,7 @@ def test_a_group_with_a_third_of_the_rows_is_found_and_spread(spark, configure):
         pytest.skip("a third is no more than one core's share")
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id DIV 30) AS key", "id AS turn")
     assert rows_of(Census.of(rows.groupBy("key").count()).hot) == [(-1, 30_000)]
-    groups = OrderedGroups.split_if_hot(rows, ["key"], ["turn"], "turn DIV 500").scan(totals={"number": "1"})
+    groups = OrderedGroups.split_if_hot(rows, ["key"], ["turn"], ["turn DIV 500"]).scan(totals={"number": "1"})
     per_task = groups.rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("number"))
     _, counts, numbers = zip(*rows_of(per_task))
     assert max(numbers) == 30_000 and max(counts) < 20_000

@@ -82,11 +82,14 @@ def test_a_failing_hook_stops_the_stream_and_gets_the_same_batch_again(spark, la
     assert_same_rows(StoredTable(spark, f"{folder}/quarantine", "fault string").read(), [("no_table_map",)])
 
 
-def test_the_stream_adds_only_what_the_archive_did_not_hold(spark, land, folder):
+def test_the_archive_and_the_stream_each_add_only_what_the_other_has_not(spark, land, folder):
     archived, table = people_log("ann"), ChangeTable(spark, folder)
     table.add_files(files_of(spark, {1: (archived, archived.content())}), "archive")
     run(followers.follow_events, land(people_log("ann", "bo", "cy").captured()), table)
     assert_same_rows(table.summary().select("table_name", "archived_rows", "streamed_rows"), [("people", 1, 2)])
+    longer = people_log("ann", "bo", "cy", "di")
+    table.add_files(files_of(spark, {2: (longer, longer.content())}), "later")
+    assert_same_rows(table.summary().select("table_name", "archived_rows", "streamed_rows"), [("people", 2, 2)])
 
 
 def test_each_change_comes_from_the_first_landed_copy_that_holds_it(spark, tmp_path, folder):
