@@ -8,6 +8,7 @@ table with the same columns: ``file_id``, ``source_id``, ``log_file`` and ``file
 import struct
 from array import array
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from rowtide.codes import HEADER_BYTES, MAGIC
 from rowtide.operators.events import EventLog
 from rowtide.operators.lookups import Lookup
 from rowtide.schemas import FILE
-from rowtide.workspace import ship_with_tasks
+from rowtide.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -33,12 +34,19 @@ _TYPICAL_EVENT_BYTES = 100
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in the source folders under ``folder``, one per row. Spark passes over empty files."""
-    return _named_by_path(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder))
+    """The files in the source folders under ``folder``, one per row."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    paths, filled = files.inputFiles(), _named_by_path(files)
+    if len(paths) == files.count():
+        return filled
+    # Spark lists empty files but gives them no row. They must still be reported, and may replace an older copy.
+    listed = spark.createDataFrame(pa.table({"path": list(map(unquote, paths))}))
+    empty = _named_by_path(listed.selectExpr("path", "0L AS length", "X'' AS content"))
+    return filled.union(materialize(empty.join(filled, list(COPY), "left_anti")))
 
 
 def stream_log_files(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """As ``read_log_files``, as they land. A file is read once, so it must land whole."""
+    """As ``read_log_files``, as they land. A file is read once, so it must land whole; empty ones are ignored."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
     if max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)

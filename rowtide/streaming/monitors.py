@@ -1,5 +1,8 @@
 """Small stored tables that say how a capture is doing, updated after every batch."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +17,9 @@ from rowtide.schemas import CHANGE, TABLE
 from rowtide.sinks.tables import MergedTable
 from rowtide.streaming.batches import start_batches
 from rowtide.streaming.decoding import decode_stream
+from rowtide.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _COUNTS = ("inserts", "updates", "deletes", "late_count")
 _POSITION_TYPE = "struct<file_no:bigint, start_pos:bigint, log_file:string, end_pos:bigint>"
@@ -36,6 +42,7 @@ class ChangeRates:
         whatever still arrives with such a time must be a copy.
         """
         keys = changes.select(*CHANGE, *TABLE, "op", "event_time", "received_at")
+        keys = keys.mapInArrow(_without_nearby_copies, keys.schema)
         if receipt_slack is None:
             distinct = keys.dropDuplicates(list(CHANGE))
         else:
@@ -83,6 +90,12 @@ class ReadPositions:
         self._positions.merge(reached, label)
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` drops nothing before its shuffle, so a flood of copies would meet in one task."""
+    for batch in batches:
+        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
 def _sum_per_hour(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*TABLE, "hour_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 

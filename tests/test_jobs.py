@@ -24,17 +24,17 @@ from tests.writer import ABSENT, Table
 
 
 def test_a_folder_of_raw_files_is_scanned_into_events_and_verdicts(spark, awkward_dir, tmp_path, folder):
-    data = capture.load(awkward_dir)
-    latest = [file for file in data.table("binlog_files") if file.file_id in data.latest_ids and file.file_bytes]
-    for file in latest:
-        path = tmp_path / "logs" / str(file.source_id) / f"{file.file_id}@{file.log_file}"
+    for file in capture.load(awkward_dir).table("binlog_files"):
+        path = tmp_path / "old logs" / str(file.source_id) / f"{file.file_id}@{file.log_file}"
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(file.file_bytes)
-    scanned = scan_log_folder(spark, str(tmp_path / "logs"), folder)
+        path.write_bytes(file.file_bytes or b"")
+    (path.parent / "1@emptied 1.000001").write_bytes(people_log("ann").content())
+    (path.parent / "2@emptied 1.000001").touch()
+
+    scanned = scan_log_folder(spark, str(tmp_path / "old logs"), folder)
     assert_same_rows(digests(scanned.events), model.expected_rows("log_scan", awkward_dir))
-    landed = {file.file_id for file in latest}
-    verdicts = model.expected_rows("log_file_check", awkward_dir)
-    assert_same_rows(scanned.files, [row[:-1] for row in verdicts if row[0] in landed])
+    verdicts = [verdict for *verdict, is_latest in model.expected_rows("log_file_check", awkward_dir) if is_latest]
+    assert_same_rows(scanned.files, [*verdicts, (2, file.source_id, "emptied 1.000001", "no_magic", 0, 0, 0)])
 
 
 def test_every_event_is_either_sound_or_in_quarantine_with_its_bytes(spark, awkward_dir, folder):
