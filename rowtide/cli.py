@@ -13,7 +13,7 @@ from rowtide import __version__
 from rowtide.config import SAMPLE, Config, ConfigError, parse_config
 from rowtide.jobs.change_tables import ChangeTable
 from rowtide.jobs.forwarder import Forwarder
-from rowtide.operators.rules import FixedRules
+from rowtide.operators.rule_sets import FixedRules
 from rowtide.schemas import EVENTS_SCHEMA
 from rowtide.sinks.transports import HttpTransport, RecordingTransport
 from rowtide.sources import log_files

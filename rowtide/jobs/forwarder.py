@@ -10,7 +10,8 @@ from rowtide.functions.positions import EVENT_PLACE, file_number, log_place
 from rowtide.operators.changes import bundle_events
 from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog
 from rowtide.operators.lookups import Lookup
-from rowtide.operators.rules import CHECKED_CONFIGS_SCHEMA, FleetRules, RuleSet, check_configs, with_bodies
+from rowtide.operators.rule_sets import CHECKED_CONFIGS_SCHEMA, FleetRules, RuleSet, check_configs
+from rowtide.operators.rules import with_bodies
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, TABLE
 from rowtide.sinks.delivery import Delivery
 from rowtide.sinks.posting import RetryPolicy

@@ -4,7 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rowtide.operators.rules import RuleSet, route
+from rowtide.operators.rule_sets import RuleSet
+from rowtide.operators.rules import route
 from rowtide.schemas import CHANGE, TABLE
 from rowtide.sinks.tables import StoredTable
 

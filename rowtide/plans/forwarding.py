@@ -10,7 +10,8 @@ from rowtide.jobs.forwarder import Forwarder
 from rowtide.jobs.redelivery import redeliver
 from rowtide.operators import attempts, forecasts, offsets
 from rowtide.operators.changes import bundle_changes
-from rowtide.operators.rules import FixedRules, with_whole_bodies
+from rowtide.operators.rule_sets import FixedRules
+from rowtide.operators.rules import with_whole_bodies
 from rowtide.schemas import ADDRESS
 from rowtide.sinks.delivery import Delivery
 from rowtide.sinks.posting import RetryPolicy

@@ -8,7 +8,7 @@ from rowtide.jobs.forwarder import load_fleet
 from rowtide.jobs.routing import route_changes
 from rowtide.operators import layouts, rules
 from rowtide.operators.events import EventLog
-from rowtide.operators.rules import FixedRules, FleetRules
+from rowtide.operators.rule_sets import FixedRules, FleetRules
 from rowtide.operators.table_rules import route_table
 from rowtide.schemas import ADDRESS, CHANGE, TABLE
 from rowtide.sources.tables import read_table

@@ -9,7 +9,8 @@ import pytest
 from rowtide.config import ConfigError, parse_config, parse_rules
 from rowtide.jobs.forwarder import load_fleet
 from rowtide.jobs.routing import route_changes
-from rowtide.operators.rules import FixedRules, route
+from rowtide.operators.rule_sets import FixedRules
+from rowtide.operators.rules import route
 from rowtide.operators.table_rules import route_table
 from rowtide.sources.tables import SCHEMAS
 from tests import awkward
@@ -71,6 +72,14 @@ def test_invalid_configurations_are_reported_with_a_reason_and_send_nothing(spar
     assert_same_rows(route(changes_of(spark, change(4, new=[1])), fleet).select("config_id"), [(3,)])
 
 
+def test_numbers_and_escapes_that_spark_cannot_hold_do_not_spoil_a_configuration(spark, folder):
+    rules = '{"where": {"left": "$$0", "op": "<", "right": 1e999}}, {"columns": [99999999999]}, {"table": "\\ud800"}'
+    text = f'{{"mysql": {{"port": 99999999999}}, "filter": {{"filters": [{rules}]}}}}'
+    fleet = load_fleet(frame(spark, [(1, 1, text)], SCHEMAS["forward_configs"]), folder)
+    routed = route(changes_of(spark, change(4, new=[1])), fleet)
+    assert_same_rows(routed.select("rule_idx", "skipped"), [(0, False), (1, True)])
+
+
 def test_a_plain_table_is_judged_and_printed_like_its_log(spark):
     moment = datetime(2025, 3, 9, 2, 30, 0, 5)
     columns = {

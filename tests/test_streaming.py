@@ -11,7 +11,7 @@ from rowtide.jobs.change_tables import ChangeTable
 from rowtide.jobs.forwarder import Forwarder
 from rowtide.jobs.replicas import Replica
 from rowtide.operators.events import summaries
-from rowtide.operators.rules import FixedRules
+from rowtide.operators.rule_sets import FixedRules
 from rowtide.sinks.tables import StoredTable
 from rowtide.sources.log_files import stream_log_files
 from rowtide.sources.tables import SCHEMAS, stream_table
