@@ -1,6 +1,6 @@
 -- The lenient integer value of every current cell.
 WITH images AS (
-    SELECT DISTINCT ON (source_id, log_file, start_pos, row_idx) *, coalesce(new_image, old_image) AS image
+    SELECT DISTINCT ON (source_id, log_file, start_pos, row_idx) *, if(op = 'delete', old_image, new_image) AS image
     FROM row_changes
 ), cells AS (
     SELECT source_id, log_file, start_pos, row_idx, (generate_subscripts(image, 1) - 1)::INT AS col_idx,

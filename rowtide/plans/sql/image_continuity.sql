@@ -5,6 +5,7 @@ WITH changes AS (
         coalesce(old_image, new_image)[1].i AS old_id,
         coalesce(new_image[1].i, old_id) AS new_id
     FROM row_changes
+    WHERE old_id IS NOT NULL
 ), touches AS (
     SELECT *, old_id AS row_id, if(old_id = new_id, op, 'move_out') AS action FROM changes
     UNION ALL
