@@ -40,13 +40,15 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020): each pass merges every node into the neighbour that ranks first in a fresh pseudo-random order.
+    Every other pass uses the nodes' own order instead, in which a star around its least node merges at once.
     """
     labelled = nodes.withColumn("component", F.col("node"))
     seed = 0
     while not (edges := materialize(_both_ways(edges))).isEmpty():
         seed += 1
-        ranked = [f"struct(xxhash64({end}, {seed}) AS rank, {end} AS node)" for end in "ab"]
-        merges = edges.groupBy("a").agg(F.expr(f"min(least({', '.join(ranked)})).node AS merged"))
+        ranked = [f"struct({0 if seed % 2 else f'xxhash64({end}, {seed})'} AS rank, {end} AS node)" for end in "ab"]
+        firsts = edges.groupBy("a").agg(F.expr(f"min(least({', '.join(ranked)})).node AS merged"))
+        merges = materialize(firsts.where("a != merged"))
         labelled = _renamed(labelled, "component", merges)
         edges = _renamed(_renamed(edges, "a", merges), "b", merges)
     return labelled

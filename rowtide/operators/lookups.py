@@ -17,11 +17,15 @@ _SALT = "salt_"
 
 
 class Lookup:
-    """A table that is usually small. It is broadcast only if its size, measured here unless given, proves it."""
+    """A table that is usually small. It is broadcast only if its size, measured here unless given, proves it.
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], size: int | None = None):
+    Measuring reads the table, so store one that is costly to compute first.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], size: int | None = None, spread_by: str = "start_pos"):
         self.table = table
         self.keys = list(keys)
+        self.spread_by = spread_by
         self.size = table.selectExpr(TABLE_BYTES).first()[0] if size is None else size
         self.is_small = self.size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
@@ -32,16 +36,16 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner", condition: Sql = "true") -> DataFrame:
         """Join ``rows``, on the left, to the lookup by its keys and a further ``condition``.
 
-        A lookup that is too large to broadcast is shuffled instead. If the rows are events or changes it is
-        then salted, so that those of a hot key are spread over many tasks by their position in the log.
+        A lookup that is too large to broadcast is shuffled instead. If the rows have the column ``spread_by``
+        it is then salted, so that those of a hot key are spread over many tasks.
         """
         table, keys = self.table, self.keys
         if how == "left_anti" and not self.size:
             return rows
         if self.is_small:
             table = F.broadcast(table)
-        elif "start_pos" in rows.columns and "start_pos" not in keys:
-            rows = rows.selectExpr("*", f"pmod(hash(start_pos), {SALTS}) AS {_SALT}")
+        elif self.spread_by in rows.columns and self.spread_by not in keys:
+            rows = rows.selectExpr("*", f"pmod(hash({self.spread_by}), {SALTS}) AS {_SALT}")
             table = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS {_SALT}")
             keys = [*keys, _SALT]
         renamed = {key: f"lookup_{key}" for key in keys}

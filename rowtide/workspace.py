@@ -12,6 +12,9 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEAN_UP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 8 * 2**20
 _clean_ups: ContextVar[ExitStack | None] = ContextVar("clean_ups", default=None)
 
 
@@ -21,13 +24,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which cuts their lineage and outlives any executor."""
+    """Compute ``rows`` once into a scratch table, which cuts their lineage and outlives any executor.
+
+    The shuffle files behind it are then of no use, so Spark is asked to release them at once.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     if (clean_ups := _clean_ups.get()) is not None:
         file_system, path = hadoop_path(spark, folder)
         clean_ups.callback(file_system.delete, path, True)
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    with _unless_set(spark, _SHUFFLE_CLEAN_UP_SETTING, "true"):
+        rows.select("*").write.parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -59,6 +66,21 @@ def ship_with_tasks(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep the batches that Python workers get small however wide rows are, unless the session has its own limit."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    with ExitStack() as undo:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+            undo.callback(spark.conf.unset, setting)
+        yield
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
