@@ -1,14 +1,42 @@
 """Ready-made queries: each operator with its usual parameters on the tables in ``data_dir``.
 
 Texts and token ids are reported as digests, so that two runs can be compared without moving the corpus.
+Vocabularies come from the folder in the environment variable TOKENIZER_DIR.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.llm import bpe, lm_scoring
+from rowtide.llm.licenses import scan_licenses
+from rowtide.llm.packing import pack
+from rowtide.llm.quality_classifier import classify
 from rowtide.llm.quality_rules import judge_by_rules
 from rowtide.llm.repeats import remove_repeats
 from rowtide.llm.simhash import near_duplicates
+from rowtide.llm.token_counts import TokenLedger
+from rowtide.llm.top_k import top_inner_products, usable
+from rowtide.llm.vocabularies import Tokenizer, read_ranks, vocabulary_file
 from rowtide.sources.tables import read_table
+from rowtide.workspace import new_folder
+
+TRAINING_VOCABULARY = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+
+# What top_neighbours returns, for DuckDB.
+TOP_NEIGHBOURS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS v
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT q.vec_id AS query_id, d.vec_id, list_inner_product(q.v, d.v)::BIGINT AS score
+    FROM vectors q JOIN vectors d ON q.vec_id != d.vec_id
+    WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 20
+"""
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +46,47 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of the bytes that they decode to."""
+    tokens = read_ranks(vocabulary_file(MULTILINGUAL_RANKS))
+    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokens), tokens).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents, bytes and tokens by source, language and tokenizer, after committing the corpus to a new ledger."""
+    ledger = TokenLedger(spark, new_folder(spark, "token-ledger"), [Tokenizer(vocabulary_file(TRAINING_VOCABULARY))])
+    ledger.commit("initial-load", upserts=read_table(spark, data_dir, "documents"))
+    return ledger.totals()
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = pack(read_table(spark, data_dir, "documents"), Tokenizer(vocabulary_file(TRAINING_VOCABULARY)))
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "padding"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score and verdict from a classifier trained on the corpus's own weak labels."""
+    return classify(read_table(spark, data_dir, "documents"))
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a masked language model of the whole corpus predicts each document."""
+    return lm_scoring.score(read_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licenses, and the notices that state them."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's base counts and its verdict under cutoffs calibrated for its language."""
     judged = judge_by_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
@@ -34,3 +103,11 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product, in integer steps of 1/64."""
+    vectors = usable(read_table(spark, data_dir, "embeddings")).selectExpr(
+        "vec_id", "transform(embedding, x -> floor(64 * double(x))) AS embedding"
+    )
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)

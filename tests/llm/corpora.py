@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+CLASHING_NAMES = "row count place kept score spans start size ids bytes shard stratum fingerprint lookup_doc_id".split()
 _SYLLABLES = "ba ko ri tu men sal dor vi ne pla os ür é gan li".split()
 _FUNCTION_WORDS = "the of and to in is a it".split()
 
