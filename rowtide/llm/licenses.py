@@ -161,7 +161,7 @@ def _align(template: list[str], words: list[str], block: slice, cue: int) -> _Al
     own, theirs = zip(*_worth_reaching([after[0], *before[::-1]])[:0:-1], *_worth_reaching(after))
     missing = sorted(set(range(len(template))).difference(own))
     added = sorted(set(range(theirs[0], theirs[-1])).difference(theirs))
-    negated = own[0] == 0 and theirs[0] > 0 and words[theirs[0] - 1] in ("not", "never")
+    negated = not {"not", "never"}.isdisjoint(words[max(theirs[0] - own[0] - 1, 0) : theirs[0]])
     decisive = any(_is_decisive(template, at) for at in missing) or any(_is_decisive(words, at) for at in added)
     differences = [template[at] for at in missing], [words[at] for at in added]
     return _Alignment(theirs[0], theirs[-1], len(own), *differences, negated or decisive)
