@@ -1,122 +1,192 @@
 """Parquet tables that jobs can write again after a failure without losing or doubling rows.
 
-Every write goes to a new folder, ``commit=<number>-<snapshot|increment>-<label>``, which counts once Spark has
-marked it with ``_SUCCESS``. A table is its latest snapshot plus the later increments. Nothing is overwritten
-or deleted, so readers never see half a write. A table takes one writer at a time.
+Every write goes to a new folder, ``commit=<number>-<kind>-<label>``, which counts once Spark has marked it with
+``_SUCCESS``. A table is its latest snapshot plus the later increments, and runs of small increments are compacted
+as they pile up. No rows are overwritten or deleted, so readers never see half a write. A short manifest saves
+listing the folders, which remain the truth if it is lost. A table takes one writer at a time.
 """
 
 import json
+import math
 import re
 from collections.abc import Callable, Collection, Sequence
-from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowtide.workspace import hadoop_path
+from rowtide.workspace import hadoop_path, read_small_file, write_small_file
 
-_SCHEMA_FILE = "schema.json"
-_COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<kind>snapshot|increment)-(?P<label>.*)")
+_COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<kind>snapshot|increment|since(?P<first>\d+))-(?P<label>.*)")
+
+
+class _Commit(NamedTuple):
+    """A write, which stands for all those from ``first`` to its own ``number``; a snapshot's first is 0."""
+
+    name: str
+    number: int
+    first: int
+    label: str
+
+    @classmethod
+    def named(cls, name: str) -> "_Commit":
+        parts = _COMMIT.fullmatch(name)
+        first = 0 if parts["kind"] == "snapshot" else int(parts["first"] or parts["number"])
+        return cls(name, int(parts["number"]), first, parts["label"])
 
 
 class StoredTable:
-    """A table in ``folder``. Without a ``schema`` it takes that of its first write and can't be read before."""
+    """A table in ``folder``. Without a ``schema`` it takes that of its first write and can't be read before.
+
+    Compaction sorts by ``cluster_by``, so that filters on those columns can pass over old rows.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None, partition_by: Sequence[str] = ()):
+    COMPACTED_AT_ONCE = 16
+    MAX_COMPACTED_BYTES = 4 * 2**30
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str | None = None,
+        partition_by: Sequence[str] = (),
+        *,
+        cluster_by: Sequence[str] = (),
+        compacts: bool = True,
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._schema = None if schema is None else StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
+        self.cluster_by = list(cluster_by)
+        self.compacts = compacts
 
-    def read(self, labels: Collection[str] | None = None, without: str | None = None) -> DataFrame:
-        """The table's rows as of now, or as they would be ``without`` the write of that label.
+    def read(self, labels: Collection[str] | None = None, without: str = "") -> DataFrame:
+        """The table's rows as of now, or as they were before the latest write if that has the label ``without``.
 
-        ``labels`` leaves out all increments but those named.
+        ``labels`` leaves out the increments that hold none of the writes named.
         """
         commits = self._current(without)
         if labels is not None:
-            commits = [commit for commit in commits if commit["kind"] == "snapshot" or commit["label"] in labels]
-        if not commits:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, commits)).drop("commit")
+            compacted = set(labels).difference(commit.label for commit in commits)
+            numbers = [0, *(int(read_small_file(self.spark, self._marker(label)) or 0) for label in compacted)]
+            commits = [c for c in commits if c.label in labels or any(c.first <= n <= c.number for n in numbers)]
+        return self._rows_of(commits)
 
     @property
     def schema(self) -> StructType:
         """The declared schema, or else that of the first write."""
         if self._schema is None:
-            stored = self.spark.read.text(f"{self.folder}/{_SCHEMA_FILE}").first().value
+            if not (stored := read_small_file(self.spark, f"{self.folder}/schema.json")):
+                raise FileNotFoundError(f"nothing has been written to {self.folder}")
             self._schema = StructType.fromJson(json.loads(stored))
         return self._schema
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, unless a write with this non-empty ``label`` has been completed before."""
-        self._write(rows, "increment", label)
+        if not self.holds(label):
+            while run := self._due_for_compaction():
+                self._write(self._arranged(self._rows_of(run)), f"since{run[-1].first}", "")
+            self._write(rows, "increment", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table, unless a write with this non-empty ``label`` has been completed before."""
-        self._write(rows, "snapshot", label)
+        if not self.holds(label):
+            self._write(rows, "snapshot", label)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return any(map(self._is_complete, self._commits()))
+        return bool(self._completed())
 
     def holds(self, label: str) -> bool:
         """Whether a write with this non-empty ``label`` has been completed."""
-        return bool(label) and any(self._is_complete(commit) for commit in self._commits() if commit["label"] == label)
+        if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
+            raise ValueError(f"label {label!r} cannot be part of a folder name")
+        if not label:
+            return False
+        return any(commit.label == label for commit in self._completed()) or self._has_file(self._marker(label))
 
     def labels(self) -> set[str]:
-        """The labels of the writes that make up the table."""
-        return {commit["label"] for commit in self._current()}
+        """The labels of the writes that make up the table and have not been compacted."""
+        return {commit.label for commit in self._current()}
 
     def superseded(self) -> list[str]:
-        """The folders before the latest snapshot, which may be expired once running queries are done with them."""
-        current = self._current()
-        if not current or current[-1]["kind"] != "snapshot":
-            return []
-        return [self._path(commit) for commit in self._commits() if commit["number"] < current[-1]["number"]]
+        """The folders that later ones replace, which may be expired once running queries are done with them."""
+        spans = [range(commit.first, commit.number) for commit in self._current() if commit.first < commit.number]
+        return [self._path(commit) for commit in self._listed() if any(commit.number in span for span in spans)]
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
-            raise ValueError(f"label {label!r} cannot be part of a folder name")
-        if self.holds(label):
-            return
-        if not self.exists():
-            self._record_schema(self._schema or rows.schema.toNullable())
-        number = max((int(commit["number"]) for commit in self._commits()), default=0) + 1
+        current = self._current()
+        if not current:
+            # A partitioned write without rows would leave no trace of its schema.
+            self._schema = self._schema or rows.schema.toNullable()
+            write_small_file(self.spark, f"{self.folder}/schema.json", self._schema.json())
+        elif current[0].label:
+            write_small_file(self.spark, self._marker(current[0].label), str(current[0].number))
+        number = max((commit.number for commit in self._manifest() or self._listed()), default=0) + 1
+        name = f"commit={number:010d}-{kind}-{label}"
+        write_small_file(self.spark, f"{self.folder}/manifest", "\n".join([name, *(c.name for c in current), "end"]))
         writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/commit={number:010d}-{kind}-{label}", partitionBy=self.partition_by)
+        writer.parquet(f"{self.folder}/{name}", partitionBy=self.partition_by)
 
-    def _record_schema(self, schema: StructType) -> None:
-        """Keep the schema for later readers; a partitioned write without rows would leave no trace of it."""
-        file_system, path = hadoop_path(self.spark, f"{self.folder}/{_SCHEMA_FILE}")
-        with closing(file_system.create(path)) as target:
-            target.write(schema.json().encode())
-        self._schema = schema
+    def _due_for_compaction(self) -> list[_Commit]:
+        """The latest increments, if there are enough that have been compacted equally often and are small."""
+        run = [commit for commit in self._current()[: self.COMPACTED_AT_ONCE] if commit.first]
+        levels = [int(math.log(commit.number - commit.first + 1, self.COMPACTED_AT_ONCE)) for commit in run]
+        is_full = self.compacts and len(run) == self.COMPACTED_AT_ONCE and levels[0] == max(levels)
+        return run if is_full and sum(map(self._size, run)) <= self.MAX_COMPACTED_BYTES else []
 
-    def _commits(self) -> list[re.Match]:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.cluster_by) if self.cluster_by else rows.hint("rebalance", *self.partition_by)
+
+    def _rows_of(self, commits: list[_Commit]) -> DataFrame:
+        if not commits:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*map(self._path, commits)).drop("commit")
+
+    def _current(self, without: str = "") -> list[_Commit]:
+        """The completed writes that no later one replaces, newest first."""
+        current = []
+        for commit in self._completed():
+            if not (without and commit.label == without) and (not current or commit.number < current[-1].first):
+                current.append(commit)
+        return current
+
+    def _completed(self) -> list[_Commit]:
+        if manifest := self._manifest():
+            return manifest if self._is_complete(manifest[0]) else manifest[1:]
+        return list(filter(self._is_complete, self._listed()))
+
+    def _manifest(self) -> list[_Commit]:
+        """The latest write, completed or not, and those that made up the table before it."""
+        *names, ending = read_small_file(self.spark, f"{self.folder}/manifest").split("\n")
+        return list(map(_Commit.named, names)) if ending == "end" else []
+
+    def _listed(self) -> list[_Commit]:
         """All writes, completed or not, newest first."""
         file_system, path = hadoop_path(self.spark, self.folder)
         listing = file_system.listStatus(path) if file_system.exists(path) else []
         names = sorted((status.getPath().getName() for status in listing), reverse=True)
-        return [commit for commit in map(_COMMIT.fullmatch, names) if commit]
+        return [_Commit.named(name) for name in names if _COMMIT.fullmatch(name)]
 
-    def _current(self, without: str | None = None) -> list[re.Match]:
-        """The completed writes back to the latest snapshot, newest first."""
-        current = []
-        for commit in self._commits():
-            if commit["label"] != without and self._is_complete(commit):
-                current.append(commit)
-                if commit["kind"] == "snapshot":
-                    break
-        return current
+    def _is_complete(self, commit: _Commit) -> bool:
+        return self._has_file(f"{self._path(commit)}/_SUCCESS")
 
-    def _is_complete(self, commit: re.Match) -> bool:
-        file_system, marker = hadoop_path(self.spark, f"{self._path(commit)}/_SUCCESS")
-        return file_system.exists(marker)
+    def _has_file(self, location: str) -> bool:
+        file_system, path = hadoop_path(self.spark, location)
+        return file_system.exists(path)
 
-    def _path(self, commit: re.Match) -> str:
-        return f"{self.folder}/{commit[0]}"
+    def _size(self, commit: _Commit) -> int:
+        file_system, path = hadoop_path(self.spark, self._path(commit))
+        return file_system.getContentSummary(path).getLength()
+
+    def _path(self, commit: _Commit) -> str:
+        return f"{self.folder}/{commit.name}"
+
+    def _marker(self, label: str) -> str:
+        """The file that remembers a label's write, by its number, once the manifest no longer lists it."""
+        return f"{self.folder}/labels/label-{label}"
 
 
 class MergedTable(StoredTable):
@@ -154,7 +224,3 @@ class MergedTable(StoredTable):
     def _is_due_for_rewrite(self) -> bool:
         *increments, snapshot = [self._size(commit) for commit in self._current()] or [0]
         return len(increments) >= self.MAX_INCREMENTS or snapshot <= max(self.ALWAYS_REWRITE_BYTES, sum(increments))
-
-    def _size(self, commit: re.Match) -> int:
-        file_system, path = hadoop_path(self.spark, self._path(commit))
-        return file_system.getContentSummary(path).getLength()

@@ -5,9 +5,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar, copy_context
 
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,12 +47,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], None]], at_once: int = 8) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]], at_once: int = 8) -> list:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle in turn."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        for running in [pool.submit(copy_context().run, inherit(action)) for action in actions]:
-            running.result()
+        started = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        return [running.result() for running in started]
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -60,6 +61,27 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def read_small_file(spark: SparkSession, location: str) -> str:
+    """The text of a file on shared storage; empty if there is none, or if it is being rewritten."""
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return ""
+    try:
+        with closing(file_system.open(path)) as source:
+            return source.readAllBytes().decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            return ""
+        raise
+
+
+def write_small_file(spark: SparkSession, location: str, text: str) -> None:
+    """Make ``text`` the content of a file on shared storage."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.create(path)) as target:
+        target.write(text.encode())
+
+
 def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code along with the tasks that use it, so executors need no copy of the library."""
     for name in module_names:

@@ -36,6 +36,21 @@ def test_a_failed_write_is_invisible_and_a_finished_one_is_not_repeated(spark, f
     assert table.read(without="batch-1").count() == 0
 
 
+def test_increments_are_compacted_without_listing_them_and_their_labels_are_remembered(spark, folder, monkeypatch):
+    table = StoredTable(spark, folder, "id bigint", cluster_by=["id"])
+    table.COMPACTED_AT_ONCE = 3
+    table.append(spark.range(0, 1, 1, 1), "batch-0")
+    with monkeypatch.context() as patch:
+        patch.delattr(StoredTable, "_listed")
+        for number in [*range(1, 11), 0, 4]:
+            table.append(spark.range(number, number + 1, 1, 1), f"batch-{number}")
+        assert len({Path(path).parent for path in table.read().inputFiles()}) == 3
+    assert_same_rows(table.read(["batch-4", "batch-10"]), [(number,) for number in (*range(9), 10)])
+    Path(folder, "manifest").write_text("commit=00")
+    assert_same_rows(table.read(), [(number,) for number in range(11)])
+    assert len(table.superseded()) == 12
+
+
 def test_a_label_cannot_leave_the_folder(spark, folder):
     with pytest.raises(ValueError, match="label"):
         StoredTable(spark, folder).append(spark.range(1), "../elsewhere")
