@@ -1,13 +1,16 @@
 """Delivering JSON bodies to HTTP receivers, at least once, with a stored receipt for each."""
 
+import math
+import uuid
 from collections.abc import Iterator, Sequence
-from math import ceil
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.positions import EVENT_PLACE, LOG_STRETCHES, file_number
 from rowtide.functions.sql import quoted
+from rowtide.operators.lookups import Lookup
 from rowtide.operators.ordered import OrderedGroups
 from rowtide.schemas import ADDRESS
 from rowtide.sinks.posting import OUTCOME_SCHEMA, RetryPolicy, post_partitions
@@ -15,6 +18,10 @@ from rowtide.sinks.tables import StoredTable
 from rowtide.sinks.transports import Transport
 from rowtide.workspace import materialize, scratch_scope
 
+# The seconds that a lane may lose to failures in one wave before it is put aside. Each turn allows four times more.
+PATIENCE_SECONDS = 1.0
+_TURNS_BEFORE_HOLDING = 2
+
 
 class Delivery:
     """Posts requests, rows with a ``dest`` and a ``body``, from the executors.
@@ -36,8 +43,9 @@ class Delivery:
         self.transport = transport
         self.retry = retry
         self.wave_size = wave_size
-        schema = request_schema and f"{request_schema}, {OUTCOME_SCHEMA}, delivered boolean"
+        schema = request_schema and f"{request_schema}, {OUTCOME_SCHEMA}, stalled_wave string, delivered boolean"
         self.receipts = StoredTable(spark, folder, schema, partition_by=["delivered"])
+        self.backlog = StoredTable(spark, f"{folder}/backlog", request_schema)
 
     def send(self, requests: DataFrame, key: Sequence[str] = ADDRESS, label: str = "") -> None:
         """Post all requests in parallel, in no particular order.
@@ -45,24 +53,29 @@ class Delivery:
         The ``key`` columns identify a request to its receiver. Nothing is sent if a delivery with this
         non-empty ``label`` has been completed before.
         """
-        key_text = F.concat_ws("/", *(F.url_encode(F.col(quoted(name)).cast("string")) for name in key))
-        receipts = post_partitions(requests.withColumn("request_key", key_text), self.transport, self.retry)
-        delivered = F.col("last_status").eqNullSafe(200)
-        outcome = {"delivered": delivered, "body": F.when(~delivered, F.col("body"))}
-        self.receipts.append(receipts.withColumns(outcome).drop("request_key", "context"), label)
+        self._record(post_partitions(_keyed(requests, key), self.transport, self.retry), label)
 
     @scratch_scope()
-    def send_in_log_order(self, requests: DataFrame, lane: Sequence[str], label: str = "") -> None:
+    def send_in_log_order(
+        self, requests: DataFrame, lane: Sequence[str], label: str = "", may_hold: bool = False
+    ) -> None:
         """Post the requests of each ``lane`` one after another, in log order; lanes run side by side.
 
         ``requests`` are read more than once, so they should come from a stored table. A long lane is sent in
         waves of ``wave_size`` requests, one Spark job after another. That bounds both a task's input and
         what is sent again when an executor or the whole job is lost.
+
+        A lane whose receiver keeps failing is put aside, and goes on in a later turn when the others are done.
+        With ``may_hold``, what it has left after two turns waits in ``backlog`` for the next call.
         """
-        tasks = requests.sparkSession.sparkContext.defaultParallelism
-        for number, wave in enumerate(self._waves(requests, lane)):
-            in_order = wave.repartition(tasks, *lane).sortWithinPartitions(*lane, F.expr(file_number()), "start_pos")
-            self.send(in_order, label=label and f"{label}.{number}")
+        label = label or uuid.uuid4().hex
+        held = self.backlog.read(without=label) if self.backlog.exists() else None
+        left = requests if held is None else requests.unionByName(held)
+        for turn in range(_TURNS_BEFORE_HOLDING) if may_hold else count():
+            if (left := self._take_turn(left, lane, f"{label}.{turn}", PATIENCE_SECONDS * 4**turn)) is None:
+                break
+        if left is not None or held is not None:
+            self.backlog.replace(requests.limit(0) if left is None else left, label)
 
     def send_rows(self, rows: DataFrame, dest: str, key: Sequence[str], label: str = "") -> None:
         """Post every row of a plain table as one JSON object, with its keys sorted and its nulls kept."""
@@ -79,6 +92,28 @@ class Delivery:
         names = {"recorded_url": "dest", "recorded_headers": "headers", "recorded_body": "body"}
         return self.receipts.read().drop("dest", "body").withColumnsRenamed(names)
 
+    def _take_turn(self, requests: DataFrame, lane: Sequence[str], label: str, patience: float) -> DataFrame | None:
+        """Send wave after wave, and return what the lanes that stalled have left. The receipts say where they did."""
+        tasks, stalled = requests.sparkSession.sparkContext.defaultParallelism, None
+        for number, wave in enumerate(self._waves(requests, lane)):
+            name, flowing = f"{label}.{number}", wave if stalled is None else stalled.join(wave, "left_anti")
+            in_order = flowing.repartition(tasks, *lane).sortWithinPartitions(*lane, F.expr(file_number()), "start_pos")
+            self._record(post_partitions(_keyed(in_order, ADDRESS), self.transport, self.retry, lane, patience), name)
+            stops = self.receipts.read([name]).where(F.col("stalled_wave") == name)
+            if stops.count():
+                stops = stops.selectExpr(*lane, f"{EVENT_PLACE} AS sent_to")
+                stalled = Lookup(materialize(stops if stalled is None else stops.union(stalled.table)), lane)
+        return stalled and materialize(stalled.join(requests, "left_semi", f"{EVENT_PLACE} > sent_to"))
+
+    def _record(self, posted: DataFrame, label: str) -> None:
+        delivered = F.col("last_status").eqNullSafe(200)
+        outcome = {
+            "stalled_wave": F.when(F.col("stalls_lane"), label),
+            "delivered": delivered,
+            "body": F.when(~delivered, F.col("body")),
+        }
+        self.receipts.append(posted.withColumns(outcome).drop("request_key", "context", "stalls_lane"), label)
+
     def _waves(self, requests: DataFrame, lane: Sequence[str]) -> Iterator[DataFrame]:
         longest = requests.groupBy(*lane).count().agg(F.max("count")).first()[0] or 0
         if longest <= self.wave_size:
@@ -88,5 +123,10 @@ class Delivery:
         numbered = OrderedGroups.all_split(placed, lane, ["place"], LOG_STRETCHES).scan(totals={"turn": "1"})
         waves = numbered.rows.selectExpr("* EXCEPT (place, turn)", f"(turn - 1) DIV {self.wave_size} AS wave")
         stored = materialize(waves.hint("rebalance", "wave"), partition_by=["wave"])
-        for number in range(ceil(longest / self.wave_size)):
+        for number in range(math.ceil(longest / self.wave_size)):
             yield stored.where(f"wave = {number}").drop("wave")
+
+
+def _keyed(requests: DataFrame, key: Sequence[str]) -> DataFrame:
+    key_text = F.concat_ws("/", *(F.url_encode(F.col(quoted(name)).cast("string")) for name in key))
+    return requests.withColumn("request_key", key_text)

@@ -1,10 +1,15 @@
-"""The task-side half of delivery: post each request of a partition in turn, with retries."""
+"""The task-side half of delivery: post the requests of a partition, with retries."""
 
 import logging
+import math
 import time
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from copy import deepcopy
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +28,8 @@ OUTCOME_SCHEMA = (
     "recorded_url string, recorded_headers map<string,string>, recorded_body string"
 )
 
+_LANES_AT_ONCE = 64
+_BYTES_AT_ONCE = 32 * 2**20
 _log = logging.getLogger(__name__)
 
 
@@ -38,46 +45,114 @@ class RetryPolicy:
             raise ValueError("a request needs at least one try")
 
 
-def post_partitions(requests: DataFrame, transport: Transport, retry: RetryPolicy) -> DataFrame:
-    """Post ``body`` to ``dest`` for every row, in each partition's order, and add how that went."""
+class _Outcome(NamedTuple):
+    tries: int
+    reply: Reply
+    posted_at: float
+    stalls_lane: bool = False
+
+
+def post_partitions(
+    requests: DataFrame, transport: Transport, retry: RetryPolicy, lane: Sequence[str] = (), patience: float = math.inf
+) -> DataFrame:
+    """Post ``body`` to ``dest`` for every row, and add how that went.
+
+    Without a ``lane``, other requests go ahead while one waits for its next try. Otherwise each lane keeps its
+    partition's order, in a thread of its own. A lane that has lost ``patience`` seconds to failures stops: its
+    last row has ``stalls_lane`` set, and the rest are neither posted nor returned.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lanes = _Lanes(transport, retry, patience)
         with closing(transport):
-            for batch in batches:
-                yield _post_batch(batch, transport, retry)
+            for batch in _gathered(batches):
+                due, keys = _requests(batch), zip(*(batch[name].to_pylist() for name in lane))
+                yield _receipts(batch, lanes.post(due, keys) if lane else _post_together(due, transport, retry))
+
+    outcome = StructType.fromDDL(f"{OUTCOME_SCHEMA}, stalls_lane boolean")
+    return requests.mapInArrow(post, StructType([*requests.schema.toNullable(), *outcome]))
+
+
+class _Lanes:
+    """The lanes of one task, and the seconds that each has lost."""
+
+    def __init__(self, transport: Transport, retry: RetryPolicy, patience: float):
+        self.transport, self.retry, self.patience = transport, retry, patience
+        self.lost = Counter()
+
+    def post(self, requests: dict[int, Request], keys: Iterator[tuple]) -> dict[int, _Outcome]:
+        by_lane = defaultdict(dict)
+        for (row, request), key in zip(requests.items(), keys):
+            by_lane[key][row] = request
+        with ThreadPoolExecutor(_LANES_AT_ONCE) as pool:
+            return dict(item for own in pool.map(self._post_in_turn, by_lane, by_lane.values()) for item in own.items())
+
+    def _post_in_turn(self, key: tuple, requests: dict[int, Request]) -> dict[int, _Outcome]:
+        outcomes = {}
+        with closing(deepcopy(self.transport)) as transport:
+            for row, request in requests.items():
+                if self.lost[key] > self.patience:
+                    break
+                began = time.monotonic()
+                outcome = _post_together({row: request}, transport, self.retry)[row]
+                if (outcome.tries, outcome.reply.status) != (1, 200):
+                    self.lost[key] += time.monotonic() - began
+                    outcome = outcome._replace(stalls_lane=self.lost[key] > self.patience)
+                outcomes[row] = outcome
+        return outcomes
+
+
+def _post_together(requests: dict[int, Request], transport: Transport, retry: RetryPolicy) -> dict[int, _Outcome]:
+    """Try all requests once before any is tried again, so that their pauses overlap."""
+    outcomes = {}
+    for try_no in range(1, retry.tries + 1):
+        failed = {}
+        for row, request in requests.items():
+            if try_no > 1:
+                pause = retry.pause_seconds * 2 ** (try_no - 2)
+                time.sleep(min(max(outcomes[row].posted_at + pause - time.time(), 0), pause))
+            outcomes[row] = _Outcome(try_no, reply := transport.post(request), time.time())
+            if reply.status != 200:
+                answer = reply.error or f"status {reply.status}"
+                _log.info("try %d of request %s failed: %s", try_no, request.headers[KEY_HEADER], answer)
+                failed[row] = request._replace(try_no=try_no + 1)
+        if not (requests := failed):
+            break
+    return outcomes
+
 
-    return requests.mapInArrow(post, StructType([*requests.schema.toNullable(), *StructType.fromDDL(OUTCOME_SCHEMA)]))
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held, size = [*held, batch], size + batch.nbytes
+        if size >= _BYTES_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
-def _post_batch(batch: pa.RecordBatch, transport: Transport, retry: RetryPolicy) -> pa.RecordBatch:
+def _requests(batch: pa.RecordBatch) -> dict[int, Request]:
     contexts = batch["context"].to_pylist() if "context" in batch.schema.names else [None] * len(batch)
-    tries, replies, times = [], [], []
     columns = [batch[name].to_numpy(zero_copy_only=False) for name in ("dest", "request_key", "body")]
-    for url, key, body, context in zip(*columns, contexts):
-        request = Request(url, {"Content-Type": "application/json", KEY_HEADER: key}, body, 1, context)
-        try_count, reply = _post_with_retries(request, transport, retry)
-        tries.append(try_count)
-        replies.append(reply)
-        times.append(time.time_ns() // 1000)
+    return {
+        row: Request(url, {"Content-Type": "application/json", KEY_HEADER: key}, body, 1, context)
+        for row, (url, key, body, context) in enumerate(zip(*columns, contexts))
+    }
+
+
+def _receipts(batch: pa.RecordBatch, outcomes: dict[int, _Outcome]) -> pa.RecordBatch:
+    replies = [outcome.reply for outcome in outcomes.values()]
     recorded = [reply.recorded for reply in replies]
-    outcome = {
-        "tries": pa.array(tries, pa.int32()),
+    added = {
+        "tries": pa.array([outcome.tries for outcome in outcomes.values()], pa.int32()),
         "last_status": pa.array([reply.status for reply in replies], pa.int32()),
         "error": pa.array([reply.error for reply in replies], pa.string()),
-        "posted_at": pa.array(times, pa.timestamp("us")),
+        "posted_at": pa.array([int(outcome.posted_at * 1e6) for outcome in outcomes.values()], pa.timestamp("us")),
         "recorded_url": pa.array([seen and seen.url for seen in recorded], pa.string()),
         "recorded_headers": pa.array([seen and seen.headers for seen in recorded], pa.map_(pa.string(), pa.string())),
         "recorded_body": pa.array([seen and seen.body for seen in recorded], pa.string()),
+        "stalls_lane": pa.array([outcome.stalls_lane for outcome in outcomes.values()], pa.bool_()),
     }
-    return pa.RecordBatch.from_arrays([*batch.columns, *outcome.values()], [*batch.schema.names, *outcome])
-
-
-def _post_with_retries(request: Request, transport: Transport, retry: RetryPolicy) -> tuple[int, Reply]:
-    while (reply := transport.post(request)).status != 200:
-        answer = reply.error or f"status {reply.status}"
-        _log.info("try %d of request %s failed: %s", request.try_no, request.headers[KEY_HEADER], answer)
-        if request.try_no == retry.tries:
-            break
-        time.sleep(retry.pause_seconds * 2 ** (request.try_no - 1))
-        request = request._replace(try_no=request.try_no + 1)
-    return request.try_no, reply
+    posted = batch.take(pa.array(list(outcomes), pa.int64()))
+    return pa.RecordBatch.from_arrays([*posted.columns, *added.values()], [*batch.schema.names, *added])

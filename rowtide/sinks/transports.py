@@ -1,14 +1,19 @@
 """How a request reaches its receiver: over HTTP, or through a stand-in that opens no connection."""
 
+import base64
 import http.client
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 from typing import Any, NamedTuple
-from urllib.parse import urlsplit
+from urllib.parse import SplitResult, unquote_to_bytes, urljoin, urlsplit
 
 from rowtide.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_REDIRECTS = (301, 302, 303, 307, 308)
+_MAX_REDIRECTS = 10
+
 
 class Request(NamedTuple):
     """One POST. ``try_no`` counts from 1; ``context`` is the value of the request's ``context`` column, if any."""
@@ -29,7 +34,7 @@ class Reply(NamedTuple):
 
 
 class Transport(ABC):
-    """Posts requests. Each task works with its own copy, so a transport must be picklable."""
+    """Posts requests. Each task and lane works with its own copy, so a transport must be picklable."""
 
     @abstractmethod
     def post(self, request: Request) -> Reply:
@@ -40,31 +45,45 @@ class Transport(ABC):
 
 
 class HttpTransport(Transport):
-    """Posts over HTTP or HTTPS, keeping one connection open per receiver."""
+    """Posts over HTTP or HTTPS, keeping one connection open per receiver.
+
+    A ``user:password@`` in the URL is sent as basic authentication. A redirect is followed by posting the same
+    body again; credentials go along only as long as the scheme, host and port stay the same.
+    """
 
     def __init__(self, timeout_seconds: float = 30.0):
         self.timeout_seconds = timeout_seconds
         self._connections: dict[tuple[str, str], http.client.HTTPConnection] = {}
 
     def post(self, request: Request) -> Reply:
-        connection = None
         try:
             url = urlsplit(request.url)
-            connection = self._connection(url.scheme, url.netloc)
-            target = (url.path or "/") + (f"?{url.query}" if url.query else "")
-            connection.request("POST", target, request.body.encode(), request.headers)
-            response = connection.getresponse()
-            response.read()
-            return Reply(response.status)
+            credentials = {_origin(url): _authorization(url)}
+            for _ in range(_MAX_REDIRECTS + 1):
+                headers = request.headers | (_authorization(url) or credentials.get(_origin(url), {}))
+                response = self._exchange(url, request.body, headers)
+                if response.status not in _REDIRECTS or not (location := response.getheader("Location")):
+                    return Reply(response.status)
+                url = urlsplit(urljoin(url.geturl(), location))
+            return Reply(response.status, "too many redirects")
         except (OSError, ValueError, http.client.HTTPException) as error:
-            if connection is not None:
-                connection.close()
             return Reply(None, f"{type(error).__name__}: {error}")
 
     def close(self) -> None:
         while self._connections:
             self._connections.popitem()[1].close()
 
+    def _exchange(self, url: SplitResult, body: str, headers: dict[str, str]) -> http.client.HTTPResponse:
+        connection = self._connection(*_origin(url))
+        with ExitStack() as on_failure:
+            on_failure.callback(connection.close)
+            target = (url.path or "/") + (f"?{url.query}" if url.query else "")
+            connection.request("POST", target, body.encode(), headers)
+            response = connection.getresponse()
+            response.read()
+            on_failure.pop_all()
+        return response
+
     def _connection(self, scheme: str, host: str) -> http.client.HTTPConnection:
         if (scheme, host) not in self._connections:
             if scheme not in ("http", "https"):
@@ -87,3 +106,14 @@ class ScriptedTransport(Transport):
     def post(self, request: Request) -> Reply:
         statuses = request.context or []
         return Reply(statuses[request.try_no - 1] if request.try_no <= len(statuses) else 200, recorded=request)
+
+
+def _origin(url: SplitResult) -> tuple[str, str]:
+    return url.scheme, url.netloc.rpartition("@")[2]
+
+
+def _authorization(url: SplitResult) -> dict[str, str]:
+    if url.username is None:
+        return {}
+    pair = b":".join(unquote_to_bytes(part or "") for part in (url.username, url.password))
+    return {"Authorization": f"Basic {base64.b64encode(pair).decode()}"}

@@ -12,10 +12,13 @@ ship_with_tasks(__name__)
 
 
 class JournalTransport(Transport):
-    """Appends each request's key to a file, as a receiver sees them. The first task to meet ``fatal_key`` dies."""
+    """Appends each request's key to a file, as a receiver sees them. The first task to meet ``fatal_key`` dies.
 
-    def __init__(self, path, fatal_key=None):
-        self.path, self.fatal_key = Path(path), fatal_key
+    Requests for ``dead_url`` get no answer.
+    """
+
+    def __init__(self, path, fatal_key=None, dead_url=None):
+        self.path, self.fatal_key, self.dead_url = Path(path), fatal_key, dead_url
         self.path.touch()
 
     def post(self, request):
@@ -24,7 +27,7 @@ class JournalTransport(Transport):
             raise SystemError("executor lost")
         with self.path.open("a") as journal:
             journal.write(f"{key}\n")
-        return Reply(200, recorded=request)
+        return Reply(None, "no answer") if request.url == self.dead_url else Reply(200, recorded=request)
 
     def keys(self):
         return self.path.read_text().split()
