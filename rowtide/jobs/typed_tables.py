@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.codes import ColumnType as Type
@@ -33,6 +33,7 @@ _LOGGED_AS = {
     "interval day to second": Type.TIMES,
     "string": (*Type.STRINGS, Type.NULL),
 }
+_COUNTS_SCHEMA = "folder string, change_count bigint, value_counts array<bigint>"
 
 
 class TypedChanges(NamedTuple):
@@ -66,16 +67,16 @@ class TypedExport:
     """One typed change table per logged table, with columns c0, c1, ... whose types come from the table maps.
 
     A table is as wide as its widest layout. Where layouts disagree on a column it gets the widest type if all
-    are integers, and is text otherwise. ``catalog`` lists the tables with their ``folder`` and ``col_types``.
+    are integers, and is text otherwise. ``catalog`` lists the tables with their ``folder``, ``col_types``, and
+    the ``change_count`` and ``value_counts`` that were observed while they were written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
-        self.catalog = StoredTable(
-            spark, f"{folder}/catalog", "db_name string, table_name string, folder string, col_types array<string>"
-        )
+        described = "db_name string, table_name string, col_types array<string>"
+        self.catalog = StoredTable(spark, f"{folder}/catalog", f"{described}, {_COUNTS_SCHEMA}")
 
     @scratch_scope()
     def export(self, events: DataFrame) -> None:
@@ -87,8 +88,8 @@ class TypedExport:
         is_quarantined = F.col("folder") == QUARANTINE_FOLDER
         schemas = materialize(_schemas(stored.where(~is_quarantined)))
         actions = [partial(self._write, stored, entry) for entry in schemas.toLocalIterator()]
-        run_together(self.spark, [*actions, partial(self.quarantine.replace, stored.where(is_quarantined))])
-        self.catalog.replace(schemas)
+        *counts, _ = run_together(self.spark, [*actions, partial(self.quarantine.replace, stored.where(is_quarantined))])
+        self.catalog.replace(schemas.join(self.spark.createDataFrame(counts, _COUNTS_SCHEMA), "folder"))
 
     def tables(self) -> dict[tuple[str, str], DataFrame]:
         """The exported tables by database and name."""
@@ -97,24 +98,15 @@ class TypedExport:
 
     def column_counts(self) -> DataFrame:
         """For each exported column its type, its table's number of changes and how many of them give it a value."""
-        catalog = self.catalog.read()
-        filled = [catalog.limit(0).selectExpr("folder", "array(true) AS filled")]
-        for entry in catalog.toLocalIterator():
-            flags = ", ".join(f"c{ordinal} IS NOT NULL" for ordinal in range(len(entry.col_types)))
-            filled.append(self._table(entry).read().select(F.lit(entry.folder), F.expr(f"array({flags})")))
-        counts = (
-            _union(filled)
-            .selectExpr("folder", "posexplode(filled) AS (col_idx, is_filled)")
-            .groupBy("folder", "col_idx")
-            .agg(F.count("*").alias("change_count"), F.count_if("is_filled").alias("value_count"))
-        )
-        columns = catalog.selectExpr(*TABLE, "folder", "posexplode(col_types) AS (col_idx, col_type)")
-        return columns.join(counts, ["folder", "col_idx"]).select(*TABLE, "col_idx", "col_type", *counts.columns[2:])
-
-    def _write(self, events: DataFrame, entry: Row) -> None:
+        columns = self.catalog.read().selectExpr("*", "posexplode(col_types) AS (col_idx, col_type)")
+        return columns.selectExpr(*TABLE, "col_idx", "col_type", "change_count", "value_counts[col_idx] AS value_count")
+
+    def _write(self, events: DataFrame, entry: Row) -> tuple[str, int, list[int]]:
         columns = {ordinal: TypedColumn(f"c{ordinal}", kind) for ordinal, kind in enumerate(entry.col_types)}
-        changes = expand_current(events.where(F.col("folder") == entry.folder))
-        self._table(entry).replace(with_typed_columns(changes, columns))
+        changes = with_typed_columns(expand_current(events.where(F.col("folder") == entry.folder)), columns)
+        counts, values = Observation(), ", ".join(f"count(c{ordinal})" for ordinal in columns)
+        self._table(entry).replace(changes.observe(counts, F.expr("count(*) AS n"), F.expr(f"array({values}) AS each")))
+        return entry.folder, counts.get["n"], counts.get["each"]
 
     def _table(self, entry: Row) -> StoredTable:
         columns = ", ".join(f"c{ordinal} {kind}" for ordinal, kind in enumerate(entry.col_types))
@@ -152,9 +144,3 @@ def _spark_type(column: Sql) -> Sql:
         WHEN {first} > {MAX_DECIMAL_DIGITS} OR {first} < greatest({second}, 1) THEN 'string'
         ELSE concat('decimal(', {first}, ',', {second}, ')') END"""
     return bind("code", code, by_code)
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    """A union by halves, which keeps the plan shallow for any number of tables."""
-    middle = len(frames) // 2
-    return frames[0] if middle == 0 else _union(frames[:middle]).union(_union(frames[middle:]))

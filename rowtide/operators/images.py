@@ -38,6 +38,8 @@ _FIXED_BYTES = INTEGER_BYTES | {
 }
 # A slot describes one cell in a byte each: type code, two metadata bytes, present, NULL, prefix size, fixed size.
 _SLOT_BYTES = 7
+# Cells take far more memory than their stored bytes, so a batch is decoded in slices of about this many.
+SLICE_CELLS = 2**17
 
 
 class _Shape(NamedTuple):
@@ -71,22 +73,34 @@ def changes() -> Column:
 
 
 def _on_row_events(finish: Callable[[list[_Walk], np.ndarray], pa.Array], result_type: str) -> Column:
+    slice_cells = SLICE_CELLS
+
     def read_images(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         shape_of = lru_cache(maxsize=2**14)(_shape)
         for batch in batches:
-            rows = np.flatnonzero(batch[0].is_valid())
-            events = [column.take(rows).to_numpy(zero_copy_only=False) for column in batch]
-            walks = [_walk(*event, shape_of) for event in zip(*events)]
-            is_sound = np.array([walk is not None for walk in walks], bool)
-            origins = np.full(len(batch[0]), -1)
-            origins[rows[is_sound]] = np.arange(is_sound.sum())
-            yield finish(list(filter(None, walks)), events[1][is_sound]).take(pa.array(origins, mask=origins < 0))
+            for walks, kinds in _slices(batch, shape_of, slice_cells):
+                is_sound = np.array([walk is not None for walk in walks], bool)
+                origins = pa.array(np.cumsum(is_sound) - 1, mask=~is_sound)
+                yield finish(list(filter(None, walks)), np.array(kinds, object)[is_sound]).take(origins)
 
     # Marked nondeterministic so that a filter on the result does not run the function a second time.
     call = F.arrow_udf(read_images, result_type).asNondeterministic()
     return call("row_data.images", "kind", "table_map.types", "table_map.metadata")
 
 
+def _slices(batch: tuple[pa.Array, ...], shape_of: Callable, limit: int) -> Iterator[tuple[list, list]]:
+    """The walks and kinds of consecutive rows, up to the event with which they reach ``limit`` cells."""
+    walks, kinds, cells = [], [], 0
+    for data, kind, types, metadata in zip(*(column.to_numpy(zero_copy_only=False) for column in batch)):
+        walks.append(walk := None if data is None else _walk(data, kind, types, metadata, shape_of))
+        kinds.append(kind)
+        if walk and (cells := cells + len(walk.slots) * len(types)) >= limit:
+            yield walks, kinds
+            walks, kinds, cells = [], [], 0
+    if walks:
+        yield walks, kinds
+
+
 def _count_changes(walks: list[_Walk], kinds: np.ndarray) -> pa.Array:
     image_counts = np.array([len(walk.slots) for walk in walks], np.int32)
     return pa.array(np.where(kinds == "update", image_counts // 2, image_counts))

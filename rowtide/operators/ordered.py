@@ -25,8 +25,9 @@ HOT_GROUP_SETTING = "spark.rowtide.hotGroupRows"
 MAX_HOT_GROUPS = 10_000
 
 # Decoding and replay cost far more per byte than adaptive execution assumes, so it would merge a modest input
-# into too few tasks. Within this range of rows per core, the number of tasks is set here instead.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 2_000, 250_000
+# into too few tasks. The number of tasks is set here instead, so that each gets rows within this range.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 2_000, 500_000
+_MAX_TASKS = 2**18
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,8 @@ class Census:
     def partition(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Shuffle some of the counted rows by ``keys``."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        if self.rows > cores * _MAX_TASK_ROWS:
-            return rows.repartition(*keys)
-        return rows.repartition(min(cores, self.rows // _MIN_TASK_ROWS + 1), *keys)
+        tasks = max(min(cores, self.rows // _MIN_TASK_ROWS + 1), min(self.rows // _MAX_TASK_ROWS, _MAX_TASKS))
+        return rows.repartition(tasks, *keys)
 
 
 @dataclass(frozen=True)
