@@ -1,7 +1,9 @@
 """The command line, for running the main jobs without writing code: ``python -m rowtide --help``."""
 
 import argparse
+import hashlib
 import json
+import re
 import sys
 import uuid
 from collections.abc import Sequence
@@ -12,15 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide import __version__
 from rowtide.config import SAMPLE, Config, ConfigError, parse_config
 from rowtide.jobs.change_tables import ChangeTable
-from rowtide.jobs.forwarder import Forwarder
+from rowtide.jobs.forwarder import STARTS_SCHEMA, Forwarder
+from rowtide.operators import offsets
 from rowtide.operators.rule_sets import FixedRules
-from rowtide.schemas import EVENTS_SCHEMA
+from rowtide.schemas import ADDRESS
+from rowtide.sinks.tables import StoredTable
 from rowtide.sinks.transports import HttpTransport, RecordingTransport
 from rowtide.sources import log_files
-from rowtide.sources.tables import stream_table
+from rowtide.sources.tables import read_landed, stream_table
 from rowtide.streaming import followers
+from rowtide.workspace import materialize, scratch_scope
 
 
+@scratch_scope()
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if there are dead letters, and 2 for a bad configuration."""
     options = _parser().parse_args(arguments)
@@ -32,36 +38,69 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _forward(options: argparse.Namespace) -> int:
-    config = parse_config(options.config.read_text(encoding="utf-8")) if options.config else Config()
-    spark = _session()
-    rules = FixedRules(config.rules, options.dest or config.dest)
-    transport = RecordingTransport() if options.dry_run else HttpTransport()
-    switches = {"in_order": not options.unordered, "prefer_old": options.old_images, "with_op": options.with_op}
-    forwarder = Forwarder(spark, rules, transport, options.output, **switches)
-    if options.follow:
-        followers.forward_stream(_event_stream(spark, options), forwarder, **_trigger(options)).awaitTermination()
+    config_text = options.config.read_text(encoding="utf-8") if options.config else "{}"
+    forwarder = _forwarder(options, parse_config(config_text))
+    spark = forwarder.spark
+    if options.follow and options.events:
+        events = stream_table(spark, options.events, "binlog_events")
+        followers.forward_stream(events, forwarder, **_trigger(options)).awaitTermination()
+    elif options.follow:
+        files = log_files.stream_log_files(spark, options.logs)
+        followers.forward_log_files(files, forwarder, **_trigger(options)).awaitTermination()
     elif options.events:
-        forwarder.forward_events(spark.read.schema(EVENTS_SCHEMA).parquet(options.events))
+        events = read_landed(spark, options.events, "binlog_events")
+        forwarder.forward_events(events, _run_label(options, config_text, events.select(*ADDRESS)))
     else:
-        forwarder.forward_folder(options.logs)
-    return int(forwarder.delivery.receipts.exists() and not forwarder.delivery.dead_letters().isEmpty())
+        files = log_files.latest_in_folder(spark, options.logs)
+        forwarder.forward_files(files, _run_label(options, config_text, files))
+    _report_files(forwarder.files)
+    return int(not forwarder.delivery.dead_letters().isEmpty())
+
+
+def _forwarder(options: argparse.Namespace, config: Config) -> Forwarder:
+    spark, rules = _session(), FixedRules(config.rules, options.dest or config.dest)
+    switches = {"in_order": not options.unordered, "prefer_old": options.old_images, "with_op": options.with_op}
+    if options.dry_run:
+        forwarder = Forwarder(spark, rules, RecordingTransport(), f"{options.output}/dry-run", **switches)
+    else:
+        forwarder = Forwarder(spark, rules, HttpTransport(), options.output, **switches)
+    if options.from_tail:
+        forwarder.start_at(offsets.tails(read_landed(spark, options.from_tail, "log_listings")))
+    elif options.start:
+        by_source = {start[0]: start for start in options.start}
+        forwarder.start_at(spark.createDataFrame(list(by_source.values()), STARTS_SCHEMA))
+    return forwarder
+
+
+def _run_label(options: argparse.Namespace, config_text: str, inputs: DataFrame) -> str:
+    """The same for the same input and settings, so that repeating a command resumes it."""
+    content = inputs.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(38, 0)))").first()
+    settings = config_text, options.dest, options.unordered, options.old_images, options.with_op
+    return options.run or hashlib.sha256(repr((*content, *settings)).encode()).hexdigest()[:24]
 
 
 def _load(options: argparse.Namespace) -> int:
     spark = _session()
     table = ChangeTable(spark, options.output)
     if options.follow and options.events:
-        followers.follow_events(_event_stream(spark, options), table, **_trigger(options)).awaitTermination()
+        events = stream_table(spark, options.events, "binlog_events")
+        followers.follow_events(events, table, **_trigger(options)).awaitTermination()
     elif options.follow:
         files = log_files.stream_log_files(spark, options.logs)
         followers.follow_log_files(files, table, **_trigger(options)).awaitTermination()
     elif options.events:
-        table.load(spark.read.schema(EVENTS_SCHEMA).parquet(options.events))
+        table.load(read_landed(spark, options.events, "binlog_events"))
     else:
-        table.add_files(log_files.read_log_files(spark, options.logs), label=uuid.uuid4().hex)
+        table.add_files(materialize(log_files.read_log_files(spark, options.logs)), label=uuid.uuid4().hex)
+    _report_files(table.files)
     return 0
 
 
+def _report_files(files: StoredTable) -> None:
+    for verdict, count in files.read().where("verdict != 'ok'").groupBy("verdict").count().collect():
+        print(f"{count} log files have the verdict {verdict}; see {files.folder}", file=sys.stderr)
+
+
 def _print_sample(_: argparse.Namespace) -> int:
     print(json.dumps(SAMPLE, indent=2))
     return 0
@@ -71,10 +110,10 @@ def _session() -> SparkSession:
     return SparkSession.builder.getOrCreate()
 
 
-def _event_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.events:
-        return stream_table(spark, options.events, "binlog_events")
-    return log_files.split_into_events(log_files.stream_log_files(spark, options.logs)).drop("file_id")
+def _place(text: str) -> tuple[int, str, int]:
+    if not (parts := re.fullmatch(r"(-?\d+):(.*\.\d+):(\d+)", text)):
+        raise argparse.ArgumentTypeError(f"{text!r} is not like 7:mysql-bin.000012:154")
+    return int(parts[1]), parts[2], int(parts[3])
 
 
 def _trigger(options: argparse.Namespace) -> dict:
@@ -96,10 +135,14 @@ def _parser() -> argparse.ArgumentParser:
     forward = commands.add_parser("forward", parents=[job], help="post changed rows to a receiver")
     forward.add_argument("--config", type=Path, help="a JSON configuration; without one, everything is forwarded")
     forward.add_argument("--dest", metavar="URL", help="post here instead of to the configuration's dest")
-    forward.add_argument("--dry-run", action="store_true", help="record the requests instead of sending them")
+    forward.add_argument("--dry-run", action="store_true", help="record the requests under dry-run/ instead")
     forward.add_argument("--unordered", action="store_true", help="post in parallel instead of in log order")
     forward.add_argument("--old-images", action="store_true", help="filter and send updates by their old values")
     forward.add_argument("--with-op", action="store_true", help="add insert, update or delete to each record")
+    forward.add_argument("--run", metavar="LABEL", help="name the run; one that was finished is not sent again")
+    start = forward.add_mutually_exclusive_group()
+    start.add_argument("--from-tail", metavar="FOLDER", help="on the first run, start where these log listings end")
+    start.add_argument("--start", metavar="SOURCE:FILE:POS", type=_place, action="append", help="or start here")
     forward.set_defaults(command=_forward)
     commands.add_parser("load", parents=[job], help="store changed rows in a change table").set_defaults(command=_load)
     commands.add_parser("sample-config", help="print a configuration to start from").set_defaults(command=_print_sample)

@@ -7,6 +7,7 @@ read, and one that cannot be read is refused: it never falls back to "no rules",
 import json
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from rowtide.functions.comparisons import ACCEPTED, EQUAL, GREATER, LESS, OUTCOMES
@@ -34,7 +35,7 @@ CONNECTIVES = ("and", "or")
 MATCH, NO_MATCH = -1, -2
 
 _LONG_RANGE = range(-(2**63), 2**63)
-_MAX_ORDINAL = 2**31 - 1
+MAX_ORDINAL = 2**31 - 1
 
 
 class ConfigError(ValueError):
@@ -53,8 +54,8 @@ class Comparison:
     """
 
     outcomes: frozenset[int]
-    right: int | None = None
-    left: int | None = None
+    right: int | str | None = None
+    left: int | str | None = None
     constant: str | int | float | None = None
     for_equality: bool = False
 
@@ -70,7 +71,7 @@ class Step:
 
 @dataclass(frozen=True)
 class Rule:
-    """Selects rows by table and condition, and columns by ordinal. An empty part selects everything.
+    """Selects rows by table and condition, and columns by ordinal or name. An empty part selects everything.
 
     ``where`` is the condition as written. ``steps`` is the same condition without nesting, so that any rule
     fits one Spark row: evaluation starts at the last step and only ever moves toward the first.
@@ -78,19 +79,25 @@ class Rule:
 
     database: str = ""
     table: str = ""
-    columns: tuple[int, ...] = ()
+    columns: tuple[int | str, ...] = ()
     where: dict | None = None
     steps: tuple[Step, ...] = ()
 
     @property
-    def tested(self) -> list[int]:
-        """The ordinals that the condition names."""
-        return sorted({side for step in self.steps for side in (step.comparison.left, step.comparison.right)} - {None})
+    def tested(self) -> list[int | str]:
+        """The columns that the condition names, each once and in the order written."""
+        sides = (side for step in self.steps[::-1] for side in (step.comparison.left, step.comparison.right))
+        return [side for side in dict.fromkeys(sides) if side is not None]
+
+    @cached_property
+    def names(self) -> list[str]:
+        """The columns that the rule gives by name."""
+        return sorted({column for column in (*self.columns, *self.tested) if isinstance(column, str)})
 
     @property
     def last_ordinal(self) -> int:
         """The highest ordinal that the rule names, or -1. The rule skips rows that are too short for it."""
-        return max([*self.columns, *self.tested], default=-1)
+        return max({*self.columns, *self.tested}.difference(self.names), default=-1)
 
 
 @dataclass(frozen=True)
@@ -104,8 +111,12 @@ class Config:
     rules: tuple[Rule, ...] = ()
 
 
-def parse_config(text: str | None) -> Config:
-    """Read a configuration, or raise ``ConfigError``. Wrong JSON types are reported before wrong rules."""
+def parse_config(text: str | None, by_name: bool = False) -> Config:
+    """Read a configuration, or raise ``ConfigError``. Wrong JSON types are reported before wrong rules.
+
+    With ``by_name``, a string in ``columns`` is a column's name, and so is the X of an operand ``$$X`` that is
+    not a number.
+    """
     try:
         document = json.loads(text or "", parse_constant=_refuse_constant)
     except (ValueError, RecursionError) as error:
@@ -119,30 +130,27 @@ def parse_config(text: str | None) -> Config:
         "db_port": _member(server, "port", int),
         "dest": _member(document, "dest", str),
     }
-    rules = parse_rules(_member(_member(document, "filter", dict) or {}, "filters", list) or [])
+    rules = parse_rules(_member(_member(document, "filter", dict) or {}, "filters", list) or [], by_name)
     return Config(**{name: value for name, value in settings.items() if value is not None}, rules=rules)
 
 
-def parse_rules(entries: list[dict]) -> tuple[Rule, ...]:
+def parse_rules(entries: list[dict], by_name: bool = False) -> tuple[Rule, ...]:
     """Read the ``filters`` list of a configuration, or raise ``ConfigError``."""
     rules = []
-    for number, (database, table, columns, where) in enumerate([_rule_members(entry) for entry in entries]):
+    for number, (database, table, columns, where) in enumerate([_rule_members(entry, by_name) for entry in entries]):
         try:
-            if any(ordinal < 0 for ordinal in columns):
-                raise ValueError("columns holds a negative ordinal")
-            ordinals = tuple(min(ordinal, _MAX_ORDINAL) for ordinal in columns)
-            rules.append(Rule(database, table, ordinals, where, _steps(where) if where else ()))
+            rules.append(Rule(database, table, tuple(map(_picked, columns)), where, _steps(where, by_name)))
         except ValueError as error:
             raise ConfigError("bad_rule", f"rule {number}: {error}") from None
     return tuple(rules)
 
 
-def parse_comparison(expression: dict) -> Comparison:
+def parse_comparison(expression: dict, by_name: bool = False) -> Comparison:
     """Read one ``{"left", "op", "right"}`` that compares two operands, or raise ``ValueError``."""
     op, left, right = (expression.get(key) for key in ("op", "left", "right"))
     if op not in ACCEPTED:
         raise ValueError(f"unknown operator {op!r}")
-    outcomes, left_ordinal, right_ordinal = ACCEPTED[op], _ordinal(left), _ordinal(right)
+    outcomes, left_ordinal, right_ordinal = ACCEPTED[op], _column(left, by_name), _column(right, by_name)
     if left_ordinal is None and right_ordinal is None:
         return _settled(_order(left, _in_type_of(left, right)) in outcomes)
     if left_ordinal is not None and right_ordinal is not None:
@@ -157,9 +165,9 @@ def parse_comparison(expression: dict) -> Comparison:
     return Comparison(outcomes, ordinal, constant=_well_formed(constant))
 
 
-def _steps(where: dict) -> tuple[Step, ...]:
+def _steps(where: dict | None, by_name: bool) -> tuple[Step, ...]:
     """Flatten a condition from right to left; None stands for "the side that was flattened just before"."""
-    steps, pending = [], [(where, MATCH, NO_MATCH)]
+    steps, pending = [], [(where, MATCH, NO_MATCH)] if where else []
     while pending:
         expression, *targets = pending.pop()
         if_true, if_false = (len(steps) - 1 if target is None else target for target in targets)
@@ -169,13 +177,14 @@ def _steps(where: dict) -> tuple[Step, ...]:
             left_targets = (None, if_false) if expression["op"] == "and" else (if_true, None)
             pending += [(expression.get("left"), *left_targets), (expression.get("right"), if_true, if_false)]
         else:
-            steps.append(Step(parse_comparison(expression), if_true, if_false))
+            steps.append(Step(parse_comparison(expression, by_name), if_true, if_false))
     return tuple(steps)
 
 
-def _rule_members(entry: Any) -> tuple[str, str, list[int], dict | None]:
+def _rule_members(entry: Any, by_name: bool) -> tuple[str, str, list[int | str], dict | None]:
     _expect(entry, dict, "a rule")
-    columns = [_expect(ordinal, int, "an ordinal") for ordinal in _member(entry, "columns", list) or []]
+    listed = _member(entry, "columns", list) or []
+    columns = [column if by_name and type(column) is str else _expect(column, int, "an ordinal") for column in listed]
     where = _member(entry, "where", dict) or {}
     nested = [where]
     for expression in nested:
@@ -185,15 +194,25 @@ def _rule_members(entry: Any) -> tuple[str, str, list[int], dict | None]:
     return database, table, columns, where if where.get("op") else None
 
 
-def _ordinal(operand: Any) -> int | None:
-    """The ordinal that an operand names, or None for a constant."""
+def _picked(column: int | str) -> int | str:
+    if isinstance(column, str):
+        return _well_formed(column)
+    if column < 0:
+        raise ValueError("columns holds a negative ordinal")
+    return min(column, MAX_ORDINAL)
+
+
+def _column(operand: Any, by_name: bool) -> int | str | None:
+    """The column that an operand names, or None for a constant."""
     if type(operand) not in (str, int, float):
         raise ValueError("an operand must be a number or a string")
     if not (isinstance(operand, str) and operand.startswith("$$")):
         return None
-    if not re.fullmatch("[0-9]+", operand[2:]):
+    if re.fullmatch("[0-9]+", operand[2:]):
+        return _picked(int(operand[2:]))
+    if not (by_name and operand[2:]):
         raise ValueError(f"{operand!r} names no column")
-    return min(int(operand[2:]), _MAX_ORDINAL)
+    return _picked(operand[2:])
 
 
 def _in_type_of(left: str | int | float, right: str | int | float) -> str | int:

@@ -22,6 +22,21 @@ ACCEPTED = {
     "<=": frozenset({LESS, EQUAL, UNORDERED}),
 }
 
+# The operator between a column and a constant, by the outcomes of comparing the constant with the column.
+_OPERATORS = {
+    (EQUAL,): "=",
+    (LESS, GREATER): "!=",
+    (LESS,): ">",
+    (LESS, EQUAL): ">=",
+    (GREATER,): "<",
+    (EQUAL, GREATER): "<=",
+}
+
+
+def operator_against_constant(outcomes: frozenset[int]) -> str:
+    """The SQL operator for "column ? constant" that holds where the constant has one of ``outcomes`` against it."""
+    return _OPERATORS[tuple(sorted(outcomes - {UNORDERED}))]
+
 
 def compare(left: Sql, right: Sql, *, left_is_constant: Sql, for_equality: Sql, left_type: int | None = None) -> Sql:
     """The outcome of comparing two cells, both read in the type of the left one.

@@ -35,6 +35,13 @@ def string_literal(value: str) -> Sql:
     return f"CAST({binary_literal(value.encode())} AS STRING)"
 
 
+def literal(value: str | int | float) -> Sql:
+    """A STRING, BIGINT or DOUBLE constant."""
+    if isinstance(value, str):
+        return string_literal(value)
+    return f"{value}L" if isinstance(value, int) else f"double('{value!r}')"
+
+
 def quoted(name: str) -> Sql:
     """A column name that is safe whatever characters it holds."""
     return f"`{name.replace('`', '``')}`"

@@ -1,7 +1,7 @@
 """Stored tables of inserts, updates and deletes, loaded from captured events or from log files."""
 
 import uuid
-from collections.abc import Set
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,12 @@ from rowtide.functions.names import QUARANTINE_FOLDER, table_folder
 from rowtide.functions.sql import string_literal
 from rowtide.operators.changes import expand, with_image_texts
 from rowtide.operators.events import EventLog
-from rowtide.operators.lookups import Lookup
+from rowtide.operators.lookups import FileSet, Lookup
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, CHANGE, FILE, TABLE
 from rowtide.sinks.tables import StoredTable
 from rowtide.sources import log_files
 from rowtide.sources.log_files import COPY
-from rowtide.workspace import materialize, scratch_scope
+from rowtide.workspace import materialize, run_together, scratch_scope
 
 _ROWS_SCHEMA = (
     f"{ADDRESS_SCHEMA}, row_idx int, event_time timestamp_ntz, server_id bigint, db_name string, table_name string, "
@@ -24,6 +24,8 @@ _ROWS_SCHEMA = (
 )
 # The row_idx of a quarantined event, so that it has a key like any change.
 _WHOLE_EVENT = -1
+# If more writes than this cover the files of a new one, the whole table is searched instead.
+_MAX_SEARCHED = 1000
 
 
 class _StoredChanges:
@@ -34,10 +36,12 @@ class _StoredChanges:
     with its verdict and the label of its load; ``file_id`` is null for changes that came from captured events.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compacts: bool):
+        files_schema = f"{log_files.VERDICTS_SCHEMA}, label string"
+        self.spark = spark
         self.folder = folder
-        self.files = StoredTable(spark, f"{folder}/files", f"{log_files.VERDICTS_SCHEMA}, label string")
-        self._rows = StoredTable(spark, f"{folder}/changes", _ROWS_SCHEMA, partition_by=["part"])
+        self.files = StoredTable(spark, f"{folder}/files", files_schema, compacts=compacts)
+        self._rows = StoredTable(spark, f"{folder}/changes", _ROWS_SCHEMA, ["part"], compacts=compacts)
 
     def changes(self) -> DataFrame:
         """The changes of all logged tables."""
@@ -55,7 +59,7 @@ class _StoredChanges:
 
     def compact(self) -> list[str]:
         """Rewrite the table in one piece with full-sized files, and return the folders that it no longer needs."""
-        self._rows.replace(self._read().hint("rebalance", "part"))
+        self._rows.replace(_by_table(self._read()))
         return self._rows.superseded()
 
     def _read(self) -> DataFrame:
@@ -68,31 +72,37 @@ class _StoredChanges:
 class ChangeTable(_StoredChanges):
     """A change table in which each change is stored once, from the first input that holds it."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, compacts=True)
+        schema = "source_id bigint, log_file string, label string, streamed boolean"
+        self._covered = StoredTable(spark, f"{folder}/covered", schema, cluster_by=["log_file"])
+
     @scratch_scope()
     def load(self, events: DataFrame) -> None:
         """Replace the table by the changes of these captured events, so a second run leaves the same table."""
-        self._rows.replace(_table_rows(EventLog.of(events)))
+        log = EventLog.of(events)
+        self._cover(log.files, "", streamed=False)
+        self._rows.replace(_by_table(_table_rows(log)))
 
     @scratch_scope()
     def add_files(self, files: DataFrame, label: str) -> None:
         """Add the changes of whole log files, unless that was done under ``label`` before.
 
-        A change that several copies of a file hold comes from the lowest ``file_id``. Only the rows of such
-        files are shuffled to find it.
+        A change that several copies of a file hold comes from the lowest ``file_id``.
         """
-        rows = _table_rows(log_files.event_log(files))
-        repeats = Lookup(files.groupBy(*FILE).count().where("count > 1").select(*FILE), FILE)
-        if repeats.size:
-            stored = materialize(rows)
-            first = repeats.join(stored, "left_semi").groupBy(*CHANGE).agg(F.expr("min_by(struct(*), file_id) AS row"))
-            rows = repeats.join(stored, "left_anti").unionByName(first.select("row.*"))
-        self._add_new(rows, files, label, captured=self._rows.labels() - self.files.labels())
-        self._record(files, label)
+
+        def add() -> None:
+            rows = _table_rows(log_files.event_log(files))
+            if (repeated := log_files.repeated_files(files)).size:
+                rows = log_files.from_first_copies(materialize(rows), repeated, CHANGE)
+            self._add_new(rows, files, label, streamed=False)
+
+        run_together(self.spark, [add, partial(self._record, files, label)])
 
     @scratch_scope()
     def add_events(self, log: EventLog, label: str) -> None:
-        """Add the changes of newly captured events, except those that a loaded file has supplied."""
-        self._add_new(_table_rows(log), log.files, label)
+        """Add the changes of events that no earlier call had, except those that a load or a file has supplied."""
+        self._add_new(_table_rows(log), log.files, label, streamed=True)
 
     def summary(self) -> DataFrame:
         """Per source and table, how many changes came from files and from captured events, and their time span."""
@@ -107,16 +117,21 @@ class ChangeTable(_StoredChanges):
             )
         )
 
-    def _add_new(self, rows: DataFrame, origins: DataFrame, label: str, captured: Set[str] = frozenset()) -> None:
-        """Append the rows that neither the ``captured`` writes nor earlier loads of the same files have stored."""
-        names, searched = origins.select(*FILE).distinct(), set(captured)
-        if self.files.exists():
-            loads = self.files.read().join(names, list(FILE), "left_semi").select("label").distinct()
-            searched.update(load.label for load in loads.collect())
-        if searched:
-            stored = self._rows.read(searched).join(names, list(FILE), "left_semi")
-            rows = Lookup(stored.select(*CHANGE), CHANGE).join(rows, "left_anti")
-        self._rows.append(rows, label)
+    def _add_new(self, rows: DataFrame, origins: DataFrame, label: str, streamed: bool) -> None:
+        """Append the rows that no earlier write has stored. Only the writes that cover the same files are searched."""
+        if self._covered.exists():
+            files = FileSet(origins)
+            overlapping = files.restrict(self._covered.read(without=label)).where(f"NOT (streamed AND {streamed})")
+            if labels := {write.label for write in overlapping.select("label").distinct().take(_MAX_SEARCHED + 1)}:
+                stored = files.restrict(self._rows.read(labels if len(labels) <= _MAX_SEARCHED else None))
+                rows = rows.join(stored.select(*CHANGE), list(CHANGE), "left_anti")
+        self._cover(origins, label, streamed)
+        self._rows.append(_by_table(rows), label)
+
+    def _cover(self, origins: DataFrame, label: str, streamed: bool) -> None:
+        """Note which files a write is about to cover. A note without its write only causes a needless search."""
+        files = origins.select(*FILE).distinct()
+        self._covered.append(files.withColumns({"label": F.lit(label), "streamed": F.lit(streamed)}), label)
 
 
 class ArchiveMirror(_StoredChanges):
@@ -126,6 +141,9 @@ class ArchiveMirror(_StoredChanges):
     nothing visible and can simply be repeated. The rows of replaced copies vanish with the same record.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, compacts=False)
+
     @scratch_scope()
     def update(self, archive: DataFrame) -> int:
         """Load the copies in ``archive`` that are later than any loaded so far, and return how many there were."""
@@ -137,7 +155,7 @@ class ArchiveMirror(_StoredChanges):
             # The range lets Parquet pass over the bytes of everything that landed earlier.
             files = Lookup(due, COPY).join(archive.where(F.col("file_id").between(first_id, last_id)), "left_semi")
             label = uuid.uuid4().hex
-            self._rows.append(_table_rows(log_files.event_log(files)), label)
+            self._rows.append(_by_table(_table_rows(log_files.event_log(files))), label)
             self._record(files, label)
         return count
 
@@ -146,12 +164,13 @@ class ArchiveMirror(_StoredChanges):
         return Lookup(log_files.superseded_copies(self.files.read()), COPY).join(rows, "left_anti")
 
 
+def _by_table(rows: DataFrame) -> DataFrame:
+    """Rows gathered by logged table, so that a write does not leave a small file per task and table."""
+    return rows.hint("rebalance", "part")
+
+
 def _table_rows(log: EventLog) -> DataFrame:
-    events = log.changes_and_faults().withColumns(
-        {
-            "part": F.expr(f"if(fault IS NULL, {table_folder()}, '{QUARANTINE_FOLDER}')"),
-            "file_id": F.expr("file_id" if "file_id" in log.file_key else "bigint(NULL)"),
-        }
-    )
+    part = f"if(fault IS NULL, {table_folder()}, '{QUARANTINE_FOLDER}') AS part"
+    events = log.changes_and_faults().selectExpr("*", part)
     kept = ("event_time", "server_id", "table_map.map_pos", "file_id", "fault", "event_bytes", "part")
     return with_image_texts(expand(events, *kept, keep_empty=True).fillna(_WHOLE_EVENT, ["row_idx"]))

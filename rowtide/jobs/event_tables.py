@@ -25,9 +25,10 @@ class SortedEvents(NamedTuple):
     quarantine: DataFrame
 
 
+@scratch_scope()
 def scan_log_folder(spark: SparkSession, log_folder: str, folder: str) -> ScannedLogs:
     """Split the latest copy of each file in ``log_folder`` into the tables ``events`` and ``files`` in ``folder``."""
-    latest = log_files.latest_copies(log_files.read_log_files(spark, log_folder))
+    latest = log_files.latest_in_folder(spark, log_folder)
     events, files = StoredTable(spark, f"{folder}/events"), StoredTable(spark, f"{folder}/files")
     writes = {events: log_files.split_into_events(latest), files: log_files.verdicts(latest)}
     run_together(spark, [partial(table.replace, rows) for table, rows in writes.items()])

@@ -1,36 +1,26 @@
 """The forwarder: decode log events, apply rules, and post one JSON array per matching row event."""
 
-import logging
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.functions.positions import EVENT_PLACE, file_number, log_place
+from rowtide.jobs.configs import load_fleet
 from rowtide.operators.changes import bundle_events
 from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog
-from rowtide.operators.lookups import Lookup
-from rowtide.operators.rule_sets import CHECKED_CONFIGS_SCHEMA, FleetRules, RuleSet, check_configs
+from rowtide.operators.lookups import FileSet, Lookup
+from rowtide.operators.rule_sets import RuleSet
 from rowtide.operators.rules import with_bodies
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, TABLE
 from rowtide.sinks.delivery import Delivery
 from rowtide.sinks.posting import RetryPolicy
-from rowtide.sinks.tables import StoredTable
+from rowtide.sinks.tables import MergedTable, StoredTable
 from rowtide.sinks.transports import Transport
 from rowtide.sources import log_files
 from rowtide.workspace import materialize, run_together, scratch_scope
 
-_log = logging.getLogger(__name__)
-
-
-def load_fleet(configs: DataFrame, folder: str) -> FleetRules:
-    """Check all configurations and return the valid ones' rules; ``<folder>/configs`` gets every verdict."""
-    checked = StoredTable(configs.sparkSession, f"{folder}/configs", CHECKED_CONFIGS_SCHEMA)
-    checked.replace(check_configs(configs))
-    fleet = FleetRules(checked.read())
-    if fleet.rejected_count:
-        _log.warning("%d invalid configurations forward nothing; see %s", fleet.rejected_count, checked.folder)
-    return fleet
+STARTS_SCHEMA = "source_id bigint, log_file string, tail_pos bigint"
 
 
 class Forwarder:
@@ -65,57 +55,90 @@ class Forwarder:
         self.prefer_old = prefer_old
         self.with_op = with_op
         routed = ", ".join([*map(" ".join, rules.receiver.items()), ADDRESS_SCHEMA])
-        requests = f"{routed}, record_count int, body string"
+        requests = f"{routed}, file_id bigint, record_count int, body string"
         skips = f"{routed}, db_name string, table_name string, rule_idx int, row_idx int"
         self.delivery = Delivery(spark, f"{folder}/delivery", transport, retry, request_schema=requests)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self.skipped = StoredTable(spark, f"{folder}/skipped", skips)
         self.files = StoredTable(spark, f"{folder}/files", log_files.VERDICTS_SCHEMA)
-        self.unstarted = StoredTable(spark, f"{folder}/unstarted", "source_id bigint")
+        self.starts = StoredTable(spark, f"{folder}/starts", STARTS_SCHEMA)
+        self.unstarted = MergedTable(spark, f"{folder}/unstarted", "source_id bigint", lambda rows: rows.distinct())
+        self._from_files = StoredTable(spark, f"{folder}/from_files", ADDRESS_SCHEMA, cluster_by=["log_file"])
 
     @classmethod
     def for_configs(cls, configs: DataFrame, transport: Transport, folder: str, **options) -> Self:
         """A forwarder for a table of configuration texts, which are checked before any log is read."""
         return cls(configs.sparkSession, load_fleet(configs, folder), transport, folder, **options)
 
+    def start_at(self, tails: DataFrame) -> None:
+        """Forward only what each source logged from ``tail_pos`` in ``log_file`` on; earlier events give context.
+
+        The starts are saved in the folder, and a later call changes nothing, so a restart takes no new tail. A
+        source without a row in ``tails`` sends nothing and is listed in the table ``unstarted``.
+        """
+        self.starts.replace(tails, label="first-start")
+
     def forward_events(self, events: DataFrame, label: str = "") -> None:
         """Forward a table of captured events."""
         self.forward(EventLog.of(events), label)
 
-    def forward_files(self, files: DataFrame, label: str = "") -> None:
-        """Forward whole log files; a cut file gives the events before the cut."""
-        report = partial(self.files.append, log_files.verdicts(files), label)
-        run_together(self.spark, [report, partial(self.forward, log_files.event_log(files), label)])
+    def forward_from(self, events: DataFrame, tails: DataFrame, label: str = "") -> None:
+        """``start_at`` the tails, and forward a table of captured events."""
+        self.start_at(tails)
+        self.forward_events(events, label)
 
+    @scratch_scope()
     def forward_folder(self, log_folder: str, label: str = "") -> None:
         """Forward the latest copy of each raw log file in a folder."""
-        self.forward_files(log_files.latest_copies(log_files.read_log_files(self.spark, log_folder)), label)
+        self.forward_files(log_files.latest_in_folder(self.spark, log_folder), label)
 
-    def forward_from(self, events: DataFrame, tails: DataFrame, label: str = "") -> None:
-        """Forward what each source logged from ``tail_pos`` in ``log_file`` on; earlier events give only context.
+    @scratch_scope()
+    def forward_files(self, files: DataFrame, label: str = "", may_hold: bool = False) -> None:
+        """Forward whole log files; a cut file gives the events before the cut.
 
-        A source without a row in ``tails`` sends nothing and is listed in the table ``unstarted``.
+        An event is sent from the lowest ``file_id`` in which it is sound, and not at all if an earlier call had it.
         """
-        places = tails.selectExpr("source_id", f"{log_place(position='tail_pos')} AS first_place")
-        starts = Lookup(places, ["source_id"])
-        unstarted = starts.join(self.rules.followed(events.select("source_id").distinct()), "left_anti")
-        recent = starts.join(events, condition=f"{file_number()} >= first_place.file_no")
-        log = EventLog.of(events).with_events(recent, wanted=f"{EVENT_PLACE} >= first_place")
-        run_together(self.spark, [partial(self.unstarted.replace, unstarted, label), partial(self.forward, log, label)])
+
+        def forward() -> None:
+            outbox = self._outbox(log_files.event_log(self.rules.followed(files)), label)
+            sound = outbox.where("fault IS NULL")
+            if (repeated := log_files.repeated_files(files)).size:
+                sound = log_files.from_first_copies(sound, repeated, ADDRESS, *self.rules.receiver)
+            if self._from_files.exists():
+                earlier = FileSet(files).restrict(self._from_files.read(without=label))
+                sound = materialize(sound.join(earlier, list(ADDRESS), "left_anti"))
+            self._dispatch(sound, outbox, label, may_hold)
+            self._from_files.append(sound, label)
+
+        run_together(self.spark, [forward, lambda: self.files.append(log_files.verdicts(files), label)])
 
     @scratch_scope()
-    def forward(self, log: EventLog, label: str = "") -> None:
-        """Forward the wanted events of a log. One pass over it yields the requests and all reports."""
-        receiver = self.rules.receiver
-        events = log.with_events(self.rules.followed(log.events)).changes_and_faults()
+    def forward(self, log: EventLog, label: str = "", may_hold: bool = False) -> None:
+        """Forward the wanted events of a log. For ``may_hold``, see ``Delivery.send_in_log_order``."""
+        outbox = self._outbox(log.with_events(self.rules.followed(log.events)), label)
+        self._dispatch(outbox, outbox, label, may_hold)
+
+    def _outbox(self, log: EventLog, label: str) -> DataFrame:
+        """The stored outcome of one pass over a log: its faults, and each row event's bodies and skips by receiver."""
+        events = (self._after_starts(log, label) if self.starts.exists() else log).changes_and_faults(keep_empty=True)
         bundles = bundle_events(self.rules.attach(events, when="fault IS NULL"), self.prefer_old)
-        needed = bundles.select(*receiver, *ADDRESS, *TABLE, "op", "rules", "bundle", "fault", "event_bytes")
-        outbox = materialize(with_bodies(needed, self.with_op))
-        requests = outbox.where("record_count > 0").select(*receiver, *ADDRESS, "record_count", "body")
-        send = partial(self.delivery.send_in_log_order, lane=self.rules.lane) if self.in_order else self.delivery.send
+        carried = (*self.rules.receiver, *ADDRESS, *TABLE, "file_id", "fault", "event_bytes")
+        return materialize(with_bodies(bundles.select(*carried, "op", "rules", "bundle"), self.with_op))
+
+    def _after_starts(self, log: EventLog, label: str) -> EventLog:
+        places = self.starts.read().selectExpr("source_id", f"{log_place(position='tail_pos')} AS first_place")
+        starts = Lookup(places, ["source_id"])
+        self.unstarted.merge(starts.join(self.rules.followed(log.files.select("source_id")), "left_anti"), label)
+        recent = starts.join(log.events, condition=f"{file_number()} >= first_place.file_no")
+        return log.with_events(recent, wanted=f"{EVENT_PLACE} >= first_place")
+
+    def _dispatch(self, sound: DataFrame, outbox: DataFrame, label: str, may_hold: bool) -> None:
+        routed = (*self.rules.receiver, *ADDRESS)
+        requests = sound.where("record_count > 0").select(*routed, "file_id", "record_count", "body")
+        in_order = partial(self.delivery.send_in_log_order, lane=self.rules.lane, may_hold=may_hold)
         actions = [
-            partial(send, requests, label=label),
+            partial(in_order if self.in_order else self.delivery.send, requests, label=label),
             partial(self.quarantine.append, outbox.where("fault IS NOT NULL"), label),
-            partial(self.skipped.append, outbox.selectExpr(*receiver, *ADDRESS, *TABLE, "inline(skips)"), label),
+            partial(self.skipped.append, sound.selectExpr(*routed, *TABLE, "inline(skips)"), label),
         ]
         run_together(self.spark, actions)

@@ -4,10 +4,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from rowtide.jobs.configs import load_fleet
+from rowtide.operators.named_rules import NamedRules
 from rowtide.operators.rule_sets import RuleSet
 from rowtide.operators.rules import route
 from rowtide.schemas import CHANGE, TABLE
 from rowtide.sinks.tables import StoredTable
+from rowtide.workspace import scratch_scope
 
 
 class Routing(NamedTuple):
@@ -24,3 +27,15 @@ def route_changes(changes: DataFrame, rules: RuleSet, folder: str, prefer_old: b
     routed.replace(route(changes, rules, prefer_old).selectExpr(*columns, "to_json(columns) AS cells", "skipped"))
     stored = routed.read()
     return Routing(stored.where("NOT skipped").select(*columns, "cells"), stored.where("skipped").select(*columns))
+
+
+@scratch_scope()
+def route_by_name(changes: DataFrame, configs: DataFrame, catalog: DataFrame, folder: str) -> Routing:
+    """As ``route_changes``, for configurations whose rules may name the columns of ``catalog``.
+
+    ``folder`` gets three tables: ``configs`` with the verdicts, ``unresolved`` with the names that the catalog
+    lacks for a table, and ``routed``.
+    """
+    rules = NamedRules(load_fleet(configs, folder, by_name=True), catalog, changes)
+    StoredTable(changes.sparkSession, f"{folder}/unresolved").replace(rules.unresolved())
+    return route_changes(changes, rules, f"{folder}/routed")

@@ -20,11 +20,16 @@ from rowtide.operators import images, payloads
 from rowtide.operators.ordered import Census, OrderedGroups
 from rowtide.operators.payloads import IS_ROW_EVENT, KIND, ROW_VERSION
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, FILE
+from rowtide.workspace import limit_arrow_batches
 
 # A hot file is split into stretches of this many bytes. The session setting overrides the default.
 STRETCH_SETTING = "spark.rowtide.fileStretchBytes"
 STRETCH_BYTES = 2**20
 
+# A file counts as one event per KiB that its addresses span, if that is more than it has, so that one of few
+# large events is split too. Spans beyond 1 MiB per event are taken to be gaps.
+_WEIGHT = "greatest(count(*), least(max(start_pos) DIV 1024 - min(start_pos) DIV 1024, 1024 * count(*)))"
+
 QUARANTINE_SCHEMA = f"{ADDRESS_SCHEMA}, fault string, event_bytes binary"
 
 # All faults but those that show only in the images of a row event.
@@ -55,8 +60,8 @@ class EventLog:
 
     @classmethod
     def of(cls, events: DataFrame, files: DataFrame | None = None) -> Self:
-        """The log of ``events``. Without ``files`` they are counted per file, which reads none of their bytes."""
-        files = events.groupBy(*FILE).count() if files is None else files
+        """The log of ``events``. Without ``files`` they are weighed per file, which reads none of their bytes."""
+        files = events.groupBy(*FILE).agg(F.expr(f"{_WEIGHT} AS count")) if files is None else files
         return cls(events, files, Census.of(files))
 
     @property
@@ -127,17 +132,19 @@ class EventLog:
             *("declared_format", "statement", "table_map", "changes", "change_count", "fault"),
         )
 
-    def changes_and_faults(self) -> DataFrame:
+    def changes_and_faults(self, keep_empty: bool = False) -> DataFrame:
         """What a job must store or send: the events with ``changes``, and those with a ``fault`` and their bytes.
 
-        Most events are neither, and are dropped as soon as that is certain.
+        Most events are neither, and are dropped as soon as that is certain; ``keep_empty`` keeps the row events
+        among them. ``file_id`` is null unless the events came from copies of files.
         """
         log = self.with_events(payloads.without_opaque(self.events))
         events = log.with_table_maps().rows.where(f"{self.wanted} AND ({IS_ROW_EVENT} OR {_OUTER_FAULT} IS NOT NULL)")
+        file_id = F.expr("file_id" if "file_id" in self.file_key else "bigint(NULL)")
         return (
             _with_fault(_with_changes(events))
-            .where("change_count IS NULL OR change_count > 0")
-            .selectExpr("* EXCEPT (event_bytes)", "if(fault IS NULL, NULL, event_bytes) AS event_bytes")
+            .where(f"{keep_empty} OR change_count IS NULL OR change_count > 0")
+            .withColumns({"event_bytes": F.expr("if(fault IS NULL, NULL, event_bytes)"), "file_id": file_id})
         )
 
     def row_events(self, *event_types: int, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -246,10 +253,12 @@ def _including(event_types: tuple[int, ...], needed: int) -> tuple[int, ...]:
 
 
 def _with_change_count(events: DataFrame) -> DataFrame:
+    limit_arrow_batches(events.sparkSession)
     return payloads.with_row_data(events).select("*", images.change_count().alias("change_count"))
 
 
 def _with_changes(events: DataFrame) -> DataFrame:
+    limit_arrow_batches(events.sparkSession)
     decoded = payloads.with_row_data(events).select("*", images.changes().alias("changes"))
     return decoded.selectExpr("*", "array_size(changes) AS change_count")
 

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.sql import Sql
+from rowtide.functions.sql import Sql, string_literal
+from rowtide.schemas import FILE
 
 # A lookup is broadcast up to this size, measured as JSON text. The session setting overrides the default.
 BROADCAST_SETTING = "spark.rowtide.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 SALTS = 32
+# Up to this many files are named in a filter.
+MAX_NAMED_FILES = 2000
 
 TABLE_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 _SALT = "salt_"
@@ -51,3 +54,22 @@ class Lookup:
         renamed = {key: f"lookup_{key}" for key in keys}
         matching = " AND ".join([*(f"{key} = {other}" for key, other in renamed.items()), f"({condition})"])
         return rows.join(table.withColumnsRenamed(renamed), F.expr(matching), how).drop(_SALT, *renamed.values())
+
+
+class FileSet:
+    """The log files that some rows belong to, for reading only their part of a table that grows with all files."""
+
+    def __init__(self, rows: DataFrame):
+        self.files = rows.select(*FILE).distinct()
+        self._named = self.files.limit(MAX_NAMED_FILES + 1).collect()
+
+    def __bool__(self) -> bool:
+        return bool(self._named)
+
+    def restrict(self, table: DataFrame) -> DataFrame:
+        """The rows of these files: by a filter that reaches the Parquet scan if they are few, or else by a join."""
+        if not 0 < len(self._named) <= MAX_NAMED_FILES:
+            return table.join(self.files, list(FILE), "left_semi")
+        names = ", ".join(map(string_literal, sorted({name for _, name in self._named})))
+        paths = ", ".join(string_literal(f"{source}/{name}") for source, name in self._named)
+        return table.where(f"log_file IN ({names}) AND concat(source_id, '/', log_file) IN ({paths})")

@@ -10,7 +10,7 @@ from rowtide.functions import times
 from rowtide.functions.positions import EVENT_PLACE, file_number, log_place
 from rowtide.operators.changes import bundle_events
 from rowtide.operators.events import EventLog, whole_events
-from rowtide.operators.lookups import Lookup
+from rowtide.operators.lookups import FileSet
 from rowtide.operators.ordered import by_source
 from rowtide.operators.rules import with_whole_bodies
 from rowtide.schemas import ADDRESS, FILE
@@ -89,7 +89,7 @@ def replay(events: DataFrame, requests: DataFrame) -> DataFrame:
         paged = row_events.selectExpr("*", f"start_pos DIV {PAGE_BYTES} AS page", f"{EVENT_PLACE} AS place")
         return paged.join(demand, _PAGE).where("place >= wanted_from AND place < wanted_to")
 
-    log = EventLog.of(events).with_events(Lookup(covered.select(*FILE).distinct(), FILE).prefilter(events))
+    log = EventLog.of(FileSet(covered).restrict(events))
     bodies = with_whole_bodies(bundle_events(log.row_events(narrow=wanted))).where("record_count > 0")
     askers = covered.join(demand, _PAGE).selectExpr(*covered.columns, "pmod(hash(request_id), salts) AS salt")
     return (

@@ -32,12 +32,12 @@ _HAS_STATED_SIZE = f"length(event_bytes) = {little_endian('event_bytes', 9, 4)}"
 
 def of_types(events: DataFrame, *event_types: int) -> DataFrame:
     """The events whose header names one of ``event_types``, found without decoding anything."""
-    return events.where(_has_type(event_types))
+    return events.where(has_type(*event_types))
 
 
 def without_opaque(events: DataFrame) -> DataFrame:
     """Drop the whole events whose payload is never read. They are sound whatever their context."""
-    decodable = _has_type((EventType.STATEMENT, EventType.FORMAT, EventType.TABLE_MAP, *EventType.ROWS))
+    decodable = has_type(EventType.STATEMENT, EventType.FORMAT, EventType.TABLE_MAP, *EventType.ROWS)
     return events.where(f"{decodable} OR ({_HAS_STATED_SIZE} AND length(event_bytes) >= {HEADER_BYTES}) IS NOT TRUE")
 
 
@@ -47,7 +47,7 @@ def cut_after_table_id(events: DataFrame, *event_types: int) -> DataFrame:
     The size in the header is rewritten, so the events stay whole.
     """
     size = HEADER_BYTES + 6 + CHECKSUM_BYTES
-    can_be_cut = f"length(event_bytes) > {size} AND {_has_type(event_types)} AND {_HAS_STATED_SIZE}"
+    can_be_cut = f"length(event_bytes) > {size} AND {has_type(*event_types)} AND {_HAS_STATED_SIZE}"
     size_field = binary_literal(size.to_bytes(4, "little"))
     cut = f"concat({bytes_at('event_bytes', 0, 9)}, {size_field}, {bytes_at('event_bytes', 13, size - 13)})"
     return events.withColumn("event_bytes", F.expr(f"if({can_be_cut}, {cut}, event_bytes)"))
@@ -174,7 +174,8 @@ def has_unsupported_type(types: Sql) -> Sql:
     return f"length(btrim({types}, {binary_literal(ColumnType.SUPPORTED)})) > 0"
 
 
-def _has_type(event_types: tuple[int, ...]) -> Sql:
+def has_type(*event_types: int) -> Sql:
+    """Whether the header in ``event_bytes`` names one of ``event_types``."""
     return f"{bytes_at('event_bytes', 4, 1)} IN ({', '.join(binary_literal([code]) for code in event_types)})"
 
 

@@ -22,15 +22,15 @@ from rowtide.workspace import ship_with_tasks
 ship_with_tasks(__name__, codes.__name__)
 
 _STEP_TYPE = f"struct<number:int, left:int, right:int, constant:{CELL_TYPE}, for_equality:boolean, next:array<int>>"
+# A column that a rule names is referred to as -1, -2, ... by its place in the rule's names.
 _RULES_TYPE = (
     "array<struct<rule_idx:int, database:string, table:string, columns:array<int>, "
-    f"tested:array<int>, last_ordinal:int, steps:array<{_STEP_TYPE}>>>"
+    f"tested:array<int>, last_ordinal:int, steps:array<{_STEP_TYPE}>, names:array<string>>>"
 )
-_CHECK_SCHEMA = (
+CHECK_SCHEMA = (
     "verdict string, reason string, db_user string, db_host string, db_port int, dest string, "
     f"rule_count int, rules {_RULES_TYPE}"
 )
-CHECKED_CONFIGS_SCHEMA = f"config_id bigint, source_id bigint, {_CHECK_SCHEMA}"
 
 # The cell type and field that hold each kind of constant.
 _CONSTANT_CELLS = {str: (ColumnType.VARCHAR, "s"), int: (ColumnType.BIGINT, "i"), float: (ColumnType.DOUBLE, "d")}
@@ -88,12 +88,14 @@ class FleetRules(RuleSet):
 
     receiver = {"config_id": "bigint", "dest": "string"}
     lane = ("config_id",)
+    _conditions_use = ()
 
     def __init__(self, checked_configs: DataFrame):
         self.checked = checked_configs
         self.configs = checked_configs.where("verdict = 'ok'")
         self.rejected_count, size = checked_configs.selectExpr("count_if(verdict != 'ok')", TABLE_BYTES).first()
-        self._lookup = Lookup(self.configs.select("source_id", *self.receiver, "rules"), ["source_id"], size)
+        joined = self.configs.select("source_id", *self.receiver, *self._conditions_use, "rules")
+        self._lookup = Lookup(joined, ["source_id"], size)
 
     def followed(self, rows: DataFrame) -> DataFrame:
         return self._lookup.join(rows, "left_semi")
@@ -110,24 +112,35 @@ class FleetRules(RuleSet):
         return _with_scoped_rules(Lookup(pooled, ["source_id"], self._lookup.size).join(rows, "left"))
 
 
-def check_configs(configs: DataFrame) -> DataFrame:
-    """Each configuration with its ``verdict``, and either a ``reason`` or its settings and ``rules``."""
-    check = F.arrow_udf(_check_texts, "string").asNondeterministic()
-    checked = F.from_json(check("config_text"), _CHECK_SCHEMA).alias("checked")
-    return configs.select("config_id", "source_id", checked).select("config_id", "source_id", "checked.*")
+class EditedRules(FleetRules):
+    """Configurations in several versions, each for the rows received from ``valid_from`` until ``valid_to``."""
 
+    receiver = {"config_id": "bigint", "version_id": "bigint", "dest": "string"}
+    _conditions_use = ("valid_from", "valid_to")
 
-def _with_scoped_rules(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("rules", F.expr(f"filter(rules, {_IN_SCOPE})"))
+    def attach(self, rows: DataFrame, when: Sql = "true") -> DataFrame:
+        in_force = "(valid_from IS NULL OR received_at >= valid_from) AND (received_at >= valid_to) IS NOT TRUE"
+        return super().attach(rows, f"({when}) AND {in_force}").drop(*self._conditions_use)
 
 
-def _check_texts(config_texts: pa.Array) -> pa.Array:
-    return pa.array([json.dumps(_check_text(text)) for text in config_texts.to_pylist()], pa.string())
+def check_configs(configs: DataFrame, by_name: bool = False) -> DataFrame:
+    """Replace each ``config_text`` by its ``verdict``, and either a ``reason`` or its settings and ``rules``."""
 
+    def check_texts(config_texts: pa.Array) -> pa.Array:
+        return pa.array([json.dumps(_check_text(text, by_name)) for text in config_texts.to_pylist()], pa.string())
 
-def _check_text(text: str | None) -> dict:
+    check = F.arrow_udf(check_texts, "string").asNondeterministic()
+    checked = configs.withColumn("checked", F.from_json(check("config_text"), CHECK_SCHEMA))
+    return checked.selectExpr("* EXCEPT (config_text, checked)", "checked.*")
+
+
+def _with_scoped_rules(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("rules", F.expr(f"filter(rules, {_IN_SCOPE})"))
+
+
+def _check_text(text: str | None, by_name: bool) -> dict:
     try:
-        config = parse_config(text)
+        config = parse_config(text, by_name)
     except ConfigError as error:
         return {"verdict": error.verdict, "reason": str(error)}
     rules = {"rule_count": len(config.rules), "rules": _rule_rows(config.rules or [Rule()])}
@@ -138,18 +151,25 @@ def _rule_rows(rules: Sequence[Rule]) -> list[dict]:
     return [
         {
             "rule_idx": rule_idx,
-            **{name: getattr(rule, name) for name in ("database", "table", "columns", "tested", "last_ordinal")},
-            "steps": [_step_row(number, step) for number, step in enumerate(rule.steps)][::-1],
+            **{name: getattr(rule, name) for name in ("database", "table", "last_ordinal", "names")},
+            **{name: [_reference(rule, column) for column in getattr(rule, name)] for name in ("columns", "tested")},
+            "steps": [_step_row(rule, number, step) for number, step in enumerate(rule.steps)][::-1],
         }
         for rule_idx, rule in enumerate(rules)
     ]
 
 
-def _step_row(number: int, step: Step) -> dict:
+def _reference(rule: Rule, column: int | str | None) -> int | None:
+    return -1 - rule.names.index(column) if isinstance(column, str) else column
+
+
+def _step_row(rule: Rule, number: int, step: Step) -> dict:
     comparison = step.comparison
     row = {
         "number": number,
-        **{name: getattr(comparison, name) for name in ("left", "right", "for_equality")},
+        "left": _reference(rule, comparison.left),
+        "right": _reference(rule, comparison.right),
+        "for_equality": comparison.for_equality,
         "next": [step.if_true if outcome in comparison.outcomes else step.if_false for outcome in OUTCOMES],
     }
     if comparison.constant is not None:

@@ -2,7 +2,7 @@
 
 Rules travel as data: every change or event gets an array of the ``rules`` whose scope holds it, and one
 fixed expression evaluates them. So the input is scanned once, nothing is shuffled by rule, and the plan is
-the same size for one rule as for a fleet's thousands.
+the same size for one rule as for a fleet's thousands. A short fixed list is compiled instead (``compiled_rules``).
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,8 @@ from rowtide.functions.comparisons import compare
 from rowtide.functions.records import record, texts
 from rowtide.functions.sql import Sql, bind
 from rowtide.operators import changes as change_ops
-from rowtide.operators.rule_sets import FleetRules, RuleSet
+from rowtide.operators.compiled_rules import can_compile, route_compiled
+from rowtide.operators.rule_sets import FixedRules, FleetRules, RuleSet
 from rowtide.schemas import CHANGE, TABLE
 
 
@@ -21,15 +22,18 @@ def route(changes: DataFrame, rules: RuleSet, prefer_old: bool = False) -> DataF
     """One row per distinct change and rule that matches or skips it; a change may appear under many rules.
 
     A rule skips a change whose image is too short for an ordinal it names. Such rows have ``skipped`` set;
-    the others have the text of the rule's ``columns``. The ``image`` and the ``rule`` itself are kept.
+    the others have the text of the rule's ``columns``, and the ``tested_texts`` of those its condition names.
     """
+    if isinstance(rules, FixedRules) and can_compile(rules.rules):
+        return route_compiled(rules.in_scope(changes), rules.rules, prefer_old).withColumn("dest", F.lit(rules.dest))
     scoped = rules.attach(change_ops.with_current_image(rules.in_scope(changes), prefer_old))
     reached = f"filter(rules, rule -> if({_skips('image')}, true, {_holds('image')}))"
     return scoped.selectExpr("* EXCEPT (rules)", f"explode({reached}) AS rule").selectExpr(
-        "*",
-        "rule.rule_idx",
+        *(*CHANGE, *TABLE, "op", "rule.rule_idx"),
         f"{_skips('image')} AS skipped",
         f"if({_skips('image')}, NULL, {_projection('image')}) AS columns",
+        f"if({_skips('image')}, NULL, {texts('transform(rule.tested, ordinal -> image[ordinal])')}) AS tested_texts",
+        *rules.receiver,
     )
 
 

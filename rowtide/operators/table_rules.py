@@ -14,19 +14,9 @@ from rowtide.codes import ColumnType as Type
 from rowtide.config import CONNECTIVES, Comparison, ConfigError, Rule, parse_comparison
 from rowtide.functions import times
 from rowtide.functions.cells import as_text, make_cell
-from rowtide.functions.comparisons import EQUAL, GREATER, LESS, compare
+from rowtide.functions.comparisons import EQUAL, GREATER, LESS, compare, operator_against_constant
 from rowtide.functions.records import record
-from rowtide.functions.sql import Sql, among, quoted, string_literal
-
-# The operator between a column and a constant, by the outcomes of comparing the constant with the column.
-_OPERATORS = {
-    (EQUAL,): "=",
-    (LESS, GREATER): "!=",
-    (LESS,): ">",
-    (LESS, EQUAL): ">=",
-    (GREATER,): "<",
-    (EQUAL, GREATER): "<=",
-}
+from rowtide.functions.sql import Sql, among, literal, quoted, string_literal
 
 
 class _Cell(NamedTuple):
@@ -88,8 +78,7 @@ def _pushable(comparison: Comparison, column: Sql) -> Sql:
     A null counts as empty text or zero. Its answer is worked out here, as ``coalesce`` would not be pushed.
     """
     constant = comparison.constant
-    operator = _OPERATORS[tuple(outcome for outcome in (LESS, EQUAL, GREATER) if outcome in comparison.outcomes)]
-    test = f"{column} {operator} {string_literal(constant) if isinstance(constant, str) else f'{constant}L'}"
+    test = f"{column} {operator_against_constant(comparison.outcomes)} {literal(constant)}"
     blank = type(constant)()
     null_passes = (LESS if constant < blank else EQUAL if constant == blank else GREATER) in comparison.outcomes
     return f"({column} IS NULL OR {test})" if null_passes else f"({column} IS NOT NULL AND {test})"
@@ -97,10 +86,10 @@ def _pushable(comparison: Comparison, column: Sql) -> Sql:
 
 def _constant_cell(constant: str | int | float) -> _Cell:
     if isinstance(constant, str):
-        return _Cell(Type.VARCHAR, make_cell(Type.VARCHAR, s=string_literal(constant)))
+        return _Cell(Type.VARCHAR, make_cell(Type.VARCHAR, s=literal(constant)))
     if isinstance(constant, int):
-        return _Cell(Type.BIGINT, make_cell(Type.BIGINT, i=f"{constant}L"))
-    return _Cell(Type.DOUBLE, make_cell(Type.DOUBLE, d=f"double('{constant!r}')"))
+        return _Cell(Type.BIGINT, make_cell(Type.BIGINT, i=literal(constant)))
+    return _Cell(Type.DOUBLE, make_cell(Type.DOUBLE, d=literal(constant)))
 
 
 def _cell(field: T.StructField) -> _Cell:

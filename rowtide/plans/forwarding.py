@@ -30,9 +30,9 @@ def recording_forwarder(spark: SparkSession, data_dir: str, folder: str | None =
     return Forwarder.for_configs(configs, RecordingTransport(), folder or new_folder(spark, "forwarder"))
 
 
-def recorded_requests(forwarder: Forwarder) -> DataFrame:
-    """What a ``recording_forwarder`` has posted."""
-    return forwarder.delivery.recorded().select("config_id", *ADDRESS, "dest", "body")
+def recorded_requests(forwarder: Forwarder, *further: str) -> DataFrame:
+    """What a ``recording_forwarder`` has posted, with any ``further`` columns of its receipts."""
+    return forwarder.delivery.recorded().select("config_id", *ADDRESS, *further, "dest", "body")
 
 
 def forward_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def forward_unfiltered(spark: SparkSession, data_dir: str, dest: str = DEFAULT_D
 
 def http_batches(spark: SparkSession, data_dir: str, dest: str = DEFAULT_DEST) -> DataFrame:
     """How three tries per event fare against a receiver that answers as the recorded posts were answered."""
-    retry = RetryPolicy(tries=3, pause_seconds=0)
+    retry = RetryPolicy(tries=3, pause_seconds=0.05)
     answers = attempts.first_statuses(read_table(spark, data_dir, "post_attempts"), retry.tries)
     events = bundle_changes(read_table(spark, data_dir, "row_changes")).join(answers, list(ADDRESS), "left")
     requests = with_whole_bodies(events).selectExpr(*ADDRESS, "body", "statuses AS context")

@@ -5,7 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs.replicas import Replica, TypedReplica, write_history
-from rowtide.operators import history, profiles, replay
+from rowtide.operators import dump_audit, history, profiles, replay
+from rowtide.operators.changes import of_table
 from rowtide.operators.typed import TypedColumn
 from rowtide.schemas import CHANGE
 from rowtide.sources.tables import read_table
@@ -41,6 +42,13 @@ def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.rows()
 
 
+def replica_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where shop.accounts as the log builds it differs from the sources' own dumps, by row and column."""
+    changes = of_table(_changes(spark, data_dir), "shop", "accounts")
+    verdicts = dump_audit.audit(changes, read_table(spark, data_dir, "account_dump"), ACCOUNT_COLUMNS)
+    return verdicts.withColumnRenamed("row_id", "account_id")
+
+
 def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """All logged rows as they stood at the restore point."""
     return replay.as_of(_changes(spark, data_dir), RESTORE_POINT)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.config import parse_config, parse_rules
 from rowtide.functions.cells import as_text
-from rowtide.jobs.forwarder import load_fleet
-from rowtide.jobs.routing import route_changes
+from rowtide.jobs.configs import load_fleet
+from rowtide.jobs.routing import route_by_name, route_changes
 from rowtide.operators import layouts, rules
 from rowtide.operators.events import EventLog
 from rowtide.operators.rule_sets import FixedRules, FleetRules
@@ -50,7 +50,7 @@ def where_text(spark: SparkSession, data_dir: str) -> DataFrame:
         ("paid", "<", "$$2"),
         ("$$5", "=", ""),
     )
-    return _matches(spark, data_dir, conditions).selectExpr(*CHANGE, "rule_idx", f"{_operand('right')} AS cell_text")
+    return _matches(spark, data_dir, conditions).selectExpr(*CHANGE, "rule_idx", "tested_texts[0] AS cell_text")
 
 
 def where_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def where_number(spark: SparkSession, data_dir: str) -> DataFrame:
         ("$$4", "<", 19.5),
         ("$$7", ">=", 9.5),
     )
-    return _matches(spark, data_dir, conditions).selectExpr(*CHANGE, "rule_idx", f"{_operand('right')} AS cell_text")
+    return _matches(spark, data_dir, conditions).selectExpr(*CHANGE, "rule_idx", "tested_texts[0] AS cell_text")
 
 
 def where_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def where_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         ("$$10", "<=", "$$2"),
         ("$$5", "=", "$$6"),
     )
-    operands = (f"{_operand(side)} AS {side}_text" for side in ("left", "right"))
+    operands = "tested_texts[0] AS left_text", "tested_texts[1] AS right_text"
     return _matches(spark, data_dir, conditions).selectExpr(*CHANGE, "rule_idx", *operands)
 
 
@@ -115,6 +115,12 @@ def rules_union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_changes(_changes(spark, data_dir), fleet, new_folder(spark, "routed")).matches.drop("dest")
 
 
+def rules_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the rules select that name their columns, which keeps them right where tables order columns differently."""
+    configs, catalog = (read_table(spark, data_dir, name) for name in ("named_configs", "column_catalog"))
+    return route_by_name(_changes(spark, data_dir), configs, catalog, new_folder(spark, "routed")).matches.drop("dest")
+
+
 def event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON array that each configuration makes of each event."""
     bodies = rules.event_bodies(_changes(spark, data_dir), _fleet(spark, data_dir))
@@ -176,8 +182,3 @@ def _expression(condition: tuple) -> dict:
     """A nested (left, op, right) in the JSON form of a configuration."""
     left, op, right = (_expression(part) if isinstance(part, tuple) else part for part in condition)
     return {"left": left, "op": op, "right": right}
-
-
-def _operand(side: str) -> str:
-    """The text of a column in a rule's only comparison. A column that faces a constant is always the right side."""
-    return as_text(f"image[rule.steps[0].{side}]")

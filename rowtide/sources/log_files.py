@@ -1,56 +1,47 @@
-"""Raw binary log files: reading them from a folder, splitting them into events and judging their state.
+"""Raw binary log files: finding them in a folder, splitting them into events and judging their state.
 
 A folder holds ``<source_id>/<log_file>``. Where a file can land more than once, each copy is named
-``<file_id>@<log_file>``, and a higher id means a later copy. The functions that take ``files`` also accept a
-table with the same columns: ``file_id``, ``source_id``, ``log_file`` and ``file_bytes``.
+``<file_id>@<log_file>``, and a higher id means a later copy. Files may have any size, since tasks read them in
+chunks. The functions that take ``files`` accept such a listing, or a table with the columns ``file_id``,
+``source_id``, ``log_file`` and ``file_bytes``.
 """
 
-import struct
-from array import array
-from collections.abc import Iterator
-from urllib.parse import unquote
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.codes import HEADER_BYTES, MAGIC
+from rowtide.functions.binary import utf8
+from rowtide.operators import payloads
 from rowtide.operators.events import EventLog
 from rowtide.operators.lookups import Lookup
+from rowtide.operators.ordered import Census, OrderedGroups
 from rowtide.schemas import FILE
-from rowtide.workspace import materialize, ship_with_tasks
+from rowtide.sources import folders, framing
+from rowtide.sources.framing import COPY
+from rowtide.workspace import materialize
 
-ship_with_tasks(__name__)
+# A task reads a file in pieces of this many bytes. The session setting overrides the default.
+CHUNK_SETTING = "spark.rowtide.fileChunkBytes"
+CHUNK_BYTES = 4 * 2**20
 
-COPY = ("file_id", *FILE)
 _COPY_SCHEMA = "file_id bigint, source_id bigint, log_file string"
+LISTING_SCHEMA = f"{_COPY_SCHEMA}, {folders.LISTING_SCHEMA}"
 VERDICTS_SCHEMA = f"{_COPY_SCHEMA}, verdict string, event_count bigint, good_bytes bigint, spare_bytes bigint"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PATH = r"/(-?[0-9]+)/(?:(-?[0-9]+)@)?([^/]+)$"
-_EVENTS_PER_BATCH = 10_000
+_PATH = r"/(-?[0-9]+)/(?:(-?[0-9]+)@)?([^/]*\.[0-9]+)\z"
 _TYPICAL_EVENT_BYTES = 100
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 2**18, 2**27
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in the source folders under ``folder``, one per row."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    paths, filled = files.inputFiles(), _named_by_path(files)
-    if len(paths) == files.count():
-        return filled
-    # Spark lists empty files but gives them no row. They must still be reported, and may replace an older copy.
-    listed = spark.createDataFrame(pa.table({"path": list(map(unquote, paths))}))
-    empty = _named_by_path(listed.selectExpr("path", "0L AS length", "X'' AS content"))
-    return filled.union(materialize(empty.join(filled, list(COPY), "left_anti")))
+    """Every file under ``folder``. One whose path does not fit has no ``source_id``, and that path as ``log_file``."""
+    return _named_by_path(folders.list_files(spark, folder))
 
 
-def stream_log_files(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """As ``read_log_files``, as they land. A file is read once, so it must land whole; empty ones are ignored."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    if max_bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return _named_by_path(reader.load(folder))
+def stream_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole of ``read_log_files`` each time that it changes, for the jobs in ``streaming.followers``."""
+    return _named_by_path(folders.watch_files(spark, folder))
 
 
 def superseded_copies(files: DataFrame) -> DataFrame:
@@ -64,81 +55,108 @@ def latest_copies(files: DataFrame) -> DataFrame:
     return Lookup(superseded_copies(files), COPY).join(files, "left_anti")
 
 
+def latest_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``read_log_files`` without the older copies, stored so that every step of a job sees the same files."""
+    latest = f"file_id = max(file_id) OVER (PARTITION BY {', '.join(FILE)}) AS is_latest"
+    return materialize(read_log_files(spark, folder).selectExpr("*", latest).where("is_latest").drop("is_latest"))
+
+
+def repeated_files(files: DataFrame) -> Lookup:
+    """The files of which there are several copies."""
+    return Lookup(files.groupBy(*FILE).count().where("count > 1").select(*FILE), FILE)
+
+
+def from_first_copies(rows: DataFrame, repeated: Lookup, key: tuple[str, ...], *further: str) -> DataFrame:
+    """For each ``key`` only the rows from the lowest ``file_id``, one per value of the ``further`` columns.
+
+    ``rows`` are read twice, but only those of ``repeated`` files are shuffled.
+    """
+    rank = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY file_id) AS copy_rank"
+    firsts = repeated.join(rows, "left_semi").selectExpr("*", rank).where("copy_rank = 1").drop("copy_rank")
+    return repeated.join(rows, "left_anti").unionByName(firsts.dropDuplicates([*key, *further]))
+
+
 def split_into_events(files: DataFrame) -> DataFrame:
     """One row per event, with its ``start_pos`` and ``event_bytes``.
 
     A file without the magic bytes has no events. Reading stops for good at the first header that is cut or
     states an impossible size.
     """
-    schema = f"{_COPY_SCHEMA}, start_pos bigint, event_bytes binary"
-    return files.select(*COPY, "file_bytes").mapInArrow(_split_batches, schema)
+    return _split(files, with_context=False)
 
 
 def event_log(files: DataFrame) -> EventLog:
-    """The events of ``files``, ready to be decoded, each copy by itself."""
-    sizes = files.selectExpr(*COPY, f"{_size(files)} DIV {_TYPICAL_EVENT_BYTES} AS count")
-    return EventLog.of(split_into_events(files), sizes)
+    """The events of ``files``, ready to be decoded, each copy by itself. Only those of hot files are shuffled."""
+    sizes = _sized(files).where("source_id IS NOT NULL")
+    sizes = sizes.selectExpr(*COPY, f"file_size DIV {_TYPICAL_EVENT_BYTES} AS count")
+    census = Census.of(sizes)
+    ordinary, hot = census.separate(files, list(COPY))
+    parts = [] if ordinary is None else [_split(ordinary, with_context=True)]
+    parts += [] if hot is None else [census.partition(_split(hot, with_context=True), *COPY, "start_pos")]
+    return _FileLog(reduce(DataFrame.union, parts), sizes, census)
 
 
 def verdicts(files: DataFrame) -> DataFrame:
-    """Whether each file is ``ok``, has a ``bad_tail`` or ``no_magic``, and how many bytes its events cover."""
-    measure = F.arrow_udf(_measure, "event_count bigint, good_bytes bigint").asNondeterministic()
-    return (
-        files.select(*COPY, F.expr(_size(files)).alias("size"), measure("file_bytes").alias("measured"))
-        .select("*", "measured.*")
-        .selectExpr(
-            *COPY,
-            "CASE good_bytes WHEN 0 THEN 'no_magic' WHEN size THEN 'ok' ELSE 'bad_tail' END AS verdict",
-            "event_count",
-            "good_bytes",
-            "size - good_bytes AS spare_bytes",
-        )
+    """Whether each file is ``ok`` or has a ``bad_tail``, ``no_magic`` or a ``bad_path``, and what its events cover."""
+    schema = f"{_COPY_SCHEMA}, file_size bigint, event_count bigint, good_bytes bigint"
+    measured = _readable(files).mapInArrow(partial(framing.measure, _chunk_bytes(files)), schema)
+    misplaced = _sized(files).where("source_id IS NULL").selectExpr(*COPY, "file_size", "0L", "0L")
+    state = "CASE good_bytes WHEN 0 THEN 'no_magic' WHEN file_size THEN 'ok' ELSE 'bad_tail' END"
+    return measured.union(misplaced).selectExpr(
+        *COPY,
+        f"if(source_id IS NULL, 'bad_path', {state}) AS verdict",
+        "event_count",
+        "good_bytes",
+        "file_size - good_bytes AS spare_bytes",
     )
 
 
-def _named_by_path(files: DataFrame) -> DataFrame:
-    source, copy, name = (F.regexp_extract("path", _PATH, group) for group in (1, 2, 3))
-    return files.select(
+class _FileLog(EventLog):
+    """Events that were given their context as their files were read."""
+
+    def with_table_maps(self, *event_types: int) -> OrderedGroups:
+        events = payloads.of_types(self.events, *event_types) if event_types else self.events
+        names = [f"{utf8(f'layout.{name}')} AS {name}" for name in ("db_name", "table_name")]
+        table_map = "struct(map_pos, db_name, table_name, layout.types, layout.metadata, layout.nullable)"
+        rows = (
+            payloads.with_payload(payloads.with_declared_format(payloads.with_header(events)))
+            .selectExpr("*", f"{payloads.KIND} AS kind", *names)
+            .selectExpr("* EXCEPT (map_pos, layout)", f"if(layout IS NULL, NULL, {table_map}) AS table_map")
+        )
+        return OrderedGroups(self.file_key, ["start_pos"], rows, None, [], stores_summaries=False)
+
+
+def _split(files: DataFrame, with_context: bool) -> DataFrame:
+    schema = f"{_COPY_SCHEMA}, start_pos bigint, event_bytes binary" + f", {framing.CONTEXT_SCHEMA}" * with_context
+    return _readable(files).mapInArrow(partial(framing.split, _chunk_bytes(files), with_context), schema)
+
+
+def _readable(files: DataFrame) -> DataFrame:
+    """What tasks need to read the files. A listing is dealt to as many tasks as the files' bytes call for."""
+    placed = _sized(files).where("source_id IS NOT NULL")
+    if "file_bytes" in files.columns:
+        return placed.select(*COPY, "file_size", "file_bytes")
+    total, cores = placed.agg(F.sum("file_size")).first()[0] or 0, files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(total // _MIN_TASK_BYTES + 1, cores), total // _MAX_TASK_BYTES)
+    return placed.select(*COPY, "file_size", "folder", "path").repartition(tasks, "path")
+
+
+def _named_by_path(listing: DataFrame) -> DataFrame:
+    source, copy, name = (F.regexp_extract(F.concat_ws("/", "folder", "path"), _PATH, group) for group in (1, 2, 3))
+    source = source.try_cast("bigint")
+    return listing.select(
         F.coalesce(copy.try_cast("bigint"), F.lit(0)).alias("file_id"),
-        source.try_cast("bigint").alias("source_id"),
-        name.alias("log_file"),
-        F.col("length").alias("file_size"),
-        F.col("content").alias("file_bytes"),
-    ).where("source_id IS NOT NULL")
-
-
-def _size(files: DataFrame) -> str:
-    """A file's size, from the folder's listing if there is one."""
-    return "file_size" if "file_size" in files.columns else "coalesce(length(file_bytes), 0L)"
-
-
-def _event_bounds(content: pa.BinaryScalar) -> np.ndarray:
-    """Where each event of a file starts, and then where the last one ends; just 0 if it is no log file."""
-    data = memoryview(content.as_buffer() if content.is_valid else b"")
-    if data[: len(MAGIC)].tobytes() != MAGIC:
-        return np.zeros(1, np.int64)
-    size_at, end, at = struct.Struct("<9xI").unpack_from, len(data), len(MAGIC)
-    bounds = array("q", [at])
-    while end - at >= HEADER_BYTES and HEADER_BYTES <= (size := size_at(data, at)[0]) <= end - at:
-        at += size
-        bounds.append(at)
-    return np.asarray(bounds)
-
-
-def _measure(contents: pa.Array) -> pa.Array:
-    measures = [(len(bounds) - 1, bounds[-1]) for bounds in map(_event_bounds, contents)]
-    return pa.array(measures, pa.struct({"event_count": pa.int64(), "good_bytes": pa.int64()}))
-
-
-def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        copies = batch.drop_columns("file_bytes")
-        for row, content in enumerate(batch["file_bytes"]):
-            bounds = _event_bounds(content)
-            for first in range(0, len(bounds) - 1, _EVENTS_PER_BATCH):
-                edges = bounds[first : first + _EVENTS_PER_BATCH + 1]
-                offsets = pa.py_buffer((edges - edges[0]).astype(np.int32))
-                data = content.as_buffer()[edges[0] : edges[-1]]
-                events = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, offsets, data])
-                addresses = copies.take(np.full(len(events), row)).append_column("start_pos", pa.array(edges[:-1]))
-                yield addresses.append_column("event_bytes", events)
+        source.alias("source_id"),
+        F.when(source.isNull(), F.col("path")).otherwise(name).alias("log_file"),
+        "*",
+    )
+
+
+def _sized(files: DataFrame) -> DataFrame:
+    if "file_size" in files.columns:
+        return files
+    return files.selectExpr("*", "coalesce(length(file_bytes), 0L) AS file_size")
+
+
+def _chunk_bytes(files: DataFrame) -> int:
+    return int(files.sparkSession.conf.get(CHUNK_SETTING, str(CHUNK_BYTES)))

@@ -9,6 +9,8 @@ SCHEMAS = {
     "binlog_files": "file_id bigint, source_id bigint, log_file string, landed_at timestamp_ntz, file_bytes binary",
     "row_changes": CHANGES_SCHEMA,
     "forward_configs": "config_id bigint, source_id bigint, config_text string",
+    "named_configs": "config_id bigint, source_id bigint, config_text string",
+    "config_versions": "version_id bigint, config_id bigint, valid_from timestamp_ntz, config_text string",
     "column_catalog": (
         "db_name string, table_name string, col_idx int, col_name string, col_type string, is_nullable boolean"
     ),
@@ -32,9 +34,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows of the Parquet files in the shape of table ``name`` that lie anywhere under ``folder`` by now."""
+    return spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The rows of Parquet files in the shape of table ``name``, as they land anywhere under ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    """As ``read_landed``, as the files land. Their age doesn't matter, so an archive can be moved in."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge="365000d")
     if max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(folder)

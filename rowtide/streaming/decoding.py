@@ -1,8 +1,12 @@
 """Decoding a stream of log events, with the context that earlier batches and earlier runs have seen.
 
-Per file, a stored table keeps the position read so far, the sound format events and the latest sound table map
-for each table id. These events are put in front of every batch that continues the file, and the batch decoder
-does the rest. So streams and batches cannot disagree, and a hot file is split in both.
+A stored table has the address of every event seen, and the bytes of the sound format events and table maps.
+Those that a batch can need are put in front of it, and the batch decoder does the rest. So streams and batches
+cannot disagree, and a hot file is split in both.
+
+A batch reads the context of its own files only. As long as a file just goes on, that is only the rows marked
+``is_latest``. All of it is read when an event comes from behind the furthest one, to tell a copy from a late
+event and to find the map that was in force at its place.
 """
 
 from collections.abc import Callable
@@ -14,27 +18,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.codes import EventType
 from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog
-from rowtide.operators.lookups import Lookup
-from rowtide.operators.payloads import with_declared_map
+from rowtide.operators.lookups import FileSet
+from rowtide.operators.payloads import has_type, with_declared_map
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, FILE
-from rowtide.sinks.tables import MergedTable, StoredTable
+from rowtide.sinks.tables import StoredTable
 from rowtide.streaming.batches import BatchHandler, start_batches
 from rowtide.workspace import materialize, run_together
 
-_CONTEXT_SCHEMA = f"{ADDRESS_SCHEMA}, role string, slot bigint, event_bytes binary"
+_CONTEXT_SCHEMA = f"{ADDRESS_SCHEMA}, is_latest boolean, event_bytes binary"
 
 
 def decode_stream(events: DataFrame, handle: Callable[[EventLog, str], None], folder: str, **trigger) -> StreamingQuery:
     """Hand ``handle`` each batch, as a log in which only the new events are wanted, and the batch's label.
 
-    Each file's events must arrive in log order; files may interleave. A copy of an event may come in any later
-    batch and is dropped. A batch that failed is handed over again unchanged.
+    Every address is handed over once, however late it comes. An event is read by the formats and maps that have
+    arrived by then, so one that overtakes its own gets the fault ``no_format`` or ``no_table_map``, or is read by
+    an earlier map of its table id. A batch that failed is handed over again unchanged.
     """
-    context = MergedTable(events.sparkSession, f"{folder}/context", _CONTEXT_SCHEMA, _latest_per_slot)
+    context = StoredTable(events.sparkSession, f"{folder}/known", _CONTEXT_SCHEMA, cluster_by=["is_latest", "log_file"])
 
     def process(batch: DataFrame, label: str) -> None:
-        log = _continued(batch, context.read(without=label)) if context.exists() else EventLog.of(batch)
-        run_together(batch.sparkSession, [partial(context.merge, _context_of(log), label), partial(handle, log, label)])
+        log = EventLog.of(materialize(batch))
+        if context.exists():
+            log = _continued(log, context.read(without=label))
+        remember = partial(context.append, _context_of(log), label)
+        run_together(batch.sparkSession, [remember, partial(handle, log, label)])
 
     return start_batches(events, process, folder, "events", **trigger)
 
@@ -48,39 +56,39 @@ def on_events(events: DataFrame, hook: BatchHandler, folder: str, **trigger) ->
     quarantine = StoredTable(events.sparkSession, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def hand_over(log: EventLog, label: str) -> None:
-        decoded = materialize(log.decoded().drop("role"))
+        decoded = materialize(log.decoded().drop("carried"))
         quarantine.append(decoded.where("fault IS NOT NULL"), label)
         hook(decoded.where("fault IS NULL").drop("fault"), label)
 
     return decode_stream(events, hand_over, folder, **trigger)
 
 
-def _continued(batch: DataFrame, context: DataFrame) -> EventLog:
-    """A batch without the events read before, and with the context of its files."""
-    marks = context.where("role = 'read_to'").selectExpr(*FILE, "start_pos AS read_to")
-    fresh = Lookup(marks, FILE).join(batch, "left_anti", "start_pos <= read_to")
-    log = EventLog.of(batch)
-    carried = context.where("role != 'read_to'").join(log.files, list(FILE), "left_semi")
-    events = fresh.unionByName(carried.select(*ADDRESS, "event_bytes", "role"), allowMissingColumns=True)
-    return log.with_events(events, wanted="role IS NULL")
+def _continued(log: EventLog, context: DataFrame) -> EventLog:
+    """A batch without the events seen before, and with the context of its files."""
+    known, fresh = FileSet(log.files).restrict(context.where("is_latest = true")), log.events
+    places = known.selectExpr(*FILE, "start_pos AS seen").unionByName(fresh.select(*ADDRESS), allowMissingColumns=True)
+    revisited = FileSet(places.groupBy(*FILE).agg(F.expr("min(start_pos) <= max(seen) AS is_behind")).where("is_behind"))
+    if revisited:
+        history = revisited.restrict(context)
+        known = known.union(history.where("is_latest = false"))
+        fresh = fresh.join(history.select(*ADDRESS), list(ADDRESS), "left_anti")
+    carried = known.where("event_bytes IS NOT NULL").selectExpr(*ADDRESS, "event_bytes", "true AS carried")
+    return log.with_events(fresh.unionByName(carried, allowMissingColumns=True), wanted="carried IS NULL")
 
 
 def _context_of(log: EventLog) -> DataFrame:
-    """What a batch leaves for later ones. Every format is kept, since each map is read by the one it followed."""
-    declarations = (
-        with_declared_map(log.with_formats(EventType.TABLE_MAP).rows.where(log.wanted))
-        .where("declared_format IS NOT NULL OR declared_map IS NOT NULL")
-        .selectExpr(
+    """What a batch leaves for later ones. Every format is latest, since each map is read by the one it followed."""
+    declarations = F.expr(f"if({has_type(EventType.FORMAT, EventType.TABLE_MAP)}, event_bytes, NULL)")
+    return (
+        log.with_events(log.events.withColumn("event_bytes", declarations))
+        .with_formats()
+        .transform(lambda events: with_declared_map(events.where(log.wanted)))
+        .transform(lambda events: events.selectExpr("*", "if(declared_map IS NULL, -1, table_id) AS slot"))
+        .scan(after={"next_pos": "start_pos"}, within=["slot"])
+        .rows.selectExpr(
             *ADDRESS,
-            "if(table_id IS NULL, 'format', 'table_map') AS role",
-            "coalesce(table_id, start_pos) AS slot",
-            "event_bytes",
+            "next_pos IS NULL OR declared_format IS NOT NULL AS is_latest",
+            "if(declared_format IS NULL AND slot < 0, NULL, event_bytes) AS event_bytes",
         )
+        .sortWithinPartitions("is_latest", "log_file")
     )
-    marks = log.events.groupBy(*FILE).agg(F.max("start_pos").alias("start_pos"))
-    return declarations.unionByName(marks.selectExpr("*", "'read_to' AS role", "0L AS slot"), allowMissingColumns=True)
-
-
-def _latest_per_slot(context: DataFrame) -> DataFrame:
-    latest = context.groupBy(*FILE, "role", "slot").agg(F.expr("max(struct(start_pos, event_bytes)) AS latest"))
-    return latest.select(*FILE, "role", "slot", "latest.*")

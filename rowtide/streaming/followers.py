@@ -1,19 +1,44 @@
 """Keeping receivers, change tables and replicas current from streams."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.jobs.change_tables import ChangeTable
 from rowtide.jobs.forwarder import Forwarder
 from rowtide.jobs.replicas import Replica
-from rowtide.streaming.batches import start_batches
+from rowtide.operators.events import EventLog
+from rowtide.operators.rule_sets import RuleSet
+from rowtide.sinks.tables import StoredTable
+from rowtide.sources.log_files import LISTING_SCHEMA
+from rowtide.streaming.batches import BatchHandler, start_batches
 from rowtide.streaming.decoding import decode_stream
-from rowtide.workspace import materialize
 
 
-def forward_stream(events: DataFrame, forwarder: Forwarder, **trigger) -> StreamingQuery:
-    """Forward events as they arrive. An unfinished batch may be sent again after a restart; a finished one is not."""
-    return decode_stream(events, forwarder.forward, forwarder.folder, **trigger)
+def forward_stream(
+    events: DataFrame, forwarder: Forwarder, reload_rules: Callable[[], RuleSet] | None = None, **trigger
+) -> StreamingQuery:
+    """Forward events as they arrive. An unfinished batch may be sent again after a restart; a finished one is not.
+
+    ``reload_rules``, such as ``ConfigHistory.rules``, is asked for the rules before each batch. In a stream that
+    keeps running, the requests for a failing receiver wait for later batches instead of delaying them.
+    """
+
+    def forward(log: EventLog, label: str) -> None:
+        if reload_rules is not None:
+            forwarder.rules = reload_rules()
+        forwarder.forward(log, label, may_hold=_keeps_running(trigger))
+
+    return decode_stream(events, forward, forwarder.folder, **trigger)
+
+
+def forward_log_files(files: DataFrame, forwarder: Forwarder, **trigger) -> StreamingQuery:
+    """Forward the files of ``stream_log_files`` as they land or grow. Each event is sent from its first sound copy."""
+    forward = partial(forwarder.forward_files, may_hold=_keeps_running(trigger))
+    return _on_new_files(files, forward, forwarder.folder, **trigger)
 
 
 def follow_events(events: DataFrame, table: ChangeTable, **trigger) -> StreamingQuery:
@@ -22,15 +47,28 @@ def follow_events(events: DataFrame, table: ChangeTable, **trigger) -> Streaming
 
 
 def follow_log_files(files: DataFrame, table: ChangeTable, **trigger) -> StreamingQuery:
-    """Add the changes of landing log files to a change table. A longer copy of a file adds only what is new."""
-
-    def add(batch: DataFrame, label: str) -> None:
-        # A micro-batch is read with all its columns every time; from Parquet, names can be read without the bytes.
-        table.add_files(materialize(batch), label)
-
-    return start_batches(files, add, table.folder, "files", **trigger)
+    """Add the changes of the files of ``stream_log_files`` to a change table. A longer copy adds only what is new."""
+    return _on_new_files(files, table.add_files, table.folder, **trigger)
 
 
 def follow_changes(changes: DataFrame, replica: Replica, **trigger) -> StreamingQuery:
     """Merge parsed changes into a replica as they arrive, however late, repeated or out of order they are."""
     return start_batches(changes, replica.merge, replica.folder, "changes", **trigger)
+
+
+def _on_new_files(listings: DataFrame, handle: BatchHandler, folder: str, **trigger) -> StreamingQuery:
+    """Hand over the files that no earlier listing had at this size. They are noted first, so a retry gets the same."""
+    landed = StoredTable(listings.sparkSession, f"{folder}/landed", f"{LISTING_SCHEMA}, label string")
+
+    def take_new(listing: DataFrame, label: str) -> None:
+        unseen = listing.join(landed.read(), ["path", "file_size"], "left_anti")
+        landed.append(unseen.withColumn("label", F.lit(label)), label)
+        files = landed.read([label]).where(F.col("label") == label).drop("label")
+        if not files.isEmpty():
+            handle(files, label)
+
+    return start_batches(listings, take_new, folder, "files", **trigger)
+
+
+def _keeps_running(trigger: dict) -> bool:
+    return not (trigger.get("availableNow") or trigger.get("once"))

@@ -1,8 +1,7 @@
 """Small stored tables that say how a capture is doing, updated after every batch."""
 
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,16 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.functions import times
 from rowtide.functions.positions import file_number
 from rowtide.operators.events import EventLog
+from rowtide.operators.lookups import FileSet
 from rowtide.operators.payloads import with_statement
 from rowtide.operators.profiles import hourly_rates
 from rowtide.operators.transactions import OUTCOME
-from rowtide.schemas import CHANGE, TABLE
-from rowtide.sinks.tables import MergedTable
+from rowtide.schemas import ADDRESS_SCHEMA, CHANGE, TABLE
+from rowtide.sinks.tables import MergedTable, StoredTable
 from rowtide.streaming.batches import start_batches
 from rowtide.streaming.decoding import decode_stream
-from rowtide.workspace import ship_with_tasks
-
-ship_with_tasks(__name__)
+from rowtide.workspace import materialize, run_together
 
 _COUNTS = ("inserts", "updates", "deletes", "late_count")
 _POSITION_TYPE = "struct<file_no:bigint, start_pos:bigint, log_file:string, end_pos:bigint>"
@@ -33,33 +31,27 @@ class ChangeRates:
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         schema = f"db_name string, table_name string, hour_start timestamp_ntz, {counts}"
         self._counts = MergedTable(spark, f"{folder}/counts", schema, _sum_per_hour)
+        keys = f"{ADDRESS_SCHEMA}, row_idx int"
+        self._counted = StoredTable(spark, f"{folder}/counted", keys, cluster_by=["log_file"])
 
-    def follow(self, changes: DataFrame, receipt_slack: str | None = None, **trigger) -> StreamingQuery:
-        """Count a stream of parsed changes, each once.
+    def follow(self, changes: DataFrame, **trigger) -> StreamingQuery:
+        """Count a stream of parsed changes, each once, in whatever order they and their copies arrive.
 
-        To recognise copies, Spark's state store remembers every change. If the stream runs in order of
-        ``received_at`` give or take a ``receipt_slack`` such as "1 hour", it forgets those received before that:
-        whatever still arrives with such a time must be a copy.
+        The keys counted so far are stored, and a batch is compared only with those of its own log files.
         """
         keys = changes.select(*CHANGE, *TABLE, "op", "event_time", "received_at")
-        keys = keys.mapInArrow(_without_nearby_copies, keys.schema)
-        if receipt_slack is None:
-            distinct = keys.dropDuplicates(list(CHANGE))
-        else:
-            timed = keys.selectExpr("*", f"timestamp_micros({times.epoch_micros('received_at')}) AS receipt")
-            distinct = timed.withWatermark("receipt", receipt_slack).dropDuplicates([*CHANGE, "receipt"])
-        return start_batches(distinct, self._add, self.folder, "changes", **trigger)
+        return start_batches(keys, self._add, self.folder, "changes", **trigger)
 
     def counts(self) -> DataFrame:
         """The counts so far, as in ``profiles.hourly_rates``."""
         return self._counts.merged()
 
     def _add(self, batch: DataFrame, label: str) -> None:
-        if self._counts.holds(label):
-            # The state store advances only if a repeated batch is read as well.
-            batch.count()
-        else:
-            self._counts.merge(hourly_rates(batch), label)
+        fresh = materialize(batch.distinct())
+        if self._counted.exists():
+            fresh = fresh.join(FileSet(fresh).restrict(self._counted.read(without=label)), list(CHANGE), "left_anti")
+        writes = [partial(self._counts.merge, hourly_rates(fresh), label), partial(self._counted.append, fresh, label)]
+        run_together(batch.sparkSession, writes)
 
 
 class ReadPositions:
@@ -90,12 +82,6 @@ class ReadPositions:
         self._positions.merge(reached, label)
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's ``dropDuplicates`` drops nothing before its shuffle, so a flood of copies would meet in one task."""
-    for batch in batches:
-        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
-
-
 def _sum_per_hour(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*TABLE, "hour_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 

@@ -95,6 +95,7 @@ def write_capture(folder, seed=1):
         "account_dump": _with_copies(dice, accounts),
         "orders": [_order(dice, key) for key in range(200)],
     }
+    tables |= _edits_and_named_configs(Dice(seed + 1))
     for name, rows in tables.items():
         dice.shuffle(rows)
         pq.write_table(arrow_table(rows, SCHEMAS.get(name, ORDERS_SCHEMA)), f"{folder}/{name}.parquet")
@@ -244,6 +245,22 @@ def _configs(dice):
         yield json.dumps({"dest": f"http://receiver{number % 3}.example/in", "filter": {"filters": rules}})
 
 
+def _edits_and_named_configs(dice):
+    texts, days = list(_configs(dice)), [datetime(2025, 3, day) for day in (1, 6, 6, 9, 12, 30)]
+    names = [row[3] for row in _catalog()] + ["ID", "id ", "7", ""]
+
+    def named_rule():
+        scope, known = dice.pick(({"table": "ledger"}, names[:9]), ({"database": "shop"}, names[9:14]), ({}, names))
+        where = {"left": f"$${dice.choice(known)}", "op": dice.pick("<", "!=", ">="), "right": dice.pick(3, "$$1")}
+        return scope | {"columns": dice.sample([*known, 0], dice.randrange(3)), "where": dice.pick(where, where, None)}
+
+    named = texts[:9] + [json.dumps({"filter": {"filters": [named_rule() for _ in range(3)]}}) for _ in range(15)]
+    return {
+        "config_versions": [(key, dice.randrange(22), dice.choice(days), dice.choice(texts)) for key in range(70)],
+        "named_configs": [(key, dice.choice(SOURCES), text) for key, text in enumerate(named)],
+    }
+
+
 def _rule(dice):
     database, table = dice.pick(*LAYOUTS, ("shop", ""), (None, "purchases"), ("SHOP", None))
     width = len(ODD_TYPES) if database == "odd/db" else 10

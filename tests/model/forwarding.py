@@ -4,7 +4,7 @@ from datetime import datetime
 
 from tests.model.binlog import file_no
 from tests.model.capture import DEFAULT_DEST, grouped
-from tests.model.cells import dumps, record
+from tests.model.cells import config_verdict, dumps, matches, record, rules_of
 from tests.model.logs import log_tail_position
 from tests.model.rules import bodies
 
@@ -22,6 +22,29 @@ def forward_from_tail(data):
     return _forwarded(data, [e for e in data.events if e.source_id in starts and e.place >= starts[e.source_id]])
 
 
+def forward_stream_log_files(data):
+    first = {}
+    for event in sorted(data.landed_events, key=lambda event: event.file_id):
+        if event.kind in ("insert", "update", "delete") and not event.fault:
+            first.setdefault(event.address, event)
+    return [(*row[:4], first[row[1:4]].file_id, *row[4:]) for row in _forwarded(data, first.values())]
+
+
+def config_reload(data):
+    edits = sorted(data.table("config_versions"), key=lambda edit: (edit.valid_from, edit.version_id))
+    events = grouped((event for event in data.events if event.changes), lambda event: event.source_id)
+    for row in data.table("forward_configs"):
+        texts = [(edit.valid_from, edit.version_id, edit.config_text) for edit in edits if edit.config_id == row.config_id]
+        versions = [(*key, config_verdict(text)[1]) for *key, text in [(datetime.min, None, row.config_text), *texts]]
+        for event in events[row.source_id]:
+            valid = [version for version in versions if version[0] <= event.received_at and version[2] is not None]
+            for _, version_id, config in valid[-1:]:
+                picks = [(c, rule) for rule in rules_of(config) or [{}] for c in event.changes if matches(rule, c)]
+                if records := [record(change, rule.get("columns") or []) for change, rule in picks]:
+                    dest = DEFAULT_DEST if config.get("dest") is None else config["dest"]
+                    yield row.config_id, *event.address, version_id, dest, dumps(records)
+
+
 def forward_unfiltered(data):
     return [(*e.address, len(e.changes), _body(e.changes)) for e in data.events if e.changes]
 

@@ -50,6 +50,29 @@ def replica_upsert(data):
     return replica_of(data.changes)
 
 
+def replica_audit(data):
+    dumped = {(row.source_id, int(row.account_id)): row for row in data.table("account_dump")}
+    places = {key: (file_no(row.log_file), row.log_pos) for key, row in dumped.items()}
+    ends = {source: max(map(places.get, keys)) for source, keys in grouped(places, lambda key: key[0]).items()}
+    held = {}
+    for (source, _, _, account), action, change in touches(c for c in data.changes if c.names == ("shop", "accounts")):
+        if source in ends and change.place < places.get((source, account), ends[source]):
+            image = after(held.get((source, account)), action, change)
+            held[source, account] = image if change.new_image or image is None else []
+    for key in {*dumped, *(key for key, image in held.items() if image is not None)}:
+        differing = ",".join(_differing(held.get(key) or [], dumped[key])) if key in dumped else ""
+        causes = {"not_dumped": key not in dumped, "never_logged": key not in held, "removed": held.get(key) is None}
+        causes |= {"differs": differing, "equal": True}
+        yield *key, next(filter(causes.get, causes)), differing or None
+
+
+def _differing(image, dumped):
+    for cell, (name, value) in zip(image, list(vars(dumped).items())[3:]):
+        nulls = [None, "0000-00-00", "0000-00-00 00:00:00"] if name in ("birth_date", "updated_at") else [None]
+        if cell.present and value not in (nulls if cell.is_null else [text(cell)]):
+            yield name
+
+
 def table_as_of(data):
     for changes in grouped(data.changes, lambda change: change.source_id).values():
         yield from replica_of(takewhile(lambda change: change.event_time < datetime(2025, 3, 10), changes))

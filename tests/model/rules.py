@@ -92,6 +92,19 @@ def rules_union_all(data):
             yield config.config_id, *change.key, number, *change.names, change.op, dumps(sent["columns"])
 
 
+def rules_by_name(data):
+    """Each text is rewritten with ordinals for each table; an unknown name gets one that no row has."""
+    tables = grouped(data.changes, lambda change: (change.source_id, *change.names))
+    for row in data.table("named_configs"):
+        for names in [key[1:] for key in tables if key[0] == row.source_id]:
+            ordinals = {column.col_name: key[2] for key, column in data.catalog.items() if key[:2] == names}
+            verdict, config = cells.config_verdict(_with_ordinals(row.config_text, ordinals))
+            rules = (cells.rules_of(config) or [{}]) if verdict == "ok" else []
+            for change, number, rule in _matched(tables[row.source_id, *names], rules):
+                sent = record(change, rule.get("columns") or [])["columns"]
+                yield row.config_id, *change.key, number, *names, change.op, dumps(sent)
+
+
 def event_batches(data):
     for address, changes in grouped(data.changes, lambda change: change.address).items():
         for config, count, body in bodies(data, changes):
@@ -163,3 +176,18 @@ def _purchases(data, conditions):
 def _compared(data, *comparisons):
     for change, number, rule in _purchases(data, map(condition, comparisons)):
         yield *change.key, number, *(cells.text(change.image[ordinal]) for ordinal in tested(rule["where"]))
+
+
+def _with_ordinals(config_text, ordinals):
+    def rewritten(members):
+        if isinstance(columns := members.get("columns"), list):
+            members["columns"] = [ordinals.get(name, 10**6) if isinstance(name, str) else name for name in columns]
+        for side in ("left", "right"):
+            if cells.is_column(members.get(side)) and members[side][2:].strip("0123456789"):
+                members[side] = f"$${ordinals.get(members[side][2:], 10**6)}"
+        return members
+
+    try:
+        return json.dumps(json.loads(config_text or "", object_hook=rewritten))
+    except ValueError:
+        return None

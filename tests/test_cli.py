@@ -8,8 +8,10 @@ from rowtide.cli import main
 from rowtide.config import parse_config
 from rowtide.jobs.change_tables import ChangeTable
 from rowtide.sinks.tables import StoredTable
+from rowtide.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows
-from tests.samples import people_log
+from tests.samples import NOON, events_of, frame, people_log
+from tests.transports import JournalTransport
 
 
 @pytest.fixture
@@ -39,10 +41,30 @@ def test_following_a_log_folder_with_a_configuration(spark, log_file, tmp_path,
     job = ["--logs", str(log_file.parents[1]), "--output", folder, "--follow", "once"]
     for _ in range(2):
         assert main(["forward", *job, "--config", str(config), "--dry-run"]) == 0
-    receipts = StoredTable(spark, f"{folder}/delivery").read().select("recorded_url", "recorded_body")
+    receipts = StoredTable(spark, f"{folder}/dry-run/delivery").read().select("recorded_url", "recorded_body")
     assert_same_rows(receipts, [("http://receiver.example", '[{"database":"app","table":"people","columns":["bo"]}]')])
 
 
+def test_a_live_run_after_a_dry_run_sends_all_from_its_start_and_a_repeat_nothing(spark, log_file, folder, monkeypatch):
+    transport, last = JournalTransport(f"{folder}.journal"), max(people_log("ann", "bo").events)
+    monkeypatch.setattr("rowtide.cli.HttpTransport", lambda: transport)
+    command = ["forward", "--logs", str(log_file.parents[1]), "--output", folder, "--start", f"1:bin.000001:{last}"]
+    for switches in (["--dry-run"], [], []):
+        assert main([*command, *switches]) == 0
+    assert transport.keys() == [f"1/bin.000001/{last}"]
+
+
+def test_repeating_a_command_on_events_skips_what_was_finished(spark, tmp_path, folder, monkeypatch):
+    transport, log = JournalTransport(tmp_path / "journal"), people_log("ann", "bo")
+    monkeypatch.setattr("rowtide.cli.HttpTransport", lambda: transport)
+    events_of(spark, log).write.parquet(events := str(tmp_path / "events"))
+    listing = frame(spark, [(1, NOON, log.name, str(max(log.events)))], SCHEMAS["log_listings"])
+    listing.write.parquet(listings := str(tmp_path / "listings"))
+    for _ in range(2):
+        assert main(["forward", "--events", events, "--output", folder, "--from-tail", listings]) == 0
+    assert len(transport.keys()) == 1
+
+
 def test_dead_letters_show_in_the_exit_status(spark, log_file, folder):
     assert main(["forward", "--logs", str(log_file.parents[1]), "--output", folder, "--dest", "no url"]) == 1
 

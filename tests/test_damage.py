@@ -2,12 +2,16 @@
 
 import random
 
+from rowtide.codes import MAGIC
 from rowtide.functions import as_binary, as_double, as_timestamp, image_text
 from rowtide.operators import changes, layouts
 from rowtide.operators.events import EventLog
-from rowtide.schemas import EVENTS_SCHEMA
-from tests.compare import rows_of
+from rowtide.schemas import ADDRESS, EVENTS_SCHEMA
+from rowtide.sources import log_files
+from rowtide.sources.tables import SCHEMAS
+from tests.compare import assert_same_rows, rows_of
 from tests.model import capture
+from tests.model.capture import grouped
 from tests.samples import frame
 
 
@@ -35,3 +39,17 @@ def test_randomly_damaged_payloads_are_decoded_or_set_aside(spark, awkward_dir):
     readings = f"transform(image, c -> struct({as_double('c')}, {as_binary('c')}, {as_timestamp('c')}))"
     assert rows_of(changes.expand_current(log.row_events()).selectExpr(f"max(hash({image_text('image')}, {readings}))"))
     assert rows_of(layouts.catalog(log).selectExpr("max(hash(*))"))
+
+
+def test_damaged_events_are_judged_alike_in_files_and_in_a_table(spark, awkward_dir):
+    rng = random.Random(6)
+    logs = grouped((event for event in capture.load(awkward_dir).events if event.whole), lambda e: e.address[:2])
+    rows = [
+        (0, source + 10 * copy, name, None, MAGIC + b"".join(damaged(rng, event.event_bytes) for event in events))
+        for copy in range(6)
+        for (source, name), events in logs.items()
+    ]
+    files = frame(spark, rows, SCHEMAS["binlog_files"])
+    columns = [*ADDRESS, "fault", "change_count", "to_json(table_map)"]
+    by_windows = EventLog.of(log_files.split_into_events(files)).checked().rows.selectExpr(*columns)
+    assert_same_rows(log_files.event_log(files).checked().rows.selectExpr(*columns), rows_of(by_windows))

@@ -7,12 +7,12 @@ from decimal import Decimal
 import pytest
 
 from rowtide.config import ConfigError, parse_config, parse_rules
-from rowtide.jobs.forwarder import load_fleet
+from rowtide.jobs.configs import load_fleet
 from rowtide.jobs.routing import route_changes
 from rowtide.operators.rule_sets import FixedRules
 from rowtide.operators.rules import route
 from rowtide.operators.table_rules import route_table
-from rowtide.sources.tables import SCHEMAS
+from rowtide.sources.tables import SCHEMAS, read_table
 from tests import awkward
 from tests.compare import assert_same_rows, rows_of
 from tests.model import cells
@@ -47,6 +47,15 @@ def test_truth_table_on_changes_and_on_a_plain_table(spark):
     assert_same_rows(route_table(table, "app", "people", rules).select("rule_idx"), holding)
 
 
+def test_compiled_rules_equal_rules_as_data(spark, awkward_dir, monkeypatch):
+    dice, changes = awkward.Dice(2), read_table(spark, awkward_dir, "row_changes")
+    entries = [{"columns": dice.choices(range(9), k=n % 2), "where": awkward.expression(dice, 10, 2)} for n in range(12)]
+    rules = FixedRules(parse_rules([*entries, {"table": "ledger"}]))
+    compiled = route(changes, rules)
+    monkeypatch.setattr("rowtide.operators.compiled_rules.MAX_RULES", 0)
+    assert_same_rows(compiled, rows_of(route(changes, rules)))
+
+
 def test_conditions_nest_to_any_depth(spark):
     where = condition("$$0 = 0")
     for number in range(1, 1500):

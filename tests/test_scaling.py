@@ -6,10 +6,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators import graphs, lookups, offsets, ordered
+from rowtide.operators import graphs, images, lookups, offsets, ordered
 from rowtide.operators.lookups import Lookup
 from rowtide.operators.ordered import Census, OrderedGroups
 from rowtide.plans import decoding, logs, replicas, rules
+from rowtide.sources import log_files
+from rowtide.sources.tables import read_table
 from tests import model
 from tests.compare import assert_same_rows, rows_of
 from tests.model.capture import grouped
@@ -90,6 +92,34 @@ def test_decoding_takes_one_scan_one_shuffle_and_one_python_pass(spark, awkward_
     assert [plan.count(step) for step in ("FileScan", "Exchange", "ArrowEvalPython")] == [1, 1, 1]
 
 
+def test_raw_files_are_decoded_without_a_shuffle(spark, awkward_dir):
+    log = log_files.event_log(read_table(spark, awkward_dir, "binlog_files"))
+    assert "Exchange" not in plan_of(log.changes_and_faults())
+
+
+@pytest.mark.parametrize("settings", [{log_files.CHUNK_SETTING: 50}, {ordered.HOT_GROUP_SETTING: 100}])
+def test_chunks_hot_files_and_slices_change_no_row(spark, configure, awkward_dir, monkeypatch, settings):
+    configure(settings)
+    monkeypatch.setattr(images, "SLICE_CELLS", 40)
+    assert_same_rows(decoding.row_inserts(spark, awkward_dir), model.expected_rows("row_inserts", awkward_dir))
+
+
+@pytest.mark.parametrize("limit", [1, 2])
+def test_a_few_files_are_picked_out_by_the_scan_and_many_by_a_join(spark, configure, folder, monkeypatch, limit):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    monkeypatch.setattr(lookups, "MAX_NAMED_FILES", limit)
+    rows, schema = [(1, "a'.1"), (2, "b.1"), (1, "b.1"), (2, "c.1")], "source_id bigint, log_file string"
+    frame(spark, rows, schema).write.parquet(folder)
+    picked = lookups.FileSet(frame(spark, rows[:2], schema)).restrict(spark.read.parquet(folder))
+    assert ("In(log_file" in plan_of(picked)) == (limit == 2)
+    assert_same_rows(picked, rows[:2])
+
+
+def test_fixed_rules_are_compiled_and_shuffle_no_images(spark, awkward_dir):
+    after_shuffle, before_shuffle = plan_of(rules.where_text(spark, awkward_dir)).split("Exchange")
+    assert "image" not in after_shuffle and "columns_" not in after_shuffle and "steps" not in before_shuffle
+
+
 def test_many_rules_share_one_scan_with_their_scope_pushed_down(spark, configure, awkward_dir):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     plan = plan_of(rules.where_text(spark, awkward_dir))

@@ -1,6 +1,9 @@
 """The streaming jobs across batch boundaries, failures and restarts. Every run here is a new query."""
 
 import itertools
+import json
+import os
+import time
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -8,7 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowtide.jobs.change_tables import ChangeTable
-from rowtide.jobs.forwarder import Forwarder
+from rowtide.jobs.configs import ConfigHistory
+from rowtide.jobs.forwarder import STARTS_SCHEMA, Forwarder
 from rowtide.jobs.replicas import Replica
 from rowtide.operators.events import summaries
 from rowtide.operators.rule_sets import FixedRules
@@ -21,7 +25,7 @@ from rowtide.streaming.monitors import ChangeRates, ReadPositions
 from tests import model
 from tests.compare import assert_same_rows, rows_of
 from tests.model import capture
-from tests.samples import NOON, PEOPLE, arrow_table, change, files_of, people_log, person
+from tests.samples import NOON, PEOPLE, arrow_table, change, events_of, files_of, frame, people_log, person
 from tests.transports import JournalTransport
 from tests.writer import ABSENT
 
@@ -32,16 +36,19 @@ def land(spark, tmp_path):
     inbox, numbers = tmp_path / "inbox", itertools.count()
     inbox.mkdir()
 
-    def landed(rows, table="binlog_events"):
+    def landed(rows, table="binlog_events", age_days=0):
         if rows:
-            pq.write_table(arrow_table(rows, SCHEMAS[table]), inbox / f"{next(numbers)}.parquet")
+            pq.write_table(arrow_table(rows, SCHEMAS[table]), path := inbox / f"{next(numbers)}.parquet")
+            os.utime(path, (time.time() - age_days * 86400,) * 2)
         return stream_table(spark, str(inbox), table)
 
     return landed
 
 
 def run(start, *arguments, **options):
-    start(*arguments, **options, availableNow=True).awaitTermination()
+    query = start(*arguments, **options, availableNow=True)
+    query.awaitTermination()
+    return query
 
 
 def test_batch_boundaries_copies_and_restarts_do_not_change_the_changes(spark, awkward_dir, land, folder):
@@ -56,6 +63,62 @@ def test_batch_boundaries_copies_and_restarts_do_not_change_the_changes(spark, a
     assert_same_rows(table.quarantine().drop("file_id", "event_bytes"), faults)
 
 
+def test_late_events_in_an_old_file_are_read_by_the_map_of_their_place(spark, land, folder):
+    log, pets = people_log("ann", "bo"), PEOPLE._replace(name="pets")
+    faulty = log.event(30, b"")
+    log.table_map(pets)
+    log.rows(pets, "insert", [person(3, "rex")])
+    events, table = log.captured(), ChangeTable(spark, folder)
+    run(followers.follow_events, land(events[:3] + events[5:]), table)
+    query = run(followers.follow_events, land(events[2:5], age_days=30), table)
+    expected = [("people", '["1","ann"]'), ("people", '["2","bo"]'), ("pets", '["3","rex"]')]
+    assert_same_rows(table.changes().select("table_name", "new_cells"), expected)
+    assert_same_rows(table.quarantine().select("start_pos"), [(faulty,)])
+    assert query.lastProgress["numInputRows"] == 3
+
+
+def test_following_after_a_load_adds_only_what_the_load_lacked(spark, land, folder):
+    table = ChangeTable(spark, folder)
+    table.load(events_of(spark, people_log("ann")))
+    run(followers.follow_events, land(people_log("ann", "bo").captured()), table)
+    assert_same_rows(table.changes().select("new_cells"), [('["1","ann"]',), ('["2","bo"]',)])
+
+
+def test_a_restart_keeps_the_first_start_and_edits_apply_from_their_time(spark, land, tmp_path, folder):
+    def picking(ordinal):
+        return json.dumps({"filter": {"filters": [{"columns": [ordinal]}]}})
+
+    log, edits = people_log("before", "ann", "bo", "cy"), tmp_path / "edits"
+    events = [(*row[:3], NOON + timedelta(hours=hour), row[4]) for hour, row in enumerate(log.captured())]
+    versions = [(7, 1, events[5][3], picking(0)), (8, 1, events[5][3], "{"), (9, 2, NOON, "{}")]
+    edits.mkdir()
+    history = ConfigHistory(frame(spark, [(1, 1, picking(1))], SCHEMAS["forward_configs"]), str(edits), folder)
+    forwarder = Forwarder(spark, history.rules(), JournalTransport(tmp_path / "journal"), folder)
+    for batch, tail in ((events[:4], events[3][2]), (events[4:], log.end)):
+        forwarder.start_at(frame(spark, [(1, log.name, tail)], STARTS_SCHEMA))
+        run(followers.forward_stream, land(batch), forwarder, history.rules)
+        pq.write_table(arrow_table(versions, SCHEMAS["config_versions"]), edits / f"{tail}.parquet")
+    sent = forwarder.delivery.recorded().selectExpr("version_id", "get_json_object(body, '$[0].columns[0]')")
+    assert_same_rows(sent, [(None, "ann"), (None, "bo"), (7, "4")])
+    assert_same_rows(history.versions.read().where("verdict != 'ok'").select("version_id"), [(8,)])
+
+
+def test_a_watched_folder_reports_every_file_and_a_grown_one_sends_only_its_new_events(spark, tmp_path, folder):
+    logs, transport, log = tmp_path / "logs", JournalTransport(tmp_path / "journal"), people_log("ann", "bo")
+    odd = {"1/bin.000002": b"", "1/.junk.000003": b"text", "db-a/bin.000001": log.content()}
+    for files in (odd | {"1/_bin.000001": log.content()[:-1]}, {"1/_bin.000001": log.content()}):
+        for name, content in files.items():
+            (logs / name).parent.mkdir(parents=True, exist_ok=True)
+            (logs / name).write_bytes(content)
+            os.utime(logs / name, (0, 0))
+        forwarder = Forwarder(spark, FixedRules(), transport, folder)
+        run(followers.forward_log_files, stream_log_files(spark, str(logs)), forwarder)
+    assert transport.keys() == [f"1/_bin.000001/{position}" for position in list(log.events)[2:]]
+    verdicts = [("bin.000002", "no_magic"), (".junk.000003", "no_magic"), ("db-a/bin.000001", "bad_path")]
+    verdicts += [("_bin.000001", "bad_tail"), ("_bin.000001", "ok")]
+    assert_same_rows(forwarder.files.read().select("log_file", "verdict"), verdicts)
+
+
 def test_a_restarted_forwarder_remembers_maps_and_sends_nothing_twice(spark, land, tmp_path, folder):
     log = people_log("ann")
     log.format(checksum_kind=1, id_bytes=4)
@@ -113,12 +176,11 @@ def test_a_late_change_fills_gaps_but_overrides_and_revives_nothing(spark, land,
     assert_same_rows(Replica(spark, folder).rows().select("cells", "start_pos"), [('["1","renamed","40"]', 30)])
 
 
-@pytest.mark.parametrize("receipt_slack", [None, "1 minute"])
-def test_rates_count_copies_once_and_late_changes_in_their_own_hour(spark, land, folder, receipt_slack):
+def test_rates_count_each_change_once_in_any_order_of_receipt(spark, land, folder):
     first, timely = change(10, new=[1]), change(20, [1], [1], received_at=NOON + timedelta(seconds=600))
     late = change(30, old=[1], received_at=NOON + timedelta(days=9))
-    for batch in ([first, first, timely], [first, timely, late]):
-        run(ChangeRates(spark, folder).follow, land(batch, "row_changes"), receipt_slack)
+    for batch in ([first, first, late], [late], [first, timely]):
+        run(ChangeRates(spark, folder).follow, land(batch, "row_changes"))
     assert_same_rows(ChangeRates(spark, folder).counts(), [("app", "people", NOON, 1, 1, 1, 1)])
 
 
