@@ -15,12 +15,13 @@ size, so suffixes are dealt into blocks in a way that keeps equal windows togeth
 Hashes only decide where a window is sent. Whether two are equal is always decided by their bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import offsets_of, portions, ranges, run_heads, runs, scrambled, whole_groups
@@ -41,9 +42,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, anchor_byte
     """Each document's ``doc_id``, ``n_bytes``, removed ``spans`` (see ``repeated_spans``) and ``kept`` bytes."""
     texts = texts_of(documents)
     marked = texts.join(_repeated_spans(texts, min_bytes, anchor_bytes), "doc_id", "left")
-    return marked.withColumn("spans", F.expr("coalesce(spans, array())")).selectExpr(
-        "doc_id", "bigint(length(text)) AS n_bytes", "spans", f"{_kept_bytes('text', 'spans')} AS kept"
-    )
+    sized = marked.selectExpr("doc_id", "bigint(length(text)) AS n_bytes", "coalesce(spans, array()) AS spans", "text")
+    return sized.withColumn("kept", _joined_gaps(F.col("text"), b"".join, "binary")).drop("text")
 
 
 def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
@@ -52,17 +52,14 @@ def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, anchor_bytes:
     A character that a repeat covers only in part is cut whole, so that texts stay valid. Null stays null.
     """
     documents = one_per_id(documents)
-    rows = documents.select("doc_id", F.struct("*").alias("row"), F.expr("binary(string(text)) AS bytes"))
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
     marked = rows.join(repeated_spans(documents, min_bytes, anchor_bytes), "doc_id", "left")
 
-    def to_boundary(place: str, sign: str) -> str:
-        inside = f"substring(bytes, {place} {sign} step + 1, 1) BETWEEN X'80' AND X'BF'"
-        return f"{place} {sign} coalesce(get(filter(array(0, 1, 2, 3), step -> NOT {inside}), 0), 0)"
+    def valid_text(gaps: list[bytes]) -> str:
+        return "".join(gap.decode(errors="ignore") for gap in gaps)
 
-    whole = f"struct({to_boundary('span.start', '-')} AS start, {to_boundary('span.end', '+')} AS end)"
-    widened = marked.withColumn("spans", F.expr(f"transform(spans, span -> {whole})"))
-    text = F.expr(f"string(if(spans IS NULL, bytes, {_kept_bytes('bytes', 'spans')}))")
-    return widened.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    cut = marked.withColumn("cut", _joined_gaps(F.expr("binary(string(row.text))"), valid_text, "string"))
+    return cut.select(F.col("row").withField("text", F.col("cut")).alias("row")).select("row.*")
 
 
 def repeated_spans(documents: DataFrame, min_bytes: int = MIN_BYTES, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
@@ -80,8 +77,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> Data
         raise ValueError("a repeat has at least one byte")
     width, *wider = sorted({max(min_bytes * percent // 100, 1) for percent in (32, 80, 100)})
     suspects = materialize(_suspects(texts, min_bytes, width))
-    cut = f"struct(s.anchor, s.start, substring(text, s.start + 1, s.windows + {min_bytes - 1}) AS text)"
-    segments = texts.join(suspects, "doc_id").selectExpr("doc_id", f"inline(transform(segments, s -> {cut}))")
+    segments = map_texts(texts.join(suspects, "doc_id"), partial(_cut_suspects, min_bytes), _SEGMENTS_SCHEMA)
     blocks = _bounded_anchors(segments, min_bytes, wider, anchor_bytes).repartition("anchor")
     earliest = map_batches(
         blocks.sortWithinPartitions("anchor"), partial(_earliest_windows, min_bytes), "doc_id long, start int, end int"
@@ -95,11 +91,17 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> Data
     return materialize(map_batches(edges, partial(_spans, min_bytes), schema))
 
 
-def _kept_bytes(text: str, spans: str) -> str:
-    """SQL for the bytes of ``text`` outside ``spans``. Casts between binary and string leave bytes as they are."""
-    gap = f"(start, end) -> string(substring({text}, start + 1, end - start))"
-    gaps = f"zip_with(array_prepend({spans}.end, 0), array_append({spans}.start, length({text})), {gap})"
-    return f"binary(concat_ws('', {gaps}))"
+def _joined_gaps(text: Column, join: Callable[[list[bytes]], bytes | str], result_type: str) -> Column:
+    """What ``join`` makes of the pieces of the binary ``text`` outside the column ``spans``."""
+
+    def remainder(data: bytes | None, spans: list[dict] | None) -> bytes | str | None:
+        edges = [0, *(edge for span in spans or [] for edge in span.values()), None]
+        return None if data is None else join([data[start:end] for start, end in batched(edges, 2)])
+
+    def of_batch(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(remainder, texts.to_pylist(), spans.to_pylist()), result_type)
+
+    return F.arrow_udf(of_batch, result_type)(text, "spans")
 
 
 def _suspects(texts: DataFrame, min_bytes: int, width: int) -> DataFrame:
@@ -111,7 +113,7 @@ def _suspects(texts: DataFrame, min_bytes: int, width: int) -> DataFrame:
 
     def addresses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in filter(len, batches):
-            parts = [_segments(part, min_bytes, width) for part in slices([batch], _SCAN_BYTES)]
+            parts = [_segments(part, min_bytes, width) for part in _scanned_parts(batch, min_bytes)]
             found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
             order = np.argsort(found["anchor"])
             heads = run_heads(found["anchor"][order])
@@ -122,10 +124,23 @@ def _suspects(texts: DataFrame, min_bytes: int, width: int) -> DataFrame:
 
     schema = "anchor long, salt long, doc_id long, start int, windows int, recurs boolean"
     shared = F.count("*").over(Window.partitionBy("anchor", "salt")) > 1
-    suspects = map_batches(texts, addresses, schema).withColumn("shared", shared).where("recurs OR shared")
+    found = map_batches(texts.withColumn("start", F.lit(0)), addresses, schema)
+    suspects = found.withColumn("shared", shared).where("recurs OR shared")
     return suspects.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("segments"))
 
 
+def _scanned_parts(batch: pa.RecordBatch, min_bytes: int) -> Iterator[Texts]:
+    """Slices of the batch. Hashing takes many times a text's size, so a long one comes in parts that overlap."""
+    for texts in slices([batch], _SCAN_BYTES):
+        if len(texts.data) <= _BLOCK_BYTES:
+            yield texts
+            continue
+        for doc_id, text in zip(texts.ids, texts):
+            for start in range(0, len(text), _BLOCK_BYTES):
+                part = text[start : start + _BLOCK_BYTES + min_bytes - 1]
+                yield Texts(pa.record_batch({"doc_id": [doc_id], "text": [part], "start": [start]}))
+
+
 def _bounded_anchors(segments: DataFrame, min_bytes: int, widths: list[int], anchor_bytes: int) -> DataFrame:
     """The earliest copy of each segment, anchored anew by ever wider substrings while its anchor is crowded.
 
@@ -149,7 +164,7 @@ def _earliest_copies(segments: DataFrame) -> DataFrame:
 
 
 def _segments(texts: Texts, min_bytes: int, width: int) -> dict[str, np.ndarray]:
-    """The segments of the texts. One ``recurs`` if its anchor occurs twice in it, as in periodic text."""
+    """The segments of texts that lie at ``start`` in their documents. One ``recurs`` if it holds its anchor twice."""
     slack = min_bytes - width
     hashes = _substring_hashes(np.concatenate([texts.data, np.zeros(min_bytes, np.uint8)]), width)
     anchors = _doubled(hashes, 1, slack + 1, np.minimum)
@@ -169,24 +184,31 @@ def _segments(texts: Texts, min_bytes: int, width: int) -> dict[str, np.ndarray]
     last_windows = np.lib.stride_tricks.sliding_window_view(hashes, slack)[starts + lengths]
     occurrences += np.count_nonzero(last_windows == anchors[starts, None], axis=1)
     return {
-        "row": rows,
+        "offset": starts,
         "anchor": anchors[starts],
         "doc_id": texts.ids[rows],
-        "start": starts - texts.offsets[rows],
+        "start": texts.rows["start"].to_numpy()[rows] + starts - texts.offsets[rows],
         "windows": lengths,
         "recurs": occurrences > 1,
     }
 
 
+def _cut_suspects(min_bytes: int, texts: Texts) -> Columns:
+    listed = texts.rows["segments"]
+    rows = np.repeat(np.arange(len(texts)), listed.value_lengths().to_numpy())
+    segments = {name: listed.flatten().field(name).to_numpy() for name in ("anchor", "start", "windows")}
+    segments |= {"doc_id": texts.ids[rows], "offset": texts.offsets[rows] + segments["start"]}
+    return _with_text(segments, texts, min_bytes)
+
+
 def _split_segments(min_bytes: int, width: int, segments: Texts) -> Columns:
-    parts = _segments(segments, min_bytes, width)
-    starts, data = segments.offsets[parts["row"]] + parts["start"], segments.data.tobytes()
-    ends = starts + parts["windows"] + min_bytes - 1
-    return {
-        **parts,
-        "start": segments.rows["start"].to_numpy()[parts["row"]] + parts["start"],
-        "text": [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())],
-    }
+    return _with_text(_segments(segments, min_bytes, width), segments, min_bytes)
+
+
+def _with_text(segments: dict[str, np.ndarray], source: Texts, min_bytes: int) -> Columns:
+    """Add each segment's bytes, which begin at its ``offset`` in the source's data."""
+    data, ends = source.data.tobytes(), segments["offset"] + segments["windows"] + min_bytes - 1
+    return {**segments, "text": [data[start:end] for start, end in zip(segments["offset"].tolist(), ends.tolist())]}
 
 
 def _substring_hashes(data: np.ndarray, width: int) -> np.ndarray:

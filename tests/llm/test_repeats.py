@@ -47,6 +47,12 @@ def test_removal_equals_brute_force(spark, min_bytes, anchor_bytes):
     assert_same_rows(remove_repeats(frame(spark, by_id), min_bytes, anchor_bytes), expected)
 
 
+def test_a_very_long_text_and_its_shifted_copy(spark):
+    long = random.Random(0).randbytes(1_000_000).hex()
+    found = remove_repeats(frame(spark, [long, f"xyz{long[:700_000]}!{long[700_000:]}"]))
+    assert_same_rows(found.select("doc_id", "kept"), [(0, long.encode()), (1, b"xyz!")])
+
+
 def test_cut_texts_stay_valid_when_a_repeat_ends_inside_a_character(spark):
     shared = "0123456789"
     texts = [f"é{shared}é", f"<ĩ{shared}è>", shared, None, ""]
