@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -11,14 +11,27 @@ from pyspark.sql.types import StructType
 from rowtide.llm.arrays import portions
 from rowtide.llm.texts import Texts
 from rowtide.operators.lookups import Lookup
-from rowtide.workspace import limit_arrow_batches, materialize
+from rowtide.sources.tables import read_table
+from rowtide.workspace import hadoop_path, limit_arrow_batches, materialize
 
 SLICE_BYTES = 2**18
 _BROADCAST_BYTES_PER_ID = 16
+_MIN_TASK_BYTES, _ROW_GROUP_BYTES = 2**20, 2**27
 
 Columns = Mapping[str, object]
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``. If it is one small file, which Spark would read in one task, it is spread out."""
+    documents = read_table(spark, data_dir, "documents")
+    file_system, path = hadoop_path(spark, f"{data_dir}/documents.parquet")
+    status = file_system.getFileStatus(path)
+    if status.isFile() and 2 * _MIN_TASK_BYTES <= status.getLen() <= _ROW_GROUP_BYTES:
+        tasks = min(status.getLen() // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+        return documents.repartition(tasks, "doc_id")
+    return documents
+
+
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """One row for each non-null ``key``, that with the greatest ``content``. Only keys are shuffled if none repeats."""
     rows = rows.where(F.col(key).isNotNull())

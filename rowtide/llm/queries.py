@@ -7,6 +7,7 @@ Vocabularies come from the folder in the environment variable TOKENIZER_DIR.
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.llm import bpe, lm_scoring
+from rowtide.llm.corpus import read_documents
 from rowtide.llm.licenses import scan_licenses
 from rowtide.llm.packing import pack
 from rowtide.llm.quality_classifier import classify
@@ -41,7 +42,7 @@ QUALIFY rank <= 20
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hex, and the smallest id among its near duplicates."""
-    return near_duplicates(read_table(spark, data_dir, "documents")).selectExpr(
+    return near_duplicates(read_documents(spark, data_dir)).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
 
@@ -49,7 +50,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the bytes that they decode to."""
     tokens = read_ranks(vocabulary_file(MULTILINGUAL_RANKS))
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokens), tokens).selectExpr(
+    return bpe.decode(bpe.encode(read_documents(spark, data_dir), tokens), tokens).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
@@ -60,13 +61,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, bytes and tokens by source, language and tokenizer, after committing the corpus to a new ledger."""
     ledger = TokenLedger(spark, new_folder(spark, "token-ledger"), [Tokenizer(vocabulary_file(TRAINING_VOCABULARY))])
-    ledger.commit("initial-load", upserts=read_table(spark, data_dir, "documents"))
+    ledger.commit("initial-load", upserts=read_documents(spark, data_dir))
     return ledger.totals()
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1024 tokens, with a checksum of its ids."""
-    pieces = pack(read_table(spark, data_dir, "documents"), Tokenizer(vocabulary_file(TRAINING_VOCABULARY)))
+    pieces = pack(read_documents(spark, data_dir), Tokenizer(vocabulary_file(TRAINING_VOCABULARY)))
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "padding"
     )
@@ -74,7 +75,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score and verdict from a classifier trained on the corpus's own weak labels."""
-    return classify(read_table(spark, data_dir, "documents"))
+    return classify(read_documents(spark, data_dir))
 
 
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,19 +85,19 @@ def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licenses, and the notices that state them."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+    return scan_licenses(read_documents(spark, data_dir))
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's base counts and its verdict under cutoffs calibrated for its language."""
-    judged = judge_by_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    judged = judge_by_rules(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules", "level")
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what remains."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    return remove_repeats(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
