@@ -8,6 +8,7 @@ without an id go, rows that share an id count once, and no rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm.corpus import read_documents
 from rowtide.llm.packing import pack
 from rowtide.llm.quality_classifier import drop_low_quality
 from rowtide.llm.quality_rules import drop_rule_failures
@@ -57,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``. Each result is written to shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
