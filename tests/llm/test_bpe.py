@@ -68,7 +68,8 @@ def test_an_edit_recomputes_only_the_piece_it_touches(encoder, monkeypatch):
 def test_odd_and_long_texts_make_the_round_trip(spark, encoder, expected_ids):
     texts = [*ODD_TEXTS, "ab" * 50_000, prose(0, 20_000)]
     decoded = bpe.decode(bpe.encode(frame(spark, texts), encoder.tokens), encoder.tokens)
-    assert_same_rows(decoded, [(key, expected_ids(text or ""), (text or "").encode()) for key, text in enumerate(texts)])
+    expected = [(key, expected_ids(text or ""), (text or "").encode()) for key, text in enumerate(texts)]
+    assert_same_rows(decoded, expected)
 
 
 def test_unknown_and_null_ids_decode_to_null(spark):

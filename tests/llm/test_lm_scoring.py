@@ -22,9 +22,9 @@ def test_the_gradient_matches_finite_differences():
     chance = np.random.default_rng(0)
     weights = initial_weights(np.full(SYMBOLS, 1 / SYMBOLS)).astype(np.float64)
     targets = chance.integers(SYMBOLS, size=200)
-    contexts, direction = contexts_of(targets, np.arange(200) // 7), 1e-6 * chance.normal(size=weights.shape)
-    ahead, behind = (Prediction(weights + step, contexts, targets).log_probabilities for step in (direction, -direction))
-    slope = (Prediction(weights, contexts, targets).gradient() * direction).sum()
+    contexts, nudge = contexts_of(targets, np.arange(200) // 7), 1e-6 * chance.normal(size=weights.shape)
+    ahead, behind = (Prediction(weights + step, contexts, targets).log_probabilities for step in (nudge, -nudge))
+    slope = (Prediction(weights, contexts, targets).gradient() * nudge).sum()
     assert (behind - ahead).sum() / 2 == pytest.approx(slope, rel=1e-5)
 
 

@@ -13,16 +13,15 @@ from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, frame, prose, sample_texts
 
+MOTIFS = st.sampled_from([b"\0", b"a", b"ab", b"\xff\0", b" ", b"abc" * 15])
+
 
 def test_the_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
 
 @settings(deadline=None)
-@given(
-    st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff\0", b" ", b"abc" * 15]), st.integers(1, 70)), max_size=5),
-    st.sampled_from([7, 100, 10000]),
-)
+@given(st.lists(st.tuples(MOTIFS, st.integers(1, 70)), max_size=5), st.sampled_from([7, 100, 10000]))
 def test_buckets_make_up_the_suffix_array(pieces, bucket_suffixes):
     data = b"".join(piece * times for piece, times in pieces)[:1500]
     sorter = SuffixSorter(np.frombuffer(data, np.uint8))
