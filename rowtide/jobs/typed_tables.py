@@ -87,8 +87,8 @@ class TypedExport:
         stored = materialize(sorted_out.hint("rebalance", "folder"), partition_by=["folder"])
         is_quarantined = F.col("folder") == QUARANTINE_FOLDER
         schemas = materialize(_schemas(stored.where(~is_quarantined)))
-        actions = [partial(self._write, stored, entry) for entry in schemas.toLocalIterator()]
-        *counts, _ = run_together(self.spark, [*actions, partial(self.quarantine.replace, stored.where(is_quarantined))])
+        writes = [partial(self._write, stored, entry) for entry in schemas.toLocalIterator()]
+        *counts, _ = run_together(self.spark, [*writes, partial(self.quarantine.replace, stored.where(is_quarantined))])
         self.catalog.replace(schemas.join(self.spark.createDataFrame(counts, _COUNTS_SCHEMA), "folder"))
 
     def tables(self) -> dict[tuple[str, str], DataFrame]:

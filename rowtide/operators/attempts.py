@@ -68,7 +68,7 @@ def owed_requests(changes: DataFrame, attempts: DataFrame) -> DataFrame:
     events = bundle_changes(Lookup(owed.select(*ADDRESS), ADDRESS).prefilter(changes)).join(numbered, list(ADDRESS))
     latest = attempts.groupBy("source_id").agg(F.expr("max_by(dest, struct(posted_at, attempt_id)) AS dest"))
     return (
-        Lookup(latest, ["source_id"])
+        Lookup(materialize(latest), ["source_id"])
         .join(with_whole_bodies(events), "left")
         .fillna({"dest": DEFAULT_DEST})
         .select(*ADDRESS, "send_no", "dest", "body", "earlier_attempts")

@@ -60,7 +60,7 @@ def failure_risks(attempts: DataFrame, train_until: datetime) -> DataFrame:
     for depth in range(1, len(_SITUATION) + 1):
         alike, weight = Window.partitionBy(*_SITUATION[:depth]), 1 if depth == 1 else _PRIOR_WEIGHT
         risk = (F.sum("failures").over(alike) + weight * risk) / (F.sum("posts").over(alike) + weight)
-    model = Lookup(counts.select(*_SITUATION, risk.alias("risk")), _SITUATION)
+    model = Lookup(materialize(counts.select(*_SITUATION, risk.alias("risk"))), _SITUATION)
     return (
         attempts.where(f"NOT {is_training}")
         .join(model.join(situations), ["dest", "posted_at"])

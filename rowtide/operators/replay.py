@@ -23,6 +23,7 @@ from rowtide.functions.sql import Sql, bind, ordinals
 from rowtide.operators.changes import ROW_ID
 from rowtide.operators.lookups import Lookup
 from rowtide.schemas import IMAGE_TYPE, ROW
+from rowtide.workspace import materialize
 
 # A row's state is its last change and its image, null once it is removed. If that change left cells as they
 # were, cell_places says where each one was last decided, or null if no known change did.
@@ -107,7 +108,7 @@ def split_at(changes: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame
     Times need not follow log order, so filtering by time would not give two consecutive stretches of the log.
     """
     late = changes.where(f"event_time >= {times.literal(moment)}")
-    cuts = Lookup(late.groupBy("source_id").agg(F.expr(f"min({CHANGE_PLACE}) AS cut")), ["source_id"])
+    cuts = Lookup(materialize(late.groupBy("source_id").agg(F.expr(f"min({CHANGE_PLACE}) AS cut"))), ["source_id"])
     is_later = f"{CHANGE_PLACE} >= cut"
     return cuts.join(changes, "left_anti", is_later), cuts.join(changes, "left_semi", is_later)
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.config import parse_config, parse_rules
-from rowtide.functions.cells import as_text
 from rowtide.jobs.configs import load_fleet
 from rowtide.jobs.routing import route_by_name, route_changes
 from rowtide.operators import layouts, rules

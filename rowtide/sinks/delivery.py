@@ -69,12 +69,15 @@ class Delivery:
         With ``may_hold``, what it has left after two turns waits in ``backlog`` for the next call.
         """
         label = label or uuid.uuid4().hex
-        held = self.backlog.read(without=label) if self.backlog.exists() else None
-        left = requests if held is None else requests.unionByName(held)
+        if self.backlog.holds(label):
+            return
+        # Waves are named after the backlog that they include, so that none is ever skipped with other contents.
+        held = self.backlog.version()
+        left = requests.unionByName(self.backlog.read()) if held else requests
         for turn in range(_TURNS_BEFORE_HOLDING) if may_hold else count():
-            if (left := self._take_turn(left, lane, f"{label}.{turn}", PATIENCE_SECONDS * 4**turn)) is None:
+            if (left := self._take_turn(left, lane, f"{label}.{held}.{turn}", PATIENCE_SECONDS * 4**turn)) is None:
                 break
-        if left is not None or held is not None:
+        if left is not None or held:
             self.backlog.replace(requests.limit(0) if left is None else left, label)
 
     def send_rows(self, rows: DataFrame, dest: str, key: Sequence[str], label: str = "") -> None:

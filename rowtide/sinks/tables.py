@@ -96,7 +96,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._completed())
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of the latest completed write, or 0."""
+        return max((commit.number for commit in self._completed()), default=0)
 
     def holds(self, label: str) -> bool:
         """Whether a write with this non-empty ``label`` has been completed."""

@@ -67,7 +67,7 @@ def _continued(log: EventLog, context: DataFrame) -> EventLog:
     """A batch without the events seen before, and with the context of its files."""
     known, fresh = FileSet(log.files).restrict(context.where("is_latest = true")), log.events
     places = known.selectExpr(*FILE, "start_pos AS seen").unionByName(fresh.select(*ADDRESS), allowMissingColumns=True)
-    revisited = FileSet(places.groupBy(*FILE).agg(F.expr("min(start_pos) <= max(seen) AS is_behind")).where("is_behind"))
+    revisited = FileSet(places.groupBy(*FILE).agg(F.expr("min(start_pos) <= max(seen) AS behind")).where("behind"))
     if revisited:
         history = revisited.restrict(context)
         known = known.union(history.where("is_latest = false"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.functions import times
 from rowtide.functions.positions import file_number
 from rowtide.operators.events import EventLog
 from rowtide.operators.lookups import FileSet

@@ -34,7 +34,7 @@ def config_reload(data):
     edits = sorted(data.table("config_versions"), key=lambda edit: (edit.valid_from, edit.version_id))
     events = grouped((event for event in data.events if event.changes), lambda event: event.source_id)
     for row in data.table("forward_configs"):
-        texts = [(edit.valid_from, edit.version_id, edit.config_text) for edit in edits if edit.config_id == row.config_id]
+        texts = [(e.valid_from, e.version_id, e.config_text) for e in edits if e.config_id == row.config_id]
         versions = [(*key, config_verdict(text)[1]) for *key, text in [(datetime.min, None, row.config_text), *texts]]
         for event in events[row.source_id]:
             valid = [version for version in versions if version[0] <= event.received_at and version[2] is not None]

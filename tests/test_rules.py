@@ -49,8 +49,8 @@ def test_truth_table_on_changes_and_on_a_plain_table(spark):
 
 def test_compiled_rules_equal_rules_as_data(spark, awkward_dir, monkeypatch):
     dice, changes = awkward.Dice(2), read_table(spark, awkward_dir, "row_changes")
-    entries = [{"columns": dice.choices(range(9), k=n % 2), "where": awkward.expression(dice, 10, 2)} for n in range(12)]
-    rules = FixedRules(parse_rules([*entries, {"table": "ledger"}]))
+    drawn = [{"columns": dice.choices(range(9), k=n % 2), "where": awkward.expression(dice, 10, 2)} for n in range(12)]
+    rules = FixedRules(parse_rules([*drawn, {"table": "ledger"}]))
     compiled = route(changes, rules)
     monkeypatch.setattr("rowtide.operators.compiled_rules.MAX_RULES", 0)
     assert_same_rows(compiled, rows_of(route(changes, rules)))
