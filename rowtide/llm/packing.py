@@ -23,6 +23,7 @@ from rowtide.workspace import materialize, scratch_scope
 SHARD_BYTES = 2**22
 MAX_SHARDS = 2**17
 _SAMPLES_PER_SHARD = 16
+_SHARDS_PER_TASK = 4
 _PIECES_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, padding long, ids binary"
 )
@@ -65,8 +66,10 @@ def pack(
             shards = np.searchsorted(shard_starts, batch["doc_id"].to_numpy(), "right")
             yield {"shard": shards, "doc_id": batch["doc_id"], "text": batch["text"]}
 
-    sharded = map_batches(texts, with_shards, "shard long, doc_id long, text binary")
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "doc_id")
+    sharded = map_batches(texts, with_shards, "shard int, doc_id long, text binary")
+    count, cores = len(shard_starts) + 1, documents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(count, cores), count // _SHARDS_PER_TASK)
+    ordered = sharded.repartitionById(tasks, "shard").sortWithinPartitions("shard", "doc_id")
     work = partial(_pack_shards, tokenizer, _SentenceEnds(tokenizer.spellings()), layout, shard_bytes)
     return map_batches(ordered, work, _PIECES_SCHEMA)
 
