@@ -108,7 +108,7 @@ def _suspects(texts: DataFrame, min_bytes: int, width: int) -> DataFrame:
     """Per document, the ``segments`` whose anchor occurs more than once in the corpus.
 
     Of an anchor's segments in one batch only one is sent to be counted. The others are known suspects, and
-    their ``salt`` spreads them.
+    their ``salt`` spreads them. Texts are sorted so that a task that is run again makes the same choice.
     """
 
     def addresses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -124,7 +124,7 @@ def _suspects(texts: DataFrame, min_bytes: int, width: int) -> DataFrame:
 
     schema = "anchor long, salt long, doc_id long, start int, windows int, recurs boolean"
     shared = F.count("*").over(Window.partitionBy("anchor", "salt")) > 1
-    found = map_batches(texts.withColumn("start", F.lit(0)), addresses, schema)
+    found = map_batches(texts.sortWithinPartitions("doc_id").withColumn("start", F.lit(0)), addresses, schema)
     suspects = found.withColumn("shared", shared).where("recurs OR shared")
     return suspects.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("segments"))
 
