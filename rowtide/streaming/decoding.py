@@ -10,7 +10,6 @@ event and to find the map that was in force at its place.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +40,7 @@ def decode_stream(events: DataFrame, handle: Callable[[EventLog, str], None], fo
         log = EventLog.of(materialize(batch))
         if context.exists():
             log = _continued(log, context.read(without=label))
-        remember = partial(context.append, _context_of(log), label)
-        run_together(batch.sparkSession, [remember, partial(handle, log, label)])
+        run_together(batch.sparkSession, [lambda: context.append(_context_of(log), label), lambda: handle(log, label)])
 
     return start_batches(events, process, folder, "events", **trigger)
 

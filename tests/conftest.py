@@ -13,13 +13,16 @@ from tests import awkward
 def spark(tmp_path_factory):
     """A session that tries failed tasks again, in a time zone with daylight saving so that UTC slips show.
 
-    It starts outside the repository, so its Python workers cannot import the library, as on a cluster.
+    It starts outside the repository, so its Python workers cannot import the library, as on a cluster. Checksum
+    files and a class loader per stream are turned off, since they double the time of the many small jobs.
     """
     builder = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -10,6 +10,7 @@ from rowtide.operators import graphs, images, lookups, offsets, ordered
 from rowtide.operators.lookups import Lookup
 from rowtide.operators.ordered import Census, OrderedGroups
 from rowtide.plans import decoding, logs, replicas, rules
+from rowtide.schemas import ADDRESS_SCHEMA
 from rowtide.sources import log_files
 from rowtide.sources.tables import read_table
 from tests import model
@@ -45,6 +46,13 @@ def test_scans_give_the_same_answers_however_groups_are_split(spark, configure,
     assert_same_rows(scanned.rows.drop("value", "step"), expected)
 
 
+def test_a_file_of_few_large_events_is_hot_and_a_large_census_gets_many_tasks(spark):
+    addresses = [(source, "b.1", number * size) for source, size in enumerate([100, 10**6]) for number in range(100)]
+    rows = frame(spark, addresses, ADDRESS_SCHEMA)
+    assert [row[0] for row in rows_of(events.EventLog.of(rows).census.hot)] == [1]
+    assert ", 2000)" in plan_of(Census(10**9).partition(rows, "source_id"))
+
+
 def test_a_group_with_a_third_of_the_rows_is_found_and_spread(spark, configure):
     if spark.sparkContext.defaultParallelism < 4:
         pytest.skip("a third is no more than one core's share")
