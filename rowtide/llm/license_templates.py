@@ -80,7 +80,7 @@ TEMPLATES = (
 
 # Words that make a passage a candidate; every template must have one.
 CUES = ("license", "licensed", "released", "distributed", "reserved", "permission", "redistribute", "redistribution")
-# Words that turn a notice round, and words that tell licenses apart. Neither may be added or left out.
+# Words that negate a notice, and words that tell licenses apart. Neither may be added or left out.
 NEGATIONS = frozenset({"not", "no", "never", "neither", "nor"})
 NAMING_WORDS = frozenset(
     "mit apache bsd isc mozilla mpl gnu gpl lgpl agpl lesser affero cc cc0 sa nd nc reserved unencumbered".split()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rowtide.llm.corpus import Columns, map_texts, texts_of
 from rowtide.llm.texts import Texts
 from rowtide.llm.vocabularies import Tokenizer
+from rowtide.operators.lookups import Lookup
 from rowtide.sinks.tables import MergedTable, StoredTable
 from rowtide.workspace import materialize, scratch_scope
 
@@ -68,19 +69,23 @@ class TokenLedger:
             raise ValueError("a batch needs an id")
         if not self.entries.holds(batch_id):
             self.entries.append(self._deltas(upserts, deletes).withColumn("batch_id", F.lit(batch_id)), batch_id)
-        entries = self.entries.read().where(F.col("batch_id") == batch_id)
+        entries = self.entries.read([batch_id]).where(F.col("batch_id") == batch_id)
         signed = ["sign AS n_docs", "sign * n_bytes AS n_bytes", "sign * n_tokens AS n_tokens"]
         self.rollup.merge(entries.selectExpr(*_GROUP, *signed), batch_id)
 
     def _deltas(self, upserts: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
+        """The net entries of a batch. Unless the batch is large, the ledger is scanned but not shuffled."""
         nothing = self.spark.createDataFrame([], _COUNTS_SCHEMA).limit(0)
         removed = (nothing if deletes is None else deletes).selectExpr("doc_id", "bigint(NULL) AS latest")
         counts = nothing if upserts is None else materialize(count_tokens(upserts, self.tokenizers))
         counts = counts.join(removed, "doc_id", "left_anti")
-        touched = counts.selectExpr("doc_id", "digest AS latest").union(removed).distinct()
+        added = counts.selectExpr("*", "1L AS sign")
+        if not self.entries.exists():
+            return added
+        touched = materialize(counts.selectExpr("doc_id", "digest AS latest").union(removed).distinct())
         recounted = F.col("tokenizer_version").isin([tokenizer.version for tokenizer in self.tokenizers])
-        stale = self.entries.read().join(touched, "doc_id").where(recounted | F.expr("NOT digest <=> latest"))
-        signed = counts.selectExpr("*", "1L AS sign").union(stale.selectExpr(*counts.columns, "-sign"))
+        stale = Lookup(touched, ["doc_id"]).join(self.entries.read()).where(recounted | F.expr("NOT digest <=> latest"))
+        signed = added.union(stale.selectExpr(*counts.columns, "-sign"))
         return signed.groupBy(counts.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
 
 

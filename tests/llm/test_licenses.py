@@ -1,3 +1,5 @@
+"""License notices. The documents that quote them are made up for the tests."""
+
 import textwrap
 
 import pytest
