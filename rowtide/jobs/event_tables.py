@@ -1,6 +1,5 @@
 """Storing log events: from raw files into a table, and from a table into its sound and its faulty part."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.operators.events import EventLog
 from rowtide.sinks.tables import StoredTable
 from rowtide.sources import log_files
-from rowtide.workspace import run_together, scratch_scope
+from rowtide.workspace import scratch_scope
 
 
 class ScannedLogs(NamedTuple):
@@ -27,12 +26,12 @@ class SortedEvents(NamedTuple):
 
 @scratch_scope()
 def scan_log_folder(spark: SparkSession, log_folder: str, folder: str) -> ScannedLogs:
-    """Split the latest copy of each file in ``log_folder`` into the tables ``events`` and ``files`` in ``folder``."""
-    latest = log_files.latest_in_folder(spark, log_folder)
-    events, files = StoredTable(spark, f"{folder}/events"), StoredTable(spark, f"{folder}/files")
-    writes = {events: log_files.split_into_events(latest), files: log_files.verdicts(latest)}
-    run_together(spark, [partial(table.replace, rows) for table, rows in writes.items()])
-    return ScannedLogs(events.read(), files.read())
+    """Store the events of the latest copy of each file in ``log_folder``, and the files' ends, in one pass."""
+    rows = log_files.split_into_events(log_files.latest_in_folder(spark, log_folder), with_ends=True)
+    table = StoredTable(spark, folder, partition_by=["part"])
+    table.replace(rows.selectExpr("*", "if(file_end IS NULL, 'events', 'files') AS part"))
+    events, ends = (table.read().where(f"part = '{part}'") for part in ("events", "files"))
+    return ScannedLogs(events.drop("file_end", "part"), log_files.verdicts_from(ends))
 
 
 @scratch_scope()

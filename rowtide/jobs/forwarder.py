@@ -98,19 +98,25 @@ class Forwarder:
 
         An event is sent from the lowest ``file_id`` in which it is sound, and not at all if an earlier call had it.
         """
+        followed = self.rules.followed(files.where("source_id IS NOT NULL"))
+        outbox = self._outbox(log_files.event_log(followed, with_ends=True), label, "file_end")
 
         def forward() -> None:
-            outbox = self._outbox(log_files.event_log(self.rules.followed(files)), label)
             sound = outbox.where("fault IS NULL")
             if (repeated := log_files.repeated_files(files)).size:
                 sound = log_files.from_first_copies(sound, repeated, ADDRESS, *self.rules.receiver)
             if self._from_files.exists():
                 earlier = FileSet(files).restrict(self._from_files.read(without=label))
                 sound = materialize(sound.join(earlier, list(ADDRESS), "left_anti"))
-            self._dispatch(sound, outbox, label, may_hold)
+            self._dispatch(sound, outbox.where("file_end IS NULL"), label, may_hold)
             self._from_files.append(sound, label)
 
-        run_together(self.spark, [forward, lambda: self.files.append(log_files.verdicts(files), label)])
+        def report() -> None:
+            decoded = log_files.verdicts_from(outbox)
+            passed_over = Lookup(decoded.select(*log_files.COPY), log_files.COPY).join(files, "left_anti")
+            self.files.append(decoded.union(log_files.verdicts(passed_over)), label)
+
+        run_together(self.spark, [forward, report])
 
     @scratch_scope()
     def forward(self, log: EventLog, label: str = "", may_hold: bool = False) -> None:
@@ -118,11 +124,11 @@ class Forwarder:
         outbox = self._outbox(log.with_events(self.rules.followed(log.events)), label)
         self._dispatch(outbox, outbox, label, may_hold)
 
-    def _outbox(self, log: EventLog, label: str) -> DataFrame:
+    def _outbox(self, log: EventLog, label: str, *further: str) -> DataFrame:
         """The stored outcome of one pass over a log: its faults, and each row event's bodies and skips by receiver."""
         events = (self._after_starts(log, label) if self.starts.exists() else log).changes_and_faults(keep_empty=True)
         bundles = bundle_events(self.rules.attach(events, when="fault IS NULL"), self.prefer_old)
-        carried = (*self.rules.receiver, *ADDRESS, *TABLE, "file_id", "fault", "event_bytes")
+        carried = (*self.rules.receiver, *ADDRESS, *TABLE, "file_id", "fault", "event_bytes", *further)
         return materialize(with_bodies(bundles.select(*carried, "op", "rules", "bundle"), self.with_op))
 
     def _after_starts(self, log: EventLog, label: str) -> EventLog:

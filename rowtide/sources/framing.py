@@ -6,6 +6,7 @@ A task meets a file's events in order, so it can also note the format and the ta
 import re
 import struct
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,6 +28,9 @@ CONTEXT_SCHEMA = (
 )
 _FORMAT_TYPE = pa.struct({"format_pos": pa.int64(), "id_bytes": pa.int32(), "has_checksum": pa.bool_()})
 _LAYOUT_TYPE = pa.struct(dict.fromkeys(_MAP_FIELDS, pa.binary()))
+_CONTEXT_TYPES = {"format": _FORMAT_TYPE, "map_pos": pa.int64(), "layout": _LAYOUT_TYPE}
+END_SCHEMA = "file_end struct<file_size: bigint, event_count: bigint, good_bytes: bigint>"
+_END_TYPE = pa.struct(dict.fromkeys(("file_size", "event_count", "good_bytes"), pa.int64()))
 # The markers of longer counts, and the bytes that follow them.
 _COUNT_BYTES = {252: 2, 253: 3, 254: 8}
 
@@ -39,31 +43,46 @@ class _Chunk(NamedTuple):
     bounds: list[int]
 
 
+class _FileEnd(NamedTuple):
+    file_size: int
+    event_count: int = 0
+    good_bytes: int = 0
+
+    def after(self, chunk: _Chunk) -> "_FileEnd":
+        return _FileEnd(self.file_size, self.event_count + len(chunk.bounds) - 1, chunk.position + chunk.bounds[-1])
+
+
 def measure(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file with its ``event_count``, and the ``good_bytes`` that its magic and its events cover."""
+    """Each file with its ``file_end``: its size, its number of events, and the bytes that they and its magic cover."""
     opener = FileOpener()
     for batch in batches:
-        counts, ends = np.zeros((2, len(batch)), np.int64)
+        ends = [_FileEnd(size) for size in batch["file_size"].to_pylist()]
         for row in range(len(batch)):
-            for chunk in _chunks(batch, row, opener, chunk_bytes):
-                counts[row], ends[row] = counts[row] + len(chunk.bounds) - 1, chunk.position + chunk.bounds[-1]
-        yield _with_columns(batch.select([*COPY, "file_size"]), {"event_count": counts, "good_bytes": ends})
+            ends[row] = reduce(_FileEnd.after, _chunks(batch, row, opener, chunk_bytes), ends[row])
+        yield _with_columns(batch.select(COPY), {"file_end": pa.array(ends, _END_TYPE)})
 
 
 def split(chunk_bytes: int, with_context: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each event with its ``start_pos`` and ``event_bytes``, and on request the columns of ``CONTEXT_SCHEMA``."""
+    """Each event with its ``start_pos`` and ``event_bytes``, and on request the columns of ``CONTEXT_SCHEMA``.
+
+    A row that has only the ``file_end`` of ``measure`` follows each file's events.
+    """
     opener = FileOpener()
+    types = {"start_pos": pa.int64(), "event_bytes": pa.binary()} | (_CONTEXT_TYPES if with_context else {})
+    no_event = {name: pa.nulls(1, kind) for name, kind in types.items()}
     for batch in batches:
         copies = batch.select(COPY)
-        for row in range(len(batch)):
-            context = _Context()
+        for row, size in enumerate(batch["file_size"].to_pylist()):
+            context, end = _Context(), _FileEnd(size)
             for chunk in _chunks(batch, row, opener, chunk_bytes):
-                bounds = np.array(chunk.bounds)
+                bounds, end = np.array(chunk.bounds), end.after(chunk)
                 buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(chunk.data)]
                 events = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
                 columns = {"start_pos": chunk.position + bounds[:-1], "event_bytes": events}
                 columns |= context.columns(chunk) if with_context else {}
+                columns["file_end"] = pa.nulls(len(events), _END_TYPE)
                 yield _with_columns(copies.take(np.full(len(events), row)), columns)
+            yield _with_columns(copies.take([row]), no_event | {"file_end": pa.array([end], _END_TYPE)})
 
 
 def _with_columns(batch: pa.RecordBatch, columns: dict) -> pa.RecordBatch:
@@ -72,6 +91,8 @@ def _with_columns(batch: pa.RecordBatch, columns: dict) -> pa.RecordBatch:
 
 def _chunks(files: pa.RecordBatch, row: int, opener: FileOpener, chunk_bytes: int) -> Iterator[_Chunk]:
     """One file up to its listed size. A chunk is longer than ``chunk_bytes`` only by the event that it ends in."""
+    if not files["source_id"][row].is_valid:
+        return
     if "file_bytes" in files.column_names:
         source = pa.BufferReader(files["file_bytes"][row].as_buffer() or b"")
     else:

@@ -19,7 +19,7 @@ from rowtide.operators.ordered import Census, OrderedGroups
 from rowtide.schemas import FILE
 from rowtide.sources import folders, framing
 from rowtide.sources.framing import COPY
-from rowtide.workspace import materialize
+from rowtide.workspace import limit_arrow_batches, materialize
 
 # A task reads a file in pieces of this many bytes. The session setting overrides the default.
 CHUNK_SETTING = "spark.rowtide.fileChunkBytes"
@@ -76,33 +76,40 @@ def from_first_copies(rows: DataFrame, repeated: Lookup, key: tuple[str, ...], *
     return repeated.join(rows, "left_anti").unionByName(firsts.dropDuplicates([*key, *further]))
 
 
-def split_into_events(files: DataFrame) -> DataFrame:
+def split_into_events(files: DataFrame, with_ends: bool = False) -> DataFrame:
     """One row per event, with its ``start_pos`` and ``event_bytes``.
 
     A file without the magic bytes has no events. Reading stops for good at the first header that is cut or
-    states an impossible size.
+    states an impossible size. ``with_ends`` adds a row per file with only a ``file_end``, for ``verdicts_from``.
     """
-    return _split(files, with_context=False)
+    return _split(files, with_context=False, with_ends=with_ends)
 
 
-def event_log(files: DataFrame) -> EventLog:
-    """The events of ``files``, ready to be decoded, each copy by itself. Only those of hot files are shuffled."""
+def event_log(files: DataFrame, with_ends: bool = False) -> EventLog:
+    """The events of ``files``, ready to be decoded, each copy by itself. Only those of hot files are shuffled.
+
+    The rows that ``with_ends`` adds go through decoding as faulty events.
+    """
     sizes = _sized(files).where("source_id IS NOT NULL")
     sizes = sizes.selectExpr(*COPY, f"file_size DIV {_TYPICAL_EVENT_BYTES} AS count")
-    census = Census.of(sizes)
+    census, split = Census.of(sizes), partial(_split, with_context=True, with_ends=with_ends)
     ordinary, hot = census.separate(files, list(COPY))
-    parts = [] if ordinary is None else [_split(ordinary, with_context=True)]
-    parts += [] if hot is None else [census.partition(_split(hot, with_context=True), *COPY, "start_pos")]
+    parts = [] if ordinary is None else [split(ordinary)]
+    parts += [] if hot is None else [census.partition(split(hot), *COPY, "start_pos")]
     return _FileLog(reduce(DataFrame.union, parts), sizes, census)
 
 
 def verdicts(files: DataFrame) -> DataFrame:
     """Whether each file is ``ok`` or has a ``bad_tail``, ``no_magic`` or a ``bad_path``, and what its events cover."""
-    schema = f"{_COPY_SCHEMA}, file_size bigint, event_count bigint, good_bytes bigint"
-    measured = _readable(files).mapInArrow(partial(framing.measure, _chunk_bytes(files)), schema)
-    misplaced = _sized(files).where("source_id IS NULL").selectExpr(*COPY, "file_size", "0L", "0L")
+    measure = partial(framing.measure, _chunk_bytes(files))
+    return verdicts_from(_readable(files).mapInArrow(measure, f"{_COPY_SCHEMA}, {framing.END_SCHEMA}"))
+
+
+def verdicts_from(rows: DataFrame) -> DataFrame:
+    """As ``verdicts``, from the rows with a ``file_end``, so that files need not be read again."""
     state = "CASE good_bytes WHEN 0 THEN 'no_magic' WHEN file_size THEN 'ok' ELSE 'bad_tail' END"
-    return measured.union(misplaced).selectExpr(
+    ends = rows.where("file_end IS NOT NULL").select(*COPY, "file_end.*")
+    return ends.selectExpr(
         *COPY,
         f"if(source_id IS NULL, 'bad_path', {state}) AS verdict",
         "event_count",
@@ -126,19 +133,21 @@ class _FileLog(EventLog):
         return OrderedGroups(self.file_key, ["start_pos"], rows, None, [], stores_summaries=False)
 
 
-def _split(files: DataFrame, with_context: bool) -> DataFrame:
-    schema = f"{_COPY_SCHEMA}, start_pos bigint, event_bytes binary" + f", {framing.CONTEXT_SCHEMA}" * with_context
-    return _readable(files).mapInArrow(partial(framing.split, _chunk_bytes(files), with_context), schema)
+def _split(files: DataFrame, with_context: bool, with_ends: bool) -> DataFrame:
+    context = [framing.CONTEXT_SCHEMA] if with_context else []
+    schema = ", ".join([_COPY_SCHEMA, "start_pos bigint, event_bytes binary", *context, framing.END_SCHEMA])
+    rows = _readable(files).mapInArrow(partial(framing.split, _chunk_bytes(files), with_context), schema)
+    return rows if with_ends else rows.where("file_end IS NULL").drop("file_end")
 
 
 def _readable(files: DataFrame) -> DataFrame:
     """What tasks need to read the files. A listing is dealt to as many tasks as the files' bytes call for."""
-    placed = _sized(files).where("source_id IS NOT NULL")
+    limit_arrow_batches(files.sparkSession)
     if "file_bytes" in files.columns:
-        return placed.select(*COPY, "file_size", "file_bytes")
-    total, cores = placed.agg(F.sum("file_size")).first()[0] or 0, files.sparkSession.sparkContext.defaultParallelism
+        return _sized(files).select(*COPY, "file_size", "file_bytes")
+    total, cores = files.agg(F.sum("file_size")).first()[0] or 0, files.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(total // _MIN_TASK_BYTES + 1, cores), total // _MAX_TASK_BYTES)
-    return placed.select(*COPY, "file_size", "folder", "path").repartition(tasks, "path")
+    return files.select(*COPY, "file_size", "folder", "path").repartition(tasks, "path")
 
 
 def _named_by_path(listing: DataFrame) -> DataFrame:

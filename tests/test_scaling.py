@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators import graphs, images, lookups, offsets, ordered
+from rowtide.operators import events, graphs, images, lookups, offsets, ordered
 from rowtide.operators.lookups import Lookup
 from rowtide.operators.ordered import Census, OrderedGroups
 from rowtide.plans import decoding, logs, replicas, rules
