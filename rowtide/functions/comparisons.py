@@ -60,8 +60,10 @@ def compare(left: Sql, right: Sql, *, left_is_constant: Sql, for_equality: Sql,
         Type.WHOLE_NUMBERS + Type.TIMES + Type.INSTANTS: (
             f"if({for_equality} AND {fractions_differ}, {UNORDERED}, {read_as(as_long)})"
         ),
-        (Type.DECIMAL, *Type.FLOATS): (
-            f"if({both_exact}, {read_as(_sign_and_digits, exact_order)}, {read_as(as_double, float_order)})"
+        # Rounding keeps order, so digits have to be compared only where the doubles are equal.
+        (Type.DECIMAL, *Type.FLOATS): read_as(
+            as_double,
+            f"if(sides[0] = sides[1] AND {both_exact}, {read_as(_sign_and_digits, exact_order)}, {float_order})",
         ),
         Type.BLOBS: read_as(as_binary),
     }
