@@ -35,16 +35,19 @@ def route_compiled(changes: DataFrame, rules: Sequence[Rule], prefer_old: bool =
         f"if({_in_scope(rule)} AND (width <= {rule.last_ordinal} OR {inputs.condition(rule.where)}), {1 << index}L, 0L)"
         for index, rule in enumerate(rules)
     ]
-    tested = {f"text_{ordinal}": as_text(_cell(ordinal)) for rule in rules for ordinal in rule.tested}
+    tested = {ordinal: f"text_{ordinal}" for rule in rules for ordinal in rule.tested}
+    kept = [name for name in tested.values() if name in inputs.readings]
+    if unread := [ordinal for ordinal, name in tested.items() if name not in kept]:
+        kept.append(f"{texts(_cells(unread))} AS other_texts")
+        tested |= {ordinal: f"other_texts[{index}]" for index, ordinal in enumerate(unread)}
     projections = {rule.columns: f"columns_{index}" for index, rule in enumerate(rules)}
-    kept = [name if name in inputs.readings else f"{text} AS {name}" for name, text in tested.items()]
     kept += [f"{texts(_cells(columns) if columns else 'image')} AS {name}" for columns, name in projections.items()]
 
     def by_rule(values: Sequence[Sql | int]) -> Sql:
         return f"CASE rule_idx {' '.join(f'WHEN {index} THEN {value}' for index, value in enumerate(values))} END"
 
     identity = [*CHANGE, *TABLE, "op", "width", "reached"]
-    tested_texts = [f"array({', '.join(f'text_{ordinal}' for ordinal in rule.tested)})" for rule in rules]
+    tested_texts = [f"array({', '.join(map(tested.get, rule.tested))})" for rule in rules]
     return (
         changes.selectExpr(*CHANGE, *TABLE, "op", f"{current(prefer_old=prefer_old)} AS image")
         .selectExpr("*", "size(image) AS width", *inputs.columns())
