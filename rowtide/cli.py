@@ -22,14 +22,16 @@ from rowtide.sinks.tables import StoredTable
 from rowtide.sinks.transports import HttpTransport, RecordingTransport
 from rowtide.sources import log_files
 from rowtide.sources.tables import read_landed, stream_table
-from rowtide.streaming import followers
+from rowtide.streaming import followers, recovery
 from rowtide.workspace import materialize, scratch_scope
 
 
 @scratch_scope()
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if there are dead letters, and 2 for a bad configuration."""
-    options = _parser().parse_args(arguments)
+    options = (parser := _parser()).parse_args(arguments)
+    if vars(options).get("recover") and not (options.events and options.follow == "once"):
+        parser.error("--recover needs --events and --follow once")
     try:
         return options.command(options)
     except ConfigError as error:
@@ -44,6 +46,8 @@ def _forward(options: argparse.Namespace) -> int:
     if options.follow and options.events:
         events = stream_table(spark, options.events, "binlog_events")
         followers.forward_stream(events, forwarder, **_trigger(options)).awaitTermination()
+        if options.recover:
+            recovery.recover_requests(forwarder)
     elif options.follow:
         files = log_files.stream_log_files(spark, options.logs)
         followers.forward_log_files(files, forwarder, **_trigger(options)).awaitTermination()
@@ -85,6 +89,8 @@ def _load(options: argparse.Namespace) -> int:
     if options.follow and options.events:
         events = stream_table(spark, options.events, "binlog_events")
         followers.follow_events(events, table, **_trigger(options)).awaitTermination()
+        if options.recover:
+            recovery.recover_changes(table)
     elif options.follow:
         files = log_files.stream_log_files(spark, options.logs)
         followers.follow_log_files(files, table, **_trigger(options)).awaitTermination()
@@ -127,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--logs", metavar="FOLDER", help="raw log files, as <source_id>/<log_file>")
     job.add_argument("--output", metavar="FOLDER", required=True, help="where results, reports and progress are kept")
     job.add_argument("--follow", metavar="WHEN", help='read only new input: "once", or at an interval like "1 minute"')
+    job.add_argument("--recover", action="store_true", help="then retry events that came before their format or map")
 
     parser = argparse.ArgumentParser(prog="rowtide", description="Change data capture from MySQL binary logs.")
     parser.add_argument("--version", action="version", version=__version__)

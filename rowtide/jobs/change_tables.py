@@ -104,6 +104,11 @@ class ChangeTable(_StoredChanges):
         """Add the changes of events that no earlier call had, except those that a load or a file has supplied."""
         self._add_new(_table_rows(log), log.files, label, streamed=True)
 
+    @scratch_scope()
+    def add_missing(self, log: EventLog, label: str) -> None:
+        """Add the changes of a log that are not stored yet, whichever earlier writes may have had its events."""
+        self._add_new(_table_rows(log), log.files, label, streamed=False)
+
     def summary(self) -> DataFrame:
         """Per source and table, how many changes came from files and from captured events, and their time span."""
         return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.functions.positions import EVENT_PLACE, file_number, log_place
 from rowtide.jobs.configs import load_fleet
 from rowtide.operators.changes import bundle_events
-from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog
+from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog, with_receipt_time
 from rowtide.operators.lookups import FileSet, Lookup
 from rowtide.operators.rule_sets import RuleSet
 from rowtide.operators.rules import with_bodies
@@ -58,7 +58,7 @@ class Forwarder:
         requests = f"{routed}, file_id bigint, record_count int, body string"
         skips = f"{routed}, db_name string, table_name string, rule_idx int, row_idx int"
         self.delivery = Delivery(spark, f"{folder}/delivery", transport, retry, request_schema=requests)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{QUARANTINE_SCHEMA}, received_at timestamp_ntz")
         self.skipped = StoredTable(spark, f"{folder}/skipped", skips)
         self.files = StoredTable(spark, f"{folder}/files", log_files.VERDICTS_SCHEMA)
         self.starts = StoredTable(spark, f"{folder}/starts", STARTS_SCHEMA)
@@ -127,8 +127,8 @@ class Forwarder:
     def _outbox(self, log: EventLog, label: str, *further: str) -> DataFrame:
         """The stored outcome of one pass over a log: its faults, and each row event's bodies and skips by receiver."""
         events = (self._after_starts(log, label) if self.starts.exists() else log).changes_and_faults(keep_empty=True)
-        bundles = bundle_events(self.rules.attach(events, when="fault IS NULL"), self.prefer_old)
-        carried = (*self.rules.receiver, *ADDRESS, *TABLE, "file_id", "fault", "event_bytes", *further)
+        bundles = bundle_events(self.rules.attach(with_receipt_time(events), when="fault IS NULL"), self.prefer_old)
+        carried = (*self.rules.receiver, *ADDRESS, *TABLE, "file_id", "fault", "event_bytes", "received_at", *further)
         return materialize(with_bodies(bundles.select(*carried, "op", "rules", "bundle"), self.with_op))
 
     def _after_starts(self, log: EventLog, label: str) -> EventLog:

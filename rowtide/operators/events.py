@@ -176,6 +176,12 @@ class EventLog:
         return self.with_table_maps(*event_types).rows.where(f"{IS_ROW_EVENT} AND {self.wanted}")
 
 
+def with_receipt_time(events: DataFrame) -> DataFrame:
+    """The events with a ``received_at``, which is null for those that have none, such as the events of raw files."""
+    unknown = F.lit(None).cast("timestamp_ntz")
+    return events if "received_at" in events.columns else events.withColumn("received_at", unknown)
+
+
 def summaries(decoded: DataFrame) -> DataFrame:
     """One line per sound event: its kind, its server version, SQL text or table, and its number of changes."""
     detail = "coalesce(declared_format.server_version, statement.sql_text, concat(db_name, '.', table_name))"

@@ -11,7 +11,7 @@ event and to find the map that was in force at its place.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,15 +32,16 @@ def decode_stream(events: DataFrame, handle: Callable[[EventLog, str], None], fo
 
     Every address is handed over once, however late it comes. An event is read by the formats and maps that have
     arrived by then, so one that overtakes its own gets the fault ``no_format`` or ``no_table_map``, or is read by
-    an earlier map of its table id. A batch that failed is handed over again unchanged.
+    an earlier map of its table id; ``recovery`` takes up those faults. A batch that failed is handed over again
+    unchanged.
     """
-    context = StoredTable(events.sparkSession, f"{folder}/known", _CONTEXT_SCHEMA, cluster_by=["is_latest", "log_file"])
+    context = context_table(events.sparkSession, folder)
 
     def process(batch: DataFrame, label: str) -> None:
         log = EventLog.of(materialize(batch))
         if context.exists():
             log = _continued(log, context.read(without=label))
-        run_together(batch.sparkSession, [lambda: context.append(_context_of(log), label), lambda: handle(log, label)])
+        run_together(batch.sparkSession, [lambda: context.append(context_of(log), label), lambda: handle(log, label)])
 
     return start_batches(events, process, folder, "events", **trigger)
 
@@ -61,20 +62,18 @@ def on_events(events: DataFrame, hook: BatchHandler, folder: str, **trigger) ->
     return decode_stream(events, hand_over, folder, **trigger)
 
 
-def _continued(log: EventLog, context: DataFrame) -> EventLog:
-    """A batch without the events seen before, and with the context of its files."""
-    known, fresh = FileSet(log.files).restrict(context.where("is_latest = true")), log.events
-    places = known.selectExpr(*FILE, "start_pos AS seen").unionByName(fresh.select(*ADDRESS), allowMissingColumns=True)
-    revisited = FileSet(places.groupBy(*FILE).agg(F.expr("min(start_pos) <= max(seen) AS behind")).where("behind"))
-    if revisited:
-        history = revisited.restrict(context)
-        known = known.union(history.where("is_latest = false"))
-        fresh = fresh.join(history.select(*ADDRESS), list(ADDRESS), "left_anti")
+def context_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The addresses, formats and table maps that the stream in ``folder`` has seen."""
+    return StoredTable(spark, f"{folder}/known", _CONTEXT_SCHEMA, cluster_by=["is_latest", "log_file"])
+
+
+def with_context(log: EventLog, known: DataFrame) -> EventLog:
+    """The log with the formats and maps among the ``known`` rows of a context table, which are not wanted."""
     carried = known.where("event_bytes IS NOT NULL").selectExpr(*ADDRESS, "event_bytes", "true AS carried")
-    return log.with_events(fresh.unionByName(carried, allowMissingColumns=True), wanted="carried IS NULL")
+    return log.with_events(log.events.unionByName(carried, allowMissingColumns=True), wanted="carried IS NULL")
 
 
-def _context_of(log: EventLog) -> DataFrame:
+def context_of(log: EventLog) -> DataFrame:
     """What a batch leaves for later ones. Every format is latest, since each map is read by the one it followed."""
     declarations = F.expr(f"if({has_type(EventType.FORMAT, EventType.TABLE_MAP)}, event_bytes, NULL)")
     return (
@@ -90,3 +89,15 @@ def _context_of(log: EventLog) -> DataFrame:
         )
         .sortWithinPartitions("is_latest", "log_file")
     )
+
+
+def _continued(log: EventLog, context: DataFrame) -> EventLog:
+    """A batch without the events seen before, and with the context of its files."""
+    known, fresh = FileSet(log.files).restrict(context.where("is_latest = true")), log.events
+    places = known.selectExpr(*FILE, "start_pos AS seen").unionByName(fresh.select(*ADDRESS), allowMissingColumns=True)
+    revisited = FileSet(places.groupBy(*FILE).agg(F.expr("min(start_pos) <= max(seen) AS behind")).where("behind"))
+    if revisited:
+        history = revisited.restrict(context)
+        known = known.union(history.where("is_latest = false"))
+        fresh = fresh.join(history.select(*ADDRESS), list(ADDRESS), "left_anti")
+    return with_context(log.with_events(fresh), known)

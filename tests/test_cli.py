@@ -65,6 +65,21 @@ def test_repeating_a_command_on_events_skips_what_was_finished(spark, tmp_path,
     assert len(transport.keys()) == 1
 
 
+def test_recovery_sends_an_event_that_came_before_its_table_map(spark, tmp_path, folder, monkeypatch):
+    transport, log = JournalTransport(tmp_path / "journal"), people_log("ann")
+    monkeypatch.setattr("rowtide.cli.HttpTransport", lambda: transport)
+    for batch in (log.captured()[2:], log.captured()[:2]):
+        frame(spark, batch, SCHEMAS["binlog_events"]).write.parquet(events := str(tmp_path / "events"), "append")
+        assert main(["forward", "--events", events, "--output", folder, "--follow", "once", "--recover"]) == 0
+    assert transport.keys() == [f"1/{log.name}/{max(log.events)}"]
+
+
+def test_recovery_is_refused_where_it_would_never_run(folder, capsys):
+    with pytest.raises(SystemExit):
+        main(["load", "--events", "nowhere", "--output", folder, "--follow", "1 minute", "--recover"])
+    assert "--follow once" in capsys.readouterr().err
+
+
 def test_dead_letters_show_in_the_exit_status(spark, log_file, folder):
     assert main(["forward", "--logs", str(log_file.parents[1]), "--output", folder, "--dest", "no url"]) == 1
 

@@ -22,6 +22,7 @@ from rowtide.sources.tables import SCHEMAS, stream_table
 from rowtide.streaming import followers
 from rowtide.streaming.decoding import on_events
 from rowtide.streaming.monitors import ChangeRates, ReadPositions
+from rowtide.streaming.recovery import Recovery, recover_changes, recover_requests
 from tests import model
 from tests.compare import assert_same_rows, rows_of
 from tests.model import capture
@@ -77,6 +78,48 @@ def test_late_events_in_an_old_file_are_read_by_the_map_of_their_place(spark, la
     assert query.lastProgress["numInputRows"] == 3
 
 
+def test_events_that_overtook_their_format_are_recovered_once_and_their_map_serves_later_ones(spark, land, folder):
+    log, table = people_log("ann", "bo"), ChangeTable(spark, folder)
+    hopeless, events = log.event(30, b""), log.captured()
+    run(followers.follow_events, land(events[1:3] + events[4:]), table)
+    assert recover_changes(table) == 0
+    run(followers.follow_events, land(events[:2]), table)
+    assert [recover_changes(table), recover_changes(table)] == [2, 0]
+    run(followers.follow_events, land(events[3:4]), table)
+    assert_same_rows(table.changes().select("new_cells"), [('["1","ann"]',), ('["2","bo"]',)])
+    assert_same_rows(Recovery(spark, folder).outstanding(table.quarantine()).select("start_pos"), [(hopeless,)])
+
+
+def test_recovery_does_not_double_a_change_that_a_load_quarantined_and_the_stream_stored(spark, land, folder):
+    events, table = people_log("ann").captured(), ChangeTable(spark, folder)
+    table.load(frame(spark, events[2:], SCHEMAS["binlog_events"]))
+    run(followers.follow_events, land(events), table)
+    recover_changes(table)
+    assert_same_rows(table.changes().select("new_cells"), [('["1","ann"]',)])
+
+
+def test_a_failed_recovery_is_finished_by_the_next_under_the_rules_of_its_receipt(spark, land, tmp_path, folder):
+    def picking(ordinal):
+        return json.dumps({"filter": {"filters": [{"columns": [ordinal]}]}})
+
+    def forward_and_fail(log, label):
+        forwarder.forward(log, label)
+        raise RuntimeError("stopped")
+
+    events, edits = [(*row[:3], NOON, row[4]) for row in people_log("ann").captured()], str(tmp_path / "edits")
+    versions = [(7, 1, NOON, picking(1)), (8, 1, NOON + timedelta(hours=1), picking(0))]
+    frame(spark, versions, SCHEMAS["config_versions"]).write.parquet(edits)
+    history = ConfigHistory(frame(spark, [(1, 1, picking(0))], SCHEMAS["forward_configs"]), edits, folder)
+    forwarder = Forwarder(spark, history.rules(), transport := JournalTransport(tmp_path / "journal"), folder)
+    for batch in (events[::2], events[1:2]):
+        run(followers.forward_stream, land(batch), forwarder)
+    with pytest.raises(RuntimeError, match="stopped"):
+        Recovery(spark, folder).run(forwarder.quarantine.read(), forward_and_fail)
+    assert [recover_requests(forwarder), recover_requests(forwarder)] == [1, 0]
+    assert len(transport.keys()) == 1
+    assert_same_rows(forwarder.delivery.recorded().select("version_id"), [(7,)])
+
+
 def test_following_after_a_load_adds_only_what_the_load_lacked(spark, land, folder):
     table = ChangeTable(spark, folder)
     table.load(events_of(spark, people_log("ann")))
