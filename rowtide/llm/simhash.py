@@ -5,8 +5,12 @@ fingerprints by (position, byte); a pair is verified only if it meets in that ma
 
 One index would have lists of a 256th of the corpus, so it is sharded. A shard holds the fingerprints that agree
 at a few *anchor* positions and indexes the positions after them. A pair is fully tallied in the shard anchored
-at its first agreements, so none is lost. Equal fingerprints enter once, a crowded shard is cut into tiles of
+at its first agreements, so none is lost. Equal fingerprints enter once, a large shard is cut into tiles of
 bounded size, and a task returns only a spanning forest of the links it finds.
+
+Many near copies of one text fill a few shards, the *crowds*, whose tiles would grow with the square of their size.
+A crowd first gets trial passes over a linear number of its tiles. Its largest component so far is its *core*.
+Links inside a core add nothing, so the last pass needs only the tiles that hold a *loose* row, one outside the core.
 """
 
 import math
@@ -20,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.sql import Sql
 from rowtide.llm.arrays import portions, ranges, run_heads, runs, whole_groups
 from rowtide.llm.corpus import Columns, map_batches, map_texts, texts_of, without
 from rowtide.llm.texts import Texts
@@ -30,10 +35,15 @@ from rowtide.workspace import materialize
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 TILE_ROWS = 384
+# Up to this many tiles of crowds are tallied sooner than a trial pass could spare them.
+TRIAL_TILES = 2**12
 _SEED = 42
 _BYTES = 8
 _SHARD_ROWS = 64
 _PAIRS_AT_ONCE = 2**19
+_SHARD = ["mask", "shard"]
+_SHARD_SUMMARY_BYTES = 64
+_IS_CROWD = "loose_chunks > 8"
 
 
 def near_duplicates(
@@ -64,12 +74,11 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 def link_fingerprints(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Add the ``component_id`` to rows of ``doc_id`` and ``fingerprint``. ``tile_rows`` does not affect it."""
+    """Add the ``component_id`` to rows of ``doc_id`` and ``fingerprint``. Tiles and trials do not affect it."""
     if not 0 <= max_distance < _BYTES:
         raise ValueError("only fingerprints within 7 bits of each other are sure to share a byte")
     nodes = materialize(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")))
-    forests = map_batches(_tiles(nodes, max_distance, tile_rows), partial(_forests, max_distance), "a long, b long")
-    links = materialize(forests.distinct())
+    links = _links(nodes, max_distance, tile_rows)
     ends = links.selectExpr("explode(array(a, b)) AS node")
     grouped = nodes.join(ends.union(nodes.where("n > 1").select("node")).distinct(), "node")
     members = materialize(with_components(grouped, links))
@@ -93,26 +102,76 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(ones > len(hashes) // 2), "little", signed=True)
 
 
-def _tiles(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
-    """Every fingerprint in each of its shards, sorted by tile.
+def _links(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Stored links (a, b) with the components of all close pairs. Trials go on while they halve the crowds' tiles."""
 
-    A shard of over ``tile_rows`` is dealt into chunks, and each pair of chunks is a tile.
-    """
+    def extended(links: DataFrame | None, tiles: DataFrame) -> DataFrame:
+        found = map_batches(tiles, partial(_forests, max_distance), "a long, b long")
+        return materialize((found if links is None else found.union(links)).distinct())
+
+    chunked, crowd_tiles = _in_chunks(_entries(nodes, max_distance), tile_rows)
+    links, before = None, math.inf
+    while TRIAL_TILES < crowd_tiles <= before / 2:
+        links, before = extended(links, _tiles(chunked, on_trial=_IS_CROWD)), crowd_tiles
+        chunked, crowd_tiles = _in_chunks(_with_cores(chunked.where(_IS_CROWD), links), tile_rows)
+    return extended(links, _tiles(chunked))
+
+
+def _entries(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Every fingerprint in each of its shards, as a loose row."""
     wanted = math.ceil(math.log(max(nodes.count() / _SHARD_ROWS, 1), 256))
     anchors = min(wanted, _BYTES - max_distance - 1)
     masks = [sum(0xFF << 8 * at for at in chosen) for chosen in combinations(range(max_distance + anchors), anchors)]
     entries = nodes.select("node", "fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
-    entries = entries.withColumn("shard", F.expr("fingerprint & mask"))
-    sizes = entries.groupBy("mask", "shard").agg(F.ceil(F.count("*") / tile_rows).alias("chunks"))
-    crowded = Lookup(materialize(sizes.where("chunks > 1")), ["mask", "shard"], spread_by="node")
-    tiled = (
-        crowded.join(entries, "left")
-        .fillna({"chunks": 1})
-        .selectExpr("*", "pmod(xxhash64(fingerprint), chunks) AS chunk", "explode(sequence(0, chunks - 1)) AS other")
-        .withColumn("tile", F.expr("least(chunk, other) * chunks + greatest(chunk, other)"))
+    return entries.selectExpr("*", "fingerprint & mask AS shard", "false AS in_core")
+
+
+def _in_chunks(entries: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
+    """The entries dealt into chunks of about ``tile_rows``, loose ones first, and about how many tiles crowds have.
+
+    A shard without loose rows is finished and left out.
+    """
+    sizes = entries.groupBy(_SHARD).agg(
+        F.expr(f"ceil(count_if(NOT in_core) / {tile_rows}) AS loose_chunks"),
+        F.expr(f"ceil(count_if(in_core) / {tile_rows}) AS core_chunks"),
+    )
+    split = materialize(sizes.where("loose_chunks > 1 OR core_chunks > 0"))
+    shards, crowd_tiles = split.selectExpr(
+        "count(*)", f"coalesce(sum(loose_chunks * (loose_chunks DIV 2 + core_chunks)) FILTER (WHERE {_IS_CROWD}), 0)"
+    ).first()
+    sized = Lookup(split, _SHARD, _SHARD_SUMMARY_BYTES * shards, spread_by="node").join(entries, "left")
+    draw = "xxhash64(fingerprint, mask, loose_chunks)"
+    chunk = F.expr(f"if(in_core, loose_chunks + pmod({draw}, core_chunks), pmod({draw}, loose_chunks))")
+    unfinished = sized.fillna({"loose_chunks": 1, "core_chunks": 0}).where("loose_chunks > 0")
+    return unfinished.withColumn("chunk", chunk), crowd_tiles
+
+
+def _tiles(chunked: DataFrame, on_trial: Sql = "false") -> DataFrame:
+    """The entries sorted by tile. A tile is a loose chunk with any chunk of its shard, itself included.
+
+    In a shard ``on_trial``, each chunk is paired with just one loose chunk.
+    """
+    last = "loose_chunks + core_chunks - 1"
+    partners = f"""CASE
+        WHEN NOT ({on_trial}) THEN sequence(0, if(in_core, loose_chunks - 1, {last}))
+        WHEN in_core THEN array(chunk % loose_chunks)
+        ELSE sequence(chunk, {last}, loose_chunks) END"""
+    tiled = chunked.selectExpr("*", f"explode({partners}) AS other").selectExpr(
+        *_SHARD, "greatest(chunk, other) * loose_chunks + least(chunk, other) AS tile", "node", "fingerprint"
     )
-    keys = ["mask", "shard", "tile"]
-    return tiled.select(*keys, "node", "fingerprint").repartition(*keys).sortWithinPartitions(*keys)
+    return tiled.repartition(*_SHARD, "tile").sortWithinPartitions(*_SHARD, "tile")
+
+
+def _with_cores(crowds: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries of crowds, with ``in_core`` for those in their shard's largest component under ``links``."""
+    crowds = materialize(crowds.select(*_SHARD, "node", "fingerprint"))
+    nodes = materialize(crowds.select("node").distinct())
+    components = with_components(nodes, links.join(nodes.toDF("a"), "a", "left_semi"))
+    members = materialize(crowds.join(components, "node"))
+    sizes = members.groupBy(*_SHARD, "component").count()
+    cores = materialize(sizes.groupBy(_SHARD).agg(F.expr("max(struct(count, component)).component AS core")))
+    marked = Lookup(cores, _SHARD, spread_by="node").join(members)
+    return marked.selectExpr(*crowds.columns, "component = core AS in_core")
 
 
 def _forests(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
