@@ -25,6 +25,7 @@ from rowtide.llm.vocabularies import SPLIT_PATTERN
 
 _CACHED_PIECES = 2**18
 _CACHED_PAIRS = 2**19
+_SEAM = regex.compile(rb"[!-~][ \t\r\n]")
 
 
 def encode(documents: DataFrame, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -141,8 +142,26 @@ class PrefixEncoder:
         return ids[::-1]
 
     def edited(self, table: Sequence[int], start: int, end: int, replacement: bytes) -> list[int]:
-        """The table after an edit. A piece that begins where one began before keeps its entries up to the change."""
-        old = bytes(self.tokens[token][-1] for token in table)
+        """The table after an edit. Only the stretch between the nearest seams around it is split anew."""
+        first = next(self._seams(table, range(start - 1, 0, -1)), 0)
+        last = next(self._seams(table, range(end + 1, len(table))), len(table))
+        stretch = self._rewritten(table[first:last], start - first, end - first, replacement)
+        return [*table[:first], *stretch, *table[last:]]
+
+    def _seams(self, table: Sequence[int], places: range) -> Iterator[int]:
+        """The places where white space follows a visible ASCII character.
+
+        The usual pattern splits the two sides of such a place independently. Of other patterns that is not known.
+        """
+        if self.splitter.pattern == SPLIT_PATTERN:
+            yield from (place for place in places if _SEAM.match(self._text(table[place - 1 : place + 1])))
+
+    def _text(self, table: Sequence[int]) -> bytes:
+        return bytes(self.tokens[token][-1] for token in table)
+
+    def _rewritten(self, table: Sequence[int], start: int, end: int, replacement: bytes) -> list[int]:
+        """A piece that begins where one began before keeps its entries up to the change."""
+        old = self._text(table)
         old_pieces, new_pieces = self._pieces(old), self._pieces(old[:start] + replacement + old[end:])
         growth = sum(map(len, new_pieces.values())) - len(old)
         edited = []

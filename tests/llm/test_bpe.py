@@ -65,6 +65,30 @@ def test_an_edit_recomputes_only_the_piece_it_touches(encoder, monkeypatch):
     assert computed == [b"continental"]
 
 
+def test_an_edit_splits_only_the_text_near_it(encoder, expected_ids, monkeypatch):
+    head, tail, sizes, split = prose(1, 2000), prose(2, 2000), [], encoder._pieces
+    table = encoder.edited([], 0, 0, f"{head} {tail}".encode())
+    monkeypatch.setattr(encoder, "_pieces", lambda text: sizes.append(len(text)) or split(text))
+    edited = encoder.edited(table, len(head.encode()), len(head.encode()), b" it's  new")
+    assert max(sizes) < 80 and encoder.ids(edited) == expected_ids(f"{head} it's  new {tail}")
+
+
+def test_a_long_series_of_edits_never_drifts(encoder, expected_ids):
+    chance, text, table = random.Random(0), "", []
+    for _ in range(2000):
+        start = chance.randint(0, len(text))
+        end = min(start + chance.randrange(4), len(text))
+        new = "".join(chance.choices([*"as't1.é  \n\t\x85", "the"], k=chance.randrange(4)))
+        table = encoder.edited(table, len(text[:start].encode()), len(text[:end].encode()), new.encode())
+        text = text[:start] + new + text[end:]
+        assert encoder.ids(table) == expected_ids(text)
+
+
+def test_an_edit_reaches_across_spaces_if_the_pattern_does():
+    whole = bpe.PrefixEncoder([*BYTES, b"a ", b"a b", b"a bc"], pattern=r"[\s\S]+")
+    assert whole.ids(whole.edited(whole.edited([], 0, 0, b"a b"), 3, 3, b"c")) == [258]
+
+
 def test_odd_and_long_texts_make_the_round_trip(spark, encoder, expected_ids):
     texts = [*ODD_TEXTS, "ab" * 50_000, prose(0, 20_000)]
     decoded = bpe.decode(bpe.encode(frame(spark, texts), encoder.tokens), encoder.tokens)
