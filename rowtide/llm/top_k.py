@@ -4,11 +4,14 @@ Data vectors get one more coordinate that makes them equally long, and queries a
 highest inner products are then the nearest neighbours, and the triangle inequality applies. Both sides are
 assigned to their nearest pivot. Small summaries of these cells bound how far each query cell's neighbours can be,
 and a data vector is sent only to the groups of cells that it could matter to. Groups are solved in tiles of
-bounded size by matrix products, whose results are merged.
+bounded size by matrix products, whose results are merged. Within a tile the same bounds apply again, to a few
+neighbouring queries at a time.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,27 +19,55 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from rowtide.llm.arrays import portions
+from rowtide.llm.arrays import offsets_of, portions
 from rowtide.llm.corpus import map_batches, one_per_id
 from rowtide.workspace import materialize
 
 MAX_PIVOTS = 1024
 _ROUNDING = 1e-5
 _SCORES_AT_ONCE = 2**20
+_QUERIES_AT_ONCE = 256
+# The most vector components on one side of a tile, and the least side that is worth a task.
+_TILE_COMPONENTS = 2**23
+_LEAST_SIDE = 1024
+_INTEGER_BITS = {"byte": 8, "short": 16, "int": 32}
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """The number of pivots, drawn by hash, and a task's share of queries and data. None affects the result."""
+    """The number of pivots, drawn by hash, and a task's largest share of queries and data. None affects the result."""
 
     pivots: int = 256
-    queries: int = 2048
-    rows: int = 16384
+    queries: int = 2**16
+    rows: int = 2**17
 
     def __post_init__(self):
         if not 0 < self.pivots <= MAX_PIVOTS:
             raise ValueError(f"routes between cells are broadcast, so there can be at most {MAX_PIVOTS} pivots")
 
+    def fitted(self, n_queries: int, n_rows: int, width: int, cores: int) -> Self:
+        """Large tiles save copies of both sides, so they shrink only to fit in memory and to occupy all cores."""
+        most = max(_TILE_COMPONENTS // max(width, 1), 1)
+        side = max(math.isqrt(n_queries * n_rows // (2 * cores)), _LEAST_SIDE)
+        queries = min(self.queries, most, side, n_queries)
+        return replace(self, queries=queries, rows=min(self.rows, most, side**2 // queries))
+
+
+class Routes(NamedTuple):
+    """Both sides in their tiles. Queries of cell i need a vector of cell j from the distance ``least[i, j]`` on."""
+
+    queries: DataFrame
+    data: DataFrame
+    least: np.ndarray
+
+
+class _Cells(NamedTuple):
+    """Stored vectors with their ``cell`` and ``distance`` from its pivot, and each cell's size and radius."""
+
+    vectors: DataFrame
+    counts: np.ndarray
+    radii: np.ndarray
+
 
 def top_inner_products(
     queries: DataFrame, data: DataFrame, k: int, exclude_self: bool = True, tiling: Tiling = Tiling()
@@ -48,15 +79,18 @@ def top_inner_products(
     sides hold integers, and doubles otherwise. Only ``usable`` rows take part, rows that share an id count once,
     and a shorter vector is read as if it ended in zeros.
     """
+    if k < 1:
+        raise ValueError("a search needs at least one result for each query")
     integral = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, data))
     number = "long" if integral else "double"
-    tiles = route(_vectors(queries, number), _vectors(data, number), k + exclude_self, tiling)
-    if tiles is None:
+    routes = route(_vectors(queries, number), _vectors(data, number), k + exclude_self, tiling)
+    if routes is None:
         return data.sparkSession.createDataFrame([], f"query_id long, rank int, vec_id long, score {number}")
-    asking, offered = (side.groupBy("group", "share", "block") for side in tiles)
+    asking, offered = (side.groupBy("group", "share", "block") for side in (routes.queries, routes.data))
+    least = routes.least
 
     def solve(own_queries: pa.Table, own_data: pa.Table) -> pa.Table:
-        return _solve_tile(own_queries, own_data.sort_by("vec_id"), k, exclude_self)
+        return _solve_tile(own_queries.sort_by("cell"), own_data.sort_by("vec_id"), least, k, exclude_self)
 
     found = asking.cogroup(offered).applyInArrow(solve, f"query_id long, vec_id long, score {number}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -68,7 +102,7 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('infinity'))")
 
 
-def route(queries: DataFrame, data: DataFrame, wanted: int, tiling: Tiling) -> tuple[DataFrame, DataFrame] | None:
+def route(queries: DataFrame, data: DataFrame, wanted: int, tiling: Tiling) -> Routes | None:
     """Both sides with the tiles (``group``, ``share``, ``block``) they go to, or None if a side is empty."""
     width, longest = data.selectExpr(
         "max(size(embedding))", "sqrt(max(aggregate(embedding, 0D, (sum, x) -> sum + double(x) * x)))"
@@ -76,12 +110,12 @@ def route(queries: DataFrame, data: DataFrame, wanted: int, tiling: Tiling) -> t
     if width is None:
         return None
     drawn = data.orderBy(F.xxhash64("vec_id")).limit(tiling.pivots).toArrow()
-    pivots = _lifted_data(width, longest or 1.0, drawn["embedding"].combine_chunks())
-    data = _in_cells(data, pivots, partial(_lifted_data, width, longest or 1.0))
-    queries = _in_cells(queries, pivots, partial(_lifted_queries, width))
-    (asked, query_radii), (held, data_radii) = _cell_sizes(queries, len(pivots)), _cell_sizes(data, len(pivots))
+    pivots = _chained(_lifted_data(width, longest or 1.0, drawn["embedding"].combine_chunks()))
+    data, held, data_radii = _in_cells(data, pivots, partial(_lifted_data, width, longest or 1.0))
+    queries, asked, query_radii = _in_cells(queries, pivots, partial(_lifted_queries, width))
     if not asked.any():
         return None
+    tiling = tiling.fitted(int(asked.sum()), int(held.sum()), width, data.sparkSession.sparkContext.defaultParallelism)
 
     # No query of cell i has to look further than reach[i]. So it needs a vector of cell j only if that is at
     # least least[i, j] away from its own pivot.
@@ -89,7 +123,7 @@ def route(queries: DataFrame, data: DataFrame, wanted: int, tiling: Tiling) -> t
     reach = query_radii + [np.partition((row[:, None] + nearest).ravel(), wanted - 1)[wanted - 1] for row in apart]
     least = apart - (query_radii + reach + _ROUNDING)[:, None]
     memberships, routes = [], []
-    chain = _chain(np.flatnonzero(asked), apart)
+    chain = np.flatnonzero(asked)
     for group, (first, last) in enumerate(portions(asked[chain], tiling.queries)):
         members = chain[first:last]
         bounds = least[members].min(axis=0)
@@ -103,9 +137,9 @@ def route(queries: DataFrame, data: DataFrame, wanted: int, tiling: Tiling) -> t
         plan = side.sparkSession.createDataFrame(table, "cell int, group int, shares long, blocks long, least double")
         joined = side.join(F.broadcast(plan), "cell").where("distance >= least")
         tile = [f"pmod(xxhash64(vec_id), {dealt}s) AS {dealt}", f"explode(sequence(0, {copied}s - 1)) AS {copied}"]
-        return joined.selectExpr("vec_id", "embedding", "group", *tile)
+        return joined.selectExpr("vec_id", "embedding", "cell", "distance", "group", *tile)
 
-    return sent(queries, memberships, "share", "block"), sent(data, routes, "block", "share")
+    return Routes(sent(queries, memberships, "share", "block"), sent(data, routes, "block", "share"), least)
 
 
 def _vectors(rows: DataFrame, number: str) -> DataFrame:
@@ -137,8 +171,8 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def _in_cells(vectors: DataFrame, pivots: np.ndarray, lift) -> DataFrame:
-    """The stored vectors with their nearest pivot's ``cell`` and their ``distance`` from it."""
+def _in_cells(vectors: DataFrame, pivots: np.ndarray, lift) -> _Cells:
+    """Assign each vector to its nearest pivot. Integers get the narrowest type, since vectors are copied often."""
 
     def assign(batches):
         for batch in batches:
@@ -147,15 +181,18 @@ def _in_cells(vectors: DataFrame, pivots: np.ndarray, lift) -> DataFrame:
                 apart = _distances(lift(embeddings), pivots)
                 yield {"vec_id": ids, "embedding": embeddings, "cell": apart.argmin(1), "distance": apart.min(1)}
 
-    embedding = vectors.schema["embedding"].dataType.simpleString()
-    return materialize(map_batches(vectors, assign, f"vec_id long, embedding {embedding}, cell int, distance double"))
-
-
-def _cell_sizes(assigned: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    counts, radii = np.zeros(cells, np.int64), np.zeros(cells)
-    for cell, count, radius in assigned.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-        counts[cell], radii[cell] = count, radius
-    return counts, radii
+    component = vectors.schema["embedding"].dataType.elementType
+    schema = f"vec_id long, embedding array<{component.simpleString()}>, cell int, distance double"
+    assigned = materialize(map_batches(vectors, assign, schema))
+    magnitude = F.expr("greatest(double(array_max(embedding)), -double(array_min(embedding)), 0D)")
+    summaries = assigned.groupBy("cell").agg(F.count("*"), F.max("distance"), F.max(magnitude))
+    counts, radii, largest = np.zeros(len(pivots), np.int64), np.zeros(len(pivots)), 0.0
+    for cell, count, radius, extreme in summaries.collect():
+        counts[cell], radii[cell], largest = count, radius, max(largest, extreme)
+    narrow = next((name for name, bits in _INTEGER_BITS.items() if largest < 2 ** (bits - 1)), None)
+    if narrow and isinstance(component, IntegralType):
+        assigned = assigned.withColumn("embedding", F.col("embedding").cast(f"array<{narrow}>"))
+    return _Cells(assigned, counts, radii)
 
 
 def _nearest_to_pivots(assigned: DataFrame, cells: int, wanted: int) -> np.ndarray:
@@ -167,33 +204,56 @@ def _nearest_to_pivots(assigned: DataFrame, cells: int, wanted: int) -> np.ndarr
     return nearest
 
 
-def _chain(cells: np.ndarray, apart: np.ndarray) -> np.ndarray:
-    """The cells in an order that always goes on to the nearest one left, so that neighbours share a group."""
-    chain, left = [cells[0]], cells[1:].tolist()
+def _chained(pivots: np.ndarray) -> np.ndarray:
+    """The pivots in an order that always goes on to the nearest one left, so that neighbours share a group."""
+    apart, chain, left = _distances(pivots, pivots), [0], list(range(1, len(pivots)))
     while left:
         chain.append(left.pop(apart[chain[-1], left].argmin()))
-    return np.array(chain)
+    return pivots[chain]
 
 
-def _solve_tile(queries: pa.Table, data: pa.Table, k: int, exclude_self: bool) -> pa.Table:
-    """Each query's best rows of ``data``, which is sorted by id; there may be one more than ``k``."""
-    query_ids, data_ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
+def _solve_tile(queries: pa.Table, data: pa.Table, least: np.ndarray, k: int, exclude_self: bool) -> pa.Table:
+    """Each query's best rows of ``data``; there may be one more than ``k``. Queries are sorted by cell, data by id."""
+    query_ids, query_cells = (queries[name].to_numpy() for name in ("vec_id", "cell"))
+    data_ids, data_cells, distances = (data[name].to_numpy() for name in ("vec_id", "cell", "distance"))
     right = _matrix(data["embedding"].combine_chunks())
     left = _matrix(queries["embedding"].combine_chunks(), right.shape[1])[:, : right.shape[1]]
-    number, wanted = right.dtype, min(k + exclude_self, len(data))
-    largest = np.linalg.norm(left, axis=1).max(initial=0) * np.linalg.norm(right, axis=1).max(initial=0)
-    if largest < 2.0**52:
-        left, right = left.astype(np.float64), right.astype(np.float64)
-    elif number == np.int64 and largest >= 2.0**63:
-        raise OverflowError("inner products of these vectors may not fit in 64 bits")
+    number, working = (np.int64, _exact_type(left, right)) if right.dtype.kind == "i" else (np.float64, np.float64)
+    left, right = left.astype(working, copy=False), right.astype(working, copy=False)
     found = [(query_ids[:0], data_ids[:0], np.zeros(0, number))]
-    for start in range(0, len(queries) if wanted else 0, step := _SCORES_AT_ONCE // max(len(data), 1) + 1):
-        scores = left[start : start + step] @ right.T
-        cutoffs = np.partition(scores, -wanted, axis=1)[:, [-wanted]]
-        above, tied = scores > cutoffs, scores == cutoffs
-        free = wanted - above.sum(axis=1, keepdims=True)
-        rows, columns = np.nonzero(above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= free))
-        found.append((query_ids[start + rows], data_ids[columns], scores[rows, columns].astype(number)))
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        part = slice(start, start + _QUERIES_AT_ONCE)
+        needed = np.flatnonzero(distances >= least[query_cells[part]].min(axis=0)[data_cells])
+        if wanted := min(k + exclude_self, len(needed)):
+            rows, scores = _best_rows(left[part], right, needed, wanted)
+            found.append((np.repeat(query_ids[part], wanted), data_ids[rows.ravel()], scores.ravel().astype(number)))
     asked, answers, scores = map(np.concatenate, zip(*found))
     table = pa.table({"query_id": asked, "vec_id": answers, "score": scores})
     return table.filter(asked != answers) if exclude_self else table
+
+
+def _exact_type(left: np.ndarray, right: np.ndarray) -> type:
+    """The fastest type that holds every partial sum of these integer vectors' products exactly."""
+    largest = np.linalg.norm(left, axis=1).max(initial=0) * np.linalg.norm(right, axis=1).max(initial=0)
+    for number, bits in ((np.float32, 23), (np.float64, 52), (np.int64, 63)):
+        if largest < 2.0**bits:
+            return number
+    raise OverflowError("inner products of these vectors may not fit in 64 bits")
+
+
+def _best_rows(left: np.ndarray, right: np.ndarray, needed: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector of ``left``, the ``wanted`` best of the ``needed`` rows of ``right``, and their scores.
+
+    Rows come in order and in growing chunks. Only those that beat a query's last place so far are sorted in, which
+    soon leaves very few and gives ties to the earlier row.
+    """
+    rows, best = np.tile(needed[:wanted], (len(left), 1)), left @ right[needed[:wanted]].T
+    owners, seen = np.repeat(np.arange(len(left)), wanted), wanted
+    while len(chunk := needed[seen : seen + min(seen, _SCORES_AT_ONCE // len(left))]):
+        scores, seen = left @ right[chunk].T, seen + len(chunk)
+        askers, columns = np.divmod(np.flatnonzero(scores > best.min(axis=1, keepdims=True)), len(chunk))
+        rows, best = np.append(rows, chunk[columns]), np.append(best, scores[askers, columns])
+        askers = np.append(owners, askers)
+        kept = np.lexsort((-best, askers))[offsets_of(np.bincount(askers))[:-1, None] + np.arange(wanted)]
+        rows, best = rows[kept], best[kept]
+    return rows, best

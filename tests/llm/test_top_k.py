@@ -36,11 +36,34 @@ def test_search_is_exact_with_ties_a_hot_vector_and_uneven_lengths(spark, cluste
 
 
 def test_bounds_keep_most_data_away_from_a_group(spark, clustered):
-    asking, offered = route(vectors(spark, clustered[::7]), vectors(spark, clustered), 6, SMALL_TILES)
+    asking, offered, _ = route(vectors(spark, clustered[::7]), vectors(spark, clustered), 6, SMALL_TILES)
     groups = asking.select("group").distinct().count()
     assert groups > 4 and offered.select("group", "vec_id").distinct().count() < 0.4 * groups * len(clustered)
 
 
+def test_tiles_grow_with_the_input_until_memory_limits_them():
+    small, large = (Tiling().fitted(rows // 20, rows, width=64, cores=1000) for rows in (10**6, 10**9))
+    assert (10**6 // 20 / small.queries) * (10**6 / small.rows) >= 1000
+    assert large == Tiling()
+    wide = Tiling().fitted(10**8, 10**9, width=4096, cores=1000)
+    assert max(wide.queries, wide.rows) * 4096 * 8 <= 64 * 2**20
+
+
+def test_bounds_within_one_large_tile_lose_nothing(spark, clustered):
+    rising = [(1000 + step, [0, 0, 0, 0, 1, step]) for step in range(100)]
+    rows = vectors(spark, clustered + rising)
+    found = top_inner_products(rows, rows, 3, tiling=Tiling(pivots=24))
+    assert_same_rows(found, brute_force(clustered + rising, clustered + rising, 3))
+
+
+def test_each_side_travels_in_its_narrowest_type_and_keeps_its_values(spark):
+    asking, offered = [(9, [127, -127, 1])], [(key, [2**15, -(2**17), key]) for key in range(4)]
+    routes = route(vectors(spark, asking), vectors(spark, offered), 3, SMALL_TILES)
+    assert [dict(side.dtypes)["embedding"] for side in routes[:2]] == ["array<tinyint>", "array<int>"]
+    found = top_inner_products(vectors(spark, asking), vectors(spark, offered), 2)
+    assert_same_rows(found, brute_force(asking, offered, 2))
+
+
 def test_unusable_vectors_take_no_part_and_few_rows_give_short_lists(spark):
     sound = [(1, [1.5, 2.0]), (2, [-1.0, 0.25]), (3, [4.0, 4.0])]
     broken = [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [1.0, -math.inf]), (None, [9.0, 9.0]), sound[0]]
