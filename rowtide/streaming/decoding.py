@@ -32,8 +32,7 @@ def decode_stream(events: DataFrame, handle: Callable[[EventLog, str], None], fo
 
     Every address is handed over once, however late it comes. An event is read by the formats and maps that have
     arrived by then, so one that overtakes its own gets the fault ``no_format`` or ``no_table_map``, or is read by
-    an earlier map of its table id; ``recovery`` takes up those faults. A batch that failed is handed over again
-    unchanged.
+    an earlier map of its table id; ``recovery`` deals with both. A batch that failed is handed over again unchanged.
     """
     context = context_table(events.sparkSession, folder)
 

@@ -3,6 +3,8 @@
 Their bytes are in the quarantine, and what they lacked is in the stream's context once it has arrived. So they
 can be decoded without the source's log. A recovery writes to the stream's tables, which take one writer at a
 time: run it while the stream is stopped.
+
+An event that happens to fit an earlier map of its table id is not quarantined. ``misread_events`` finds those.
 """
 
 from collections.abc import Callable
@@ -12,14 +14,17 @@ from pyspark.sql import functions as F
 
 from rowtide.jobs.change_tables import ChangeTable
 from rowtide.jobs.forwarder import Forwarder
-from rowtide.operators.events import EventLog, with_receipt_time
-from rowtide.operators.lookups import FileSet
-from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA
+from rowtide.operators.events import STRETCH_BYTES, EventLog, with_receipt_time
+from rowtide.operators.lookups import FileSet, Lookup
+from rowtide.operators.ordered import OrderedGroups
+from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, FILE
 from rowtide.sinks.tables import StoredTable
 from rowtide.streaming.decoding import context_of, context_table, with_context
 from rowtide.workspace import materialize, scratch_scope
 
-_LACKS_CONTEXT = "fault IN ('no_format', 'no_table_map')"
+# The faults that a late format or map can mend. The last two arise when an outdated one was used in its place.
+_DEPENDS_ON_CONTEXT = "fault IN ('no_format', 'no_table_map', 'unsupported_type', 'bad_payload')"
+_TABLE_ID = [*FILE, "table_id"]
 _RECOVERED_SCHEMA = f"{ADDRESS_SCHEMA}, received_at timestamp_ntz, event_bytes binary, run int"
 
 
@@ -33,6 +38,25 @@ def recover_changes(table: ChangeTable) -> int:
     return Recovery(table.spark, table.folder).run(table.quarantine(), table.add_missing)
 
 
+def misread_events(table: ChangeTable) -> DataFrame:
+    """The streamed events that were stored by an outdated map, because they overtook one that says something else.
+
+    Each has its address, the ``map_pos`` it was read by and the ``right_map_pos``. ``read_as`` and ``meant_as``
+    hold the names, types and metadata of those two maps. Only reads, so the stream may be running.
+    """
+    maps = _maps_of_reused_ids(context_table(table.spark, table.folder).read())
+    stored = table.changes().where("file_id IS NULL").select(*ADDRESS, "map_pos")
+    events = Lookup(maps.withColumnRenamed("layout", "read_as"), [*FILE, "map_pos"]).join(stored)
+    declarations = maps.selectExpr(*_TABLE_ID, "map_pos AS start_pos", "struct(map_pos, layout) AS declared")
+    places = materialize(events.unionByName(declarations, allowMissingColumns=True))
+    in_order = OrderedGroups.split_if_hot(places, _TABLE_ID, ["start_pos"], [f"start_pos DIV {STRETCH_BYTES}"])
+    return (
+        in_order.scan(before={"own": "declared"})
+        .rows.where("read_as != own.layout")
+        .selectExpr(*ADDRESS, "map_pos", "own.map_pos AS right_map_pos", "read_as", "own.layout AS meant_as")
+    )
+
+
 class Recovery:
     """For the stream of events in ``folder``. Its quarantine stays as written; ``recovered`` says what has left it."""
 
@@ -53,7 +77,7 @@ class Recovery:
         """
         last = self.recovered.read().agg(F.max("run")).first()[0] or 0
         resumed = self._hand_over(last, handle) if last and not self.context.holds(_label(last)) else 0
-        waiting = self.outstanding(quarantine.where(_LACKS_CONTEXT)).dropDuplicates(list(ADDRESS))
+        waiting = self.outstanding(quarantine.where(_DEPENDS_ON_CONTEXT)).dropDuplicates(list(ADDRESS))
         waiting = materialize(with_receipt_time(waiting).withColumn("run", F.lit(last + 1)).to(self.recovered.schema))
         if waiting.isEmpty():
             return resumed
@@ -77,5 +101,14 @@ class Recovery:
         return with_context(log.with_events(events), known)
 
 
+def _maps_of_reused_ids(known: DataFrame) -> DataFrame:
+    """A stored table of a stream's maps for the table ids that have more than one ``layout`` in their file."""
+    declarations = EventLog.of(known.where("event_bytes IS NOT NULL").select(*ADDRESS, "event_bytes"))
+    layout = "struct(db_name, table_name, types, metadata) AS layout"
+    maps = materialize(declarations.table_maps().rows.selectExpr(*_TABLE_ID, "map_pos", layout))
+    reused = maps.groupBy(_TABLE_ID).agg(F.expr("min(layout) != max(layout) AS reused")).where("reused")
+    return materialize(Lookup(materialize(reused), _TABLE_ID, spread_by="map_pos").join(maps, "left_semi"))
+
+
 def _label(run: int) -> str:
     return f"recovery-{run}"

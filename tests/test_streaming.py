@@ -22,7 +22,7 @@ from rowtide.sources.tables import SCHEMAS, stream_table
 from rowtide.streaming import followers
 from rowtide.streaming.decoding import on_events
 from rowtide.streaming.monitors import ChangeRates, ReadPositions
-from rowtide.streaming.recovery import Recovery, recover_changes, recover_requests
+from rowtide.streaming.recovery import Recovery, misread_events, recover_changes, recover_requests
 from tests import model
 from tests.compare import assert_same_rows, rows_of
 from tests.model import capture
@@ -90,6 +90,28 @@ def test_events_that_overtook_their_format_are_recovered_once_and_their_map_serv
     assert_same_rows(Recovery(spark, folder).outstanding(table.quarantine()).select("start_pos"), [(hopeless,)])
 
 
+def test_events_that_overtook_a_changed_map_are_recovered_or_reported(spark, land, folder):
+    log, table = people_log("ann"), ChangeTable(spark, folder)
+    narrowed, guests = PEOPLE._replace(columns=PEOPLE.columns[:1]), PEOPLE._replace(name="guests")
+    maps, inserts = [], []
+    for layout, image in [(narrowed, person(2, "")[:1]), (guests, person(3, "cy")), (PEOPLE, person(4, "di"))]:
+        maps.append(log.table_map(layout))
+        inserts.append(log.rows(layout, "insert", [image]))
+    for late in (False, True):
+        run(followers.follow_events, land([row for row in log.captured() if (row[2] in maps) == late]), table)
+    assert_same_rows(table.quarantine().select("start_pos", "fault"), [(inserts[0], "bad_payload")])
+    assert recover_changes(table) == 1
+    assert_same_rows(table.changes().where(f"start_pos = {inserts[0]}").select("new_cells"), [('["2"]',)])
+    misread = misread_events(table).selectExpr(
+        "start_pos", "right_map_pos", "read_as.table_name AS stored_in", "meant_as.table_name"
+    )
+    assert_same_rows(misread, [(inserts[1], maps[1], "people", "guests")])
+
+
+def test_a_table_without_a_stream_has_no_misread_events(spark, folder):
+    assert misread_events(ChangeTable(spark, folder)).collect() == []
+
+
 def test_recovery_does_not_double_a_change_that_a_load_quarantined_and_the_stream_stored(spark, land, folder):
     events, table = people_log("ann").captured(), ChangeTable(spark, folder)
     table.load(frame(spark, events[2:], SCHEMAS["binlog_events"]))
