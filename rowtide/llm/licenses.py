@@ -3,6 +3,9 @@
 A passage that quotes a template compresses far better when the template is the compressor's dictionary. Around
 each cue word, every template is tried that way on a block of its own size. The few that save the most are then
 compared with the block word by word, and the differences decide.
+
+Most cue words occur in ordinary prose. A block is no candidate if it lacks too many words of every template for any
+alignment to reach the required similarity, so passing over it changes no result.
 """
 
 import re
@@ -100,6 +103,11 @@ class _Dictionary:
         room = len(self.words) // 4 + 3
         return slice(max(cue - self._lead - room, floor), cue - self._lead + len(self.words) + room)
 
+    def best_similarity(self, block: list[str]) -> float:
+        """What the similarity would be if all the template's words in the block stood in order, with none between."""
+        shared = sum(map(set(block).__contains__, self.words))
+        return 2 * shared / (shared + len(self.words))
+
     def reduction(self, block: list[str]) -> float:
         """The bytes that the template saves on a block, as a share of what it saves on itself."""
         return self._saved(block) / self._most_saved
@@ -117,18 +125,19 @@ class _Scanner:
     def __init__(self, templates: Sequence[Template], cues: Sequence[str], min_similarity: float):
         plain = _compressor()
         self.dictionaries = [_Dictionary(template, cues, plain) for template in templates]
-        self.cues, self.min_similarity = frozenset(cues), min_similarity
+        self.by_cue = {cue: [each for each in self.dictionaries if cue in each.words] for cue in cues}
+        self.min_similarity = min_similarity
 
     def notices(self, data: bytes) -> Iterator[dict]:
         """The confirmed notices of one text, which never overlap."""
         text = data.decode(errors="replace")
-        if not any(map(_normalised(text).__contains__, self.cues)):
+        if not any(map(_normalised(text).__contains__, self.by_cue)):
             return
-        words, spans, floor = _words(text), [match.span() for match in _WORD.finditer(text)], 0
+        words, spans, floor = _words(text), [], 0
         for index, word in enumerate(words):
-            if index >= floor and word in self.cues and (found := self._best_at(words, index, floor)):
+            if index >= floor and word in self.by_cue and (found := self._best_at(words, index, floor)):
                 alignment, reduction, dictionary = found
-                floor = alignment.last + 1
+                spans, floor = spans or [match.span() for match in _WORD.finditer(text)], alignment.last + 1
                 yield {
                     "license": dictionary.license,
                     "start": spans[alignment.first][0],
@@ -140,6 +149,9 @@ class _Scanner:
                 }
 
     def _best_at(self, words: list[str], cue: int, floor: int) -> tuple[_Alignment, float, _Dictionary] | None:
+        possible = self.by_cue[words[cue]]
+        if all(each.best_similarity(words[each.block(cue, floor)]) < self.min_similarity for each in possible):
+            return None
         reductions = [(each.reduction(words[each.block(cue, floor)]), each) for each in self.dictionaries]
         confirmed = [
             (alignment, reduction, dictionary)

@@ -1,12 +1,13 @@
 """License notices. The documents that quote them are made up for the tests."""
 
+import random
 import textwrap
 
 import pytest
 
 from rowtide.llm import queries
-from rowtide.llm.license_templates import TEMPLATES, Template
-from rowtide.llm.licenses import scan_licenses
+from rowtide.llm.license_templates import CUES, TEMPLATES, Template
+from rowtide.llm.licenses import _Dictionary, _Scanner, scan_licenses
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, frame, prose, sample_texts
 
@@ -58,3 +59,23 @@ def test_query_on_the_sample(spark, data_root):
     ]
     assert any(licenses for _, licenses in expected)
     assert_same_rows(queries.license_notices(spark, f"{data_root}/sf0.01").select("doc_id", "licenses"), expected)
+
+
+def test_cue_words_in_ordinary_prose_are_not_compressed(monkeypatch):
+    scanner = _Scanner(TEMPLATES, CUES, 0.8)
+    monkeypatch.setattr(_Dictionary, "reduction", lambda *_: pytest.fail("a block was compressed"))
+    text = b"The band released an album, which was distributed without permission. Seats are reserved. " * 500
+    assert list(scanner.notices(text)) == []
+
+
+def test_passing_over_hopeless_blocks_changes_no_notice(monkeypatch):
+    chance, scanner = random.Random(0), _Scanner(TEMPLATES, CUES, 0.8)
+    # Notices damaged for the test, so that many lie near the required similarity.
+    texts = [
+        " ".join(chance.choices([word, "", f"{word} also"], [16, 3, 1])[0] for word in template.text.split()).encode()
+        for template in TEMPLATES * 3
+    ]
+    found = [list(scanner.notices(text)) for text in texts]
+    assert 0.2 < sum(map(bool, found)) / len(texts) < 0.8
+    monkeypatch.setattr(_Dictionary, "best_similarity", lambda *_: 1.0)
+    assert [list(scanner.notices(text)) for text in texts] == found
