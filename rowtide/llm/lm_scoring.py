@@ -1,53 +1,75 @@
 """Scoring documents by masked pseudo-likelihood: the sum of each word's log-probability given both its sides.
 
-Words are hashed into a fixed number of tokens. A frequent token is a symbol of its own for the network. The
-others share symbols by their shape, and split a symbol's probability by their counts in the corpus.
+Every word is counted under its 64-bit hash, in a table that grows with the corpus. A frequent word is a token of its
+own for the network. The rare ones share a token by their shape, and split its probability by their counts, which
+are joined to the documents.
 
 Training reads every document once. It goes in phases, in each of which all tasks descend from the same weights
-on their own documents, after which Spark averages the results. The model's size is fixed, about 7 MB.
+on their own documents, after which Spark averages the results.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import sums_between
+from rowtide.llm.arrays import offsets_of, run_heads, runs, sums_between
 from rowtide.llm.corpus import Columns, map_batches, map_texts, slices, texts_of
 from rowtide.llm.texts import SHAPES, Texts, Words
 from rowtide.llm.window_network import SYMBOLS, Prediction, contexts_of, descend, initial_weights
+from rowtide.workspace import materialize
 
-_HASH_BITS = 15
-TOKENS = SHAPES << _HASH_BITS
-_SHARED_PER_SHAPE = 4
 _UNSEEN_COUNT = 0.01
 _BATCH_WORDS = 4096
+_SLICES_PER_TALLY = 64
+_PREDICTED_SCHEMA = "doc_id long, n_tokens long, if_unseen double, word array<long>, times array<long>"
+
+
+class Vocabulary(NamedTuple):
+    """The ``hashes`` of the frequent words, their ``tokens`` followed by those of the shapes, and the tokens' counts.
+
+    Tokens are numbered by shape and then by count, so that neighbours look alike.
+    """
+
+    hashes: pd.Index
+    tokens: np.ndarray
+    counts: np.ndarray
+
+    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's token, and whether the word is rare, which includes unseen."""
+        places = self.hashes.get_indexer(words.hashes.view(np.int64))
+        return self.tokens[np.where(places < 0, len(self.hashes) + words.shapes, places)], places < 0
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """Each token's symbol and the logarithm of its share of it, and the network's weights."""
+    """The vocabulary, a table with the count ``n`` of each ``word`` outside it, and the network's weights."""
 
-    symbols: np.ndarray
-    log_shares: np.ndarray
+    vocabulary: Vocabulary
+    rare_words: DataFrame
     weights: np.ndarray
 
 
 def train(documents: DataFrame, phases: int = 3, epochs: int = 1, rate: float = 0.02) -> MaskedModel:
     """Count and learn all documents. The weights vary a little with how the input is partitioned."""
     texts = texts_of(documents)
-    counts = _token_counts(texts) + _UNSEEN_COUNT
-    symbols = _assign_symbols(counts)
-    totals = np.bincount(symbols, counts, SYMBOLS)
-    weights = initial_weights(totals / totals.sum())
+    counts = materialize(_word_counts(texts))
+    frequent = counts.orderBy(F.desc("n"), "word").limit(SYMBOLS - SHAPES)
+    rare = counts.join(frequent, "word", "left_anti")
+    vocabulary = _vocabulary(frequent, rare)
+    shares = np.pad(vocabulary.counts, (0, SYMBOLS - len(vocabulary.counts))) / vocabulary.counts.sum()
+    weights = initial_weights(shares + 1e-15)
     for phase in range(phases * epochs):
         due = texts.where(F.pmod(F.xxhash64("doc_id"), phases) == phase % phases)
-        weights = _averaged_descent(due, symbols, weights, rate * (1 - phase / (phases * epochs)))
-    return MaskedModel(symbols, np.log(counts / totals[symbols]).astype(np.float32), weights)
+        weights = _averaged_descent(due, vocabulary, weights, rate * (1 - phase / (phases * epochs)))
+    return MaskedModel(vocabulary, rare, weights)
 
 
 def score(documents: DataFrame, model: MaskedModel | None = None) -> DataFrame:
@@ -57,60 +79,77 @@ def score(documents: DataFrame, model: MaskedModel | None = None) -> DataFrame:
     log-likelihood of zero and a null perplexity.
     """
     model = model or train(documents)
-
-    def of_slice(texts: Texts) -> Columns:
-        words = Words(texts)
-        tokens = tokens_of(words)
-        targets, values = model.symbols[tokens], model.log_shares[tokens].astype(np.float64)
-        contexts = contexts_of(targets, words.text_index)
-        for start in range(0, len(words), _BATCH_WORDS):
-            batch = slice(start, start + _BATCH_WORDS)
-            values[batch] += Prediction(model.weights, contexts[:, batch], targets[batch]).log_probabilities
-        return {"n_tokens": words.per_text, "pseudo_log_likelihood": sums_between(values, words.bounds, np.float64)}
-
-    scores = map_texts(texts_of(documents), of_slice, "doc_id long, n_tokens long, pseudo_log_likelihood double")
+    predict = partial(_predict, model.vocabulary, model.weights)
+    predicted = materialize(map_texts(texts_of(documents), predict, _PREDICTED_SCHEMA))
+    seen = predicted.selectExpr("doc_id", "inline(arrays_zip(word, times))").join(model.rare_words, "word")
+    gains = seen.select("doc_id", F.lit(0), F.col("times") * F.log(F.col("n") / _UNSEEN_COUNT))
+    terms = predicted.selectExpr("doc_id", "n_tokens", "if_unseen AS term").union(gains)
+    sums = F.sum("n_tokens").alias("n_tokens"), F.sum("term").alias("pseudo_log_likelihood")
+    scores = terms.groupBy("doc_id").agg(*sums)
     return scores.withColumn("pseudo_perplexity", F.expr("exp(-try_divide(pseudo_log_likelihood, n_tokens))"))
 
 
-def tokens_of(words: Words) -> np.ndarray:
-    """Each word's token: its shape, followed by some bits of its hash."""
-    return words.shapes << _HASH_BITS | words.hashes.view(np.int64) & (1 << _HASH_BITS) - 1
-
+def _predict(vocabulary: Vocabulary, weights: np.ndarray, texts: Texts) -> Columns:
+    """Each text's log-likelihood if none of its rare words had been seen, and how often it holds each of them."""
+    words = Words(texts)
+    tokens, is_rare = vocabulary.look_up(words)
+    values = np.zeros(len(words))
+    values[is_rare] = np.log(_UNSEEN_COUNT / vocabulary.counts[tokens[is_rare]])
+    contexts = contexts_of(tokens, words.text_index)
+    for start in range(0, len(words), _BATCH_WORDS):
+        batch = slice(start, start + _BATCH_WORDS)
+        values[batch] += Prediction(weights, contexts[:, batch], tokens[batch]).log_probabilities
+    owners, hashes = words.text_index[is_rare], words.hashes.view(np.int64)[is_rare]
+    hashes = hashes[np.lexsort((hashes, owners))]
+    starts, times = runs(run_heads(owners, hashes))
+    offsets = offsets_of(np.bincount(owners[starts], minlength=len(texts))).astype(np.int32)
+    return {
+        "n_tokens": words.per_text,
+        "if_unseen": sums_between(values, words.bounds, np.float64),
+        "word": pa.ListArray.from_arrays(offsets, hashes[starts]),
+        "times": pa.ListArray.from_arrays(offsets, times),
+    }
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """The ``shape`` and the count ``n`` of every distinct ``word``, which is given as its hash."""
+
+    def listed(words: Words) -> pa.Table:
+        return pa.table({"word": words.hashes.view(np.int64), "shape": words.shapes.astype(np.int8)})
 
-def _token_counts(texts: DataFrame) -> np.ndarray:
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        seen = np.zeros(TOKENS, np.int64)
-        for part in slices(batches):
-            np.add.at(seen, tokens_of(Words(part)), 1)
-        yield {"token": np.flatnonzero(seen), "n": seen[seen > 0]}
+        for lists in batched(map(listed, map(Words, slices(batches))), _SLICES_PER_TALLY):
+            by_word = pa.concat_tables(lists).group_by(["word", "shape"], use_threads=False)
+            yield from by_word.aggregate([([], "count_all")]).to_batches()
 
-    totals = map_batches(texts, of_partition, "token int, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["token"].to_numpy(), totals["n"].to_numpy(), TOKENS)
+    tallies = map_batches(texts, of_partition, "word long, shape byte, count_all long")
+    return tallies.groupBy("word", "shape").agg(F.sum("count_all").alias("n"))
 
 
-def _assign_symbols(counts: np.ndarray) -> np.ndarray:
-    """Symbols are numbered by shape, so that the network's groups hold words that look alike."""
-    tokens = np.arange(TOKENS)
-    keys = (tokens >> _HASH_BITS) * SYMBOLS + tokens % _SHARED_PER_SHAPE
-    frequent = np.argsort(-counts, kind="stable")[: SYMBOLS - SHAPES * _SHARED_PER_SHAPE]
-    keys[frequent] = (frequent >> _HASH_BITS) * SYMBOLS + _SHARED_PER_SHAPE + np.arange(len(frequent))
-    return (np.cumsum(np.bincount(keys) > 0) - 1)[keys].astype(np.int16)
+def _vocabulary(frequent: DataFrame, rare: DataFrame) -> Vocabulary:
+    """A shape's token counts its rare words, and one word that was never seen."""
+    own, pooled = frequent.toArrow().sort_by("word"), rare.groupBy("shape").agg(F.sum("n").alias("n")).toArrow()
+    shared = np.bincount(pooled["shape"].to_numpy(), pooled["n"].to_numpy(), SHAPES) + _UNSEEN_COUNT
+    counts = np.concatenate([own["n"].to_numpy(), shared])
+    shapes = np.concatenate([own["shape"].to_numpy(), np.arange(SHAPES)])
+    order = np.lexsort((-counts, shapes))
+    return Vocabulary(pd.Index(own["word"].to_numpy()), np.argsort(order), counts[order])
 
 
-def _averaged_descent(texts: DataFrame, symbols: np.ndarray, weights: np.ndarray, rate: float) -> np.ndarray:
+def _averaged_descent(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, rate: float) -> np.ndarray:
     """The mean of the weights that the tasks arrive at, each counted by its words."""
-    local = map_batches(texts, partial(_local_descent, symbols, weights, rate), "index int, moved float, n long")
+    local = map_batches(texts, partial(_local_descent, vocabulary, weights, rate), "index int, moved float, n long")
     sums = local.groupBy("index").agg(F.expr("sum(double(moved) * n) / sum(n) AS moved")).toArrow()
     moved = np.bincount(sums["index"].to_numpy(), sums["moved"].to_numpy(), weights.size)
     return weights + moved.reshape(weights.shape).astype(np.float32)
 
 
 def _local_descent(
-    symbols: np.ndarray, start: np.ndarray, rate: float, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, start: np.ndarray, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     def examples() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for words in map(Words, slices(batches)):
-            targets = symbols[tokens_of(words)]
+            targets = vocabulary.look_up(words)[0]
             contexts, stride = contexts_of(targets, words.text_index), -(-len(words) // _BATCH_WORDS)
             yield from ((contexts[:, first::stride], targets[first::stride]) for first in range(stride))
 

@@ -31,7 +31,23 @@ def test_the_gradient_matches_finite_differences():
 def test_probabilities_of_all_tokens_add_up_to_one(model):
     context = contexts_of(np.arange(5), np.zeros(5, int))[:, [2] * SYMBOLS]
     by_symbol = Prediction(model.weights, context, np.arange(SYMBOLS)).log_probabilities
-    assert np.exp(by_symbol[model.symbols] + model.log_shares).sum() == pytest.approx(1, rel=1e-4)
+    assert np.exp(by_symbol[model.vocabulary.tokens]).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_probabilities_of_frequent_rare_and_unseen_words_add_up_to_one(spark):
+    words = [f"w{key}x" for key in range(1500)]
+    trained = lm_scoring.train(frame(spark, [" ".join(words[: 1500 - 50 * step]) for step in range(9)]))
+    scores = lm_scoring.score(frame(spark, [*words, "unseen"]), trained).collect()
+    assert sum(np.exp(row.pseudo_log_likelihood) for row in scores) == pytest.approx(1, rel=1e-4)
+
+
+def test_each_of_very_many_rare_words_keeps_its_own_count(spark):
+    texts = [" ".join(f"w{key}x" for key in range(first, 200_000, 50)) for first in range(50)]
+    trained = lm_scoring.train(frame(spark, [*texts, *[texts[0]] * 3, "thrice thrice thrice"]))
+    # The garbled words are made up for the test.
+    probes = ["thrice", *(f"w{key}x" for key in range(1, 21)), *(f"qz{key}x" for key in range(20))]
+    scores = np.array([row[2] for row in sorted(lm_scoring.score(frame(spark, probes), trained).collect())])
+    assert np.exp(scores - scores[1]) == pytest.approx([3] + [1] * 20 + [0.01] * 20, rel=1e-4)
 
 
 def test_held_out_text_is_predicted_from_both_sides(spark, model):
