@@ -48,6 +48,13 @@ def sums_between(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64
     return sums
 
 
+def unsorted(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Rows that were taken in ``order``, back in their first places."""
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return rows.take(places, axis=0)
+
+
 def codes_of(values: np.ndarray) -> np.ndarray:
     """Numbers below ``len(values)`` that are equal exactly where the values are."""
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)

@@ -1,34 +1,39 @@
 """Scoring documents by masked pseudo-likelihood: the sum of each word's log-probability given both its sides.
 
-Every word is counted under its 64-bit hash, in a table that grows with the corpus. A frequent word is a token of its
-own for the network. The rare ones share a token by their shape, and split its probability by their counts, which
-are joined to the documents.
+Every word is counted under its 64-bit hash, in a table that grows with the corpus. Each word that reaches a minimum
+count is a token of its own for the network, however many there are. The rare ones share a token by their shape, and
+split its probability by their counts, which are joined to the documents.
 
 Training reads every document once. It goes in phases, in each of which all tasks descend from the same weights
-on their own documents, after which Spark averages the results.
+on their own documents, after which Spark averages the results. The weights are broadcast, at 128 bytes a token.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
+from tempfile import TemporaryFile
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import offsets_of, run_heads, runs, sums_between
 from rowtide.llm.corpus import Columns, map_batches, map_texts, slices, texts_of
 from rowtide.llm.texts import SHAPES, Texts, Words
-from rowtide.llm.window_network import SYMBOLS, Prediction, contexts_of, descend, initial_weights
-from rowtide.workspace import materialize
+from rowtide.llm.token_network import TokenPrediction, Trees, descend, initial_token_weights
+from rowtide.llm.window_network import HIDDEN, windows_of
+from rowtide.workspace import materialize, scratch_scope
 
 _UNSEEN_COUNT = 0.01
 _BATCH_WORDS = 4096
 _SLICES_PER_TALLY = 64
+_BLOCK_ROWS = 256
 _PREDICTED_SCHEMA = "doc_id long, n_tokens long, if_unseen double, word array<long>, times array<long>"
 
 
@@ -50,26 +55,30 @@ class Vocabulary(NamedTuple):
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The vocabulary, a table with the count ``n`` of each ``word`` outside it, and the network's weights."""
+    """The vocabulary, a table with the count ``n`` of each ``word`` outside it, and the network."""
 
     vocabulary: Vocabulary
     rare_words: DataFrame
+    trees: Trees
     weights: np.ndarray
 
 
-def train(documents: DataFrame, phases: int = 3, epochs: int = 1, rate: float = 0.02) -> MaskedModel:
-    """Count and learn all documents. The weights vary a little with how the input is partitioned."""
+def train(
+    documents: DataFrame, phases: int = 3, epochs: int = 1, rate: float = 0.02, min_count: int = 5
+) -> MaskedModel:
+    """Count and learn all documents. The weights vary a little with how the input is partitioned.
+
+    A word is rare if it occurs less than ``min_count`` times, too seldom to learn its contexts from.
+    """
     texts = texts_of(documents)
     counts = materialize(_word_counts(texts))
-    frequent = counts.orderBy(F.desc("n"), "word").limit(SYMBOLS - SHAPES)
-    rare = counts.join(frequent, "word", "left_anti")
-    vocabulary = _vocabulary(frequent, rare)
-    shares = np.pad(vocabulary.counts, (0, SYMBOLS - len(vocabulary.counts))) / vocabulary.counts.sum()
-    weights = initial_weights(shares + 1e-15)
+    rare = counts.where(F.col("n") < min_count)
+    vocabulary, trees = _vocabulary(counts.where(F.col("n") >= min_count), rare)
+    model = MaskedModel(vocabulary, rare, trees, initial_token_weights(trees, vocabulary.counts))
     for phase in range(phases * epochs):
         due = texts.where(F.pmod(F.xxhash64("doc_id"), phases) == phase % phases)
-        weights = _averaged_descent(due, vocabulary, weights, rate * (1 - phase / (phases * epochs)))
-    return MaskedModel(vocabulary, rare, weights)
+        _averaged_descent(due, model, rate * (1 - phase / (phases * epochs)))
+    return model
 
 
 def score(documents: DataFrame, model: MaskedModel | None = None) -> DataFrame:
@@ -79,8 +88,8 @@ def score(documents: DataFrame, model: MaskedModel | None = None) -> DataFrame:
     log-likelihood of zero and a null perplexity.
     """
     model = model or train(documents)
-    predict = partial(_predict, model.vocabulary, model.weights)
-    predicted = materialize(map_texts(texts_of(documents), predict, _PREDICTED_SCHEMA))
+    with _broadcast(model) as network:
+        predicted = materialize(map_texts(texts_of(documents), partial(_predict, network), _PREDICTED_SCHEMA))
     seen = predicted.selectExpr("doc_id", "inline(arrays_zip(word, times))").join(model.rare_words, "word")
     gains = seen.select("doc_id", F.lit(0), F.col("times") * F.log(F.col("n") / _UNSEEN_COUNT))
     terms = predicted.selectExpr("doc_id", "n_tokens", "if_unseen AS term").union(gains)
@@ -89,16 +98,33 @@ def score(documents: DataFrame, model: MaskedModel | None = None) -> DataFrame:
     return scores.withColumn("pseudo_perplexity", F.expr("exp(-try_divide(pseudo_log_likelihood, n_tokens))"))
 
 
-def _predict(vocabulary: Vocabulary, weights: np.ndarray, texts: Texts) -> Columns:
+@contextmanager
+def _broadcast(model: MaskedModel) -> Iterator[Broadcast]:
+    """What tasks need of a model. It goes as plain tuples, since executors cannot import the library's classes."""
+    context = model.rare_words.sparkSession.sparkContext
+    network = context.broadcast((tuple(model.vocabulary), tuple(model.trees), model.weights))
+    try:
+        yield network
+    finally:
+        network.destroy()
+
+
+def _received(network: Broadcast) -> tuple[Vocabulary, Trees, np.ndarray]:
+    vocabulary, trees, weights = network.value
+    return Vocabulary(*vocabulary), Trees(*trees), weights
+
+
+def _predict(network: Broadcast, texts: Texts) -> Columns:
     """Each text's log-likelihood if none of its rare words had been seen, and how often it holds each of them."""
+    vocabulary, trees, weights = _received(network)
     words = Words(texts)
     tokens, is_rare = vocabulary.look_up(words)
     values = np.zeros(len(words))
     values[is_rare] = np.log(_UNSEEN_COUNT / vocabulary.counts[tokens[is_rare]])
-    contexts = contexts_of(tokens, words.text_index)
+    windows = windows_of(tokens, words.text_index, trees.edge)
     for start in range(0, len(words), _BATCH_WORDS):
         batch = slice(start, start + _BATCH_WORDS)
-        values[batch] += Prediction(weights, contexts[:, batch], tokens[batch]).log_probabilities
+        values[batch] += TokenPrediction(weights, trees, windows[:, batch], tokens[batch]).log_probabilities
     owners, hashes = words.text_index[is_rare], words.hashes.view(np.int64)[is_rare]
     hashes = hashes[np.lexsort((hashes, owners))]
     starts, times = runs(run_heads(owners, hashes))
@@ -121,38 +147,62 @@ def _word_counts(texts: DataFrame) -> DataFrame:
         for lists in batched(map(listed, map(Words, slices(batches))), _SLICES_PER_TALLY):
             by_word = pa.concat_tables(lists).group_by(["word", "shape"], use_threads=False)
             yield from by_word.aggregate([([], "count_all")]).to_batches()
+        pa.default_memory_pool().release_unused()
 
     tallies = map_batches(texts, of_partition, "word long, shape byte, count_all long")
     return tallies.groupBy("word", "shape").agg(F.sum("count_all").alias("n"))
 
 
-def _vocabulary(frequent: DataFrame, rare: DataFrame) -> Vocabulary:
+def _vocabulary(frequent: DataFrame, rare: DataFrame) -> tuple[Vocabulary, Trees]:
     """A shape's token counts its rare words, and one word that was never seen."""
     own, pooled = frequent.toArrow().sort_by("word"), rare.groupBy("shape").agg(F.sum("n").alias("n")).toArrow()
     shared = np.bincount(pooled["shape"].to_numpy(), pooled["n"].to_numpy(), SHAPES) + _UNSEEN_COUNT
     counts = np.concatenate([own["n"].to_numpy(), shared])
     shapes = np.concatenate([own["shape"].to_numpy(), np.arange(SHAPES)])
     order = np.lexsort((-counts, shapes))
-    return Vocabulary(pd.Index(own["word"].to_numpy()), np.argsort(order), counts[order])
+    vocabulary = Vocabulary(pd.Index(own["word"].to_numpy()), np.argsort(order), counts[order])
+    return vocabulary, Trees.of(shapes[order], vocabulary.counts)
 
 
-def _averaged_descent(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, rate: float) -> np.ndarray:
-    """The mean of the weights that the tasks arrive at, each counted by its words."""
-    local = map_batches(texts, partial(_local_descent, vocabulary, weights, rate), "index int, moved float, n long")
-    sums = local.groupBy("index").agg(F.expr("sum(double(moved) * n) / sum(n) AS moved")).toArrow()
-    moved = np.bincount(sums["index"].to_numpy(), sums["moved"].to_numpy(), weights.size)
-    return weights + moved.reshape(weights.shape).astype(np.float32)
+@scratch_scope()
+def _averaged_descent(texts: DataFrame, model: MaskedModel, rate: float) -> None:
+    """Move the weights to the mean of those that the tasks arrive at, each counted by its words.
 
+    Every task sends a whole set of weights, so there is only one for each core.
+    """
+
+    def mean(block: pa.Table) -> pa.Table:
+        moves = [np.frombuffer(moved, np.float32) for moved in block["moved"].to_pylist()]
+        moved = np.average(moves, axis=0, weights=block["n"].to_numpy()).astype(np.float32)
+        return pa.table({"first": block["first"][:1], "moved": [moved.tobytes()]})
+
+    texts = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    with _broadcast(model) as network:
+        local = map_batches(texts, partial(_local_descent, network, rate), "first long, moved binary, n long")
+        means = materialize(local.groupBy("first").applyInArrow(mean, "first long, moved binary"))
+    for first, moved in means.toLocalIterator():
+        model.weights[first : first + _BLOCK_ROWS] += np.frombuffer(moved, np.float32).reshape(-1, HIDDEN)
+
+
+def _local_descent(network: Broadcast, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The worker's own weights are trained and then restored from disk, so that it never holds two sets."""
+    vocabulary, trees, weights = _received(network)
 
-def _local_descent(
-    vocabulary: Vocabulary, start: np.ndarray, rate: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
     def examples() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for words in map(Words, slices(batches)):
-            targets = vocabulary.look_up(words)[0]
-            contexts, stride = contexts_of(targets, words.text_index), -(-len(words) // _BATCH_WORDS)
-            yield from ((contexts[:, first::stride], targets[first::stride]) for first in range(stride))
-
-    weights = start.copy()
-    if seen := descend(weights, examples(), rate):
-        yield {"index": np.arange(start.size), "moved": (weights - start).ravel(), "n": np.full(start.size, seen)}
+            tokens, _ = vocabulary.look_up(words)
+            windows, stride = windows_of(tokens, words.text_index, trees.edge), -(-len(words) // _BATCH_WORDS)
+            yield from ((windows[:, first::stride], tokens[first::stride]) for first in range(stride))
+
+    with TemporaryFile() as start:
+        start.write(weights.data)
+        start.seek(0)
+        try:
+            if seen := descend(weights, trees, examples(), rate):
+                for firsts in batched(range(0, len(weights), _BLOCK_ROWS), 64):
+                    blocks = (weights[first : first + _BLOCK_ROWS].ravel() for first in firsts)
+                    moves = [(each - np.frombuffer(start.read(each.nbytes), np.float32)).tobytes() for each in blocks]
+                    yield {"first": firsts, "moved": moves, "n": [seen] * len(firsts)}
+        finally:
+            start.seek(0)
+            start.readinto(weights.data)

@@ -4,12 +4,11 @@ Each place in the window has its own embeddings, whose sum goes through tanh. Th
 of symbols and another over the members of the right group, which costs a sixteenth of a full one.
 """
 
-from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
 
-from rowtide.llm.arrays import offsets_of
+from rowtide.llm.arrays import offsets_of, unsorted
 
 BRANCHES = 32
 SYMBOLS = BRANCHES**2
@@ -17,20 +16,25 @@ RADIUS = 2
 HIDDEN = 16
 _EDGE = SYMBOLS
 _INPUTS = 2 * RADIUS * (SYMBOLS + 1)
+ROWS = _INPUTS + BRANCHES + SYMBOLS
 
 
-def contexts_of(symbols: np.ndarray, text_index: np.ndarray) -> np.ndarray:
-    """For each place in the window and each symbol, the input that is active. Windows don't cross texts."""
-    places = np.arange(len(symbols)) + RADIUS * (text_index + 1)
-    padded = np.full(places.max(initial=0) + RADIUS + 1, _EDGE)
-    padded[places] = symbols
-    steps = [step for step in range(-RADIUS, RADIUS + 1) if step]
-    return np.stack([padded[places + step] + index * (SYMBOLS + 1) for index, step in enumerate(steps)])
+def windows_of(values: np.ndarray, text_index: np.ndarray, edge: int = _EDGE) -> np.ndarray:
+    """For each place in the window and each value, its neighbour there. Windows don't cross texts."""
+    places = np.arange(len(values)) + RADIUS * (text_index + 1)
+    padded = np.full(places.max(initial=0) + RADIUS + 1, edge)
+    padded[places] = values
+    return np.stack([padded[places + step] for step in range(-RADIUS, RADIUS + 1) if step])
+
+
+def inputs_of(windows: np.ndarray) -> np.ndarray:
+    """The input that is active for each symbol of the windows."""
+    return windows + np.arange(2 * RADIUS)[:, None] * (SYMBOLS + 1)
 
 
 def initial_weights(probabilities: np.ndarray, seed: int = 0) -> np.ndarray:
     """Small random weights, with biases that predict the symbols' overall ``probabilities``."""
-    weights = np.random.default_rng(seed).normal(0, 0.05, (_INPUTS + BRANCHES + SYMBOLS, HIDDEN)).astype(np.float32)
+    weights = np.random.default_rng(seed).normal(0, 0.05, (ROWS, HIDDEN)).astype(np.float32)
     _, groups, members = _layers(weights)
     grouped = probabilities.reshape(BRANCHES, BRANCHES)
     groups[:, -1], members[:, :, -1] = np.log(grouped.sum(axis=1)), np.log(grouped / grouped.sum(axis=1, keepdims=True))
@@ -38,17 +42,21 @@ def initial_weights(probabilities: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 class Prediction:
-    """One pass over a batch, which gives the ``log_probabilities`` of its targets and, on request, the gradient."""
+    """One pass over a batch, which gives the ``log_probabilities`` of its targets and, on request, the gradient.
 
-    def __init__(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray):
+    ``added`` has a further embedding for each target's context.
+    """
+
+    def __init__(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray, added: np.ndarray):
         embeddings, groups, members = _layers(weights)
         order = np.argsort((targets // BRANCHES).astype(np.uint8), kind="stable")
         branches = np.stack(np.divmod(targets[order], BRANCHES))
-        self._weights, self._contexts = weights, contexts[:, order]
+        self._weights, self._contexts, self._order = weights, contexts[:, order], order
         self._by_group = [slice(*ends) for ends in pairwise(offsets_of(np.bincount(branches[0])).tolist())]
         self._picked = (branches + [[0], [BRANCHES]]) * len(order) + np.arange(len(order))
-        self._hidden = np.tanh(embeddings.take(self._contexts, axis=0).sum(axis=0))
+        self._hidden = np.tanh(embeddings.take(self._contexts, axis=0).sum(axis=0) + added.take(order, axis=0))
         self._hidden[:, -1] = 1
+        self.hidden = unsorted(self._hidden, order)
         logits = np.empty((2, BRANCHES, len(order)), weights.dtype)
         np.matmul(groups, self._hidden.T, out=logits[0])
         for own, rows in zip(members, self._by_group):
@@ -60,8 +68,11 @@ class Prediction:
         self.log_probabilities = np.empty(len(order))
         self.log_probabilities[order] = (picked - np.log(self._sums)).sum(axis=0)
 
-    def gradient(self) -> np.ndarray:
-        """The gradient of the negative sum of the log-probabilities."""
+    def gradients(self, further: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradients of the negative sum of the log-probabilities, by the weights and by ``added``.
+
+        They include those of another loss, whose gradient by ``hidden`` is ``further``.
+        """
         _, groups, members = _layers(self._weights)
         gradient = np.zeros_like(self._weights)
         for_embeddings, for_groups, for_members = _layers(gradient)
@@ -69,6 +80,7 @@ class Prediction:
         errors.reshape(-1)[self._picked] -= 1
         for_groups[:] = errors[0] @ self._hidden
         for_hidden = groups.T @ errors[0]
+        for_hidden += further.take(self._order, axis=0).T
         for group, rows in enumerate(self._by_group):
             for_members[group] = errors[1, :, rows] @ self._hidden[rows]
             for_hidden[:, rows] += members[group].T @ errors[1, :, rows]
@@ -76,20 +88,7 @@ class Prediction:
         inputs = self._contexts.ravel()
         for unit in range(HIDDEN - 1):
             for_embeddings[:, unit] = np.bincount(inputs, np.tile(for_hidden[unit], 2 * RADIUS), _INPUTS)
-        return gradient
-
-
-def descend(weights: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
-    """Take a step of Adam on ``weights`` for each batch of contexts and targets; returns the number of targets."""
-    mean, square, seen = np.zeros_like(weights), np.zeros_like(weights), 0
-    for step, (contexts, targets) in enumerate(batches, 1):
-        # The offset keeps the moments of unused weights from decaying into slow subnormal numbers.
-        gradient = Prediction(weights, contexts, targets).gradient() + 1e-12
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient**2 - square)
-        weights -= rate / (1 - 0.9**step) * mean / (np.sqrt(square / (1 - 0.99**step)) + 0.1)
-        seen += len(targets)
-    return seen
+        return gradient, unsorted(for_hidden.T, self._order)
 
 
 def _layers(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 
 from rowtide.llm import lm_scoring
-from rowtide.llm.window_network import SYMBOLS, Prediction, contexts_of, initial_weights
+from rowtide.llm.token_network import TokenPrediction, Trees, initial_token_weights
+from rowtide.llm.window_network import SYMBOLS, windows_of
 from tests.llm.corpora import frame
 
 
-def phrases(seed, count=300):
+def phrases(seed, count=300, pairs=20):
     """Pairs of words in which each tells the other, in random order."""
-    return " ".join(f"ask{key} tell{key}" for key in random.Random(seed).choices(range(20), k=count))
+    return " ".join(f"ask{key} tell{key}" for key in random.Random(seed).choices(range(pairs), k=count))
 
 
 @pytest.fixture(scope="module")
@@ -18,20 +19,41 @@ def model(spark):
     return lm_scoring.train(frame(spark, [phrases(seed) for seed in range(1200)], partitions=2), rate=0.1)
 
 
-def test_the_gradient_matches_finite_differences():
-    chance = np.random.default_rng(0)
-    weights = initial_weights(np.full(SYMBOLS, 1 / SYMBOLS)).astype(np.float64)
-    targets = chance.integers(SYMBOLS, size=200)
-    contexts, nudge = contexts_of(targets, np.arange(200) // 7), 1e-6 * chance.normal(size=weights.shape)
-    ahead, behind = (Prediction(weights + step, contexts, targets).log_probabilities for step in (nudge, -nudge))
-    slope = (Prediction(weights, contexts, targets).gradient() * nudge).sum()
+@pytest.fixture(scope="module")
+def large_model(spark):
+    texts = [phrases(seed, 1000, pairs=3000) for seed in range(1200)]
+    return lm_scoring.train(frame(spark, texts, partitions=2))
+
+
+@pytest.mark.parametrize("size", [SYMBOLS, 9 * SYMBOLS])
+def test_the_gradient_matches_finite_differences(size):
+    chance, trees = np.random.default_rng(0), Trees.of(np.zeros(size), np.ones(size))
+    weights = initial_token_weights(trees, np.ones(size))
+    weights = weights + chance.normal(0, 0.1, weights.shape)
+    tokens = chance.integers(size, size=200)
+    batch = trees, windows_of(tokens, np.arange(200) // 7, trees.edge), tokens
+    nudge = 1e-6 * chance.normal(size=weights.shape)
+    ahead, behind = (TokenPrediction(weights + step, *batch).log_probabilities for step in (nudge, -nudge))
+    common, rows, terms = TokenPrediction(weights, *batch).gradient()
+    slope = (common * nudge[: len(common)]).sum() + (terms * nudge[rows]).sum()
     assert (behind - ahead).sum() / 2 == pytest.approx(slope, rel=1e-5)
 
 
-def test_probabilities_of_all_tokens_add_up_to_one(model):
-    context = contexts_of(np.arange(5), np.zeros(5, int))[:, [2] * SYMBOLS]
-    by_symbol = Prediction(model.weights, context, np.arange(SYMBOLS)).log_probabilities
-    assert np.exp(by_symbol[model.vocabulary.tokens]).sum() == pytest.approx(1, rel=1e-4)
+def test_probabilities_of_all_tokens_add_up_to_one(model, large_model):
+    for each in (model, large_model):
+        tokens = each.vocabulary.tokens
+        window = windows_of(np.arange(5), np.zeros(5, int))[:, [2] * len(tokens)]
+        by_token = TokenPrediction(each.weights, each.trees, window, tokens).log_probabilities
+        assert np.exp(by_token).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_words_of_a_large_vocabulary_are_told_apart_by_their_context(spark, large_model):
+    fluent = phrases(-1, 3000, pairs=3000)
+    shuffled = " ".join(random.Random(0).sample(fluent.split(), 6000))
+    scores = sorted(lm_scoring.score(frame(spark, [fluent, shuffled]), large_model).collect())
+    fluent, shuffled = (row.pseudo_perplexity for row in scores)
+    # Knowing only the symbol of each of the 6000 words could not get below the first bound.
+    assert fluent < 6000 / SYMBOLS and shuffled > 6000
 
 
 def test_probabilities_of_frequent_rare_and_unseen_words_add_up_to_one(spark):
