@@ -78,8 +78,13 @@ TEMPLATES = (
     *(Template(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in _NAMES),
 )
 
-# Words that make a passage a candidate; every template must have one.
-CUES = ("license", "licensed", "released", "distributed", "reserved", "permission", "redistribute", "redistribution")
+# Words that make a passage a candidate; every template must have one. Long ones have several, spread over their
+# text, so that a notice is still found if some are changed.
+CUES = tuple(
+    "license licensed released distributed reserved permission redistribute redistribution redistributions granted "
+    "documentation modify modification furnished copyright disclaimer endorse compliance foundation subject "
+    "unencumbered domain mozilla apache gnu bsd".split()
+)
 # Words that negate a notice, and words that tell licenses apart. Neither may be added or left out.
 NEGATIONS = frozenset({"not", "no", "never", "neither", "nor"})
 NAMING_WORDS = frozenset(

@@ -1,8 +1,8 @@
 """Finding license notices by conditional compression.
 
 A passage that quotes a template compresses far better when the template is the compressor's dictionary. Around
-each cue word, every template is tried that way on a block of its own size. The few that save the most are then
-compared with the block word by word, and the differences decide.
+each cue word, a template is tried that way on a block of its own size, once for every place where it has that word.
+The few that save the most are then compared with their blocks word by word, and the differences decide.
 
 Most cue words occur in ordinary prose. A block is no candidate if it lacks too many words of every template for any
 alignment to reach the required similarity, so passing over it changes no result.
@@ -93,15 +93,16 @@ class _Dictionary:
 
     def __init__(self, template: Template, cues: Sequence[str], plain: zstandard.ZstdCompressor):
         self.license, self.words = template.license, _words(template.text)
-        self._lead = next(index for index, word in enumerate(self.words) if word in cues)
+        self._places = {cue: [index for index, word in enumerate(self.words) if word == cue] for cue in cues}
         content = zstandard.ZstdCompressionDict(self._spelt(self.words), zstandard.DICT_TYPE_RAWCONTENT)
         self._plain, self._primed = plain, _compressor(content)
         self._most_saved = max(self._saved(self.words), 1)
 
-    def block(self, cue: int, floor: int) -> slice:
-        """Where the template would lie among the words from ``floor`` on if ``cue`` were its first, with some room."""
+    def blocks(self, word: str, cue: int, floor: int) -> Iterator[slice]:
+        """Where the template could lie among the words from ``floor`` on, with some room, if ``word`` is at ``cue``."""
         room = len(self.words) // 4 + 3
-        return slice(max(cue - self._lead - room, floor), cue - self._lead + len(self.words) + room)
+        for place in self._places[word]:
+            yield slice(max(cue - place - room, floor), cue - place + len(self.words) + room)
 
     def best_similarity(self, block: list[str]) -> float:
         """What the similarity would be if all the template's words in the block stood in order, with none between."""
@@ -149,14 +150,15 @@ class _Scanner:
                 }
 
     def _best_at(self, words: list[str], cue: int, floor: int) -> tuple[_Alignment, float, _Dictionary] | None:
-        possible = self.by_cue[words[cue]]
-        if all(each.best_similarity(words[each.block(cue, floor)]) < self.min_similarity for each in possible):
+        placed = {each: list(each.blocks(words[cue], cue, floor)) for each in self.by_cue[words[cue]]}
+        if all(each.best_similarity(words[block]) < self.min_similarity for each in placed for block in placed[each]):
             return None
-        reductions = [(each.reduction(words[each.block(cue, floor)]), each) for each in self.dictionaries]
+        reductions = {each: [each.reduction(words[block]) for block in placed[each]] for each in placed}
         confirmed = [
             (alignment, reduction, dictionary)
-            for reduction, dictionary in sorted(reductions, key=lambda ranked: -ranked[0])[:_WINNERS]
-            if (alignment := _align(dictionary.words, words, dictionary.block(cue, floor), cue))
+            for dictionary in sorted(placed, key=lambda each: -max(reductions[each]))[:_WINNERS]
+            for block, reduction in zip(placed[dictionary], reductions[dictionary])
+            if (alignment := _align(dictionary.words, words, block, cue))
             and alignment.similarity >= self.min_similarity
             and not alignment.changes_meaning
         ]

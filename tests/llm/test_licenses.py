@@ -34,6 +34,26 @@ def test_each_notice_of_a_long_text_is_located_with_its_differences(spark):
     assert (row.notices[2].missing, row.notices[2].added) == (["free", "of"], ["at", "a", "fair"])
 
 
+def test_a_long_notice_is_found_without_its_first_cue(spark):
+    # Notices damaged for the test.
+    texts = [MIT.removeprefix("Permission"), TEMPLATES[2].text.replace("Redistribution", "Re-distribution", 1)]
+    found = scan_licenses(frame(spark, [f"{prose(0)} {text} {prose(1)}" for text in texts]))
+    expected = [(0, ["MIT"], [["permission"]]), (1, ["BSD-2-Clause"], [["redistribution"]])]
+    assert_same_rows(found.select("doc_id", "licenses", "notices.missing"), expected)
+
+
+def test_a_cue_is_tried_at_each_of_its_places_in_the_template():
+    (notice,) = _Scanner(TEMPLATES[:1], ["permission"], 0.8).notices(MIT.removeprefix("Permission").encode())
+    assert notice["missing"] == ["permission"]
+
+
+def test_no_long_notice_depends_on_a_single_cue():
+    for template in (each for each in TEMPLATES if len(each.text.split()) > 10):
+        for lost in CUES:
+            scanner = _Scanner([template], [cue for cue in CUES if cue != lost], 0.8)
+            assert [notice["similarity"] for notice in scanner.notices(template.text.encode())] == [1.0]
+
+
 def test_mentions_denials_and_unknown_versions_are_no_notices(spark):
     texts = [
         *ODD_TEXTS,
