@@ -5,6 +5,7 @@ Vocabularies come from the folder in the environment variable TOKENIZER_DIR.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.llm import bpe, lm_scoring
 from rowtide.llm.corpus import read_documents
@@ -21,6 +22,7 @@ from rowtide.sources.tables import read_table
 from rowtide.workspace import new_folder
 
 TRAINING_VOCABULARY = "byte_bpe_50k.json"
+DRAFT_VOCABULARY = "piece_bpe_32k.model"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # What top_neighbours returns, for DuckDB.
@@ -59,9 +61,22 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents, bytes and tokens by source, language and tokenizer, after committing the corpus to a new ledger."""
-    ledger = TokenLedger(spark, new_folder(spark, "token-ledger"), [Tokenizer(vocabulary_file(TRAINING_VOCABULARY))])
-    ledger.commit("initial-load", upserts=read_documents(spark, data_dir))
+    """Documents, bytes and tokens by source, language and tokenizer, from a ledger that gets the corpus in batches.
+
+    A tenth of the documents come first as drafts, under another tokenizer, and are then revised. Another tenth are
+    deleted and inserted again, after which the batch that deleted them is replayed. The totals are those of the
+    whole corpus as it stands.
+    """
+    documents, folder = read_documents(spark, data_dir), new_folder(spark, "token-ledger")
+    tenth = F.pmod(F.xxhash64("doc_id"), 10)
+    revised, withdrawn = documents.where(tenth == 0), documents.where(tenth == 1)
+    drafts = revised.withColumn("text", F.concat_ws(" ", F.lit("Draft:"), F.col("text").cast("string")))
+    TokenLedger(spark, folder, [Tokenizer(vocabulary_file(DRAFT_VOCABULARY))]).commit("drafts", upserts=drafts)
+    ledger = TokenLedger(spark, folder, [Tokenizer(vocabulary_file(TRAINING_VOCABULARY))])
+    ledger.commit("inserts-and-revisions", upserts=documents)
+    ledger.commit("deletes", deletes=withdrawn)
+    ledger.commit("re-inserts", upserts=withdrawn)
+    ledger.commit("deletes", deletes=withdrawn)
     return ledger.totals()
 
 

@@ -1,5 +1,6 @@
 import pytest
 
+from rowtide.llm import queries
 from rowtide.llm.token_counts import TokenLedger
 from rowtide.llm.vocabularies import Tokenizer, vocabulary_file
 from tests.compare import assert_same_rows
@@ -43,6 +44,22 @@ def test_totals_follow_inserts_revisions_and_deletes_once_each(spark, folder, to
     assert_same_rows(deltas, [(3, -1), (3, 1), (5, -1), (50, -1), (60, 1)])
 
 
+def test_the_query_reaches_the_full_totals_through_deltas(spark, tmp_path, folder, tokenizer, library_ids, monkeypatch):
+    documents = [(key, text, ["web", None][key % 2], "en") for key, text in enumerate(ODD_TEXTS * 10)]
+    table = spark.createDataFrame([*documents, *documents[:30], (None, "no id", "web", "en")], SCHEMA)
+    table.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "new_folder", lambda *_: folder)
+    assert_same_rows(queries.token_totals(spark, str(tmp_path)), recount(documents, tokenizer.version, library_ids))
+    entries = TokenLedger(spark, folder, [tokenizer]).entries.read().collect()
+    assert {(row.batch_id, row.sign, row.tokenizer_version == tokenizer.version) for row in entries} == {
+        ("drafts", 1, False),
+        ("inserts-and-revisions", -1, False),
+        ("inserts-and-revisions", 1, True),
+        ("deletes", -1, True),
+        ("re-inserts", 1, True),
+    }
+
+
 def test_a_batch_that_failed_half_way_is_completed_by_repeating_it(spark, folder, tokenizer, library_ids, monkeypatch):
     documents = [(1, "some words", "web", "en")]
     broken = TokenLedger(spark, folder, [tokenizer])
