@@ -24,6 +24,8 @@ SHARD_BYTES = 2**22
 MAX_SHARDS = 2**17
 _SAMPLES_PER_SHARD = 16
 _SHARDS_PER_TASK = 4
+# The more bytes of text are encoded together, the more of their words are repeats.
+_ENCODED_AT_ONCE = 12 * 2**20
 _PIECES_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, padding long, ids binary"
 )
@@ -138,14 +140,14 @@ def _stretches(
 ) -> Iterator[tuple[int, list[int], list[np.ndarray]]]:
     """Each shard's documents with their ids. A shard of more than ``limit`` ids comes in several stretches."""
     current, doc_ids, encoded, size = None, [], [], 0
-    for texts in slices(batches):
-        for shard, doc_id, text in zip(texts.rows["shard"].to_pylist(), texts.ids.tolist(), texts):
+    for texts in slices(batches, _ENCODED_AT_ONCE):
+        for shard, doc_id, ids in zip(texts.rows["shard"].to_pylist(), texts.ids.tolist(), tokenizer.encode_all(texts)):
             if doc_ids and (shard != current or size >= limit):
                 yield current, doc_ids, encoded
                 doc_ids, encoded, size = [], [], 0
             doc_ids.append(doc_id)
-            encoded.append(tokenizer.encode(text))
-            current, size = shard, size + len(encoded[-1]) + 1
+            encoded.append(ids)
+            current, size = shard, size + len(ids) + 1
     if doc_ids:
         yield current, doc_ids, encoded
 

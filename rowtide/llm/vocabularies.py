@@ -4,18 +4,24 @@ import base64
 import hashlib
 import json
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 import tokenizers
 
+from rowtide.llm.arrays import offsets_of
+
 # The pattern by which byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONG_BLANK = 2**14
+# No match of that pattern crosses or looks past a seam, the place between a visible ASCII character and a space.
+_BETWEEN_SEAMS = re.compile(r"(?<=[!-~]) .*[!-~](?= )", re.DOTALL)
 
 Encode = Callable[[str], np.ndarray]
 
@@ -48,12 +54,24 @@ class Tokenizer:
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of UTF-8 text, in which invalid bytes are read as U+FFFD."""
-        # tiktoken's regular expressions run out of stack on huge stretches of white space.
         string = text.decode(errors="replace")
-        starts = range(0, len(string) - _LONG_BLANK, _LONG_BLANK)
-        if self._byte_tokens is None or any(string[start : start + _LONG_BLANK].isspace() for start in starts):
-            return self._general(string)
-        return self._fast.encode_to_numpy(string, disallowed_special=())
+        return self._merged(string) if self._suits_tiktoken(string) else self._general(string)
+
+    def encode_all(self, texts: Iterable[bytes]) -> list[np.ndarray]:
+        """What ``encode`` gives for each text. A byte-level BPE merges a word only once, however often they hold it."""
+        ends, middles = [], []
+        for string in (text.decode(errors="replace") for text in texts):
+            if not self._suits_tiktoken(string):
+                head, middle, tail = self._general(string), "", ""
+            elif found := _BETWEEN_SEAMS.search(string):
+                head, middle, tail = self._merged(string[: found.start()]), found[0], string[found.end() :]
+            else:
+                head, middle, tail = self._merged(string), "", ""
+            ends.append((head, self._merged(tail) if tail else head[:0]))
+            middles.append(middle.encode())
+        if not any(middles):
+            return [head for head, _ in ends]
+        return [np.concatenate([head, ids, tail]) for (head, tail), ids in zip(ends, self._word_by_word(middles))]
 
     def spellings(self) -> list[bytes]:
         """The bytes that each id stands for; only byte-level vocabularies have them."""
@@ -61,6 +79,33 @@ class Tokenizer:
             raise ValueError(f"{self.version} is not a plain byte-level BPE")
         return self._byte_tokens
 
+    def _suits_tiktoken(self, string: str) -> bool:
+        """Its regular expressions run out of stack on huge stretches of white space."""
+        stretches = (string[start : start + _LONG_BLANK] for start in range(0, len(string) - _LONG_BLANK, _LONG_BLANK))
+        return self._byte_tokens is not None and not any(map(str.isspace, stretches))
+
+    def _merged(self, string: str) -> np.ndarray:
+        return self._fast.encode_to_numpy(string, disallowed_special=())
+
+    def _word_by_word(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of texts that reach from seam to seam. So do their words, which can thus be joined in any order."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        seams = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))) + 1
+        edges = np.concatenate([[0], seams, [len(data)]])
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        _, offsets, spelled = words.dictionary.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(words.dictionary) + 1)
+        ids = self._merged(spelled[: offsets[-1]].to_pybytes().decode())
+        by_word = pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._sizes[ids]), offsets), ids)
+        in_order = by_word.take(words.indices)
+        first_words = np.searchsorted(edges, offsets_of([len(text) for text in texts])[1:-1])
+        return np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[first_words])
+
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        return np.fromiter(map(len, self._byte_tokens), np.int32)
+
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
         ranks = {token: rank for rank, token in enumerate(self._byte_tokens)}
@@ -78,7 +123,7 @@ class Tokenizer:
         return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name not in ("_fast", "_general")}
+        return {name: value for name, value in vars(self).items() if name not in ("_sizes", "_fast", "_general")}
 
 
 def _byte_level_tokens(definition: dict) -> list[bytes] | None:

@@ -1,9 +1,11 @@
 import math
 import zlib
 from itertools import accumulate, groupby, pairwise
+from unittest import mock
 
 import numpy as np
-from hypothesis import given
+import tiktoken
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtide.llm import queries
@@ -55,6 +57,27 @@ def test_many_shards_keep_every_id_and_the_order_however_the_input_lies(spark, t
     assert first == second and len({piece.sequence_id >> 32 for piece in first}) > 2
 
 
+# The fragments, some of them broken UTF-8, are made up for the test.
+FRAGMENTS = [*map(str.encode, [*"   \n\t\x00\x1c\x85\xa0　'.7é語", "'s", "ll", "the", " the"]), b"\xff", b"\xe2\x80"]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map(b"".join), max_size=6))
+def test_texts_encoded_together_get_the_librarys_ids(tokenizer, library_ids, texts):
+    texts = [*texts, *(b"a " + text + b"a " for text in texts)]
+    expected = [library_ids(text.decode(errors="replace")) for text in texts]
+    assert [ids.tolist() for ids in tokenizer.encode_all(texts)] == expected
+
+
+def test_a_word_that_many_texts_hold_is_merged_once(tokenizer, library_ids):
+    texts = [*(f"Text {key} holds a recurring word." for key in range(50)), "", "a b" + " " * 40_000 + "c d"]
+    encode = tiktoken.Encoding.encode_to_numpy
+    with mock.patch.object(tiktoken.Encoding, "encode_to_numpy", autospec=True, side_effect=encode) as merging:
+        encoded = tokenizer.encode_all(map(str.encode, texts))
+    assert sum(call.args[1].count("recurring") for call in merging.call_args_list) == 1
+    assert [ids.tolist() for ids in encoded] == list(map(library_ids, texts))
+
+
 def test_cuts_prefer_the_ends_of_sentences(spark, tokenizer):
     layout = Layout(length=200, truncation_penalty=1000)
     pieces = pack(frame(spark, ["One more short sentence here. " * 150]), tokenizer, layout).collect()
