@@ -10,7 +10,7 @@ from rowtide.functions.names import QUARANTINE_FOLDER, table_folder
 from rowtide.functions.sql import string_literal
 from rowtide.operators.changes import expand, with_image_texts
 from rowtide.operators.events import EventLog
-from rowtide.operators.lookups import FileSet, Lookup
+from rowtide.operators.lookups import FileSet, Lookup, unseen
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, CHANGE, FILE, TABLE
 from rowtide.sinks.tables import StoredTable
 from rowtide.sources import log_files
@@ -129,7 +129,7 @@ class ChangeTable(_StoredChanges):
             overlapping = files.restrict(self._covered.read(without=label)).where(f"NOT (streamed AND {streamed})")
             if labels := {write.label for write in overlapping.select("label").distinct().take(_MAX_SEARCHED + 1)}:
                 stored = files.restrict(self._rows.read(labels if len(labels) <= _MAX_SEARCHED else None))
-                rows = rows.join(stored.select(*CHANGE), list(CHANGE), "left_anti")
+                rows = unseen(rows, stored, CHANGE)
         self._cover(origins, label, streamed)
         self._rows.append(_by_table(rows), label)
 

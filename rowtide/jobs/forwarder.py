@@ -9,7 +9,7 @@ from rowtide.functions.positions import EVENT_PLACE, file_number, log_place
 from rowtide.jobs.configs import load_fleet
 from rowtide.operators.changes import bundle_events
 from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog, with_receipt_time
-from rowtide.operators.lookups import FileSet, Lookup
+from rowtide.operators.lookups import FileSet, Lookup, unseen
 from rowtide.operators.rule_sets import RuleSet
 from rowtide.operators.rules import with_bodies
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, TABLE
@@ -107,7 +107,7 @@ class Forwarder:
                 sound = log_files.from_first_copies(sound, repeated, ADDRESS, *self.rules.receiver)
             if self._from_files.exists():
                 earlier = FileSet(files).restrict(self._from_files.read(without=label))
-                sound = materialize(sound.join(earlier, list(ADDRESS), "left_anti"))
+                sound = materialize(unseen(sound, earlier, ADDRESS))
             self._dispatch(sound, outbox.where("file_end IS NULL"), label, may_hold)
             self._from_files.append(sound, label)
 

@@ -56,6 +56,15 @@ class Lookup:
         return rows.join(table.withColumnsRenamed(renamed), F.expr(matching), how).drop(_SALT, *renamed.values())
 
 
+def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` are not in ``seen``, a stored table that grows with the log.
+
+    Both sides are shuffled. Addresses compress so well that Spark, which goes by the size of their files, would
+    otherwise gather millions of them in one process to broadcast them.
+    """
+    return rows.join(seen.select(*keys).hint("merge"), list(keys), "left_anti")
+
+
 class FileSet:
     """The log files that some rows belong to, for reading only their part of a table that grows with all files."""
 

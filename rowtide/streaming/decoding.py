@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.codes import EventType
 from rowtide.operators.events import QUARANTINE_SCHEMA, EventLog
-from rowtide.operators.lookups import FileSet
+from rowtide.operators.lookups import FileSet, unseen
 from rowtide.operators.payloads import has_type, with_declared_map
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, FILE
 from rowtide.sinks.tables import StoredTable
@@ -98,5 +98,5 @@ def _continued(log: EventLog, context: DataFrame) -> EventLog:
     if revisited:
         history = revisited.restrict(context)
         known = known.union(history.where("is_latest = false"))
-        fresh = fresh.join(history.select(*ADDRESS), list(ADDRESS), "left_anti")
+        fresh = unseen(fresh, history, ADDRESS)
     return with_context(log.with_events(fresh), known)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.positions import file_number
 from rowtide.operators.events import EventLog
-from rowtide.operators.lookups import FileSet
+from rowtide.operators.lookups import FileSet, unseen
 from rowtide.operators.payloads import with_statement
 from rowtide.operators.profiles import hourly_rates
 from rowtide.operators.transactions import OUTCOME
@@ -48,7 +48,7 @@ class ChangeRates:
     def _add(self, batch: DataFrame, label: str) -> None:
         fresh = materialize(batch.distinct())
         if self._counted.exists():
-            fresh = fresh.join(FileSet(fresh).restrict(self._counted.read(without=label)), list(CHANGE), "left_anti")
+            fresh = unseen(fresh, FileSet(fresh).restrict(self._counted.read(without=label)), CHANGE)
         writes = [partial(self._counts.merge, hourly_rates(fresh), label), partial(self._counted.append, fresh, label)]
         run_together(batch.sparkSession, writes)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowtide.jobs.change_tables import ChangeTable
 from rowtide.jobs.forwarder import Forwarder
 from rowtide.operators.events import STRETCH_BYTES, EventLog, with_receipt_time
-from rowtide.operators.lookups import FileSet, Lookup
+from rowtide.operators.lookups import FileSet, Lookup, unseen
 from rowtide.operators.ordered import OrderedGroups
 from rowtide.schemas import ADDRESS, ADDRESS_SCHEMA, FILE
 from rowtide.sinks.tables import StoredTable
@@ -66,7 +66,7 @@ class Recovery:
 
     def outstanding(self, quarantine: DataFrame) -> DataFrame:
         """The quarantined events that no run has taken."""
-        return quarantine.join(self.recovered.read().select(*ADDRESS), list(ADDRESS), "left_anti")
+        return unseen(quarantine, self.recovered.read(), ADDRESS)
 
     @scratch_scope()
     def run(self, quarantine: DataFrame, handle: Callable[[EventLog, str], None]) -> int:

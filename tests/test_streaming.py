@@ -20,7 +20,7 @@ from rowtide.sinks.tables import StoredTable
 from rowtide.sources.log_files import stream_log_files
 from rowtide.sources.tables import SCHEMAS, stream_table
 from rowtide.streaming import followers
-from rowtide.streaming.decoding import on_events
+from rowtide.streaming.decoding import decode_stream, on_events
 from rowtide.streaming.monitors import ChangeRates, ReadPositions
 from rowtide.streaming.recovery import Recovery, misread_events, recover_changes, recover_requests
 from tests import model
@@ -142,6 +142,21 @@ def test_a_failed_recovery_is_finished_by_the_next_under_the_rules_of_its_receip
     assert_same_rows(forwarder.delivery.recorded().select("version_id"), [(7,)])
 
 
+def test_addresses_seen_or_recovered_before_are_never_broadcast(spark, land, folder):
+    events, plans = people_log("ann", "bo").captured(), []
+
+    def note_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    for batch in (events[2:], events[:2]):
+        run(decode_stream, land(batch), lambda log, label: note_plan(log.events), folder)
+    quarantine = frame(spark, events[2:], SCHEMAS["binlog_events"]).selectExpr("*", "'no_format' AS fault")
+    recovery = Recovery(spark, folder)
+    assert recovery.run(quarantine, lambda log, label: None) == 2
+    note_plan(recovery.outstanding(quarantine))
+    assert [("LeftAnti" in plan, "Broadcast" in plan) for plan in plans[1:]] == [(True, False)] * 2
+
+
 def test_following_after_a_load_adds_only_what_the_load_lacked(spark, land, folder):
     table = ChangeTable(spark, folder)
     table.load(events_of(spark, people_log("ann")))
