@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.positions import EVENT_PLACE, LOG_STRETCHES, file_number
@@ -13,7 +13,7 @@ from rowtide.functions.sql import quoted
 from rowtide.operators.lookups import Lookup
 from rowtide.operators.ordered import OrderedGroups
 from rowtide.schemas import ADDRESS
-from rowtide.sinks.posting import OUTCOME_SCHEMA, RetryPolicy, post_partitions
+from rowtide.sinks.posting import LANE_RUN, OUTCOME_SCHEMA, RetryPolicy, post_partitions
 from rowtide.sinks.tables import StoredTable
 from rowtide.sinks.transports import Transport
 from rowtide.workspace import materialize, scratch_scope
@@ -100,7 +100,7 @@ class Delivery:
         tasks, stalled = requests.sparkSession.sparkContext.defaultParallelism, None
         for number, wave in enumerate(self._waves(requests, lane)):
             name, flowing = f"{label}.{number}", wave if stalled is None else stalled.join(wave, "left_anti")
-            in_order = flowing.repartition(tasks, *lane).sortWithinPartitions(*lane, F.expr(file_number()), "start_pos")
+            in_order = _interleaved(flowing.repartition(tasks, *lane), lane)
             self._record(post_partitions(_keyed(in_order, ADDRESS), self.transport, self.retry, lane, patience), name)
             stops = self.receipts.read([name]).where(F.col("stalled_wave") == name)
             if stops.count():
@@ -130,6 +130,14 @@ class Delivery:
             yield stored.where(f"wave = {number}").drop("wave")
 
 
+def _interleaved(requests: DataFrame, lane: Sequence[str]) -> DataFrame:
+    """Each lane in log order. Those of a partition alternate, since a task has only a few of its requests in hand."""
+    log_order = Window.partitionBy(*lane).orderBy(F.expr(file_number()), "start_pos")
+    numbered = requests.withColumn("place_in_lane", F.row_number().over(log_order) - 1)
+    run = F.expr(f"place_in_lane DIV {LANE_RUN}")
+    return numbered.sortWithinPartitions(run, *lane, "place_in_lane").drop("place_in_lane")
+
+
 def _keyed(requests: DataFrame, key: Sequence[str]) -> DataFrame:
     key_text = F.concat_ws("/", *(F.url_encode(F.col(quoted(name)).cast("string")) for name in key))
     return requests.withColumn("request_key", key_text)

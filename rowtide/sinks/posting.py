@@ -30,6 +30,10 @@ OUTCOME_SCHEMA = (
 
 _LANES_AT_ONCE = 64
 _BYTES_AT_ONCE = 32 * 2**20
+# As Python objects, a request and its outcome take over a kilobyte however short its body is.
+_REQUESTS_AT_ONCE = 2**13
+# If lanes take turns of this many requests in a partition, those in hand keep every thread busy.
+LANE_RUN = _REQUESTS_AT_ONCE // _LANES_AT_ONCE
 _log = logging.getLogger(__name__)
 
 
@@ -122,12 +126,14 @@ def _post_together(requests: dict[int, Request], transport: Transport, retry: Re
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+    held, room, size = [], _REQUESTS_AT_ONCE, 0
     for batch in batches:
-        held, size = [*held, batch], size + batch.nbytes
-        if size >= _BYTES_AT_ONCE:
-            yield pa.concat_batches(held)
-            held, size = [], 0
+        while len(batch):
+            part, batch = batch[:room], batch[room:]
+            held, room, size = [*held, part], room - len(part), size + part.nbytes
+            if not room or size >= _BYTES_AT_ONCE:
+                yield pa.concat_batches(held)
+                held, room, size = [], _REQUESTS_AT_ONCE, 0
     if held:
         yield pa.concat_batches(held)
 
