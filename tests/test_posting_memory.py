@@ -47,3 +47,10 @@ def test_long_lanes_in_one_task_go_side_by_side_with_few_requests_in_hand(spark,
     assert most_held(delivery) <= FEW
     assert {position % 2 for position in sent[:FEW]} == {0, 1}
     assert sorted(sent, key=lambda position: position % 2) == [*range(0, MANY, 2), *range(1, MANY, 2)]
+
+
+def test_one_long_source_keeps_its_order_with_few_requests_in_hand(spark, folder):
+    delivery = Delivery(spark, folder, GaugingTransport())
+    delivery.send_in_log_order(requests_of(spark, MANY), ["source_id"])
+    assert most_held(delivery) <= FEW
+    assert sent_positions(delivery) == [*range(MANY)]
