@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rowtide.sinks.transports import Reply, Request, Transport
-from rowtide.workspace import ship_with_tasks
+from rowtide.workspace import limit_arrow_batches, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -73,6 +73,7 @@ def post_partitions(
                 due, keys = _requests(batch), zip(*(batch[name].to_pylist() for name in lane))
                 yield _receipts(batch, lanes.post(due, keys) if lane else _post_together(due, transport, retry))
 
+    limit_arrow_batches(requests.sparkSession)
     outcome = StructType.fromDDL(f"{OUTCOME_SCHEMA}, stalls_lane boolean")
     return requests.mapInArrow(post, StructType([*requests.schema.toNullable(), *outcome]))
 

@@ -6,9 +6,10 @@ import time
 from pyspark.sql import functions as F
 
 from rowtide.sinks.delivery import Delivery
+from rowtide.sinks.posting import RetryPolicy
 from rowtide.sinks.transports import ScriptedTransport
 from rowtide.workspace import ship_with_tasks
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 ship_with_tasks(__name__)
 
@@ -54,3 +55,12 @@ def test_one_long_source_keeps_its_order_with_few_requests_in_hand(spark, folder
     delivery.send_in_log_order(requests_of(spark, MANY), ["source_id"])
     assert most_held(delivery) <= FEW
     assert sent_positions(delivery) == [*range(MANY)]
+
+
+def test_retries_and_dead_letters_are_complete_with_few_requests_in_hand(spark, folder):
+    scripts = "CASE id % 100 WHEN 0 THEN array(500) WHEN 1 THEN array(500, 500, 503) END AS context"
+    delivery = Delivery(spark, folder, GaugingTransport(), RetryPolicy(pause_seconds=0))
+    delivery.send(requests_of(spark, MANY, scripts))
+    assert most_held(delivery) <= FEW
+    outcomes = delivery.receipts.read().groupBy("tries", "delivered").count()
+    assert_same_rows(outcomes, [(1, True, MANY * 98 // 100), (2, True, MANY // 100), (3, False, MANY // 100)])
