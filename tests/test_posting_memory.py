@@ -64,3 +64,12 @@ def test_retries_and_dead_letters_are_complete_with_few_requests_in_hand(spark,
     assert most_held(delivery) <= FEW
     outcomes = delivery.receipts.read().groupBy("tries", "delivered").count()
     assert_same_rows(outcomes, [(1, True, MANY * 98 // 100), (2, True, MANY // 100), (3, False, MANY // 100)])
+
+
+def test_a_restart_sends_only_the_new_batch_with_few_requests_in_hand(spark, folder):
+    requests = requests_of(spark, MANY)
+    for label, due in [("first", "start_pos < 5"), ("first", "start_pos < 5"), ("second", "start_pos >= 5")]:
+        delivery = Delivery(spark, folder, GaugingTransport())
+        delivery.send_in_log_order(requests.where(due), ["source_id"], label, may_hold=True)
+    assert most_held(delivery) <= FEW
+    assert sent_positions(delivery) == [*range(MANY)]
