@@ -73,3 +73,10 @@ def test_a_restart_sends_only_the_new_batch_with_few_requests_in_hand(spark, fol
         delivery.send_in_log_order(requests.where(due), ["source_id"], label, may_hold=True)
     assert most_held(delivery) <= FEW
     assert sent_positions(delivery) == [*range(MANY)]
+
+
+def test_a_long_table_is_posted_with_few_requests_in_hand(spark, folder):
+    delivery = Delivery(spark, folder, GaugingTransport())
+    delivery.send_rows(spark.range(MANY, numPartitions=1), "there", ["id"])
+    assert most_held(delivery) <= FEW
+    assert_same_rows(delivery.recorded().select("body"), [(f'{{"id":{key}}}',) for key in range(MANY)])
