@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.positions import LOG_STRETCHES
 from rowtide.functions.sql import Sql
+from rowtide.schemas import IMAGE_TYPE
 from rowtide.workspace import materialize
 
 # A group is hot if it has more rows than one core's share, taken within these bounds, or than the session setting.
@@ -28,6 +29,8 @@ MAX_HOT_GROUPS = 10_000
 # into too few tasks. The number of tasks is set here instead, so that each gets rows within this range.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 2_000, 500_000
 _MAX_TASKS = 2**18
+# A row with decoded images is some ten times as large as an event. This bounds their tasks and whole groups.
+MAX_IMAGE_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -35,23 +38,27 @@ class Census:
     """How many ``rows`` there are, and the ``hot`` groups among them, each of which would hold up its task.
 
     ``hot`` has at most ``MAX_HOT_GROUPS`` rows. It is None if no group is hot, or too many are (``all_hot``).
+    A task gets about ``task_rows`` at most.
     """
 
     rows: int
     hot: DataFrame | None = None
     all_hot: bool = False
+    task_rows: int = _MAX_TASK_ROWS
 
     @classmethod
-    def of(cls, sizes: DataFrame) -> Self:
-        """Take a census from the group columns and ``count`` of each group."""
+    def of(cls, sizes: DataFrame, with_images: bool = False) -> Self:
+        """Take a census from the group columns and ``count`` of each group, whose rows may come ``with_images``."""
         spark = sizes.sparkSession
         rows, largest = (value or 0 for value in sizes.selectExpr("sum(count)", "max(count)").first())
-        fair_share = min(rows // spark.sparkContext.defaultParallelism, LARGE_GROUP_ROWS)
+        task_rows, group_rows = (MAX_IMAGE_ROWS, MAX_IMAGE_ROWS) if with_images else (_MAX_TASK_ROWS, LARGE_GROUP_ROWS)
+        fair_share = min(rows // spark.sparkContext.defaultParallelism, group_rows)
         limit = int(spark.conf.get(HOT_GROUP_SETTING, None) or max(SMALL_GROUP_ROWS, fair_share))
         if largest <= limit:
-            return cls(rows)
+            return cls(rows, task_rows=task_rows)
         hot = sizes.where(f"count > {limit}").limit(MAX_HOT_GROUPS + 1).toArrow()
-        return cls(rows, all_hot=True) if len(hot) > MAX_HOT_GROUPS else cls(rows, spark.createDataFrame(hot))
+        all_hot = len(hot) > MAX_HOT_GROUPS
+        return cls(rows, None if all_hot else spark.createDataFrame(hot), all_hot, task_rows)
 
     def separate(self, rows: DataFrame, group: list[str]) -> tuple[DataFrame | None, DataFrame | None]:
         """The rows of ordinary groups and those of hot groups; None for no rows."""
@@ -63,7 +70,7 @@ class Census:
     def partition(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Shuffle some of the counted rows by ``keys``."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, self.rows // _MIN_TASK_ROWS + 1), min(self.rows // _MAX_TASK_ROWS, _MAX_TASKS))
+        tasks = max(min(cores, self.rows // _MIN_TASK_ROWS + 1), min(self.rows // self.task_rows, _MAX_TASKS))
         return rows.repartition(tasks, *keys)
 
 
@@ -104,7 +111,8 @@ class OrderedGroups:
         which serves the removal of copies and every later scan. Hot groups lose their copies before they are
         shuffled, and are stored, as are their summaries; otherwise each scan would double the plan below it.
         """
-        census = census or Census.of(rows.groupBy(*group).count())
+        with_images = IMAGE_TYPE.replace(" ", "") in rows.schema.simpleString()
+        census = census or Census.of(rows.groupBy(*group).count(), with_images)
         whole, split = census.separate(rows, list(group))
         identity, levels = [*group, *order], _levels(stretches)
         if whole is not None:

@@ -10,7 +10,7 @@ from rowtide.operators import events, graphs, images, lookups, offsets, ordered
 from rowtide.operators.lookups import Lookup
 from rowtide.operators.ordered import Census, OrderedGroups
 from rowtide.plans import decoding, logs, replicas, rules
-from rowtide.schemas import ADDRESS_SCHEMA
+from rowtide.schemas import ADDRESS_SCHEMA, IMAGE_TYPE
 from rowtide.sources import log_files
 from rowtide.sources.tables import read_table
 from tests import model
@@ -64,6 +64,15 @@ def test_a_group_with_a_third_of_the_rows_is_found_and_spread(spark, configure):
     assert max(numbers) == 30_000 and max(counts) < 20_000
 
 
+@pytest.mark.parametrize("key", ["id DIV 10", "if(id < 140000, -1, id DIV 10)"])
+def test_rows_with_images_get_small_tasks_however_few_cores_there_are(spark, monkeypatch, key):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    rows = spark.range(300_000).selectExpr(f"{key} AS key", "id AS turn", f"CAST(NULL AS {IMAGE_TYPE}) AS image")
+    groups = OrderedGroups.split_if_hot(rows, ["key"], ["turn"], ["turn DIV 500"])
+    _, counts = zip(*rows_of(groups.rows.groupBy(F.spark_partition_id()).count()))
+    assert sum(counts) == 300_000 and max(counts) < 70_000
+
+
 @pytest.mark.parametrize("limit", [0, 1000])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, configure, limit):
     configure({lookups.BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1})
