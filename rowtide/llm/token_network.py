@@ -13,12 +13,24 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from rowtide.llm.arrays import offsets_of, run_heads, unsorted
-from rowtide.llm.window_network import HIDDEN, RADIUS, ROWS, SYMBOLS, Prediction, initial_weights, inputs_of
+from rowtide.llm.window_network import (
+    HIDDEN,
+    RADIUS,
+    ROWS,
+    SYMBOLS,
+    Prediction,
+    add_rows,
+    group_order,
+    initial_weights,
+    inputs_of,
+)
 
 _GATES = 2 * RADIUS
 _COMMON_ROWS = ROWS + _GATES
 # Adagrad scales a whole row's step where Adam scales each weight's, and its steps shrink.
 _TOKEN_RATE_FACTOR = 20
+# This many scattered rows stay in the cache while their columns are moved one after another.
+_ROWS_AT_ONCE = 1024
 
 
 class Trees(NamedTuple):
@@ -76,25 +88,39 @@ def initial_token_weights(trees: Trees, counts: np.ndarray, seed: int = 0) -> np
     return weights
 
 
+class Terms(NamedTuple):
+    """A part of a gradient: for each of the ``rows``, a vector times a scale, and the ``squares`` of those norms."""
+
+    rows: np.ndarray
+    scales: np.ndarray
+    vectors: np.ndarray
+    squares: np.ndarray
+
+
 class TokenPrediction:
-    """One pass over a batch, which gives the ``log_probabilities`` of its tokens and, on request, the gradient."""
+    """One pass over a batch, which gives the ``log_probabilities`` of its tokens or their gradient on request."""
 
     def __init__(self, weights: np.ndarray, trees: Trees, windows: np.ndarray, tokens: np.ndarray):
         window, self._gates, embeddings, nodes = _layers(weights)
-        self._windows, self._first_node = windows, _COMMON_ROWS + len(embeddings)
-        self._embedded = embeddings.take(windows, axis=0)
+        symbols = trees.symbols.take(tokens)
+        self._grouped = group_order(symbols)
+        self._windows, self._first_node = windows.take(self._grouped, axis=1), _COMMON_ROWS + len(embeddings)
+        self._embedded = embeddings.take(self._windows, axis=0)
         added = np.einsum("pth,ph->th", self._embedded, self._gates)
-        self._of_symbols = Prediction(window, inputs_of(trees.symbols[windows]), trees.symbols[tokens], added)
-        self._order, steps = trees.paths(tokens)
+        contexts = inputs_of(trees.symbols.take(self._windows))
+        self._of_symbols = Prediction(window, contexts, symbols[self._grouped], added)
+        self._order, steps = trees.paths(tokens[self._grouped])
         self._hidden = self._of_symbols.hidden.take(self._order, axis=0)
-        self._steps, sums = [], np.zeros(len(tokens))
-        for rows, sides in steps:
-            vectors = nodes.take(rows, axis=0)
-            logits = np.einsum("th,th->t", vectors, self._hidden[: len(rows)]) * sides
-            chosen = np.minimum(logits, 0) - np.log(1 + np.exp(-np.abs(logits)))
-            sums[: len(rows)] += chosen
-            self._steps.append((rows, sides, vectors, chosen))
-        self.log_probabilities = self._of_symbols.log_probabilities + unsorted(sums, self._order)
+        self._nodes, self._steps = nodes, list(steps)
+
+    @property
+    def log_probabilities(self) -> np.ndarray:
+        """The log-probability of each token, given its window."""
+        sums = np.zeros(len(self._hidden))
+        for rows, sides in self._steps:
+            logits = _dots(self._nodes.take(rows, axis=0), self._hidden[: len(rows)]) * sides
+            sums[: len(rows)] += np.minimum(logits, 0) - np.log(1 + np.exp(-np.abs(logits)))
+        return unsorted(self._of_symbols.log_probabilities + unsorted(sums, self._order), self._grouped)
 
     def gradient(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The gradient of the negative sum of the log-probabilities.
@@ -102,17 +128,24 @@ class TokenPrediction:
         It comes as that of the leading rows, which all tokens use, then the numbers of further rows and a term
         for each. The terms of a row that is named several times add up.
         """
-        rows = np.concatenate([_COMMON_ROWS + self._windows.ravel(), *(self._first_node + s[0] for s in self._steps)])
-        terms, filled = np.empty((len(rows), HIDDEN), self._hidden.dtype), self._windows.size
-        for_hidden = np.zeros_like(self._hidden)
-        for _, sides, vectors, chosen in self._steps:
-            errors, size = ((np.exp(chosen) - 1) * sides)[:, None], len(sides)
-            for_hidden[:size] += errors * vectors
-            np.multiply(errors, self._hidden[:size], out=terms[filled : filled + size])
-            filled += size
+        common, parts = self.factored_gradient()
+        rows, scales, vectors, _ = map(np.concatenate, zip(*parts))
+        return common, rows, scales[:, None] * vectors
+
+    def factored_gradient(self) -> tuple[np.ndarray, list[Terms]]:
+        """As ``gradient``, but the terms are not multiplied out. They share their vectors, and so stay in the cache."""
+        parts, for_hidden, norms = [], np.zeros_like(self._hidden), _dots(self._hidden, self._hidden)
+        for rows, sides in self._steps:
+            vectors, hidden = self._nodes.take(rows, axis=0), self._hidden[: len(rows)]
+            errors = (np.tanh(_dots(vectors, hidden) / 2) - sides) / 2
+            vectors *= errors[:, None]
+            for_hidden[: len(rows)] += vectors
+            parts.append(Terms(self._first_node + rows, errors, hidden, errors**2 * norms[: len(rows)]))
         for_window, for_added = self._of_symbols.gradients(unsorted(for_hidden, self._order))
-        np.multiply(self._gates[:, None], for_added, out=terms[: self._windows.size].reshape(self._embedded.shape))
-        return np.vstack([for_window, np.einsum("pth,th->ph", self._embedded, for_added)]), rows, terms
+        ones, squares = np.ones_like(norms), self._gates**2 @ (for_added**2).T
+        for tokens, gate, own in zip(self._windows, self._gates, squares):
+            parts.append(Terms(_COMMON_ROWS + tokens, ones, gate * for_added, own))
+        return np.vstack([for_window, np.einsum("pth,th->ph", self._embedded, for_added)]), parts
 
 
 def descend(weights: np.ndarray, trees: Trees, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
@@ -120,24 +153,31 @@ def descend(weights: np.ndarray, trees: Trees, batches: Iterable[tuple[np.ndarra
 
     The common rows follow Adam. The others follow Adagrad, which touches only those that the batch uses.
     """
+    # An unpickled array has a copy of its type, with which ``np.add.at`` takes a much slower path.
+    weights = weights.view(weights.dtype.type)
     common, squares, seen = weights[:_COMMON_ROWS], np.ones(len(weights), np.float32), 0
     mean, square = np.zeros_like(common), np.zeros_like(common)
     for step, (windows, tokens) in enumerate(batches, 1):
-        gradient, rows, terms = TokenPrediction(weights, trees, windows, tokens).gradient()
+        gradient, parts = TokenPrediction(weights, trees, windows, tokens).factored_gradient()
+        for part in parts:
+            np.add.at(squares, part.rows, part.squares)
+        for rows, scales, vectors, _ in parts:
+            moves = vectors * (-_TOKEN_RATE_FACTOR * rate * scales / np.sqrt(squares.take(rows)))[:, None]
+            for first in range(0, len(rows), _ROWS_AT_ONCE):
+                add_rows(weights, rows[first : first + _ROWS_AT_ONCE], moves[first : first + _ROWS_AT_ONCE])
         # The offset keeps the moments of unused weights from decaying into slow subnormal numbers.
         gradient += 1e-12
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         common -= rate / (1 - 0.9**step) * mean / (np.sqrt(square / (1 - 0.99**step)) + 0.1)
-        np.add.at(squares, rows, np.einsum("th,th->t", terms, terms))
-        terms *= (-_TOKEN_RATE_FACTOR * rate / np.sqrt(squares[rows]))[:, None]
-        # Read as complex numbers, two columns are added at once.
-        for columns, moves in zip(weights.view(np.complex64).T, terms.view(np.complex64).T):
-            np.add.at(columns, rows, moves)
         seen += len(tokens)
     return seen
 
 
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("th,th->t", left, right)
+
+
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
     """Views of the window network, the gates, the tokens' embeddings, and the nodes, whose last column is a bias."""
     return np.split(weights, [ROWS, _COMMON_ROWS, (_COMMON_ROWS + len(weights)) // 2])

@@ -4,12 +4,11 @@ Each place in the window has its own embeddings, whose sum goes through tanh. Th
 of symbols and another over the members of the right group, which costs a sixteenth of a full one.
 """
 
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 
-from rowtide.llm.arrays import offsets_of, unsorted
-
 BRANCHES = 32
 SYMBOLS = BRANCHES**2
 RADIUS = 2
@@ -41,32 +40,47 @@ def initial_weights(probabilities: np.ndarray, seed: int = 0) -> np.ndarray:
     return weights
 
 
+def group_order(targets: np.ndarray) -> np.ndarray:
+    """The order in which a ``Prediction`` takes its targets."""
+    return np.argsort((targets // BRANCHES).astype(np.uint8), kind="stable")
+
+
+def add_rows(table: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
+    """Add each term to its row of ``table``. Read as complex numbers, two columns are added at once."""
+    pair = np.result_type(table, np.complex64)
+    for columns, moves in zip(table.view(pair).T, terms.view(pair).T):
+        np.add.at(columns, rows, moves)
+
+
 class Prediction:
     """One pass over a batch, which gives the ``log_probabilities`` of its targets and, on request, the gradient.
 
-    ``added`` has a further embedding for each target's context.
+    The targets must be in ``group_order``. ``added`` has a further embedding for each target's context.
     """
 
     def __init__(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray, added: np.ndarray):
         embeddings, groups, members = _layers(weights)
-        order = np.argsort((targets // BRANCHES).astype(np.uint8), kind="stable")
-        branches = np.stack(np.divmod(targets[order], BRANCHES))
-        self._weights, self._contexts, self._order = weights, contexts[:, order], order
-        self._by_group = [slice(*ends) for ends in pairwise(offsets_of(np.bincount(branches[0])).tolist())]
-        self._picked = (branches + [[0], [BRANCHES]]) * len(order) + np.arange(len(order))
-        self._hidden = np.tanh(embeddings.take(self._contexts, axis=0).sum(axis=0) + added.take(order, axis=0))
-        self._hidden[:, -1] = 1
-        self.hidden = unsorted(self._hidden, order)
-        logits = np.empty((2, BRANCHES, len(order)), weights.dtype)
-        np.matmul(groups, self._hidden.T, out=logits[0])
-        for own, rows in zip(members, self._by_group):
-            logits[1, :, rows] = own @ self._hidden[rows].T
+        branches = np.stack(np.divmod(targets, BRANCHES))
+        self._weights, self._contexts = weights, contexts
+        ends = enumerate(pairwise(np.searchsorted(branches[0], np.arange(BRANCHES + 1)).tolist()))
+        self._by_group = [(group, slice(first, last)) for group, (first, last) in ends if first < last]
+        self._picked = (branches + [[0], [BRANCHES]]) * len(targets) + np.arange(len(targets))
+        self.hidden = hidden = embeddings.take(contexts[0], axis=0)
+        for inputs in contexts[1:]:
+            hidden += embeddings.take(inputs, axis=0)
+        hidden += added
+        np.tanh(hidden, out=hidden)
+        hidden[:, -1] = 1
+        by_unit = np.ascontiguousarray(hidden.T)
+        logits = np.empty((2, BRANCHES, len(targets)), weights.dtype)
+        np.matmul(groups, by_unit, out=logits[0])
+        for group, rows in self._by_group:
+            np.matmul(members[group], by_unit[:, rows], out=logits[1, :, rows])
         logits -= logits.max(axis=1, keepdims=True)
         picked = logits.take(self._picked)
         self._exponentials = np.exp(logits, out=logits)
         self._sums = self._exponentials.sum(axis=1)
-        self.log_probabilities = np.empty(len(order))
-        self.log_probabilities[order] = (picked - np.log(self._sums)).sum(axis=0)
+        self.log_probabilities = (picked - np.log(self._sums)).sum(axis=0)
 
     def gradients(self, further: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradients of the negative sum of the log-probabilities, by the weights and by ``added``.
@@ -76,19 +90,25 @@ class Prediction:
         _, groups, members = _layers(self._weights)
         gradient = np.zeros_like(self._weights)
         for_embeddings, for_groups, for_members = _layers(gradient)
-        errors = self._exponentials / self._sums[:, None, :]
+        (of_groups, of_members), for_hidden = self._errors, np.empty_like(self.hidden)
+        for group, rows in self._by_group:
+            errors = of_members[:, rows]
+            np.matmul(errors, self.hidden[rows], out=for_members[group])
+            np.matmul(errors.T, members[group], out=for_hidden[rows])
+        np.matmul(of_groups, self.hidden, out=for_groups)
+        for_hidden += of_groups.T @ groups
+        for_hidden += further
+        for_hidden *= 1 - self.hidden**2
+        for inputs in self._contexts:
+            add_rows(for_embeddings, inputs, for_hidden)
+        return gradient, for_hidden
+
+    @cached_property
+    def _errors(self) -> np.ndarray:
+        """The gradient by the logits, which takes the place of their exponentials."""
+        errors = np.multiply(self._exponentials, 1 / self._sums[:, None, :], out=self._exponentials)
         errors.reshape(-1)[self._picked] -= 1
-        for_groups[:] = errors[0] @ self._hidden
-        for_hidden = groups.T @ errors[0]
-        for_hidden += further.take(self._order, axis=0).T
-        for group, rows in enumerate(self._by_group):
-            for_members[group] = errors[1, :, rows] @ self._hidden[rows]
-            for_hidden[:, rows] += members[group].T @ errors[1, :, rows]
-        for_hidden *= (1 - self._hidden**2).T
-        inputs = self._contexts.ravel()
-        for unit in range(HIDDEN - 1):
-            for_embeddings[:, unit] = np.bincount(inputs, np.tile(for_hidden[unit], 2 * RADIUS), _INPUTS)
-        return gradient, unsorted(for_hidden.T, self._order)
+        return errors
 
 
 def _layers(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,10 +1,12 @@
+import pickle
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from rowtide.llm import lm_scoring
-from rowtide.llm.token_network import TokenPrediction, Trees, initial_token_weights
+from rowtide.llm.token_network import TokenPrediction, Trees, descend, initial_token_weights
 from rowtide.llm.window_network import SYMBOLS, windows_of
 from tests.llm.corpora import frame
 
@@ -39,6 +41,21 @@ def test_the_gradient_matches_finite_differences(size):
     assert (behind - ahead).sum() / 2 == pytest.approx(slope, rel=1e-5)
 
 
+def test_shipped_weights_take_an_exact_adagrad_step_on_numpys_fast_path():
+    size = 9 * SYMBOLS
+    chance, trees = np.random.default_rng(0), Trees.of(np.zeros(size), np.ones(size))
+    weights = pickle.loads(pickle.dumps(initial_token_weights(trees, np.ones(size)), pickle.HIGHEST_PROTOCOL))
+    tokens = chance.integers(size, size=3000)
+    batch = windows_of(tokens, np.arange(3000) // 7, trees.edge), tokens
+    common, rows, terms = TokenPrediction(weights, trees, *batch).gradient()
+    expected, squares = weights.astype(np.float64), 1 + np.bincount(rows, (terms**2).sum(axis=1))
+    np.add.at(expected, rows, -0.4 * terms / np.sqrt(squares[rows, None]))
+    with mock.patch.object(np, "add", wraps=np.add) as add:
+        assert descend(weights, trees, [batch], 0.02) == 3000
+    np.testing.assert_allclose(weights[len(common) :], expected[len(common) :], atol=1e-5)
+    assert all(call.args[0].dtype is call.args[2].dtype for call in add.at.call_args_list)
+
+
 def test_probabilities_of_all_tokens_add_up_to_one(model, large_model):
     for each in (model, large_model):
         tokens = each.vocabulary.tokens
