@@ -13,7 +13,7 @@ from rowtide.functions.sql import quoted
 from rowtide.operators.lookups import Lookup
 from rowtide.operators.ordered import OrderedGroups
 from rowtide.schemas import ADDRESS
-from rowtide.sinks.posting import LANE_RUN, OUTCOME_SCHEMA, RetryPolicy, post_partitions
+from rowtide.sinks.posting import LANE_RUN_BYTES, MIN_REQUEST_BYTES, OUTCOME_SCHEMA, RetryPolicy, post_partitions
 from rowtide.sinks.tables import StoredTable
 from rowtide.sinks.transports import Transport
 from rowtide.workspace import materialize, scratch_scope
@@ -133,8 +133,10 @@ class Delivery:
 def _interleaved(requests: DataFrame, lane: Sequence[str]) -> DataFrame:
     """Each lane in log order. Those of a partition alternate, since a task has only a few of its requests in hand."""
     log_order = Window.partitionBy(*lane).orderBy(F.expr(file_number()), "start_pos")
-    numbered = requests.withColumn("place_in_lane", F.row_number().over(log_order) - 1)
-    run = F.expr(f"place_in_lane DIV {LANE_RUN}")
+    so_far = log_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size = F.greatest(F.octet_length("body"), F.lit(MIN_REQUEST_BYTES))
+    numbered = requests.withColumn("place_in_lane", F.sum(size).over(so_far) - 1)
+    run = F.expr(f"place_in_lane DIV {LANE_RUN_BYTES}")
     return numbered.sortWithinPartitions(run, *lane, "place_in_lane").drop("place_in_lane")
 
 

@@ -29,11 +29,13 @@ OUTCOME_SCHEMA = (
 )
 
 _LANES_AT_ONCE = 64
-_BYTES_AT_ONCE = 32 * 2**20
+# A body in hand is there several times over, and as a Python string takes up to four bytes a character.
+_BYTES_AT_ONCE = 8 * 2**20
 # As Python objects, a request and its outcome take over a kilobyte however short its body is.
 _REQUESTS_AT_ONCE = 2**13
-# If lanes take turns of this many requests in a partition, those in hand keep every thread busy.
-LANE_RUN = _REQUESTS_AT_ONCE // _LANES_AT_ONCE
+MIN_REQUEST_BYTES = _BYTES_AT_ONCE // _REQUESTS_AT_ONCE
+# If lanes take turns of this many bytes in a partition, the requests in hand keep every thread busy.
+LANE_RUN_BYTES = _BYTES_AT_ONCE // _LANES_AT_ONCE
 _log = logging.getLogger(__name__)
 
 

@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, rows_of
 ship_with_tasks(__name__)
 
 MANY, FEW = 25_000, 10_000
+LONG_BYTES, MANY_LONG, FEW_LONG = 2**16, 640, 260
 
 
 class GaugingTransport(ScriptedTransport):
@@ -80,3 +81,15 @@ def test_a_long_table_is_posted_with_few_requests_in_hand(spark, folder):
     delivery.send_rows(spark.range(MANY, numPartitions=1), "there", ["id"])
     assert most_held(delivery) <= FEW
     assert_same_rows(delivery.recorded().select("body"), [(f'{{"id":{key}}}',) for key in range(MANY)])
+
+
+def test_long_bodies_of_all_lanes_go_side_by_side_with_few_in_hand(spark, folder, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    requests = requests_of(spark, MANY_LONG, "id % 8 AS config_id").withColumn("body", F.rpad("body", LONG_BYTES, " "))
+    delivery = Delivery(spark, folder, GaugingTransport())
+    delivery.send_in_log_order(requests, ["config_id"], "batch", may_hold=True)
+    sent = sent_positions(delivery)
+    assert most_held(delivery) <= FEW_LONG
+    assert {position % 8 for position in sent[:FEW_LONG]} == {*range(8)}
+    for lane in range(8):
+        assert [position for position in sent if position % 8 == lane] == [*range(lane, MANY_LONG, 8)]
