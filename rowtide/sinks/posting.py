@@ -70,10 +70,13 @@ def post_partitions(
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lanes = _Lanes(transport, retry, patience)
+
+        def post_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+            due, keys = _requests(batch), zip(*(batch[name].to_pylist() for name in lane))
+            return _receipts(batch, lanes.post(due, keys) if lane else _post_together(due, transport, retry))
+
         with closing(transport):
-            for batch in _gathered(batches):
-                due, keys = _requests(batch), zip(*(batch[name].to_pylist() for name in lane))
-                yield _receipts(batch, lanes.post(due, keys) if lane else _post_together(due, transport, retry))
+            yield from map(post_batch, _gathered(batches))
 
     limit_arrow_batches(requests.sparkSession)
     outcome = StructType.fromDDL(f"{OUTCOME_SCHEMA}, stalls_lane boolean")
@@ -132,7 +135,8 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, room, size = [], _REQUESTS_AT_ONCE, 0
     for batch in batches:
         while len(batch):
-            part, batch = batch[:room], batch[room:]
+            fitting = min(room, math.ceil((_BYTES_AT_ONCE - size) * len(batch) / batch.nbytes))
+            part, batch = batch[:fitting], batch[fitting:]
             held, room, size = [*held, part], room - len(part), size + part.nbytes
             if not room or size >= _BYTES_AT_ONCE:
                 yield pa.concat_batches(held)

@@ -93,3 +93,13 @@ def test_long_bodies_of_all_lanes_go_side_by_side_with_few_in_hand(spark, folder
     assert {position % 8 for position in sent[:FEW_LONG]} == {*range(8)}
     for lane in range(8):
         assert [position for position in sent if position % 8 == lane] == [*range(lane, MANY_LONG, 8)]
+
+
+def test_wide_rows_in_one_large_batch_are_posted_whole_with_few_in_hand(spark, folder, configure):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": 2**26})
+    rows = spark.range(MANY_LONG, numPartitions=1).selectExpr("id", f"rpad(string(id), {LONG_BYTES}) AS note")
+    delivery = Delivery(spark, folder, GaugingTransport())
+    delivery.send_rows(rows, "there", ["id"])
+    assert most_held(delivery) <= FEW_LONG
+    expected = [(f'{{"id":{key},"note":"{key:<{LONG_BYTES}}"}}',) for key in range(MANY_LONG)]
+    assert_same_rows(delivery.recorded().select("body"), expected)
